@@ -55,7 +55,7 @@ def profile_groups(people: DataFrame, group: str) -> DataFrame:
 
 
 def name_personas(labelled: DataFrame) -> DataFrame:
-    """Name each cluster by comparing its typical person with everyone. Noise stays unassigned."""
+    """Each cluster's profile and the ``persona`` that it earns. Noise stays unassigned."""
     marks = F.struct(*(quantiles.percentile(p).alias(f"p{p}") for p in PERCENTILES))
     everyone = (
         quantiles.distribution(quantiles.feature_values(labelled, FEATURES), ["feature"])
@@ -70,7 +70,8 @@ def name_personas(labelled: DataFrame) -> DataFrame:
     return (
         profile_groups(labelled, "cluster")
         .withColumn("everyone", everyone)
-        .select("cluster", "nb_customers", persona.otherwise(UNASSIGNED).alias("persona"))
+        .withColumn("persona", persona.otherwise(UNASSIGNED))
+        .drop("everyone")
     )
 
 

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from cohortloom import runtime
+from cohortloom.operators import dbcv, dbscan, graph, spatial, validity
 from cohortloom.session import build_session
 from tests import shops
 
@@ -45,3 +47,24 @@ def messy_folder(tmp_path_factory):
 def empty_folder(tmp_path_factory):
     """Every table with its columns and without a row."""
     return shops.write_shop(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Size limits so low that a few hundred rows take the paths meant for billions."""
+    monkeypatch.setattr(spatial, "BLOCK_SIZE", 24)
+    monkeypatch.setattr(spatial, "FANOUT", 6)
+    monkeypatch.setattr(spatial, "SAMPLE_SIZE", 96)
+    monkeypatch.setattr(spatial, "VISITORS_PER_GROUP", 40)
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
+    monkeypatch.setattr(dbscan, "DIRECT_COMPARISONS", 0)
+    monkeypatch.setattr(dbcv, "BLOCKS_PER_BAND", 2)
+    monkeypatch.setattr(validity, "LISTED_CENTRES", 2)
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 8)
+
+
+@pytest.fixture(params=["default limits", "tiny limits"])
+def any_limits(request):
+    """Run a test once as it is and once with ``tiny_limits``."""
+    if request.param == "tiny limits":
+        request.getfixturevalue("tiny_limits")

@@ -105,7 +105,7 @@ def messy(nb_orders=600, seed=7):
             shop[ORDERS].append(order(order_id, record, purchased, status, *milestones))
         if number % 37 != 36:
             person = "guest" if number % 3 == 0 else rng.choice("aZéＡ😀") + str(number % 170)
-            city = rng.choice(["são joão", "são joão", "São João", " ", ""])
+            city = rng.choice(["são joão", "sa\u0303o joa\u0303o", "São João", " ", ""])
             address = maybe(f"0{rng.randrange(4)}100"), maybe(city), maybe(rng.choice(["QB", "ZV"]))
             shop[CUSTOMERS].append((f"c{number}", person, *address))
         for position in range(1, 300) if number == 1 else some(5):
