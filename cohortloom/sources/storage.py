@@ -51,6 +51,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def read_finished_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path``, unless a write to it is under way or was cut short."""
+    if exists(spark, f"{path}/_temporary"):
+        raise FileNotFoundError(f"{path} is only half-written")
+    return spark.read.parquet(path)
+
+
 def write_records(frame: DataFrame, path: str) -> DataFrame:
     """Store a report as JSON lines, nulls spelled out, and return it as read back."""
     _replacing(frame).json(path, ignoreNullFields=False)
@@ -79,3 +86,11 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """The size, file count and modification time of ``path``, to notice that an input changed."""
+    files, location = file_system(spark, path)
+    content = files.getContentSummary(location)
+    modified = files.getFileStatus(location).getModificationTime()
+    return [content.getLength(), content.getFileCount(), modified]

@@ -2,7 +2,15 @@
 
 import pytest
 
-from cohortloom.plans import audit, customers, orders, profiling
+from cohortloom.plans import (
+    audit,
+    customers,
+    feature_tables,
+    monitoring,
+    orders,
+    profiling,
+    scaling,
+)
 from tests.compare import assert_matches_sql, connect
 
 STATED = [
@@ -46,6 +54,12 @@ STATED = [
     (profiling.profile_histograms, profiling.PROFILE_HISTOGRAMS_SQL),
     (profiling.profile_correlations, profiling.PROFILE_CORRELATIONS_SQL),
     (profiling.profile_by_category, profiling.PROFILE_BY_CATEGORY_SQL),
+    (feature_tables.reviewer_export_job, feature_tables.REVIEWER_EXPORT_SQL),
+    (feature_tables.rfms_monthly_snapshots, feature_tables.RFMS_MONTHLY_SNAPSHOTS_SQL),
+    (feature_tables.rfms_incremental_upsert, feature_tables.RFMS_WITH_LAST_DELIVERY_SQL),
+    (scaling.robust_scale, scaling.ROBUST_SCALE_SQL),
+    (monitoring.feature_drift, monitoring.FEATURE_DRIFT_SQL),
+    (monitoring.refresh_recommendation, monitoring.REFRESH_RECOMMENDATION_SQL),
 ]
 
 
