@@ -48,6 +48,17 @@ def is_best_exponent(values, exponent):
         return rises(middle - half) and not rises(middle + half)
 
 
+def best_exponent(values):
+    """For values of at least 0: the exponent under which they vary least about their log-mean."""
+    logs, low, high = np.log1p(values) - np.log1p(values).mean(), -100.0, 10.0
+    for _ in range(80):
+        thirds = low + (high - low) / 3, high - (high - low) / 3
+        with np.errstate(over="ignore", invalid="ignore"):
+            left, right = (np.var(np.expm1(power * logs) / power) for power in thirds)
+        low, high = (low, thirds[1]) if left < right else (thirds[0], high)
+    return round(low, 3)
+
+
 def yeo_johnson(values, fitted_on, exponent):
     with localcontext(prec=150):
         exponent = Decimal(str(exponent))
@@ -61,6 +72,18 @@ def robust(values, fitted_on):
     return (np.asarray(values) - median) / ((upper - lower) or 1)
 
 
+def scale(people, baseline):
+    """The four scaled features of a pandas table, fitted on another."""
+    columns = []
+    for name in ("frequency", "monetary", "recency", "review_score"):
+        values, fitted_on = people[name].tolist(), baseline[name].tolist()
+        if name in ("frequency", "monetary"):
+            exponent = best_exponent(fitted_on)
+            values, fitted_on = [yeo_johnson(v, fitted_on, exponent) for v in (values, fitted_on)]
+        columns.append(robust(values, fitted_on))
+    return np.column_stack(columns)
+
+
 def neighbors(points, k):
     """Each point's nearest others and their distances."""
     dist = distances(points, points)
@@ -208,6 +231,27 @@ def kolmogorov_smirnov(first, second):
     return max(abs((first <= v).mean() - (second <= v).mean()) for v in np.r_[first, second])
 
 
+def personas(people, labels):
+    """Rows of cluster, size, share, each feature's mean and median, and persona."""
+    features = people[["recency", "frequency", "monetary", "review_score"]]
+    p25, p50, p75, p90 = (features.quantile(p) for p in (0.25, 0.5, 0.75, 0.9))
+    rows = []
+    for cluster, members in features.groupby(labels):
+        recency, frequency, monetary, score = members.median()
+        rules = [
+            ("Unassigned", cluster == -1),
+            ("Premium Loyalists", frequency > p75.frequency and monetary > p75.monetary and score >= 4),
+            ("High-Value Buyers", frequency <= p50.frequency and monetary > p90.monetary),
+            ("At-Risk Customers", recency > p90.recency),
+            ("Bargain Hunters", frequency > p25.frequency and monetary < p50.monetary),
+            ("Early-Churners", frequency <= p25.frequency),
+        ]
+        persona = next((name for name, holds in rules if holds), "Unassigned")
+        typical = members.agg(["mean", "median"]).to_numpy().T.ravel()
+        rows.append((cluster, len(members), len(members) / len(people), *typical, persona))
+    return rows
+
+
 def _typed(text, field):
     if not text:
         if not field.nullable:
