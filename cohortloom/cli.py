@@ -158,9 +158,7 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     selection.run_comparison(baseline, args.output, args.dbcv_sample).show()
 
 
-@_command(
-    "search", "--rfms", "--output", "--split-date", "--neighbors", "--radii", "--dbcv-sample"
-)
+@_command("search", "--rfms", "--output", "--split-date", "--neighbors", "--radii", "--dbcv-sample")
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the best neighbour count and radius, and store them as settings."""
     baseline, _ = split_cohorts(read_finished_table(spark, args.rfms), args.split_date)
@@ -205,7 +203,13 @@ def _stream_rfms(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 @_command(
-    "stream-assign", "--tables", "--output", "--model", "--split-date", "--recency-from", "--interval"
+    "stream-assign",
+    "--tables",
+    "--output",
+    "--model",
+    "--split-date",
+    "--recency-from",
+    "--interval",
 )
 def _stream_assign(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep later persons' segments current as files are added to the orders."""

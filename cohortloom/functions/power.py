@@ -1,44 +1,45 @@
-"""The Yeo-Johnson power map (Biometrika, 2000) as SQL, in a form that survives any exponent.
+"""The Yeo-Johnson power map (Biometrika, 2000), in a form that survives any exponent.
 
 When nearly everyone buys once, the best exponent for frequency lies far below zero, and the
 textbook formula sends one order and two orders to the same double. In terms of the signed
 logarithm ``u`` of a value, the map is the integral of ``exp(p * u)``, where ``p`` is the exponent
-for ``u >= 0`` and the exponent minus 2 below. Integrating from the end of the fitted range where
-the map is steepest, and dividing by that slope, changes the map only by a shift and a positive
-factor. Standardizing removes both, and no value in the range overflows or cancels.
-
-All arguments are SQL expressions. ``low`` and ``high`` are the extremes of ``u`` in the fit.
+for ``u >= 0`` and the exponent minus 2 below. Integrating from the *anchor*, the end of the fitted
+range where the map is steepest, and dividing by that slope, changes the map only by a shift and a
+positive factor. Standardizing removes both, and no value in the range overflows or cancels.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Stands in for a power of 0, at which expm1(p * u) / p tends to u. Other powers absorb it.
+_ALMOST_ZERO = 2.0**-600
+
 
-def signed_log(value: str) -> str:
+def signed_log(value: Column) -> Column:
     """``sign(x) * ln(1 + |x|)``."""
-    return f"(signum({value}) * log1p(abs({value})))"
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _power(u: Column, exponent: Column) -> Column:
+    return F.when(u < 0, exponent - 2).otherwise(exponent) + _ALMOST_ZERO
 
 
-def _log_slope(u: str, exponent: str) -> str:
-    return f"(({exponent} - if({u} < 0, 2, 0)) * {u})"
+def log_slope(u: Column, exponent: Column) -> Column:
+    """The logarithm of the textbook map's slope in ``u``."""
+    return _power(u, exponent) * u
 
 
-def log_steepest_slope(exponent: str, low: str, high: str) -> str:
-    """The logarithm of the factor by which ``power_map`` is smaller than the textbook map."""
-    return f"greatest({_log_slope(low, exponent)}, {_log_slope(high, exponent)})"
+def steeper(low: Column, high: Column, exponent: Column) -> Column:
+    """The anchor of the range of signed logarithms from ``low`` to ``high``."""
+    return F.when(log_slope(low, exponent) >= log_slope(high, exponent), low).otherwise(high)
 
 
-def power_map(u: str, exponent: str, low: str, high: str) -> str:
+def power_map(u: Column, exponent: Column, anchor: Column) -> Column:
     """The Yeo-Johnson map of the value whose signed logarithm is ``u``, up to an affine map."""
-    top = log_steepest_slope(exponent, low, high)
-    anchor = f"if({_log_slope(low, exponent)} >= {_log_slope(high, exponent)}, {low}, {high})"
-
-    def integral(p: str, clamp: str) -> str:
-        start, end = f"{clamp}({anchor}, 0D)", f"{clamp}({u}, 0D)"
-        return (
-            f"CASE WHEN {start} = {end} THEN 0D"
-            f" WHEN {p} = 0 THEN ({end} - {start}) * exp(-{top})"
-            f" ELSE signum({start} - {end}) * exp(greatest({p} * {start}, {p} * {end}) - {top})"
-            f" * expm1(-abs({p} * ({end} - {start}))) / abs({p}) END"
-        )
-
-    return f"({integral(exponent, 'greatest')} + {integral(f'({exponent} - 2)', 'least')})"
+    power, top = _power(u, exponent), log_slope(anchor, exponent)
+    to_zero = F.expm1(-top) / _power(anchor, exponent)
+    return F.when((u < 0) == (anchor < 0), F.expm1(power * (u - anchor)) / power).otherwise(
+        to_zero + F.exp(-top) * F.expm1(power * u) / power
+    )

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from cohortloom.functions.amounts import order_score_tenths
 from cohortloom.functions.dates import month_start
 from cohortloom.operators import rfms
-from cohortloom.operators.orders import latest_purchase, ledger, order_values, review_entries
+from cohortloom.operators.orders import (
+    latest_purchase,
+    ledger,
+    order_values,
+    review_entries,
+    with_customers,
+)
 from cohortloom.runtime import broadcast_if_small, materialize, materialize_counted, scratch_scope
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.sources.schemas import PERSON, PLACES, PURCHASED_AT
@@ -65,10 +71,10 @@ class RfmsStore:
     def _revise_orders(self, number: int, delivery: Shop) -> DataFrame:
         """Update each touched order's buyer and review sums; return what that adds to persons."""
         state = ["order_id", "placed", PERSON, "score_sum", "nb_scores"]
+        values = order_values(delivery.items, delivery.payments)
         news, nb_news = materialize_counted(
-            delivery.orders.withColumn("placed", F.lit(True))
-            .join(order_values(delivery.items, delivery.payments), "order_id", "left")
-            .join(delivery.customers, "customer_id", "left")
+            with_customers(delivery.orders.withColumn("placed", F.lit(True)), delivery)
+            .join(values, "order_id", "left")
             .join(ledger(review_entries(delivery.reviews)), "order_id", "full")
             .select(*state, "monetary", PURCHASED_AT, *PLACES)
         )
@@ -85,7 +91,8 @@ class RfmsStore:
 
         is_new = F.col("was.placed").isNull()
         score = order_score_tenths(F.col("score_sum"), F.col("nb_scores"))
-        counted = F.when(~is_new, order_score_tenths(F.col("was.score_sum"), F.col("was.nb_scores")))
+        old_score = order_score_tenths(F.col("was.score_sum"), F.col("was.nb_scores"))
+        counted = F.when(~is_new, old_score)
         return revised.where("placed").select(
             PERSON,
             *(F.when(is_new, F.col(c)).alias(c) for c in ("monetary", PURCHASED_AT, *PLACES)),
@@ -98,7 +105,8 @@ class RfmsStore:
 def deliveries_by_date(shop: Shop, boundaries: Sequence[str]) -> Iterator[tuple[int, Shop]]:
     """Cut a shop's history into numbered deliveries at the starts of the given months.
 
-    Orders go by their purchase and reviews by their answer; an undated review goes last.
+    Orders go by their purchase and reviews by their answer; an undated review goes last. The other
+    tables are left whole, since a merge takes from them only what its orders point to.
     """
 
     def number_of(moment: str) -> Column:
@@ -107,10 +115,5 @@ def deliveries_by_date(shop: Shop, boundaries: Sequence[str]) -> Iterator[tuple[
 
     for number in range(1, len(boundaries) + 2):
         orders = shop.orders.where(number_of(PURCHASED_AT) == number)
-        yield number, Shop(
-            orders,
-            shop.customers.join(orders, "customer_id", "left_semi"),
-            shop.items.join(orders, "order_id", "left_semi"),
-            shop.payments.join(orders, "order_id", "left_semi"),
-            shop.reviews.where(number_of("review_answer_timestamp") == number),
-        )
+        reviews = shop.reviews.where(number_of("review_answer_timestamp") == number)
+        yield number, shop._replace(orders=orders, reviews=reviews)

@@ -33,7 +33,6 @@ def write_audiences(
             lambda: model.assign(model.place(current.select(PERSON, *FEATURES))),
         ],
     )
-    # Whoever has bought again since the fit goes by the later purchase.
-    labels = model.label(baseline).select(PERSON, "cluster").union(assigned.select(PERSON, "cluster"))
+    labels = model.label(baseline.select(PERSON)).union(assigned.select(PERSON, "cluster"))
     lists = audiences(rfms, split_date, labels, personas)
     return write_table(lists, f"{output_folder}/audiences", ["persona"])

@@ -14,7 +14,7 @@ from cohortloom.models.segmentation import SegmentationModel
 from cohortloom.operators import drift
 from cohortloom.operators.rfms import split_cohorts
 from cohortloom.operators.validity import adjusted_rand_index
-from cohortloom.runtime import concurrently, materialize, scratch_scope
+from cohortloom.runtime import concurrently, scratch_scope
 from cohortloom.sources.schemas import FEATURES, PERSON
 from cohortloom.sources.storage import read_finished_table, write_records
 
@@ -50,7 +50,7 @@ def run_drift_monitor(
     model = SegmentationModel.load(spark, model_path(output_folder, split_date))
     with scratch_scope(spark):
         baseline, current = split_cohorts(read_finished_table(spark, rfms_path), split_date)
-        placed = materialize(model.place(current.select(PERSON, *FEATURES)))
+        placed = model.place(current.select(PERSON, *FEATURES))
         in_layout = model.baseline, placed, model.settings.axes
         data, layout, labels = concurrently(
             spark,
@@ -60,13 +60,14 @@ def run_drift_monitor(
                 partial(_label_agreement, model, placed),
             ],
         )
+        comparable = "nb_baseline > 0 AND nb_current > 0"
         report = (
             data.selectExpr("'data' AS drift_kind", "feature AS subject", "ks AS statistic")
             .union(layout.selectExpr("'embedding'", "axis", "ks"))
             .union(labels.selectExpr("'cluster'", "'labels'", "1 - ari"))
             .withColumn("nb_baseline", baseline.agg(F.count("*")).scalar())
             .withColumn("nb_current", current.agg(F.count("*")).scalar())
-            .withColumn("statistic", F.expr("if(nb_baseline > 0 AND nb_current > 0, statistic, NULL)"))
+            .withColumn("statistic", F.expr(f"if({comparable}, statistic, NULL)"))
             .select("drift_kind", "subject", "nb_baseline", "nb_current", "statistic")
             .withColumn("drifted", F.col("statistic") > threshold)
         )

@@ -11,14 +11,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import double
-from cohortloom.functions.power import log_steepest_slope, power_map, signed_log
+from cohortloom.functions.power import log_slope, power_map, signed_log, steeper
 from cohortloom.operators import quantiles
 from cohortloom.runtime import materialize_measured
 from cohortloom.sources.schemas import require_columns
@@ -28,7 +29,7 @@ NORMAL = ("recency", "review_score")
 SCALED = (*SKEWED, *NORMAL)
 
 # Exponents are searched in whole thousandths, first along this ladder.
-_LADDER = sorted({0, *(sign * 2**step for sign in (-1, 1) for step in range(51))})
+_LADDER = sorted(sign * 2**rung for sign in (-1, 1) for rung in (*range(4, 18), *range(22, 53, 6)))
 _EVALUATIONS_PER_PASS = 2_500_000
 
 
@@ -43,24 +44,22 @@ class PowerMap:
     mean: float = 0.0
     deviation: float = 1.0
 
-    def mapped(self, value: str) -> str:
-        """SQL for the power map, stretched so that the fitted range spans 1."""
+    def mapped(self, value: Column) -> Column:
+        """The power map, stretched so that the fitted range spans roughly 1."""
         if self.low == self.high:
-            return f"({value} - {double(self.low)})"
-        low, high = signed_log(double(self.low)), signed_log(double(self.high))
-        at_value, at_low, at_high = (
-            power_map(u, double(self.exponent), low, high) for u in (signed_log(value), low, high)
-        )
-        return f"if({value} IS NULL, NULL, {at_value} / ({at_high} - {at_low}))"
+            return value - self.low
+        low, high = (math.copysign(math.log1p(abs(end)), end) for end in (self.low, self.high))
+        exponent = F.lit(self.exponent)
+        mapped = power_map(signed_log(value), exponent, steeper(F.lit(low), F.lit(high), exponent))
+        return mapped * (1 / (high - low) + abs(self.exponent))
 
-    def standardized(self, value: str) -> str:
-        """SQL for the mapped value at mean 0 and variance 1."""
-        return f"({self.mapped(value)} - {double(self.mean)}) / {double(self.deviation)}"
+    def standardized(self, value: Column) -> Column:
+        """The mapped value at mean 0 and variance 1."""
+        return (self.mapped(value) - self.mean) / self.deviation
 
 
-def _by_feature(expressions: Mapping[str, str]) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in expressions.items())
-    return f"CASE feature {cases} END"
+def _by_feature(choices: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("feature") == name, c) for name, c in choices.items()))
 
 
 def _most_likely(
@@ -68,31 +67,24 @@ def _most_likely(
 ) -> dict[str, int]:
     """The candidate of greatest likelihood on each feature's grid, in one pass."""
 
-    def listed(grid: Sequence[int]) -> str:
-        if isinstance(grid, range):
-            return f"sequence({grid[0]}L, {grid[-1]}L, {grid.step}L)"
-        return f"array({', '.join(f'{candidate}L' for candidate in grid)})"
+    def trial(power: PowerMap, grid: Sequence[int]) -> Column:
+        listed = f"sequence({grid[0]}, {grid[-1]}, {grid[1] - grid[0]})"
+        if not isinstance(grid, range):
+            listed = f"array{tuple(grid)}"
+        return F.expr(
+            f"struct({double(power.low)} AS low, {double(power.high)} AS high, {listed} AS grid)"
+        )
 
-    candidates = _by_feature({name: listed(grid) for name, grid in grids.items()})
+    u, exponent, anchor = F.col("value"), F.col("candidate") / 1000, F.col("anchor")
     variance = "sum(nb * mapped * mapped) / sum(nb) - pow(sum(nb * mapped) / sum(nb), 2)"
     best = (
-        counts.where(F.col("feature").isin(*grids))
-        .selectExpr(
-            "feature",
-            "nb",
-            f"{signed_log('value')} AS u",
-            _by_feature({name: signed_log(double(maps[name].low)) for name in grids}) + " AS low",
-            _by_feature({name: signed_log(double(maps[name].high)) for name in grids}) + " AS high",
-        )
-        .withColumn("candidate", F.expr(f"explode({candidates})"))
-        .withColumn("exponent", F.expr("candidate / 1000"))
-        .selectExpr(
-            "feature",
-            "candidate",
-            "nb",
-            f"{power_map('u', 'exponent', 'low', 'high')} AS mapped",
-            f"exponent * u - {log_steepest_slope('exponent', 'low', 'high')} AS stretch",
-        )
+        counts.withColumn("trial", _by_feature({n: trial(maps[n], grids[n]) for n in grids}))
+        .select("feature", "nb", "value", "trial.*")
+        .withColumns({name: signed_log(F.col(name)) for name in ("value", "low", "high")})
+        .withColumn("candidate", F.explode("grid"))
+        .withColumn("anchor", steeper(F.col("low"), F.col("high"), exponent))
+        .withColumn("mapped", power_map(u, exponent, anchor))
+        .withColumn("stretch", exponent * u - log_slope(anchor, exponent))
         .groupBy("feature", "candidate")
         .agg(F.expr(f"sum(nb * stretch) / sum(nb) - ln({variance}) / 2 AS likelihood"))
         .groupBy("feature")
@@ -123,10 +115,10 @@ def _fit_exponents(
 
 def _fit_moments(counts: DataFrame, maps: Mapping[str, PowerMap]) -> dict[str, PowerMap]:
     """Sums are taken in decimal, where the order of the terms cannot matter."""
-    mapped = _by_feature({name: power.mapped("value") for name, power in maps.items()})
+    mapped = _by_feature({name: power.mapped(F.col("value")) for name, power in maps.items()})
     sums = (
         counts.where(F.col("feature").isin(*maps))
-        .withColumn("mapped", F.expr(mapped))
+        .withColumn("mapped", mapped)
         .groupBy("feature")
         .agg(
             F.expr("sum(CAST(nb * mapped AS DECIMAL(38, 24)))"),
@@ -141,11 +133,12 @@ def _fit_moments(counts: DataFrame, maps: Mapping[str, PowerMap]) -> dict[str, P
     return fitted
 
 
-def _project(frame: DataFrame, columns: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
-    """Replace ``columns``. A model fitted on no rows has no expressions, and returns no rows."""
+def _project(frame: DataFrame, columns: Sequence[str], scaled: Mapping[str, Column]) -> DataFrame:
+    """Replace ``columns``. A model fitted on no rows can scale nothing, and returns no rows."""
     require_columns(frame, columns, "The table to scale")
-    scaled = frame.withColumns({c: F.expr(expressions.get(c, "double(NULL)")) for c in columns})
-    return scaled if expressions else scaled.where("false")
+    if scaled:
+        return frame.withColumns(dict(scaled))
+    return frame.withColumns(dict.fromkeys(columns, F.lit(0.0))).where("false")
 
 
 class YeoJohnsonModel(Model):
@@ -155,9 +148,12 @@ class YeoJohnsonModel(Model):
         super().__init__()
         self.columns, self.maps = tuple(columns), dict(maps)
 
+    @cached_property
+    def _scaled(self) -> dict[str, Column]:
+        return {c: power.standardized(F.col(c).cast("double")) for c, power in self.maps.items()}
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        expressions = {c: power.standardized(f"double(`{c}`)") for c, power in self.maps.items()}
-        return _project(dataset, self.columns, expressions)
+        return _project(dataset, self.columns, self._scaled)
 
 
 class YeoJohnson(Estimator):
@@ -173,9 +169,10 @@ class YeoJohnson(Estimator):
         for name in self.columns:
             value, nb = (F.expr(f"if(feature = '{name}', {c}, NULL)") for c in ("value", "nb"))
             measures[name] = F.struct(F.count(value), F.sum(nb), F.min(value), F.max(value))
-        counts, measured = materialize_measured(
-            values.groupBy("feature", "value").agg(F.count("*").alias("nb")), **measures
-        )
+        counts = values.groupBy("feature", "value").agg(F.count("*").alias("nb"))
+        # Few bytes, but each row will be evaluated at many exponents.
+        counts = counts.repartition(dataset.sparkSession.sparkContext.defaultParallelism, "value")
+        counts, measured = materialize_measured(counts, **measures)
         nb_distinct = {name: figures[0] for name, figures in measured.items()}
         maps = {name: PowerMap(*measured[name][1:]) for name in self.columns if nb_distinct[name]}
         varying = {name: power for name, power in maps.items() if nb_distinct[name] > 1}
@@ -192,11 +189,8 @@ class RobustScalerModel(Model):
         self.columns, self.scales = tuple(columns), dict(scales)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        expressions = {
-            name: f"(`{name}` - {double(scale['median'])}) / {double(scale['spread'])}"
-            for name, scale in self.scales.items()
-        }
-        return _project(dataset, self.columns, expressions)
+        scaled = {c: (F.col(c) - fit["median"]) / fit["spread"] for c, fit in self.scales.items()}
+        return _project(dataset, self.columns, scaled)
 
 
 class RobustScaler(Estimator):

@@ -95,13 +95,13 @@ class SegmentationModel(Model):
         return self
 
     def label(self, people: DataFrame) -> DataFrame:
-        """Add the fitted ``cluster`` to rows of baseline persons, such as their unscaled features."""
+        """Add the fitted ``cluster`` to rows of baseline persons, such as their raw features."""
         return people.join(self.baseline.select(PERSON, "cluster"), PERSON)
 
     def place(self, people: DataFrame) -> DataFrame:
-        """Put later persons in the baseline's space: same scaling, same layout."""
+        """Store later persons as they lie in the baseline's space: same scaling, same layout."""
         scaled = scale(self.scaler, people)
-        return self._frozen_layout.project(scaled) if self.settings.layout else scaled
+        return materialize(self._frozen_layout.project(scaled)) if self.settings.layout else scaled
 
     def assign(self, placed: DataFrame) -> DataFrame:
         """Give placed persons the ``cluster`` and ``dist`` of the nearest baseline core point."""

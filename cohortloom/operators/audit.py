@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.amounts import totals_agree, whole_units
-from cohortloom.operators.orders import item_entries, ledger, payment_entries, review_entries
-from cohortloom.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
+from cohortloom.operators.orders import (
+    item_entries,
+    ledger,
+    payment_entries,
+    review_entries,
+    with_customers,
+)
+from cohortloom.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON, REVIEWS
 from cohortloom.sources.tables import Shop
 
 
@@ -151,7 +157,6 @@ def check_orders(shop: Shop) -> DataFrame:
     A check is true where the order fails it, false where it passes, and null where the check
     does not apply to the order.
     """
-    records = shop.customers.select("customer_id", F.lit(True).alias("has_customer"))
     totals = ledger(
         item_entries(shop.items), payment_entries(shop.payments), review_entries(shop.reviews)
     )
@@ -160,12 +165,11 @@ def check_orders(shop: Shop) -> DataFrame:
         return F.when(F.col(among).isNotNull(), F.col(column).isNull())
 
     return (
-        shop.orders.withColumn("listed", F.lit(True))
-        .join(records, "customer_id", "left")
+        with_customers(shop.orders.withColumn("listed", F.lit(True)), shop)
         .join(totals, "order_id", "full")
         .select(
             "order_id",
-            lacks("has_customer").alias("no_customer"),
+            lacks(PERSON).alias("no_customer"),
             lacks("nb_items").alias("no_items"),
             lacks("nb_payments").alias("no_payment"),
             lacks("nb_reviews").alias("no_review"),

@@ -12,173 +12,105 @@ sample instead, in linear time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
-from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, distances, row_chunks
-from cohortloom.operators.graph import lightest_exits, merge_labels, minimum_spanning_forest
-from cohortloom.operators.ordering import first_rows
+from cohortloom.functions.geometry import coordinates
+from cohortloom.operators import dbcv_tiles as tiles
+from cohortloom.operators.dbcv_tiles import Block, Edges
+from cohortloom.operators.graph import minimum_spanning_forest
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
-from cohortloom.operators.validity import LABELING, with_labeling
+from cohortloom.operators.validity import LABELING, with_labeling, with_overall
 from cohortloom.runtime import materialize, materialize_measured, task_count
 from cohortloom.sources.schemas import NOISE
 
+log = logging.getLogger(__name__)
+
 BLOCKS_PER_BAND = 32
+COSTLY_POINTS = 5_000_000
+SMALLEST_SAMPLE = 50
 
 _CLUSTER = [LABELING, "cluster"]
 
+Pairs = list[tuple[int, int]]
 
-class _Block(NamedTuple):
-    """The points of a block, sorted by node, with one ``value`` each: copies or core distance."""
-
-    nodes: np.ndarray
-    points: np.ndarray
-    value: np.ndarray
-
-    def only(self, mask: np.ndarray) -> _Block:
-        return _Block(self.nodes[mask], self.points[mask], self.value[mask])
-
-
-class _Edges(NamedTuple):
-    weight: np.ndarray
-    src: np.ndarray
-    dst: np.ndarray
-
-    @classmethod
-    def between(cls, weight: np.ndarray, one: np.ndarray, other: np.ndarray) -> _Edges:
-        return cls(weight, np.minimum(one, other), np.maximum(one, other))
-
-    @classmethod
-    def join(cls, *parts: _Edges) -> _Edges:
-        return cls(*map(np.concatenate, zip((np.zeros(0), *np.zeros((2, 0), int)), *parts)))
-
-    def only(self, selection: np.ndarray) -> _Edges:
-        return _Edges(*(column[selection] for column in self))
 
+def _over_tiles(
+    index: BlockIndex, value: str, function: Callable[[list[Block], Pairs], pa.Table], schema: str
+) -> DataFrame:
+    """Have ``function`` work on every tile of every cluster exactly once.
 
-def _tiles(
-    rows: pa.Table, axes: Sequence[str], value: str
-) -> tuple[list[_Block], Iterator[tuple[int, int]]]:
-    """The blocks of a meeting, and the pairs of them that are this meeting's to work on."""
-    rows = rows.sort_by([("block", "ascending"), ("node", "ascending")])
-    starts = np.unique(rows["block"].to_numpy(), return_index=True)[1]
-    columns = rows["node"].to_numpy(), coordinates(rows, axes), rows[value].to_numpy()
-    blocks = [_Block(*parts) for parts in zip(*(np.split(c, starts[1:]) for c in columns))]
-    band, alone = rows["band"].to_numpy()[starts], rows["lower"][0] == rows["upper"][0]
-    pairs = combinations_with_replacement(range(len(blocks)), 2)
-    return blocks, ((a, b) for a, b in pairs if alone or band[a] != band[b])
+    A cluster's blocks are dealt into bands, and every two bands meet in one group. ``function``
+    gets the blocks of a meeting and the pairs of them that are this meeting's to work on.
+    """
+    axes = index.axes
 
+    def meet(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("block", "ascending"), ("node", "ascending")])
+        starts = np.unique(rows["block"].to_numpy(), return_index=True)[1]
+        columns = rows["node"].to_numpy(), coordinates(rows, axes), rows[value].to_numpy()
+        blocks = [Block(*parts) for parts in zip(*(np.split(c, starts[1:]) for c in columns))]
+        band, one_band = rows["band"].to_numpy()[starts], rows["lower"][0] == rows["upper"][0]
+        pairs = combinations_with_replacement(range(len(blocks)), 2)
+        return function(blocks, [(a, b) for a, b in pairs if one_band or band[a] != band[b]])
 
-def _meet(index: BlockIndex, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Deal each cluster's blocks into bands, and call ``function`` on every two bands."""
-    nb_bands = f"greatest(least(count(*), 4), ceil(count(*) / {BLOCKS_PER_BAND})) AS nb_bands"
-    bands = index.blocks.groupBy(*_CLUSTER).agg(F.expr(nb_bands))
+    nb_bands = f"greatest(least(count(*), 8), ceil(count(*) / {BLOCKS_PER_BAND})) AS nb_bands"
     meetings = (
-        index.points.join(bands, _CLUSTER)
+        index.points.join(index.blocks.groupBy(*_CLUSTER).agg(F.expr(nb_bands)), _CLUSTER)
         .withColumn("band", lane(F.col("nb_bands")))
         .selectExpr("*", "explode(sequence(0L, nb_bands - 1)) AS partner")
         .selectExpr("*", "least(band, partner) AS lower", "greatest(band, partner) AS upper")
     )
-    widest = bands.agg(F.sum(F.pow("nb_bands", 2))) if index.nb_blocks > 4 * BLOCKS_PER_BAND else None
-    nb_meetings = int(widest.first()[0]) // 2 if widest else index.nb_blocks
     number = F.hash(*_CLUSTER) + F.expr("upper * (upper + 1) div 2 + lower")
-    nb_lanes = task_count(meetings.sparkSession, nb_meetings, groups_per_task=16)
+    nb_tiles = max(index.nb_blocks, (index.nb_points // max(index.largest, 1)) ** 2)
+    nb_lanes = task_count(meetings.sparkSession, nb_tiles, groups_per_task=BLOCKS_PER_BAND**2 // 4)
     grouped = group_in_lanes(meetings, nb_lanes, number, *_CLUSTER, "lower", "upper")
-    return grouped.applyInArrow(function, schema)
+    return grouped.applyInArrow(meet, schema)
 
 
 def _with_core_distances(index: BlockIndex, sizes: DataFrame) -> BlockIndex:
     """``core`` is the inverse d-th root of the mean of ``distance ** -d`` over the cluster."""
-    axes = index.axes
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        blocks, tiles = _tiles(rows, axes, "copies")
+    def add_up(blocks: list[Block], pairs: Pairs) -> pa.Table:
         sums = [np.zeros(len(block.nodes)) for block in blocks]
-        for a, b in tiles:
-            for chunk in row_chunks(len(sums[a])):
-                dist = distances(blocks[a].points[chunk], blocks[b].points)
-                terms = dist.copy()
-                for _ in axes[1:]:
-                    terms *= dist
-                np.divide(1, terms, out=terms, where=True if dist.min() else dist > 0)
-                sums[a][chunk] += terms @ blocks[b].value
-                if a != b:
-                    sums[b] += blocks[a].value[chunk] @ terms
+        for a, b in pairs:
+            for_a, for_b = tiles.inverse_power_sums(blocks[a], blocks[b])
+            sums[a] += for_a
+            sums[b] += for_b if a != b else 0
         nodes = np.concatenate([block.nodes for block in blocks])
         return pa.table({"node": nodes, "density": np.concatenate(sums)})
 
-    density = _meet(index, add_up, "node long, density double").groupBy("node").sum("density")
-    core = f"if(density > 0, pow(density / (nb_scored - 1), -1D / {len(axes)}), 0)"
-    nodes = index.points.join(density.toDF("node", "density"), "node").join(sizes, _CLUSTER)
-    nodes = nodes.selectExpr(*_CLUSTER, "block", "node", *axes, f"rint({core} * 1e9) / 1e9 AS core")
+    parts = _over_tiles(index, "copies", add_up, "node long, density double")
+    core = f"if(density > 0, pow(density / (nb_scored - 1), -1D / {len(index.axes)}), 0)"
+    nodes = (
+        index.points.join(parts.groupBy("node").agg(F.sum("density").alias("density")), "node")
+        .join(sizes, _CLUSTER)
+        .selectExpr(*_CLUSTER, "block", "node", *index.axes, f"rint({core} * 1e9) / 1e9 AS core")
+    )
     return replace(index, points=materialize(nodes))
 
 
-def _reachability(a: _Block, b: _Block) -> np.ndarray:
-    reach = distances(a.points, b.points)
-    return np.maximum(np.maximum(reach, a.value[:, None], out=reach), b.value, out=reach)
-
-
-def _tile_edges(a: _Block, b: _Block, inside: _Edges) -> _Edges:
-    """The edges from ``a`` to ``b`` that a spanning tree of both needs, given those ``inside``."""
-    nodes, reach = np.union1d(a.nodes, b.nodes), _reachability(a, b)
-    rows, columns = nodes.searchsorted(a.nodes), nodes.searchsorted(b.nodes)
-    inside = _Edges(inside.weight, nodes.searchsorted(inside.src), nodes.searchsorted(inside.dst))
-    labels = merge_labels(np.arange(len(nodes)), *inside.only(inside.weight < reach.min())[1:])
-    needed = []
-    while labels.any():
-        np.putmask(reach, labels[rows, None] == labels[columns], np.inf)
-        offers = _Edges.join(
-            inside,
-            _Edges.between(reach.min(axis=1), rows, columns[reach.argmin(axis=1)]),
-            _Edges.between(reach.min(axis=0), columns, rows[reach.argmin(axis=0)]),
-        )
-        order = np.lexsort(offers[::-1])
-        picked = order[lightest_exits(labels, *offers.only(order)[1:])]
-        labels = merge_labels(labels, *offers.only(picked)[1:])
-        needed.append(offers.only(picked[picked >= len(inside.weight)]))
-    weight, src, dst = _Edges.join(*needed)
-    return _Edges(weight, nodes[src], nodes[dst])
-
-
-def _crossing_edges(a: _Block, b: _Block, inside: _Edges) -> _Edges:
-    """As ``_tile_edges``. Blocks further apart than any edge inside need only their closest pair."""
-    direction = b.points.mean(axis=0) - a.points.mean(axis=0)
-    direction /= np.linalg.norm(direction) or 1
-    along_a, along_b = a.points @ direction, b.points @ direction
-    if along_b.min() - along_a.max() <= ROUNDING_SLACK + np.r_[inside.weight, a.value, b.value].max():
-        return _tile_edges(a, b, inside)
-    bound = np.linalg.norm(a.points[along_a.argmax()] - b.points[along_b.argmin()]) + ROUNDING_SLACK
-    a, b = a.only(along_b.min() - along_a <= bound), b.only(along_b - along_a.max() <= bound)
-    dist = distances(a.points, b.points)
-    rows, columns = np.nonzero(dist == dist.min())
-    return _Edges.between(dist[rows, columns], a.nodes[rows], b.nodes[columns])
-
-
 def _spanning_trees(index: BlockIndex) -> DataFrame:
     """An edge that the tree of two blocks can do without is not in the tree of the cluster."""
-    axes = index.axes
-
-    def candidates(rows: pa.Table) -> pa.Table:
-        blocks, tiles = _tiles(rows, axes, "core")
-        trees = [_tile_edges(block, block, _Edges.join()) for block in blocks]
-        edges = (
-            trees[a]
-            if a == b
-            else _crossing_edges(blocks[a], blocks[b], _Edges.join(trees[a], trees[b]))
-            for a, b in tiles
-        )
-        return pa.table(_Edges.join(*edges)._asdict())
 
-    edges = _meet(index, candidates, "weight double, src long, dst long")
+    def candidates(blocks: list[Block], pairs: Pairs) -> pa.Table:
+        trees = [tiles.tree_edges(block, block) for block in blocks]
+        inner = [trees[a] for a, b in pairs if a == b]
+        crossing = [
+            tiles.crossing_edges(blocks[a], blocks[b], Edges.concatenate(trees[a], trees[b]))
+            for a, b in pairs
+            if a != b
+        ]
+        return pa.table(Edges.concatenate(*inner, *crossing)._asdict())
+
+    edges = _over_tiles(index, "core", candidates, "weight double, src long, dst long")
     return materialize(minimum_spanning_forest(edges))
 
 
@@ -199,7 +131,7 @@ def _inner_nodes(nodes: DataFrame, trees: DataFrame) -> DataFrame:
     )
     nodes = materialize(nodes.drop("block").join(incident, "node", "left"))
     spines = nodes.groupBy(*_CLUSTER).agg(F.expr("count(inner_edge) > 0 AS has_spine"))
-    return (
+    return materialize(
         nodes.join(spines, _CLUSTER)
         .where("inner_edge IS NOT NULL OR NOT has_spine")
         .withColumn("heaviest", F.expr("coalesce(inner_edge, any_edge, 0)"))
@@ -212,38 +144,35 @@ def _separations(inner: DataFrame, axes: Sequence[str], nb_bits: int) -> DataFra
     Two cluster numbers differ in some bit. So for each bit a node searches the nodes that have it
     the other way: first in the nearest block, then in the blocks that could beat the best so far.
     """
-    sided = inner.selectExpr(
+    hosts = inner.selectExpr(
         *_CLUSTER, "node", "core", *axes, f"explode(sequence(0, {nb_bits - 1})) AS bit"
-    )
-    hosts = sided.withColumn("side", F.expr("int(getbit(cluster, bit))"))
+    ).withColumn("side", F.expr("int(getbit(cluster, bit))"))
     guests = hosts.withColumn("side", 1 - F.col("side"))
     index = BlockIndex.build(hosts, axes, [LABELING, "bit", "side"])
+    schema = inner.selectExpr(*_CLUSTER, "core AS separation").schema
 
     def least_reach(visitors: pa.Table, block: pa.Table) -> pa.Table:
         a, b = (
-            _Block(rows["node"].to_numpy(), coordinates(rows, axes), rows["core"].to_numpy())
+            Block(rows["node"].to_numpy(), coordinates(rows, axes), rows["core"].to_numpy())
             for rows in (visitors, block)
         )
-        reach = _reachability(a, b).min(axis=1, initial=np.inf)
-        return visitors.select(_CLUSTER).append_column("separation", pa.array(reach))
-
-    def search(visitors: DataFrame) -> DataFrame:
-        schema = StructType([inner.schema[name] for name in _CLUSTER]).add("separation", DoubleType())
-        return index.visit(visitors, least_reach, schema).where("separation < double('inf')")
+        reach = tiles.reachability(a, b).min(axis=1, initial=np.inf)
+        found = pa.array(reach, mask=np.isinf(reach))
+        return visitors.select(_CLUSTER).append_column("separation", found)
 
     def least(found: DataFrame) -> DataFrame:
         return found.groupBy(*_CLUSTER).agg(F.min("separation").alias("separation"))
 
-    bounds = least(search(index.locate(guests)))
+    bounds = least(index.visit(index.locate(guests), least_reach, schema))
     if not index.levels:
         return bounds
     bounds = materialize(bounds)
-    hopeful = guests.join(bounds, _CLUSTER).where("core < separation")
-    return least(search(index.within(hopeful, "separation")).unionByName(bounds))
+    hopeful = index.within(guests.join(bounds, _CLUSTER).where("core < separation"), "separation")
+    return least(index.visit(hopeful, least_reach, schema).unionByName(bounds))
 
 
 def _score(scored: DataFrame, everyone: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    """Measure the clusters on the ``scored`` points and weigh them by their size in ``everyone``."""
+    """Measure clusters on the ``scored`` points, and weigh them by their size in ``everyone``."""
     # Identical points all hang on one node of the tree as leaves, so two stand for any number.
     # Node ids rise with the key, which breaks ties between edges.
     nodes, seen = materialize_measured(
@@ -255,27 +184,22 @@ def _score(scored: DataFrame, everyone: DataFrame, key: str, axes: Sequence[str]
         .select(*_CLUSTER, F.monotonically_increasing_id().alias("node"), "copies", *axes),
         highest=F.max("cluster"),
     )
+    index = BlockIndex.build(nodes, axes, _CLUSTER)
+    if index.nb_points > COSTLY_POINTS:
+        log.warning("Exact DBCV of %d points is slow; consider its estimate", index.nb_points)
     sizes = nodes.groupBy(*_CLUSTER).agg(F.sum("copies").cast("long").alias("nb_scored"))
-    index = _with_core_distances(BlockIndex.build(nodes, axes, _CLUSTER), sizes)
-    inner = materialize(_inner_nodes(index.points, _spanning_trees(index)))
-    validity = "if(separation = sparseness, 0, (separation - sparseness) / greatest(separation, sparseness))"
-    clusters = materialize(
+    index = _with_core_distances(index, sizes)
+    inner = _inner_nodes(index.points, _spanning_trees(index))
+    margin = "(separation - sparseness) / greatest(separation, sparseness)"
+    clusters = (
         everyone.groupBy(*_CLUSTER)
         .agg(F.count("*").alias("nb_customers"))
         .join(sizes, _CLUSTER, "left")
         .join(inner.groupBy(*_CLUSTER).agg(F.max("heaviest").alias("sparseness")), _CLUSTER, "left")
         .join(_separations(inner, axes, (seen["highest"] or 1).bit_length()), _CLUSTER, "left")
-        .withColumn("validity", F.expr(validity))
-    )
-    overall = clusters.groupBy(LABELING).agg(
-        F.expr("sum(nb_customers * validity) / sum(nb_customers) AS dbcv_score")
-    )
-    return (
-        clusters.where(F.col("cluster") != NOISE)
-        .join(overall, LABELING)
-        .select(f"{LABELING}.*", *clusters.columns[1:], "dbcv_score")
-        .drop(LABELING)
+        .withColumn("validity", F.expr(f"if(separation = sparseness, 0, {margin})"))
     )
+    return with_overall(clusters, "validity", "dbcv_score").where(F.col("cluster") != NOISE)
 
 
 def dbcv(labelled: DataFrame, key: str, axes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -297,11 +221,16 @@ def estimate_dbcv(
     seed: int = 12,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``dbcv`` on a seeded sample of each cluster, whose size is given in ``nb_sampled``.
+    """``dbcv`` on about ``sample_size`` seeded draws per cluster, counted in ``nb_sampled``.
 
     Clusters still weigh by their true size. Where none exceeds ``sample_size``, it is exact.
     """
+    if sample_size < SMALLEST_SAMPLE:
+        raise ValueError(f"Sample at least {SMALLEST_SAMPLE} points per cluster, not {sample_size}")
     everyone = with_labeling(labelled, by)
-    draw = [F.xxhash64(key, F.lit(seed)), key]
-    sample = first_rows(everyone.where(F.col("cluster") != NOISE), draw, sample_size, _CLUSTER)
+    clustered = everyone.where(F.col("cluster") != NOISE)
+    sizes = materialize(clustered.groupBy(*_CLUSTER).agg(F.count("*").alias("_size")))
+    # Each person is drawn alone, by a hash of the key, so no cluster has to be sorted.
+    drawn = F.pmod(F.xxhash64(key, F.lit(seed)), "_size") < sample_size
+    sample = clustered.join(sizes, _CLUSTER).where(drawn)
     return _score(sample, everyone, key, axes).withColumnRenamed("nb_scored", "nb_sampled")

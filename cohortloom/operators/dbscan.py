@@ -51,7 +51,10 @@ def _cell_side(axes: Sequence[str]) -> str:
 def _build_grid(
     points: DataFrame, key: str, axes: Sequence[str], by: Sequence[str], min_samples: int
 ) -> _Grid:
-    """A unit has a weight, a box, and the key and position of its first point."""
+    """A unit has a weight, a box, and the key and position of its first point.
+
+    Dense cells get even unit ids, and lone points odd ones.
+    """
     cell = numbered("_cell", axes)
     gridded = points.selectExpr(
         "*", *(f"rint(`{axis}` / {_cell_side(axes)}) AS {name}" for axis, name in zip(axes, cell))
@@ -93,22 +96,18 @@ def _nearby_units(grid: _Grid) -> DataFrame:
     """Pairs of units whose boxes are within the radius, each unit with itself included.
 
     A lone point lists every unit near it; two dense cells are listed once. ``sure`` says that
-    their first points are close, and ``whole`` that all their points are. Units meet on tiles so
-    wide that the surroundings of a unit touch at most two tiles per axis.
+    their first points are close, and ``whole`` that all their points are. Each unit lies on one
+    tile of a coarser grid, and is sought on the tiles that its surroundings touch: three per axis.
     """
     dimensions = range(len(grid.axes))
-    side, tile = _cell_side(grid.axes), numbered("_tile", grid.axes)
-    width = f"(2.1 * (_eps + {side}))"
-    lower = [f"rint((min{n} - 1.01 * (_eps + {side})) / {width})" for n in dimensions]
-    upper = [f"rint((max{n} + 1.01 * _eps) / {width})" for n in dimensions]
-    around = (
-        grid.units.selectExpr("*", f"explode(sequence(0, {2 ** len(tile) - 1})) AS corner")
-        .where(" AND ".join(f"(getbit(corner, {n}) = 0 OR {lower[n]} < {upper[n]})" for n in dimensions))
-        .selectExpr(
-            "*", *(f"if(getbit(corner, {n}) = 0, {lower[n]}, {upper[n]}) AS {tile[n]}" for n in dimensions)
-        )
-    )
-    placed = grid.units.selectExpr("*", *(f"rint(min{n} / {width}) AS {tile[n]}" for n in dimensions))
+    tile = numbered("_tile", grid.axes)
+    units = grid.units.withColumn("_width", F.expr(f"1.01 * (_eps + {_cell_side(grid.axes)})"))
+    placed = units.selectExpr("*", *(f"rint(min{n} / _width) AS {tile[n]}" for n in dimensions))
+    around = units
+    for n in dimensions:
+        first, last = f"rint(min{n} / _width - 1)", f"rint((max{n} + 1.005 * _eps) / _width)"
+        around = around.selectExpr("*", f"explode(sequence(0, int({last} - {first}))) AS {tile[n]}")
+        around = around.withColumn(tile[n], F.expr(f"{first} + {tile[n]}"))
     gap = length(f"greatest(a.min{n} - b.max{n}, b.min{n} - a.max{n}, 0D)" for n in dimensions)
     span = length(f"greatest(a.max{n} - b.min{n}, b.max{n} - a.min{n})" for n in dimensions)
     return (
@@ -176,8 +175,8 @@ def number_clusters(
     members: DataFrame, key: str, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per distinct ``label``: its ``cluster``, counted from 0 in order of the lowest key."""
-    firsts = members.groupBy(*by, label).agg(F.min(key).alias("_first"))
-    return with_rank(firsts, ["_first"], by=by).selectExpr(label, "rank_no - 1 AS cluster")
+    firsts = members.groupBy(*by, label).agg(F.min(key).alias(key))
+    return with_rank(firsts, [key], by=by).selectExpr(label, "rank_no - 1 AS cluster")
 
 
 def dbscan(
@@ -210,6 +209,7 @@ def dbscan(
     contacts = materialize(evident.union(partly).select("src", "dst", is_core.alias("is_core")))
 
     core_units = contacts.where("is_core AND src = dst").select("dst")
+    # Two lone points list each other, and one direction is enough.
     links = contacts.where("is_core AND (dst % 2 = 0 OR src <= dst)")
     links = links.join(core_units, "dst", "left_semi").select("src", "dst")
     components = _components(grid, links, pairs.where("dense AND NOT sure"), doubts["cost"])

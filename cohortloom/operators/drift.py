@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import month_of
 from cohortloom.operators import quantiles
 from cohortloom.operators.dbscan import dbscan
+from cohortloom.operators.joins import listed
 from cohortloom.operators.ordering import with_running_totals
 from cohortloom.operators.validity import adjusted_rand_index, count_clusters
 from cohortloom.runtime import materialize
@@ -76,7 +77,7 @@ def compare_distributions(
             ),
         )
     )
-    names = baseline.sparkSession.sql("SELECT explode(:names) AS feature", {"names": list(features)})
+    names = listed(baseline.sparkSession, "feature", features)
     return names.join(figures, "feature", "left").fillna(0, ["nb_baseline", "nb_current"])
 
 
@@ -92,7 +93,9 @@ def with_purchase_month(people: DataFrame) -> DataFrame:
     return people.withColumn("purchase_month", month_of(PURCHASED_AT))
 
 
-def monthly_distances(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
+def monthly_distances(
+    baseline: DataFrame, current: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Per month and feature: the exact Kolmogorov-Smirnov distance from the whole baseline.
 
     The largest gap between two step functions lies at, or just below, one of the month's own
@@ -185,8 +188,12 @@ def cluster_drift(
         F.count_if(F.col("frozen") == NOISE).alias("frozen_noise"),
         F.count_if(F.col("cluster") == NOISE).alias("fresh_noise"),
     )
-    return counts.join(adjusted_rand_index(both, "frozen", "cluster", ["period"]), "period").select(
-        "period", "nb_customers", "ari", *counts.columns[2:]
+    return (
+        counts.join(adjusted_rand_index(both, "frozen", "cluster", ["period"]), "period")
+        .join(listed(assigned.sparkSession, "period", ["all"]), "period", "full")
+        .select("period", "nb_customers", "ari", *counts.columns[2:])
+        .fillna({"ari": 1})
+        .fillna(0)
     )
 
 

@@ -1,6 +1,6 @@
 """Connected components and minimum spanning forests of graphs with ``long`` nodes.
 
-Both contract the graph by joins, each pass shrinking it by a constant factor, until a count shows
+Both merge nodes by joins, each pass shrinking the graph by a constant factor, until a count shows
 that what is left fits one task.
 """
 
@@ -63,7 +63,7 @@ def _finish_forest(edges: pa.Table) -> pa.Table:
     return edges.filter(chosen).select(_EDGE)
 
 
-def _contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Move both ends of each edge to their component, and drop the edges that become loops."""
     for end in ("head", "tail"):
         edges = edges.join(components.toDF(end, f"new_{end}"), end)
@@ -86,7 +86,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         .groupBy("node")
         .agg(F.min("lowest")["node"].alias("leader"))
     )
-    merged = connected_components(_contract(edges, leaders).distinct(), depth + 1)
+    merged = connected_components(_shrink(edges, leaders).distinct(), depth + 1)
     return leaders.join(materialize(merged).toDF("leader", "component"), "leader", "left").select(
         "node", F.coalesce("component", "leader").alias("component")
     )
@@ -107,5 +107,5 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
         picked = materialize(by_end.agg(lightest).select("edge.*").distinct())
         forest.append(picked.select(*_EDGE))
         components = materialize(connected_components(picked.select("head", "tail")))
-        contracted = _contract(remaining, components).groupBy("head", "tail")
-        remaining = contracted.agg(lightest).select("edge.*")
+        shrunk = _shrink(remaining, components).groupBy("head", "tail")
+        remaining = shrunk.agg(lightest).select("edge.*")

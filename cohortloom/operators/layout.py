@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from cohortloom.functions.forces import NEGATIVE_SAMPLES, Forces
 from cohortloom.functions.geometry import coordinates, distances
 from cohortloom.operators.fuzzy import fuzzy_graph, memberships
-from cohortloom.operators.neighbors import closest, nearest
+from cohortloom.operators.joins import salted_join
+from cohortloom.operators.neighbors import closest, nearest, others
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane, seeded_sample
 from cohortloom.runtime import materialize, task_count
 
@@ -111,8 +112,8 @@ def _descend(
             # An edge is sampled from both of its ends, and pulls on both each time.
             for row in rng.integers(_DRAWS_PER_NODE, size=2):
                 moving += gain * forces.attraction(moving - positions.take(neighbors[row], axis=1))
-            others = repellers[:, rng.integers(repellers.shape[1], size=NEGATIVE_SAMPLES)]
-            moving += gain * forces.repulsion(moving[:, None] - others).sum(axis=1)
+            strangers = repellers[:, rng.integers(repellers.shape[1], size=NEGATIVE_SAMPLES)]
+            moving += gain * forces.repulsion(moving[:, None] - strangers).sum(axis=1)
     return moving.T.astype(float)
 
 
@@ -175,9 +176,7 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
         )
     )
     sources = nodes.select(F.col("dst").alias("src"), *axes)
-    lists = nearest(replace(index, points=nodes), sources, k, ["dst"]).selectExpr(
-        "src", f"slice(filter(neighbors, n -> n.dst != src), 1, {k - 1}) AS neighbors"
-    )
+    lists = nearest(replace(index, points=nodes), sources, k, ["dst"]).select("src", others(k - 1))
     links = (
         fuzzy_graph(lists)
         # A lighter edge would not be sampled once in all the epochs.
@@ -257,6 +256,5 @@ def embed(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> D
     placed = _with_start(graph.drop("links"), axes, settings)
     for number in range(NB_SWEEPS):
         placed = _sweep(graph, placed, number, index.nb_points, nb_parts, settings)
-    return points.join(materialize(placed.select(*axes, *AXES)), list(axes)).select(
-        *points.columns, *AXES
-    )
+    positions = materialize(placed.select(*axes, *AXES))
+    return salted_join(points, positions, axes).select(*points.columns, *AXES)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cohortloom.functions.geometry import coordinates, distances, double, row_chunks
+from cohortloom.operators.joins import salted_join
 from cohortloom.operators.ordering import first_rows
 from cohortloom.operators.spatial import BlockIndex
 from cohortloom.runtime import materialize
@@ -67,14 +68,14 @@ def nearest(
     within: float = math.inf,
     reach: float = 1.0,
 ) -> DataFrame:
-    """Add ``neighbors``: the ``k`` indexed points nearest each query, as far as ``within``.
+    """Add ``neighbors``: the ``k`` indexed points nearest each distinct query, up to ``within``.
 
     Each is a struct of ``dist`` and the point's ``payload`` columns, and they are sorted by those
     fields, so the payload breaks ties. A query searches its own block first. The k-th distance
     there bounds its search, and it then visits only the blocks that lie within that bound.
 
     A ``reach`` below 1 skips the blocks beyond that fraction of the bound. The lists stay full
-    and the distances true, but a neighbour may be up to ``1 / reach`` times as far as the right one.
+    and the distances true, but a neighbour may be ``1 / reach`` times as far as the right one.
     """
     entry = index.points.select(F.lit(0.0).alias("dist"), *payload).schema.toNullable()
     if not index.nb_points:
@@ -88,7 +89,7 @@ def nearest(
     at_home = materialize(
         at_home.withColumns({"_radius": bound, "_query": F.monotonically_increasing_id()})
     )
-    balls = at_home.select("_query", "_radius", F.col("block").alias("_home"), *index.by, *index.axes)
+    balls = at_home.selectExpr("_query", "_radius", "block AS _home", *index.by, *index.axes)
     visits = index.within(balls, f"_radius * {double(reach)}").where("block != _home")
     found = _search(index, visits, ["_query"], k, entry).select("_query", F.inline("neighbors"))
     abroad = (
@@ -97,11 +98,16 @@ def nearest(
         .agg(F.collect_list(F.struct(*entry.names)).alias("_abroad"))
     )
     merged = f"coalesce(slice(sort_array(concat(neighbors, _abroad)), 1, {k}), neighbors)"
-    return at_home.join(abroad.hint("shuffle_hash"), "_query", "left").select(
+    return at_home.join(abroad, "_query", "left").select(
         *queries.columns, F.expr(merged).alias("neighbors")
     )
 
 
+def others(k: int) -> Column:
+    """The first ``k`` of a point's ``neighbors`` whose ``dst`` is not its own ``src``."""
+    return F.expr(f"slice(filter(neighbors, n -> n.dst != src), 1, {k}) AS neighbors")
+
+
 def neighbor_lists(
     points: DataFrame, key: str, axes: Sequence[str], k: int, reach: float = 1.0
 ) -> DataFrame:
@@ -114,11 +120,8 @@ def neighbor_lists(
     eligible = materialize(first_rows(points, ["dst"], k + 1, axes))
     index = BlockIndex.build(eligible.drop("rank_no"), axes, least=k + 1)
     sites = eligible.where("rank_no = 1").select(*axes)
-    return (
-        points.withColumnRenamed("dst", "src")
-        .join(nearest(index, sites, k + 1, ["dst"], reach=reach).hint("merge"), list(axes))
-        .selectExpr("src", f"slice(filter(neighbors, n -> n.dst != src), 1, {k}) AS neighbors")
-    )
+    lists = nearest(index, sites, k + 1, ["dst"], reach=reach)
+    return salted_join(points.withColumnRenamed("dst", "src"), lists, axes).select("src", others(k))
 
 
 def ranked_edges(lists: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Ranks and running totals that never put a whole group in one task."""
+"""Ranks and running totals that never put a large group in one task.
+
+Rows are cut into sorted ranges of even size. Each range counts or sums its own rows, and starts
+from the subtotals of the ranges before it. Only those subtotals, one per range, meet in a window.
+"""
 
 from __future__ import annotations
 
@@ -7,64 +11,84 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.runtime import materialize
+from cohortloom.runtime import broadcast_if_small, materialize_counted, materialize_measured
 
 SortOrder = Sequence[Column | str]
 
+_PIECE = ["_group", "_range"]
 
-def with_running_totals(
-    frame: DataFrame, order: SortOrder, amounts: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<name>_upto`` and ``<name>_total`` for each amount, within the groups of ``by``.
 
-    ``_upto`` sums the amount over the rows up to and including this one in ``order``. The rows
-    are cut into sorted ranges of even size; each range sums its own rows and starts from the
-    subtotals of the ranges before it. Only those subtotals, one per range, meet in one window.
+def _sorted_ranges(frame: DataFrame, order: SortOrder, by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows with ``_group``, ``_range`` and a ``_serial`` that counts up within each range.
+
+    Also tells whether they were so few that adaptive execution merged them into a single range.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*by, *order).select(
+    ranged, measured = materialize_measured(
+        frame.orderBy(*by, *order).select(
             "*",
-            F.spark_partition_id().alias("_range"),
+            # A struct joins as equal where its fields are null, and exists even without ``by``.
             F.struct(F.lit(0).alias("_all"), *by).alias("_group"),
-        )
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_serial"),
+        ),
+        last=F.max("_range"),
     )
+    return ranged, not measured["last"]
+
+
+def _with_subtotals(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each amount's sum ``_before`` the row's range and its ``_total``, within the group."""
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    subtotals, nb_subtotals = materialize_counted(
+        ranged.groupBy(*_PIECE)
+        .agg(F.min("_serial").alias("_first"), *(F.sum(a).alias(n) for n, a in amounts.items()))
         .select(
-            "_group",
-            "_range",
-            *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_upto") for n in amounts),
-            *(F.sum(n).over(group).alias(f"{n}_total") for n in amounts),
+            *_PIECE,
+            "_first",
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in amounts),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {
-        f"{name}_upto": F.col(f"{name}_upto") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
+    return ranged.join(broadcast_if_small(subtotals, nb_subtotals), _PIECE)
+
+
+def with_running_totals(
+    frame: DataFrame, order: SortOrder, amounts: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``<name>_upto`` and ``<name>_total`` for each amount, within the groups of ``by``.
+
+    ``_upto`` sums the amount over the rows up to and including this one in ``order``.
+    """
+    ranged, is_single = _sorted_ranges(frame, order, by)
+    piece = Window.partitionBy(*_PIECE)
+    so_far = piece.orderBy("_serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = []
+    for name, amount in amounts.items():
+        before = F.lit(0) if is_single else F.col(f"{name}_before")
+        total = F.sum(amount).over(piece) if is_single else F.col(f"{name}_total")
+        upto = before + F.sum(amount).over(so_far)
+        totals += [upto.alias(f"{name}_upto"), total.alias(f"{name}_total")]
+    rows = ranged if is_single else _with_subtotals(ranged, amounts)
+    return rows.select(*frame.columns, *totals)
 
 
 def with_rank(
     frame: DataFrame, order: SortOrder, name: str = "rank_no", by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``order``, which must leave no ties."""
-    ranked = with_running_totals(frame, order, {"_row": F.lit(1)}, by)
-    return ranked.select(*frame.columns, F.col("_row_upto").alias(name))
+    ranged, is_single = _sorted_ranges(frame, order, by)
+    if is_single and not by:
+        return ranged.selectExpr(*frame.columns, f"_serial + 1 AS {name}")
+    counted = _with_subtotals(ranged, {"_rows": F.lit(1)})
+    return counted.selectExpr(*frame.columns, f"_rows_before + _serial - _first + 1 AS {name}")
 
 
 def first_rows(frame: DataFrame, order: SortOrder, count: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 in ``rank_no``.
 
-    Spark applies the limit in every task before the shuffle, so a large group costs no more
-    than a small one.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a large group costs
+    no more than a small one.
     """
     if not by:
         frame = frame.orderBy(*order).limit(count)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.amounts import item_amount, order_score_tenths, paid_amount
 from cohortloom.functions.dates import elapsed_days
+from cohortloom.operators.joins import salted_join
 from cohortloom.operators.ordering import SortOrder, with_rank
 from cohortloom.runtime import materialize
 from cohortloom.sources.schemas import PERSON, PLACES, PURCHASED_AT
@@ -102,20 +103,24 @@ def latest_purchase(frame: DataFrame) -> Column:
     return frame.agg(F.max(PURCHASED_AT)).scalar()
 
 
+def with_customers(rows: DataFrame, shop: Shop, how: str = "left") -> DataFrame:
+    """Attach the person and address to rows that each stem from one of the shop's orders."""
+    return salted_join(
+        rows, shop.customers, ["customer_id"], identity="order_id", how=how, keys_from=shop.orders
+    )
+
+
 def order_facts(shop: Shop) -> DataFrame:
     """One wide row per order: buyer, place, age in days, money and review score."""
-    return (
-        shop.orders.join(order_values(shop.items, shop.payments, shop.reviews), "order_id", "left")
-        .join(shop.customers, "customer_id", "left")
-        .select(
-            "order_id",
-            PERSON,
-            PURCHASED_AT,
-            elapsed_days(F.col(PURCHASED_AT), latest_purchase(shop.orders)).alias("recency"),
-            F.col("monetary").cast("double"),
-            (F.col("score_tenths") / 10).alias("review_score"),
-            *PLACES,
-        )
+    values = order_values(shop.items, shop.payments, shop.reviews)
+    return with_customers(shop.orders.join(values, "order_id", "left"), shop).select(
+        "order_id",
+        PERSON,
+        PURCHASED_AT,
+        elapsed_days(F.col(PURCHASED_AT), latest_purchase(shop.orders)).alias("recency"),
+        F.col("monetary").cast("double"),
+        (F.col("score_tenths") / 10).alias("review_score"),
+        *PLACES,
     )
 
 

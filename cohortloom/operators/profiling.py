@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cohortloom.functions.dates import month_of
 from cohortloom.operators import quantiles
 from cohortloom.operators.ordering import first_rows, with_rank
-from cohortloom.sources.schemas import MONEY
+from cohortloom.runtime import materialize
+from cohortloom.sources.schemas import MONEY, TIMESTAMP
 
 Tables = Mapping[str, DataFrame]
 
@@ -185,22 +187,16 @@ def histograms(tables: Tables, nb_bins: int) -> DataFrame:
 
     Values are binned in decimal arithmetic, so one that lies on an edge always goes up.
     """
-    ranges = (
-        _per_column(
-            tables,
-            "CAST(min({column}) AS DECIMAL(18, 2)) AS low,"
-            " CAST(max({column}) AS DECIMAL(18, 2)) AS high",
-        )
-        .dropna()
-        .selectExpr(*_COLUMN, "low", "high - low AS width")
+    counts = _cells(tables, MONEY.simpleString()).dropna().groupBy(*_COLUMN, "value").count()
+    counts = materialize(counts)
+    ranges = counts.groupBy(*_COLUMN).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) - min(value) AS width")
     )
     bin_no = f"if(width = 0, 0, least({nb_bins - 1}, ({nb_bins} * (value - low)) div width))"
     filled = (
-        _cells(tables, MONEY.simpleString())
-        .dropna()
-        .join(F.broadcast(ranges), _COLUMN)
+        counts.join(F.broadcast(ranges), _COLUMN)
         .groupBy(*_COLUMN, "low", "width", F.expr(f"int({bin_no}) AS bin_no"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     return (
         filled.groupBy(*_COLUMN, "low", "width")
@@ -216,6 +212,19 @@ def histograms(tables: Tables, nb_bins: int) -> DataFrame:
     )
 
 
+def rows_by_month(tables: Tables) -> DataFrame:
+    """Per timestamp column and month: its rows and their extremes. Null counts missing values."""
+    return (
+        _cells(tables, TIMESTAMP.simpleString())
+        .groupBy(*_COLUMN, F.when(F.col("value").isNotNull(), month_of("value")).alias("month"))
+        .agg(
+            F.count("*").alias("nb_rows"),
+            F.min("value").alias("earliest"),
+            F.max("value").alias("latest"),
+        )
+    )
+
+
 def correlations(tables: Tables) -> DataFrame:
     """The Pearson coefficient of every two columns of a table; null where one is constant."""
 
@@ -241,7 +250,7 @@ def correlations(tables: Tables) -> DataFrame:
 def by_category(breakdowns: Iterable[tuple[DataFrame, str, str]]) -> DataFrame:
     """The mean and exact median for each ``(table, measure, category)``, per category."""
     values = _union(
-        table.selectExpr(f"'{measure}' AS measure", f"{category} AS category", f"{measure} AS value")
+        table.select(F.lit(measure), category, measure).toDF("measure", "category", "value")
         for table, measure, category in breakdowns
     )
     return (

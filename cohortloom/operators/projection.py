@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.forces import NEGATIVE_SAMPLES
 from cohortloom.functions.geometry import rectangle
 from cohortloom.operators.fuzzy import memberships
+from cohortloom.operators.joins import salted_join
 from cohortloom.operators.layout import AXES, LayoutSettings, at_origin, with_coordinates
 from cohortloom.operators.neighbors import nearest
 from cohortloom.operators.spatial import BlockIndex, seeded_sample
@@ -80,4 +81,4 @@ class FrozenLayout:
         placed = nearest(self.index, sites, settings.n_neighbors, AXES).mapInArrow(
             place, at_origin(sites).schema.toNullable()
         )
-        return points.join(materialize(placed), axes).select(*points.columns, *AXES)
+        return salted_join(points, materialize(placed), axes).select(*points.columns, *AXES)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from cohortloom.operators.ordering import with_running_totals
 
 
-def feature_values(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def feature_values(
+    frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Stack numeric columns into rows of ``feature`` and ``value``, beside the ``keep`` columns."""
     pairs = ", ".join(f"'{name}', CAST(`{name}` AS DOUBLE)" for name in features)
     return frame.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, value)")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.amounts import order_score_tenths, person_score
@@ -27,6 +27,7 @@ from cohortloom.operators.orders import (
     order_money,
     order_values,
     payment_entries,
+    with_customers,
 )
 from cohortloom.runtime import materialize_measured
 from cohortloom.sources.schemas import FEATURES, PERSON, PLACES, PURCHASED_AT, require_columns
@@ -112,6 +113,16 @@ def with_recency(people: DataFrame, moment: Column) -> DataFrame:
     return people.withColumn("recency", recency).select(*RFMS_COLUMNS, *others)
 
 
+def _features(moment: Column) -> list[Column]:
+    """The four features, from a person's summed purchases."""
+    return [
+        elapsed_days(F.col(PURCHASED_AT), moment).alias("recency"),
+        F.expr(f"if({PERSON} IS NULL, 0, nb_orders) AS frequency"),
+        F.col("monetary").cast("double"),
+        person_score(F.col("score_tenths"), F.col("nb_scored")).alias("review_score"),
+    ]
+
+
 def build_rfms(shop: Shop, unique_keys: bool = True) -> DataFrame:
     """The RFMS table. Orders of every status count, since a canceled one still shows intent."""
     values = order_values(shop.items, shop.payments, shop.reviews)
@@ -122,14 +133,8 @@ def build_rfms(shop: Shop, unique_keys: bool = True) -> DataFrame:
 def build_features(shop: Shop) -> DataFrame:
     """The RFMS table without the address, which spares a shuffle of three rows per person."""
     values = order_values(shop.items, shop.payments, shop.reviews)
-    return _add_up(purchases(shop.orders, values, shop.customers), PERSON).select(
-        PERSON,
-        elapsed_days(F.col(PURCHASED_AT), latest_purchase(shop.orders)).alias("recency"),
-        F.expr(f"if({PERSON} IS NULL, 0, nb_orders) AS frequency"),
-        F.col("monetary").cast("double"),
-        person_score(F.col("score_tenths"), F.col("nb_scored")).alias("review_score"),
-        PURCHASED_AT,
-    )
+    totals = _add_up(purchases(shop.orders, values, shop.customers), PERSON)
+    return totals.select(PERSON, *_features(latest_purchase(shop.orders)), PURCHASED_AT)
 
 
 def build_rfm(
@@ -187,7 +192,8 @@ def build_snapshots(shop: Shop, split_dates: Sequence[str]) -> DataFrame:
     """The four features as they stood at the first instant of each month in ``split_dates``.
 
     An order counts from its purchase and a review from its answer, so no later knowledge leaks
-    in. The tables are joined once; an order fans out to its cutoffs only afterwards.
+    in. The tables are joined once. An order then yields a row only for the cutoffs at which it
+    changes something, and a person fans out to all cutoffs only after the last shuffle.
     """
     split_dates = sorted(set(split_dates))
     moments = [month_start(month) for month in split_dates]
@@ -199,25 +205,39 @@ def build_snapshots(shop: Shop, split_dates: Sequence[str]) -> DataFrame:
     latest = shop.orders.agg(
         F.array(*(F.max(F.when(purchased <= moment, purchased)) for moment in moments))
     ).scalar()
-    score = F.col("scores")[F.col("cutoff")]
-    return (
+    entered = sum((purchased > moment).cast("int") for moment in moments)
+    valued = (
         shop.orders.where(purchased <= moments[-1])
         .join(ledger(item_entries(shop.items), payment_entries(shop.payments)), "order_id", "left")
         .join(scores, "order_id", "left")
-        .join(shop.customers, "customer_id")
-        .select("*", F.posexplode(F.array(*moments)).alias("cutoff", "moment"))
-        .where(purchased <= F.col("moment"))
-        .groupBy("cutoff", PERSON)
-        .agg(
-            F.max(purchased).alias(PURCHASED_AT),
-            F.count("*").alias("frequency"),
-            F.sum(order_money()).cast("double").alias("monetary"),
-            person_score(F.sum(score), F.count(score)).alias("review_score"),
+    )
+    changes = (
+        with_customers(valued, shop, "inner")
+        .withColumns({"entered": entered, "monetary": order_money()})
+        .selectExpr("*", f"posexplode(sequence(entered, {len(moments) - 1})) AS (age, cutoff)")
+        .selectExpr("*", "scores[cutoff] AS new", "if(age = 0, NULL, scores[cutoff - 1]) AS old")
+        .where("age = 0 OR new IS DISTINCT FROM old")
+        .selectExpr(
+            PERSON,
+            "cutoff",
+            PURCHASED_AT,
+            "int(age = 0) AS nb_orders",
+            "if(age = 0, monetary, NULL) AS monetary",
+            "zeroifnull(new) - zeroifnull(old) AS score_tenths",
+            "int(new IS NOT NULL) - int(old IS NOT NULL) AS nb_scored",
         )
+    )
+    # At most one row per cutoff, however many orders the person has.
+    history = Window.partitionBy(PERSON).orderBy("cutoff")
+    until = F.lead("cutoff", default=len(moments)).over(history) - 1
+    return (
+        _add_up(changes, PERSON, "cutoff")
+        .withColumns({name: F.sum(name).over(history) for name in _SUMMED})
+        .withColumns({PURCHASED_AT: F.max(PURCHASED_AT).over(history), "until": until})
+        .withColumn("cutoff", F.explode(F.sequence("cutoff", "until")))
         .select(
             F.lit(split_dates)[F.col("cutoff")].alias("split_date"),
             PERSON,
-            elapsed_days(purchased, F.get(latest, "cutoff")).alias("recency"),
-            *FEATURES[1:],
+            *_features(F.get(latest, "cutoff")),
         )
     )

@@ -68,6 +68,10 @@ def _regions(sample: np.ndarray, most: float, least: int) -> list[Region]:
     return settled
 
 
+def _at_root(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("block", F.lit(0).cast("long"))
+
+
 def seeded_sample(frame: DataFrame, columns: Sequence[str], size: int, seed: int) -> np.ndarray:
     """At most ``size`` rows as a matrix, chosen by their content and not by their position."""
     drawn = frame.select(*columns).orderBy(F.xxhash64(F.lit(seed), *columns), *columns)
@@ -114,8 +118,7 @@ class BlockIndex:
         No cut can part identical points, so collapse them first. Blocks almost surely hold
         ``least`` points or more. The result does not depend on the order of the rows.
         """
-        rooted = points.withColumn("block", F.lit(0).cast("long"))
-        index = cls._measure(rooted, tuple(axes), tuple(by))
+        index = cls._measure(_at_root(points), tuple(axes), tuple(by))
         while index.largest > 2 * BLOCK_SIZE:
             finer = index._refine(least)
             if finer.nb_blocks == index.nb_blocks:
@@ -179,24 +182,26 @@ class BlockIndex:
         return self._measure(points, axes, by, self.levels, regions)
 
     def _inside(self) -> str:
-        return " AND ".join(f"_start{n} <= `{a}` AND `{a}` < _end{n}" for n, a in enumerate(self.axes))
+        between = (f"_start{n} <= `{a}` AND `{a}` < _end{n}" for n, a in enumerate(self.axes))
+        return " AND ".join(between)
 
     def _descend(self, frame: DataFrame, levels: Sequence[DataFrame], condition: str) -> DataFrame:
         for level in levels:
-            children = frame.withColumnRenamed("block", "_parent").join(level, [*self.by, "_parent"])
+            parents = frame.withColumnRenamed("block", "_parent")
+            children = parents.join(level, [*self.by, "_parent"])
             frame = children.where(condition).select(*frame.columns)
         return frame
 
     def locate(self, frame: DataFrame) -> DataFrame:
         """Add the one ``block`` whose region holds each row."""
-        rooted = frame.withColumn("block", F.lit(0).cast("long"))
-        return self._descend(rooted, self.levels, self._inside())
+        return self._descend(_at_root(frame), self.levels, self._inside())
 
     def within(self, frame: DataFrame, radius: str) -> DataFrame:
         """Repeat each row for every ``block`` that may hold a point within the SQL ``radius``."""
-        gap = length(f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes))
-        rooted = frame.withColumn("block", F.lit(0).cast("long"))
-        return self._descend(rooted, self.levels, f"{gap} <= {radius} + {ROUNDING_SLACK}")
+        gap = length(
+            f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes)
+        )
+        return self._descend(_at_root(frame), self.levels, f"{gap} <= {radius} + {ROUNDING_SLACK}")
 
     def visit(
         self,
@@ -204,7 +209,7 @@ class BlockIndex:
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
-        """Call ``function`` with the rows that name a ``block`` and the points of that block.
+        """Call ``function`` with the distinct rows that name a ``block``, and its points.
 
         A block with many visitors is copied and they are shared out among the copies. That case
         is usual: later customers are all more recent than the baseline, and crowd at its edge.

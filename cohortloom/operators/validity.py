@@ -24,6 +24,17 @@ def with_labeling(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     return labelled.withColumn(LABELING, F.struct(F.lit(0).alias(LABELING), *by))
 
 
+def with_overall(clusters: DataFrame, score: str, name: str) -> DataFrame:
+    """Add each labeling's mean ``score``, weighted by ``nb_customers``, and unpack its key."""
+    clusters = materialize(clusters)
+    mean = F.expr(f"sum(nb_customers * {score}) / sum(nb_customers) AS {name}")
+    return (
+        clusters.join(clusters.groupBy(LABELING).agg(mean), LABELING)
+        .select(f"{LABELING}.*", *clusters.columns[1:], name)
+        .drop(LABELING)
+    )
+
+
 def count_clusters(label: str = "cluster") -> Column:
     """Aggregate to the number of distinct labels other than noise."""
     return F.count_distinct(F.nullif(F.col(label), F.lit(NOISE)))
@@ -67,40 +78,25 @@ def silhouette(labelled: DataFrame, axes: Sequence[str], by: Sequence[str] = ())
         return f"({squared_length(sides)} + {of}_variance)"
 
     described = ["cluster", "_variance", *centre]
+    sites = materialize(points.groupBy(*key, *axes).agg(F.count("*").alias("copies")))
     if nb_clusters <= LISTED_CENTRES:
-        listed = centres.groupBy(LABELING).agg(F.collect_list(F.struct(described)).alias("neighbors"))
-        points = points.join(F.broadcast(listed), LABELING)
+        listed = F.collect_list(F.struct(described)).alias("neighbors")
+        sites = sites.join(F.broadcast(centres.groupBy(LABELING).agg(listed)), LABELING)
     else:
         # Lifting each centre by its deviation along one more axis makes that sum a distance.
-        lifted = centres.withColumns({"_lift": F.sqrt("_variance"), **dict(zip(axes, map(F.col, centre)))})
-        index = BlockIndex.build(lifted, [*axes, "_lift"], [LABELING])
-        points = nearest(index, points.withColumn("_lift", F.lit(0.0)), 3, described)
+        lifted = dict(zip(axes, map(F.col, centre)), _lift=F.sqrt("_variance"))
+        index = BlockIndex.build(centres.withColumns(lifted), list(lifted), [LABELING])
+        sites = nearest(index, sites.withColumn("_lift", F.lit(0.0)), 3, described)
+    foreign = f"transform(neighbors, n -> if(n.cluster = cluster, NULL, {dissimilarity('n.')}))"
+    score = "if(other IS NULL, NULL, zeroifnull(try_divide(other - own, greatest(own, other))))"
     scores = (
-        points.join(broadcast_if_small(centres, nb_clusters), key)
-        .selectExpr(
-            *key,
-            "nb_customers",
-            f"try_divide({dissimilarity('')} * nb_customers, nb_customers - 1) AS own",
-            "array_min(transform(neighbors,"
-            f" n -> if(n.cluster = cluster, NULL, {dissimilarity('n.')}))) AS other",
-        )
+        sites.join(broadcast_if_small(centres, nb_clusters), key)
+        .withColumn("own", F.expr(f"try_divide({dissimilarity('')}, 1 - 1 / nb_customers)"))
+        .withColumn("other", F.expr(f"array_min({foreign})"))
         .groupBy(*key, "nb_customers")
-        .agg(
-            F.expr(
-                "avg(if(other IS NULL, NULL,"
-                " coalesce(try_divide(other - own, greatest(own, other)), 0))) AS silhouette"
-            )
-        )
-    )
-    scores = materialize(scores)
-    overall = scores.groupBy(LABELING).agg(
-        F.expr("sum(nb_customers * silhouette) / sum(nb_customers) AS overall_silhouette")
-    )
-    return (
-        scores.join(overall, LABELING)
-        .select(f"{LABELING}.*", *scores.columns[1:], "overall_silhouette")
-        .drop(LABELING)
+        .agg(F.expr(f"sum(copies * {score}) / nb_customers AS silhouette"))
     )
+    return with_overall(scores, "silhouette", "overall_silhouette")
 
 
 def adjusted_rand_index(

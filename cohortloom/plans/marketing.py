@@ -28,10 +28,11 @@ def personas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_segment_personas(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile and persona of each segment of the full model, which the clustering job stores."""
+    """The profile and persona of each segment that the full, layout-based model finds."""
     return name_personas(_labelled_baseline(spark, folder, Settings()))
 
 
 def persona_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """One stored list per persona; together they cover every known person exactly once."""
-    return write_audiences(materialize(customer_rfms(spark, folder)), new_folder(spark, "marketing"))
+    rfms = materialize(customer_rfms(spark, folder))
+    return write_audiences(rfms, new_folder(spark, "marketing"))

@@ -142,12 +142,13 @@ def order_lookup(
 ) -> DataFrame:
     """The item totals of the listed orders; by default, of the ten paid in the most parts.
 
-    An id without items gives no row.
+    An id without items gives no row and no error. The default list holds one such id.
     """
     items, payments = read_tables(spark, folder, ITEMS, PAYMENTS)
     if order_ids is None:
         most_split = orders.payment_totals(payments).orderBy(F.desc("nb_payments"), "order_id")
         order_ids = [row.order_id for row in most_split.select("order_id").take(10)]
+        order_ids.append("no-such-order")
     return money_as_double(orders.look_up_orders(items, order_ids))
 
 
@@ -174,6 +175,18 @@ WHERE nb_payments IN (4, 10, 29)
 """
 
 
+def payments_at_position(spark: SparkSession, folder: str, position: int = 4) -> DataFrame:
+    """The payment rows that come at one position in their order's sequence."""
+    payments = read_table(spark, folder, PAYMENTS)
+    return money_as_double(payments.where(F.col("payment_sequential") == position))
+
+
+PAYMENTS_AT_POSITION_SQL = """
+SELECT * REPLACE (payment_value::DOUBLE AS payment_value)
+FROM order_payments WHERE payment_sequential = 4
+"""
+
+
 def orders_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's place by amount and by number of items."""
     return money_as_double(orders.rank_orders(orders.item_totals(read_table(spark, folder, ITEMS))))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.operators import profiling
 from cohortloom.operators.rfms import build_features
 from cohortloom.plans.customers import CUSTOMER_RFMS_SQL
+from cohortloom.plans.orders import ORDER_FACTS_SQL, order_facts
 from cohortloom.sources.schemas import (
     CUSTOMERS,
     FEATURES,
@@ -17,8 +18,11 @@ from cohortloom.sources.schemas import (
     ORDERS,
     PAYMENTS,
     PERSON,
+    PLACES,
+    PURCHASED_AT,
     REVIEWS,
     SCHEMAS,
+    TIMESTAMP,
 )
 from cohortloom.sources.tables import read_shop, read_tables
 
@@ -30,6 +34,10 @@ NUMERIC = {
     PAYMENTS: ["payment_sequential", "payment_installments", "payment_value"],
     REVIEWS: ["review_score"],
 }
+TIMESTAMPS = {
+    name: [field.name for field in SCHEMAS[name] if field.dataType == TIMESTAMP]
+    for name in (ORDERS, ITEMS, REVIEWS)
+}
 CATEGORICAL = {
     ORDERS: ["order_status"],
     CUSTOMERS: ["customer_state"],
@@ -84,12 +92,21 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_counts(read_shop(spark, folder).by_name())
 
 
-NULL_COUNTS_SQL = _each_column(
-    ALL_COLUMNS,
-    """
-    SELECT count(*) AS nb_rows, count(v) AS nb_present, count(*) FILTER (v IS NULL) AS nb_missing
-    FROM cells
-    """,
+PRESENCE_SQL = """
+SELECT count(*) AS nb_rows, count(v) AS nb_present, count(*) FILTER (v IS NULL) AS nb_missing
+FROM cells
+"""
+NULL_COUNTS_SQL = _each_column(ALL_COLUMNS, PRESENCE_SQL)
+
+
+def order_facts_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """What the joins leave unfilled: missing values per column of the joined orders."""
+    return profiling.null_counts({"order_facts": order_facts(spark, folder)})
+
+
+ORDER_FACTS_COMPLETENESS_SQL = f"WITH order_facts AS ({ORDER_FACTS_SQL})" + _each_column(
+    {"order_facts": ["order_id", PERSON, PURCHASED_AT, "recency", *FEATURES[2:], *PLACES]},
+    PRESENCE_SQL,
 )
 
 
@@ -224,6 +241,20 @@ PROFILE_HISTOGRAMS_SQL = _each_column(
 )
 
 
+def profile_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every timestamp column month by month, which shows gaps and bursts in the history."""
+    return profiling.rows_by_month(_read(spark, folder, TIMESTAMPS))
+
+
+PROFILE_TIMESTAMPS_SQL = _each_column(
+    TIMESTAMPS,
+    """
+    SELECT strftime(v, '%Y-%m') AS month, count(*) AS nb_rows, min(v) AS earliest, max(v) AS latest
+    FROM cells GROUP BY month
+    """,
+)
+
+
 def profile_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise correlations within the items, the payments and the customer features."""
     shop = read_shop(spark, folder)

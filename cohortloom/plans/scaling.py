@@ -27,7 +27,8 @@ def yeo_johnson_fit(spark: SparkSession, folder: str) -> DataFrame:
         "nb_values": [maps[name].nb_values if maps else 0 for name in SKEWED],
         "exponent": [maps[name].exponent if maps else None for name in SKEWED],
     }
-    return spark.createDataFrame(pa.table(report), "feature string, nb_values long, exponent double")
+    schema = "feature string, nb_values long, exponent double"
+    return spark.createDataFrame(pa.table(report), schema)
 
 
 def yeo_johnson_transform(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,8 +85,8 @@ def _regroup_lines(lines: DataFrame) -> DataFrame:
         .groupBy("path", "run_upto")
         .agg(F.expr(f"{text} AS text"))
     )
-    headers = materialize(runs.where("run_upto = 1").select("path", _header("text").alias("header")))
-    return runs.join(headers, "path").selectExpr(
+    headers = runs.where("run_upto = 1").select("path", _header("text").alias("header"))
+    return runs.join(materialize(headers), "path").selectExpr(
         "path", "if(run_upto = 1, text, header || text) AS text"
     )
 
@@ -104,7 +104,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_large_files(files: DataFrame) -> DataFrame:
-    """Cut the large ones among whole files, and use every core even if the scan does not."""
+    """Cut the large ones among whole files, and deal all out evenly.
+
+    Parsing costs far more than this shuffle, and one row group may hold thousands of files.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
     is_large = F.octet_length("content") > WHOLE_FILE_BYTES
     runs = F.regexp_extract_all("content", F.lit(f"(?:{_NEXT_RECORD}){{1,{LINES_PER_PIECE}}}+"), 0)
@@ -117,7 +120,7 @@ def split_large_files(files: DataFrame) -> DataFrame:
         .selectExpr(*FILE, "header", "posexplode_outer(runs) AS (run, text)")
         .selectExpr(*FILE, "if(run > 0, header || text, text) AS content")
     )
-    return pieces if files.rdd.getNumPartitions() >= cores else pieces.repartition(cores)
+    return pieces.repartition(max(cores, files.rdd.getNumPartitions()))
 
 
 def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from cohortloom.sources.schemas import INTEGER, MONEY, SCHEMAS, TIMESTAMP
 
 FILE = ("file_id", "file_name", "layout")
 
-# RFC 4180. The quantifiers are possessive, so matching takes no stack however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# RFC 4180. A quote opens a quoted field only at the start of a field, and is text elsewhere. The
+# quantifiers are possessive, so matching takes no stack however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))++'
 
 # How a value of each type must be written.
 FORMATS = {
@@ -29,16 +29,11 @@ FORMATS = {
 
 
 def _fields(record: str) -> str:
-    quoted = f"regexp_extract_all({record} || ',', r'({_QUOTED}[^,]*+),', 1)"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL"""
-        f""" WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
-    )
+    """SQL for the fields of a record, without their quotes."""
+    raw = f"regexp_extract_all({record} || ',', r'((?:{_QUOTED})?+[^,]*+),', 1)"
+    unquoted = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    with_quotes = f"transform({raw}, f -> {unquoted})"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 
 def _first_misfit(schema: StructType) -> str:
@@ -67,18 +62,21 @@ def parse_records(files: DataFrame) -> DataFrame:
     columns = " ".join(f"WHEN '{n}' THEN array{tuple(s.names)}" for n, s in SCHEMAS.items())
     misfits = " ".join(f"WHEN layout = '{n}' THEN {_first_misfit(s)}" for n, s in SCHEMAS.items())
     text = r"if(startswith(content, '\uFEFF'), substr(content, 2), content)"
+    places = f"transform(CASE layout {columns} END, c -> int(array_position(header, c)) - 1)"
+    widest = max(map(len, SCHEMAS.values()))
+    cells = ", ".join(f"nullif(get(fields, get(places, {n})), '')" for n in range(widest))
     return (
         files.selectExpr(*FILE, f"regexp_extract_all({text}, r'{RECORD}', 0) AS records")
-        .selectExpr("*", f"transform({_fields('get(records, 0)')}, f -> {_unquoted('f')}) AS header")
+        .selectExpr("*", f"{_fields('get(records, 0)')} AS header")
         .selectExpr(
             *FILE,
             "size(header) AS width",
-            f"transform(CASE layout {columns} END, c -> int(array_position(header, c)) - 1) AS places",
+            f"{places} AS places",
             "slice(records, 2, size(records)) AS body",
         )
         .selectExpr(*FILE, "width", "places", "explode_outer(body) AS record")
         .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr("*", f"transform(places, p -> {_unquoted('get(fields, p)')}) AS cells")
+        .selectExpr("*", f"array({cells}) AS cells")
         .selectExpr(
             "*",
             "CASE WHEN record IS NULL THEN NULL"

@@ -30,7 +30,9 @@ def _rfms_updater(shop: Shop, output_folder: str) -> Callable[[int, DataFrame],
     values = materialize(order_values(shop.items, shop.payments, shop.reviews))
 
     def update(number: int, batch: DataFrame) -> DataFrame:
-        orders, nb_orders = materialize_counted(batch.select("order_id", "customer_id", PURCHASED_AT))
+        orders, nb_orders = materialize_counted(
+            batch.select("order_id", "customer_id", PURCHASED_AT)
+        )
 
         def needed(table: DataFrame, key: str) -> DataFrame:
             """A small batch filters a table at rest during the scan, sparing it the shuffle."""
@@ -81,8 +83,8 @@ def start_assignment(
 
     def write(number: int, batch: DataFrame) -> None:
         people = rfms.with_recency(update(number, batch), moment).where(is_current)
-        people = people.select(PERSON, *FEATURES, F.struct("frequency", "monetary").alias("unscaled"))
-        assigned = model.assign(model.place(people))
+        unscaled = F.struct("frequency", "monetary").alias("unscaled")
+        assigned = model.assign(model.place(people.select(PERSON, *FEATURES, unscaled)))
         labels.upsert(number, assigned.select(PERSON, "unscaled.*", "cluster"))
 
     return start(shop.orders, write, output_folder, interval)

@@ -19,7 +19,8 @@ def table_feed(
 ) -> DataFrame:
     """The rows of the table ``name``, as Parquet files of it arrive in ``inbox``."""
     schema = CSV_FILES if name == CSV_ARCHIVE else SCHEMAS[name]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(inbox)
 
 
 def csv_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -14,7 +14,9 @@ from cohortloom.sources.tables import read_shop, table_path
 from cohortloom.streaming.feeds import start
 
 
-def start_ingest(files: DataFrame, output_folder: str, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    files: DataFrame, output_folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each batch of files to the outputs of the ingest job, as a partition of its own."""
 
     def write(number: int, arrived: DataFrame) -> None:

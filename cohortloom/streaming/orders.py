@@ -26,7 +26,8 @@ def start_review_scores(
 ) -> StreamingQuery:
     """Keep each order's score, number of reviews and latest answer."""
     scores = review_scores(reviews, F.max("review_answer_timestamp").alias("last_answered_at"))
-    return start(scores, _table(reviews.sparkSession, output_folder).upsert, output_folder, interval)
+    table = _table(reviews.sparkSession, output_folder)
+    return start(scores, table.upsert, output_folder, interval)
 
 
 def start_reconciliation(
@@ -34,7 +35,8 @@ def start_reconciliation(
 ) -> StreamingQuery:
     """Keep each order's two totals and their verdict, whichever side comes first."""
     judged = money_as_double(verdicts(items, payments))
-    return start(judged, _table(items.sparkSession, output_folder).upsert, output_folder, interval)
+    table = _table(items.sparkSession, output_folder)
+    return start(judged, table.upsert, output_folder, interval)
 
 
 def read_orders(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from cohortloom.sources.schemas import INTEGER, MONEY, SCHEMAS, TIMESTAMP
 
 
 def distances(left, right):
-    squared = sum((left[:, None, axis] - right[None, :, axis]) ** 2 for axis in range(left.shape[1]))
+    squared = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T))
     return np.round(np.sqrt(squared), 9)
 
 
@@ -37,7 +37,8 @@ def _mapped_moments(values, exponent):
 def is_best_exponent(values, exponent):
     """Whether the likelihood, to 150 digits, rises at one rounding bound and falls at the other."""
     with localcontext(prec=150):
-        logs = sum((1 + abs(Decimal(v))).ln().copy_sign(Decimal(v)) * n for v, n in Counter(values).items())
+        counts = Counter(map(Decimal, values))
+        logs = sum((1 + abs(value)).ln().copy_sign(value) * n for value, n in counts.items())
 
         def rises(at):
             step = Decimal("1e-20")
@@ -184,7 +185,8 @@ def dbcv(points, labels):
     reach = np.round(np.maximum(dist, np.maximum.outer(core, core)), 9)
     inner, sparseness = {}, {}
     for cluster, group in members.items():
-        tree, _ = kruskal((reach.item(a, b), a, b) for a, b in itertools.combinations(group.tolist(), 2))
+        pairs = itertools.combinations(group.tolist(), 2)
+        tree, _ = kruskal((reach.item(a, b), a, b) for a, b in pairs)
         degree = Counter(node for _, a, b in tree for node in (a, b))
         spine = [edge for edge in tree if degree[edge[1]] > 1 and degree[edge[2]] > 1]
         inner[cluster] = [node for node in group if degree[node] > 1 or not spine]
@@ -195,7 +197,8 @@ def dbcv(points, labels):
     for cluster, group in members.items():
         foreign = [node for other in inner if other != cluster for node in inner[other]]
         apart, sparse = float(reach[np.ix_(inner[cluster], foreign)].min()), sparseness[cluster]
-        rows.append((cluster, len(group), sparse, apart, (apart - sparse) / (max(apart, sparse) or 1)))
+        validity = (apart - sparse) / (max(apart, sparse) or 1)
+        rows.append((cluster, len(group), sparse, apart, validity))
     overall = sum(row[1] * row[4] for row in rows) / len(points)
     return [(*row, overall) for row in rows]
 
@@ -213,7 +216,8 @@ def silhouette(points, labels):
             own = squared[labels == label].sum() / peers
             other = min(squared[labels == c].mean() for c in clusters if c != label)
             scores[row] = (other - own) / (max(own, other) or 1)
-    return [(c, int((labels == c).sum()), scores[labels == c].mean(), scores.mean()) for c in clusters]
+    by_cluster = {cluster: scores[labels == cluster] for cluster in clusters}
+    return [(cluster, len(own), own.mean(), scores.mean()) for cluster, own in by_cluster.items()]
 
 
 def adjusted_rand_index(first, second):
@@ -238,9 +242,10 @@ def personas(people, labels):
     rows = []
     for cluster, members in features.groupby(labels):
         recency, frequency, monetary, score = members.median()
+        ahead = frequency > p75.frequency and monetary > p75.monetary
         rules = [
             ("Unassigned", cluster == -1),
-            ("Premium Loyalists", frequency > p75.frequency and monetary > p75.monetary and score >= 4),
+            ("Premium Loyalists", ahead and score >= 4),
             ("High-Value Buyers", frequency <= p50.frequency and monetary > p90.monetary),
             ("At-Risk Customers", recency > p90.recency),
             ("Bargain Hunters", frequency > p25.frequency and monetary < p50.monetary),
@@ -260,7 +265,7 @@ def _typed(text, field):
     pattern, convert = {
         INTEGER: ("-?[0-9]{1,9}", int),
         MONEY: (r"-?[0-9]{1,16}(\.[0-9]{1,2})?", Decimal),
-        TIMESTAMP: ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", datetime.fromisoformat),
+        TIMESTAMP: ("[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}", datetime.fromisoformat),
     }.get(field.dataType, ("(?s).*", str))
     if not re.fullmatch(pattern, text):
         raise ValueError(field.name)

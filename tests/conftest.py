@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cohortloom import runtime
-from cohortloom.operators import dbcv, dbscan, graph, spatial, validity
+from cohortloom.operators import dbcv, dbscan, graph, joins, spatial, validity
 from cohortloom.session import build_session
 from tests import shops
 
@@ -60,6 +60,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(dbscan, "DIRECT_COMPARISONS", 0)
     monkeypatch.setattr(dbcv, "BLOCKS_PER_BAND", 2)
     monkeypatch.setattr(validity, "LISTED_CENTRES", 2)
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 1)
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 8)
 
 

@@ -117,8 +117,10 @@ def test_rerun_replaces_the_outputs(spark, tmp_path):
 
 
 def test_queries_on_the_generated_archive(spark, sample_folder):
-    files = pq.read_table(table_path(sample_folder, CSV_ARCHIVE)).to_pylist()
-    read = [(f["file_id"], f["layout"], *brute_force.read_csv(f["layout"], f["content"])) for f in files]
+    read = [
+        (file["file_id"], file["layout"], *brute_force.read_csv(file["layout"], file["content"]))
+        for file in pq.read_table(table_path(sample_folder, CSV_ARCHIVE)).to_pylist()
+    ]
     account = [(number, layout, len(rows), nb_bad) for number, layout, rows, nb_bad in read]
     assert_rows(ingest.csv_ingest(spark, sample_folder), account)
     for wanted, scan in ((ORDERS, ingest.csv_scan_orders), (REVIEWS, ingest.csv_scan_reviews)):

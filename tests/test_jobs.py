@@ -4,7 +4,6 @@ import json
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,10 +70,8 @@ def test_rfms_tables_count_every_copy_of_a_record(spark, deliveries, output):
     database = duckdb.connect()
     for name in SCHEMAS:
         database.register(name, shops.arrow_table(name, accepted_rows(deliveries.values(), name)))
-    expected = f"""
-        SELECT unnest(['{EVERYONE}', if(review_score IS NULL, '{SILENT}', '{ACTIVE}')]) AS dataset, *
-        FROM ({CUSTOMER_RFMS_SQL})
-    """
+    datasets = f"['{EVERYONE}', if(review_score IS NULL, '{SILENT}', '{ACTIVE}')]"
+    expected = f"SELECT unnest({datasets}) AS dataset, * FROM ({CUSTOMER_RFMS_SQL})"
     stored = features.read_datasets(spark, output, EVERYONE, ACTIVE, SILENT)
     assert_matches_sql(stored, database, expected)
     nb_rejected = sum(brute_force.read_csv(*file)[1] for file in deliveries.values())
@@ -114,9 +111,10 @@ def test_drift_report(spark, output, model):
     assert (matrix(later, ["cluster"], PERSON).ravel() == fresh).all()
     frozen = [label for label, _ in brute_force.assign(new, old[core], labels[core], 0.6)]
     raw = matrix(baseline, FEATURES, PERSON).T, matrix(current, FEATURES, PERSON).T
+    distance = brute_force.kolmogorov_smirnov
     lines = [
-        *(("data", name, brute_force.kolmogorov_smirnov(*v)) for name, *v in zip(FEATURES, *raw)),
-        *(("embedding", a, brute_force.kolmogorov_smirnov(*v)) for a, *v in zip(AXES, old.T, new.T)),
+        *(("data", name, distance(*v)) for name, *v in zip(FEATURES, *raw)),
+        *(("embedding", a, distance(*v)) for a, *v in zip(AXES, old.T, new.T)),
         ("cluster", "labels", 1 - brute_force.adjusted_rand_index(frozen, fresh)),
     ]
     report = spark.read.json(f"{output}/drift_reports/2017-12")
@@ -137,7 +135,8 @@ def test_audiences_cover_everyone_and_leave_no_stale_list(spark, output):
 
 
 def test_search_stores_the_settings_of_its_best_trial(spark, output, model):
-    run("search", rfms=table_path(output, ACTIVE), output=output, neighbors="10 50", radii="0.3 0.6")
+    rfms_path = table_path(output, ACTIVE)
+    run("search", rfms=rfms_path, output=output, neighbors="10 50", radii="0.3 0.6")
     trials = spark.read.json(f"{output}/search_trials").orderBy("rank_no").collect()
     scores = {(trial.n_neighbors, trial.eps): trial.dbcv_score for trial in trials}
     assert len(scores) == 4
@@ -196,8 +195,8 @@ def test_audit_lists_the_orders_it_counts(spark, messy_folder, tmp_path):
 
 
 def test_deliveries_survive_a_stop_and_a_repeat(spark, messy_folder, tmp_path):
-    store = RfmsStore(spark, str(tmp_path))
-    first, second, third = deliveries_by_date(read_shop(spark, messy_folder), ["2018-01", "2018-05"])
+    store, shop = RfmsStore(spark, str(tmp_path)), read_shop(spark, messy_folder)
+    first, second, third = deliveries_by_date(shop, ["2018-01", "2018-05"])
     store.merge_delivery(*first)
     after_first = store.read().collect()
     with crash_after_writing(keyed_table, "tallies/000000000002-changes"):

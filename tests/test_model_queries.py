@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pytest
 
-from cohortloom.models.scaling import SCALED, SKEWED
+from cohortloom.models.scaling import SKEWED
 from cohortloom.operators.layout import AXES
 from cohortloom.plans import (
     clustering,
@@ -161,6 +161,15 @@ def transform_clusters_later_persons_alone(result, expected, results):
     assert_rows(result, expected.rows(*columns, people=expected.current))
 
 
+@check(segmentation.assign_to_layout_segments)
+def later_persons_join_a_layout_segment(result, expected, results):
+    placed = results(embedding.umap_project)
+    old, new = (ordered(placed.where(f"cohort = '{c}'"), AXES) for c in ("baseline", "current"))
+    labels, core = brute_force.dbscan(old, 0.6)
+    matches = zip(*brute_force.assign(new, old[core], labels[core], 0.6))
+    assert_rows(result, expected.rows(*new.T, *matches, people=expected.current))
+
+
 @check(segmentation.segment_until)
 def job_stores_the_labels_of_the_fit(result, expected, results):
     labels = ordered(results(segmentation.segmentation_fit), ["cluster"]).ravel()
@@ -246,14 +255,16 @@ def models_are_scored_and_ranked(result, expected, results):
         "hdbscan": brute_force.hdbscan(expected.points),
     }
     for model, labels in labelings.items():
-        scores = [f(expected.points, labels)[0][-1] for f in (brute_force.silhouette, brute_force.dbcv)]
+        measures = brute_force.silhouette, brute_force.dbcv
+        scores = [measure(expected.points, labels)[0][-1] for measure in measures]
         row = model, len(labels), labels.max() + 1, (labels == -1).mean(), *scores
         assert_rows(result.where(f"model = '{model}'").drop("rank_no"), [row])
 
 
 @check(marketing.cluster_profile)
 def clusters_are_profiled(result, expected, results):
-    assert_rows(result, [row[:-1] for row in brute_force.personas(expected.baseline, expected.labels)])
+    named = brute_force.personas(expected.baseline, expected.labels)
+    assert_rows(result, [row[:-1] for row in named])
 
 
 @check(marketing.layout_segment_personas)

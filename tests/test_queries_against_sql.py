@@ -25,6 +25,7 @@ STATED = [
     (orders.orders_in_status, orders.ORDERS_IN_STATUS_SQL),
     (orders.order_lookup, orders.ORDER_LOOKUP_SQL),
     (orders.payment_sequence, orders.PAYMENT_SEQUENCE_SQL),
+    (orders.payments_at_position, orders.PAYMENTS_AT_POSITION_SQL),
     (orders.orders_ranked, orders.ORDERS_RANKED_SQL),
     (orders.top_orders, orders.TOP_ORDERS_SQL),
     (orders.bottom_payments, orders.BOTTOM_PAYMENTS_SQL),
@@ -44,6 +45,7 @@ STATED = [
     (audit.reconcile_mismatches, audit.RECONCILE_MISMATCHES_SQL),
     (audit.source_audit_job, audit.SOURCE_AUDIT_REPORT_SQL),
     (profiling.null_counts, profiling.NULL_COUNTS_SQL),
+    (profiling.order_facts_completeness, profiling.ORDER_FACTS_COMPLETENESS_SQL),
     (profiling.distinct_counts, profiling.DISTINCT_COUNTS_SQL),
     (profiling.key_uniqueness, profiling.KEY_UNIQUENESS_SQL),
     (profiling.value_counts, profiling.VALUE_COUNTS_SQL),
@@ -52,6 +54,7 @@ STATED = [
     (profiling.lognormal_fit, profiling.LOGNORMAL_FIT_SQL),
     (profiling.profile_columns, profiling.PROFILE_COLUMNS_SQL),
     (profiling.profile_histograms, profiling.PROFILE_HISTOGRAMS_SQL),
+    (profiling.profile_timestamps, profiling.PROFILE_TIMESTAMPS_SQL),
     (profiling.profile_correlations, profiling.PROFILE_CORRELATIONS_SQL),
     (profiling.profile_by_category, profiling.PROFILE_BY_CATEGORY_SQL),
     (feature_tables.reviewer_export_job, feature_tables.REVIEWER_EXPORT_SQL),

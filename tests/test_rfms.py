@@ -15,9 +15,9 @@ from tests.shops import at
 
 def test_worked_example(spark, worked_folder):
     expected = [
-        # Order scores 4.25 and 4.33 become 4.2 and 4.3, whose mean rounds up. Places tie.
+        # Order scores 4.25 and 4.33 become 4.2 and 4.3, whose mean is rounded up. Places tie.
         ("A", 0, 2, 161.29, 4.3, at("2018-01-09 23:00:00"), "01037", "rio de janeiro", "RJ"),
-        # No payment, so the items count. A score of 1.25 rounds to even.
+        # No payment, so the items count. A score of 1.25 is rounded to even.
         ("B", 40, 1, 24.5, 1.2, at("2017-12-01 00:00:00"), "30100", "belo horizonte", "MG"),
         # A payment of zero stays zero.
         ("C", 40, 1, 0.0, 1.0, at("2017-12-01 00:00:01"), "80010", "curitiba", "PR"),

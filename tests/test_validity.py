@@ -46,9 +46,9 @@ def test_estimate_of_planted_groups_is_near_the_exact_score(spark):
 
 
 def test_adjusted_rand_index(labelled):
-    both = labelled.selectExpr("name", "cluster", "if(name = 'only noise', 7, floor(a / 3)) AS other")
+    both = labelled.selectExpr("*", "if(name = 'only noise', 7, floor(a / 3)) AS other")
     stripes = np.floor(POINTS[:, 0] / 3)
-    indexes = {n: brute_force.adjusted_rand_index(labels, stripes) for n, labels in LABELINGS.items()}
+    indexes = {name: brute_force.adjusted_rand_index(x, stripes) for name, x in LABELINGS.items()}
     result = adjusted_rand_index(both, "cluster", "other", ["name"])
     assert_rows(result, (indexes | {"only noise": 1.0}).items())
 
