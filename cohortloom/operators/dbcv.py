@@ -19,7 +19,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import coordinates
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 BLOCKS_PER_BAND = 32
 COSTLY_POINTS = 5_000_000
-SMALLEST_SAMPLE = 50
+CELL_SIDES = [0.0, *(2 ** (step / 2) for step in range(-18, 11))]
 
 _CLUSTER = [LABELING, "cluster"]
 
@@ -88,7 +88,7 @@ def _with_core_distances(index: BlockIndex, sizes: DataFrame) -> BlockIndex:
         return pa.table({"node": nodes, "density": np.concatenate(sums)})
 
     parts = _over_tiles(index, "copies", add_up, "node long, density double")
-    core = f"if(density > 0, pow(density / (nb_scored - 1), -1D / {len(index.axes)}), 0)"
+    core = f"if(density > 0, pow(density / (size - 1), -1D / {len(index.axes)}), 0)"
     nodes = (
         index.points.join(parts.groupBy("node").agg(F.sum("density").alias("density")), "node")
         .join(sizes, _CLUSTER)
@@ -171,14 +171,17 @@ def _separations(inner: DataFrame, axes: Sequence[str], nb_bits: int) -> DataFra
     return least(index.visit(hopeful, least_reach, schema).unionByName(bounds))
 
 
-def _score(scored: DataFrame, everyone: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    """Measure clusters on the ``scored`` points, and weigh them by their size in ``everyone``."""
+def _members(key: str) -> list[Column]:
+    """Aggregates that describe the persons for whom one *site* stands."""
+    return [F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("nb")]
+
+
+def _score(sites: DataFrame, everyone: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Measure clusters on their ``sites``. ``everyone`` includes the noise."""
     # Identical points all hang on one node of the tree as leaves, so two stand for any number.
     # Node ids rise with the key, which breaks ties between edges.
     nodes, seen = materialize_measured(
-        scored.groupBy(*_CLUSTER, *axes)
-        .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("nb"))
-        .selectExpr("*", "stack(2, first, double(nb), last, 0D) AS (key, copies)")
+        sites.selectExpr("*", "stack(2, first, double(nb), last, 0D) AS (key, copies)")
         .where("copies > 0 OR nb > 1")
         .orderBy(LABELING, "key")
         .select(*_CLUSTER, F.monotonically_increasing_id().alias("node"), "copies", *axes),
@@ -187,14 +190,16 @@ def _score(scored: DataFrame, everyone: DataFrame, key: str, axes: Sequence[str]
     index = BlockIndex.build(nodes, axes, _CLUSTER)
     if index.nb_points > COSTLY_POINTS:
         log.warning("Exact DBCV of %d points is slow; consider its estimate", index.nb_points)
-    sizes = nodes.groupBy(*_CLUSTER).agg(F.sum("copies").cast("long").alias("nb_scored"))
+    sizes = nodes.groupBy(*_CLUSTER).agg(
+        F.sum("copies").alias("size"), F.expr("count_if(copies > 0) AS nb_sampled")
+    )
     index = _with_core_distances(index, sizes)
     inner = _inner_nodes(index.points, _spanning_trees(index))
     margin = "(separation - sparseness) / greatest(separation, sparseness)"
     clusters = (
         everyone.groupBy(*_CLUSTER)
         .agg(F.count("*").alias("nb_customers"))
-        .join(sizes, _CLUSTER, "left")
+        .join(sizes.drop("size"), _CLUSTER, "left")
         .join(inner.groupBy(*_CLUSTER).agg(F.max("heaviest").alias("sparseness")), _CLUSTER, "left")
         .join(_separations(inner, axes, (seen["highest"] or 1).bit_length()), _CLUSTER, "left")
         .withColumn("validity", F.expr(f"if(separation = sparseness, 0, {margin})"))
@@ -209,8 +214,8 @@ def dbcv(labelled: DataFrame, key: str, axes: Sequence[str], by: Sequence[str] =
     separate from, and the last three are null. Each group of ``by`` is a labeling of its own.
     """
     everyone = with_labeling(labelled, by)
-    clustered = everyone.where(F.col("cluster") != NOISE)
-    return _score(clustered, everyone, key, axes).drop("nb_scored")
+    sites = everyone.where(F.col("cluster") != NOISE).groupBy(*_CLUSTER, *axes).agg(*_members(key))
+    return _score(sites, everyone, axes).drop("nb_sampled")
 
 
 def estimate_dbcv(
@@ -221,16 +226,23 @@ def estimate_dbcv(
     seed: int = 12,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``dbcv`` on about ``sample_size`` seeded draws per cluster, counted in ``nb_sampled``.
+    """``dbcv`` on a seeded sample of at most about ``sample_size`` per cluster: ``nb_sampled``.
 
-    Clusters still weigh by their true size. Where none exceeds ``sample_size``, it is exact.
+    The score is decided at a cluster's thin fringe, which a uniform sample would lose. So each
+    cluster is covered by the finest grid on which it fills no more cells than that, and one person
+    is drawn to stand for each cell. A cluster with so few distinct points is scored exactly.
     """
-    if sample_size < SMALLEST_SAMPLE:
-        raise ValueError(f"Sample at least {SMALLEST_SAMPLE} points per cluster, not {sample_size}")
     everyone = with_labeling(labelled, by)
     clustered = everyone.where(F.col("cluster") != NOISE)
-    sizes = materialize(clustered.groupBy(*_CLUSTER).agg(F.count("*").alias("_size")))
-    # Each person is drawn alone, by a hash of the key, so no cluster has to be sorted.
-    drawn = F.pmod(F.xxhash64(key, F.lit(seed)), "_size") < sample_size
-    sample = clustered.join(sizes, _CLUSTER).where(drawn)
-    return _score(sample, everyone, key, axes).withColumnRenamed("nb_scored", "nb_sampled")
+    cell = F.xxhash64(*(F.expr(f"if(_side = 0, `{a}`, rint(`{a}` / _side))") for a in axes))
+    finest = F.min(F.when(F.col("nb_cells") <= sample_size, F.col("_side")))
+    grids = materialize(
+        clustered.withColumn("_side", F.explode(F.lit(CELL_SIDES)))
+        .groupBy(*_CLUSTER, "_side")
+        .agg(F.approx_count_distinct(cell).alias("nb_cells"))
+        .groupBy(*_CLUSTER)
+        .agg(F.coalesce(finest, F.max("_side")).alias("_side"))
+    )
+    drawn = F.min(F.struct(F.xxhash64(key, F.lit(seed)).alias("_draw"), *axes)).alias("drawn")
+    sites = clustered.join(grids, _CLUSTER).groupBy(*_CLUSTER, cell).agg(drawn, *_members(key))
+    return _score(sites.select("*", "drawn.*"), everyone, axes)

@@ -37,7 +37,7 @@ AXES = ("x", "y", "z")
 
 NODES_PER_PART = 8192
 NB_SWEEPS = 6
-NB_LANDMARKS = 512
+NB_LANDMARKS = 1024
 
 _DRAWS_PER_NODE = 128
 # A node's id is its part, followed by this many bits of its number within the part.
@@ -118,7 +118,7 @@ def _descend(
 
 
 def _sketch(landmarks: np.ndarray, settings: LayoutSettings) -> np.ndarray:
-    """A coarse layout of a few hundred points, from the spectrum of their own neighbour graph."""
+    """A coarse layout of the landmarks, from the spectrum of their own neighbour graph."""
     count, k = len(landmarks), min(10, len(landmarks) - 1)
     _, rows, dist = closest(landmarks, landmarks, k + 1)
     graph = np.zeros((count, count))

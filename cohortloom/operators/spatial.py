@@ -68,8 +68,13 @@ def _regions(sample: np.ndarray, most: float, least: int) -> list[Region]:
     return settled
 
 
-def _at_root(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("block", F.lit(0).cast("long"))
+def _at_root(frame: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Put every point in block 0.
+
+    The optimizer would fold a literal 0 out of the join to the root's children, and plan that
+    level as a nested loop instead of the hash join that all the others are.
+    """
+    return frame.withColumn("block", F.isnan(axes[0]).cast("long"))
 
 
 def seeded_sample(frame: DataFrame, columns: Sequence[str], size: int, seed: int) -> np.ndarray:
@@ -118,7 +123,7 @@ class BlockIndex:
         No cut can part identical points, so collapse them first. Blocks almost surely hold
         ``least`` points or more. The result does not depend on the order of the rows.
         """
-        index = cls._measure(_at_root(points), tuple(axes), tuple(by))
+        index = cls._measure(_at_root(points, axes), tuple(axes), tuple(by))
         while index.largest > 2 * BLOCK_SIZE:
             finer = index._refine(least)
             if finer.nb_blocks == index.nb_blocks:
@@ -194,14 +199,15 @@ class BlockIndex:
 
     def locate(self, frame: DataFrame) -> DataFrame:
         """Add the one ``block`` whose region holds each row."""
-        return self._descend(_at_root(frame), self.levels, self._inside())
+        return self._descend(_at_root(frame, self.axes), self.levels, self._inside())
 
     def within(self, frame: DataFrame, radius: str) -> DataFrame:
         """Repeat each row for every ``block`` that may hold a point within the SQL ``radius``."""
         gap = length(
             f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes)
         )
-        return self._descend(_at_root(frame), self.levels, f"{gap} <= {radius} + {ROUNDING_SLACK}")
+        reaches = f"{gap} <= {radius} + {ROUNDING_SLACK}"
+        return self._descend(_at_root(frame, self.axes), self.levels, reaches)
 
     def visit(
         self,

@@ -41,10 +41,16 @@ def test_silhouette(labelled, any_limits):
 def test_estimate_of_planted_groups_is_near_the_exact_score(spark):
     points, groups = clouds.planted()
     rows = estimate_dbcv(clouds.frame(spark, points, cluster=groups), "id", AXES, 120).collect()
-    assert {(row.nb_customers, row.nb_sampled) for row in rows} == {(200, 120)}
+    assert [row.nb_customers for row in rows] == [200] * 3
+    assert all(60 < row.nb_sampled <= 120 for row in rows)
     assert rows[0].dbcv_score == pytest.approx(brute_force.dbcv(points, groups)[0][-1], abs=0.05)
 
 
+def test_estimate_is_exact_when_the_sample_has_room_for_every_distinct_point(labelled):
+    estimate = estimate_dbcv(labelled, "id", AXES, 300, by=["name"])
+    assert_rows(estimate.drop("nb_sampled"), expected(brute_force.dbcv))
+
+
 def test_adjusted_rand_index(labelled):
     both = labelled.selectExpr("*", "if(name = 'only noise', 7, floor(a / 3)) AS other")
     stripes = np.floor(POINTS[:, 0] / 3)
