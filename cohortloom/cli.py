@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom import plans
 from cohortloom.functions.dates import DEFAULT_SPLIT_DATE, check_month
 from cohortloom.jobs import features, segmentation, selection
 from cohortloom.jobs.audit import run_audit
@@ -37,6 +40,14 @@ def _month(text: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    for topic in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        query = getattr(importlib.import_module(topic.name), name, None)
+        if getattr(query, "__module__", None) == topic.name:
+            return query
+    raise argparse.ArgumentTypeError(f"{plans.__name__} has no query named {name!r}")
+
+
 OPTIONS = {
     "--csv": {"required": True, "help": "folder of delivered CSV files"},
     "--tables": {"required": True, "help": "folder of the five Parquet tables"},
@@ -57,7 +68,7 @@ OPTIONS = {
         "required": True,
         "help": "moment that the model's recencies count back from",
     },
-    "--name": {"required": True, "help": "module and function in cohortloom.plans"},
+    "--name": {"type": _ready_made, "required": True, "help": "a query of cohortloom.plans"},
     "--save": {"help": "new Parquet table for the whole result; else its first rows are shown"},
 }
 
@@ -222,10 +233,8 @@ def _stream_assign(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("query", "--name", "--tables", "--save")
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query, such as orders.top_orders."""
-    module, _, function = args.name.partition(".")
-    query = getattr(importlib.import_module(f"cohortloom.plans.{module}"), function)
-    result = query(spark, args.tables)
+    """Run a ready-made query, such as top_orders."""
+    result = args.name(spark, args.tables)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -249,4 +258,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (AnalysisException, FileNotFoundError) as error:
+        raise SystemExit(f"cohortloom: {error}") from error

@@ -57,13 +57,17 @@ class RfmsStore:
     def merge_delivery(self, number: int, delivery: Shop) -> None:
         """Merge new orders, with their customers, items and payments, and reviews of any order.
 
-        Deliveries are numbered in rising order, and one that is not newer than the last finished
-        one is skipped. A review that precedes its order waits for it.
+        Deliveries come in rising order of their numbers, and one that is already merged is
+        skipped. A review that precedes its order waits for it.
         """
-        last = self._persons.last_version()
-        if last is not None and number <= last:
-            log.warning("Skipping delivery %d: the table already stands at %d", number, last)
+        if self._persons.has_version(number):
+            log.info("Delivery %d is already merged", number)
             return
+        begun, finished = self._orders.last_version(), self._persons.last_version()
+        if finished is not None and number < finished:
+            raise ValueError(f"Delivery {number} comes too late: {finished} is already merged")
+        if begun not in (finished, number):
+            raise ValueError(f"Delivery {begun} was cut short and must be merged again first")
         with scratch_scope(self.spark):
             changes = self._revise_orders(number, delivery)
             self.add_purchases(number, changes)

@@ -29,7 +29,7 @@ from cohortloom.operators.fuzzy import fuzzy_graph, memberships
 from cohortloom.operators.joins import salted_join
 from cohortloom.operators.neighbors import closest, nearest, others
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane, seeded_sample
-from cohortloom.runtime import materialize, task_count
+from cohortloom.runtime import materialize, materialize_alone, task_count
 
 Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
 
@@ -245,16 +245,22 @@ def _sweep(
     return owners.cogroup(listeners).applyInArrow(relax, placed.schema)
 
 
-def embed(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
-    """Add ``x``, ``y`` and ``z`` to stored ``points``. Identical points share one position."""
-    sites = materialize(points.select(*axes).distinct())
-    index = BlockIndex.build(sites, axes, least=settings.n_neighbors)
+def _lay_out(sites: DataFrame, settings: LayoutSettings) -> DataFrame:
+    """Distinct points with their positions."""
+    axes = sites.columns
+    index = BlockIndex.build(materialize(sites), axes, least=settings.n_neighbors)
     if index.nb_points < 2:
-        return at_origin(points)
+        return at_origin(sites)
     nb_parts = min(index.nb_blocks, 8 * math.ceil(index.nb_points / (8 * NODES_PER_PART)))
     graph = materialize(_linked_nodes(index, nb_parts, settings))
     placed = _with_start(graph.drop("links"), axes, settings)
     for number in range(NB_SWEEPS):
         placed = _sweep(graph, placed, number, index.nb_points, nb_parts, settings)
-    positions = materialize(placed.select(*axes, *AXES))
+    return placed.select(*axes, *AXES)
+
+
+def embed(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
+    """Add ``x``, ``y`` and ``z`` to stored ``points``. Identical points share one position."""
+    sites = points.select(*axes).distinct()
+    positions = materialize_alone(points.sparkSession, lambda: _lay_out(sites, settings))
     return salted_join(points, positions, axes).select(*points.columns, *AXES)

@@ -17,7 +17,7 @@ from cohortloom.operators.joins import salted_join
 from cohortloom.operators.layout import AXES, LayoutSettings, at_origin, with_coordinates
 from cohortloom.operators.neighbors import nearest
 from cohortloom.operators.spatial import BlockIndex, seeded_sample
-from cohortloom.runtime import materialize
+from cohortloom.runtime import materialize, materialize_alone
 
 NB_EPOCHS = 30
 NB_REPELLERS = 1024
@@ -77,8 +77,10 @@ class FrozenLayout:
                 positions = _settle(dist, np.array(anchors), repellers, settings)
                 yield with_coordinates(batch.select(axes), positions)
 
-        sites = materialize(points.select(*axes).distinct())
-        placed = nearest(self.index, sites, settings.n_neighbors, AXES).mapInArrow(
-            place, at_origin(sites).schema.toNullable()
-        )
-        return salted_join(points, materialize(placed), axes).select(*points.columns, *AXES)
+        def place_sites() -> DataFrame:
+            sites = materialize(points.select(*axes).distinct())
+            lists = nearest(self.index, sites, settings.n_neighbors, AXES)
+            return lists.mapInArrow(place, at_origin(sites).schema.toNullable())
+
+        positions = materialize_alone(points.sparkSession, place_sites)
+        return salted_join(points, positions, axes).select(*points.columns, *AXES)

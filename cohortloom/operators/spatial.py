@@ -148,8 +148,8 @@ class BlockIndex:
             nb_blocks=F.count("*"),
             largest=F.expr("coalesce(max(_size), 0)"),
         )
-        blocks = broadcast_if_small(blocks, sizes["nb_blocks"])
-        return cls(points, axes, by, blocks, () if regions is None else (*above, blocks), **sizes)
+        levels = () if regions is None else (*above, broadcast_if_small(blocks, sizes["nb_blocks"]))
+        return cls(points, axes, by, blocks, levels, **sizes)
 
     def _refine(self, least: int) -> BlockIndex:
         """Add a level. Each overfull block is cut by a task that sees a bounded sample of it."""
@@ -171,9 +171,9 @@ class BlockIndex:
             columns |= {"_parent": children * 0 + parent, "block": children + parent * FANOUT}
             return pa.table(columns | dict(zip(bounds, np.reshape(regions, (len(regions), -1)).T)))
 
-        salt = len(self.levels)
+        salt, overfull = len(self.levels), self.blocks.where(f"_size > {2 * block_size}")
         regions, nb_regions = materialize_counted(
-            self.points.join(self.blocks.where(f"_size > {2 * block_size}"), [*by, "block"])
+            self.points.join(broadcast_if_small(overfull, self.nb_blocks), [*by, "block"])
             .where(F.pmod(F.xxhash64(F.lit(salt), *axes), "_size") < SAMPLE_SIZE)
             .select(*by, "block", "_size", *axes)
             .groupBy(*by, "block")

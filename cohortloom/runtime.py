@@ -81,6 +81,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the intermediate tables it made on the way."""
+    outside = contextvars.copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()

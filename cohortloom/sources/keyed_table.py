@@ -44,11 +44,15 @@ class KeyedTable:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def last_version(self) -> int | None:
+    def last_version(self, before: int | None = None) -> int | None:
         """The highest finished version, if there is any."""
-        paths = self._live_paths()
+        paths = self._live_paths(before)
         return int(paths[0].rpartition("/")[2].partition("-")[0]) if paths else None
 
+    def has_version(self, version: int) -> bool:
+        """Whether this very version was finished."""
+        return self.last_version(before=version + 1) == version
+
     def read(self) -> DataFrame:
         """The current rows, each with the ``version`` that last wrote it."""
         paths = self._live_paths()

@@ -91,6 +91,8 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """The size, file count and modification time of ``path``, to notice that an input changed."""
     files, location = file_system(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     content = files.getContentSummary(location)
     modified = files.getFileStatus(location).getModificationTime()
     return [content.getLength(), content.getFileCount(), modified]

@@ -59,7 +59,7 @@ def read_rfms(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, output_folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_folder}/labels", [PERSON])
+    return KeyedTable(spark, f"{output_folder}/assignments", [PERSON])
 
 
 def start_assignment(

@@ -173,10 +173,20 @@ def test_malformed_cutoff_stops_the_command(tmp_path, capsys):
     assert "YYYY-MM" in capsys.readouterr().err
 
 
-def test_half_written_input_is_refused(spark, tmp_path):
+def test_half_written_or_missing_input_is_refused(spark, tmp_path):
     (tmp_path / "rfms" / "_temporary").mkdir(parents=True)
-    with pytest.raises(FileNotFoundError, match="half-written"):
+    with pytest.raises(SystemExit, match="half-written"):
         run("segment", rfms=tmp_path / "rfms", output=tmp_path / "out")
+    with pytest.raises(SystemExit, match="nowhere does not exist"):
+        run("segment", rfms=tmp_path / "nowhere", output=tmp_path / "out")
+
+
+def test_ready_made_query_is_found_by_name(spark, worked_folder, tmp_path, capsys):
+    run("query", name="orders_without_items", tables=worked_folder, save=tmp_path / "result")
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("o4", "canceled"), ("o5", "created")])
+    with pytest.raises(SystemExit):
+        run("query", name="orders_without_luck", tables=worked_folder)
+    assert "no query named" in capsys.readouterr().err
 
 
 def test_model_refuses_missing_features(spark, small_folder):
@@ -202,6 +212,10 @@ def test_deliveries_survive_a_stop_and_a_repeat(spark, messy_folder, tmp_path):
     with crash_after_writing(keyed_table, "tallies/000000000002-changes"):
         store.merge_delivery(*second)
     assert_rows(store.read(), after_first)
+    with pytest.raises(ValueError, match="Delivery 2 was cut short"):
+        store.merge_delivery(*third)
+    with pytest.raises(ValueError, match="comes too late"):
+        store.merge_delivery(0, shop)
     for delivery in (first, second, second, third, first):
         store.merge_delivery(*delivery)
     assert_rows(store.read(), connect(messy_folder).sql(RFMS_WITH_LAST_DELIVERY_SQL).fetchall())

@@ -6,7 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortloom.runtime import concurrently, materialize, scratch_scope, shared_folder
+from cohortloom.runtime import (
+    concurrently,
+    materialize,
+    materialize_alone,
+    scratch_scope,
+    shared_folder,
+)
 from cohortloom.sources.keyed_table import KeyedTable
 from tests.compare import assert_rows
 
@@ -21,6 +27,18 @@ def test_scope_frees_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("id + 1 AS id")
+
+    result = materialize_alone(spark, build)
+    assert not any(Path(name.removeprefix("file:")).exists() for name in steps[0].inputFiles())
+    assert_rows(result, [(1,), (2,), (3,)])
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
