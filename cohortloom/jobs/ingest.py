@@ -24,7 +24,7 @@ def ingest_files(files: DataFrame, output_folder: str, partition: str = "") -> D
     """
     spark = files.sparkSession
     with scratch_scope(spark):
-        records = materialize(parse_records(files))
+        records = materialize(parse_records(files), partition_by="layout")
         outputs = {name: accepted(records, name) for name in SCHEMAS}
         outputs |= {QUARANTINE: rejected(records), FILE_REPORT: file_report(records)}
         writes = [

@@ -5,7 +5,8 @@ thousand, made of whole spatial blocks, so most edges stay inside a part. In one
 runs many epochs of gradient descent on its own nodes while all others stand still; then positions
 are exchanged by a shuffle. A node sends its position to the parts that hold its neighbours, and to
 one part at random, which gives each part a fair sample of the whole layout to be repelled by.
-Sweeps get shorter as the learning rate falls, so the seams between parts close.
+Sweeps get shorter as the learning rate falls, so the seams between parts close. The starting
+positions come from a spectral layout of a fixed number of landmarks.
 
 Nothing depends on row order, partitioning or cluster size: one input and seed give one layout.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -75,33 +76,36 @@ def with_coordinates(rows: Rows, positions: np.ndarray) -> Rows:
     return rows
 
 
-def _draw_neighbors(
-    sizes: np.ndarray, tails: np.ndarray, weights: np.ndarray, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's total weight, and rows of its neighbours drawn in proportion to weight."""
-    ends, running = np.cumsum(sizes) - 1, np.cumsum(weights, dtype=float)
+class _Scene(NamedTuple):
+    """What gradient descent sees: the moving nodes first, then those that stand still.
+
+    A node is picked to repel another with the probability in ``chances``. The moving nodes have
+    ``sizes`` links each, listed one node after the other in ``tails`` and ``weights``.
+    """
+
+    positions: np.ndarray
+    chances: np.ndarray
+    sizes: np.ndarray
+    tails: np.ndarray
+    weights: np.ndarray
+
+
+def _draw_neighbors(scene: _Scene, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Each moving node's total weight, and rows of neighbours drawn in proportion to weight."""
+    ends, running = np.cumsum(scene.sizes) - 1, np.cumsum(scene.weights, dtype=float)
     degree = np.diff(running[ends], prepend=0)
-    strata = (np.arange(_DRAWS_PER_NODE) + rng.random((len(sizes), 1))) / _DRAWS_PER_NODE
+    strata = (np.arange(_DRAWS_PER_NODE) + rng.random((len(ends), 1))) / _DRAWS_PER_NODE
     marks = (running[ends] - degree)[:, None] + degree[:, None] * strata
-    drawn = tails[np.minimum(np.searchsorted(running, marks, side="right"), ends[:, None])]
+    drawn = scene.tails[np.minimum(np.searchsorted(running, marks, side="right"), ends[:, None])]
     return degree, np.ascontiguousarray(rng.permuted(drawn, axis=1).T)
 
 
 def _descend(
-    positions: np.ndarray,
-    chances: np.ndarray,
-    links: tuple[np.ndarray, np.ndarray, np.ndarray],
-    rates: np.ndarray,
-    forces: Forces,
-    rng: np.random.Generator,
+    scene: _Scene, rates: np.ndarray, forces: Forces, rng: np.random.Generator
 ) -> np.ndarray:
-    """Move the leading nodes of ``positions``, those with ``links``, by one epoch per rate.
-
-    All nodes step at once, each along one sampled edge. A node is picked to repel another with
-    the probability in ``chances``.
-    """
-    degree, neighbors = _draw_neighbors(*links, rng)
-    positions = np.ascontiguousarray(positions.T, dtype=np.float32)
+    """The moving nodes' positions after one epoch per rate. All step at once, one edge each."""
+    degree, neighbors = _draw_neighbors(scene, rng)
+    positions, chances = np.ascontiguousarray(scene.positions.T, dtype=np.float32), scene.chances
     nb_moving, nb_steps = len(degree), math.ceil(degree.mean())
     moving = positions[:, :nb_moving]
     for rate in rates:
@@ -136,9 +140,8 @@ def _sketch(landmarks: np.ndarray, settings: LayoutSettings) -> np.ndarray:
     start = rng.normal(scale=1e-3, size=(count, len(AXES)))
     start[:, : modes.shape[1]] += np.round(10 * modes / np.ptp(modes, axis=0), 3)
     heads, tails = np.nonzero(graph)
-    links = np.bincount(heads), tails, graph[heads, tails]
-    rates = np.linspace(1, 0, 100, endpoint=False)
-    return _descend(start, np.full(count, 1 / count), links, rates, settings.forces, rng)
+    scene = _Scene(start, np.full(count, 1 / count), np.bincount(heads), tails, graph[heads, tails])
+    return _descend(scene, np.linspace(1, 0, 100, endpoint=False), settings.forces, rng)
 
 
 def _with_start(nodes: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
@@ -182,6 +185,7 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
         # A lighter edge would not be sampled once in all the epochs.
         .where(F.col("weight") >= 1 / settings.n_epochs)
         .selectExpr("stack(2, src, dst, dst, src) AS (node, tail)", "float(weight) AS weight")
+        # Lists do not shrink by partial aggregation, so gather them only after the shuffle.
         .repartition("node")
         .groupBy("node")
         .agg(
@@ -192,6 +196,28 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
     return nodes.select("part", F.col("dst").alias("node"), *axes).join(links, "node")
 
 
+def _scene_of_part(own: pa.Table, heard: pa.Table, nb_nodes: int) -> _Scene:
+    """A part's sorted nodes, their neighbours elsewhere, and a sample that stands for the rest."""
+    links = own["links"].combine_chunks()
+    tails, weights = (field.to_numpy() for field in links.flatten().flatten())
+    known, rows = np.unique(heard["node"].to_numpy(), return_index=True)
+    tails = np.searchsorted(known, tails)
+    remoteness = np.full(len(known), 2)
+    remoteness[tails] = 1
+    remoteness[np.searchsorted(known, own["node"].to_numpy())] = 0
+    order = np.argsort(remoteness, kind="stable")
+    nb_near = np.count_nonzero(remoteness < 2)
+    stands_for = np.ones(len(known))
+    stands_for[nb_near:] = (nb_nodes - nb_near) / max(len(known) - nb_near, 1)
+    return _Scene(
+        positions=coordinates(heard, AXES)[rows[order]],
+        chances=stands_for / stands_for.sum(),
+        sizes=links.value_lengths().to_numpy(),
+        tails=np.argsort(order)[tails],
+        weights=weights,
+    )
+
+
 def _sweep(
     graph: DataFrame,
     placed: DataFrame,
@@ -211,27 +237,8 @@ def _sweep(
         own = own.sort_by("node")
         moved = np.zeros((0, len(AXES)))
         if len(own):
-            links = own["links"].combine_chunks()
-            tails, weights = (field.to_numpy() for field in links.flatten().flatten())
-            known, rows = np.unique(heard["node"].to_numpy(), return_index=True)
-            tails = np.searchsorted(known, tails)
-            # Own nodes come first, then their neighbours elsewhere, then the random sample,
-            # which stands for all the rest of the layout.
-            remoteness = np.full(len(known), 2)
-            remoteness[tails] = 1
-            remoteness[np.searchsorted(known, own["node"].to_numpy())] = 0
-            order = np.argsort(remoteness, kind="stable")
-            nb_near = np.count_nonzero(remoteness < 2)
-            stands_for = np.ones(len(known))
-            stands_for[nb_near:] = (nb_nodes - nb_near) / max(len(known) - nb_near, 1)
-            moved = _descend(
-                coordinates(heard, AXES)[rows[order]],
-                stands_for / stands_for.sum(),
-                (links.value_lengths().to_numpy(), np.argsort(order)[tails], weights),
-                rates,
-                forces,
-                np.random.default_rng([seed, number, own["part"][0].as_py()]),
-            )
+            rng = np.random.default_rng([seed, number, own["part"][0].as_py()])
+            moved = _descend(_scene_of_part(own, heard, nb_nodes), rates, forces, rng)
         return with_coordinates(own.drop_columns(["links", "_lane"]), moved)
 
     drawn = f"int(pmod(xxhash64(node, {seed}, {number}), {nb_parts}))"

@@ -65,16 +65,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, a Parquet
-    table is compressed, can be read by column, and tells the optimizer its true size.
+    table is compressed, can be read by column, and tells the optimizer its true size. A
+    ``partition_by`` column moves to the end.
     """
     spark = frame.sparkSession
     scope = _scratch_folder.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=partition_by)
     if not scope:
         files, path = file_system(spark, folder)
         files.deleteOnExit(path)

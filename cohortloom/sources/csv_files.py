@@ -108,19 +108,18 @@ def split_large_files(files: DataFrame) -> DataFrame:
 
     Parsing costs far more than this shuffle, and one row group may hold thousands of files.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
     is_large = F.octet_length("content") > WHOLE_FILE_BYTES
     runs = F.regexp_extract_all("content", F.lit(f"(?:{_NEXT_RECORD}){{1,{LINES_PER_PIECE}}}+"), 0)
-    pieces = (
+    return (
         files.select(
             *FILE,
             F.when(is_large, _header("content")).alias("header"),
             F.when(is_large, runs).otherwise(F.array("content")).alias("runs"),
         )
         .selectExpr(*FILE, "header", "posexplode_outer(runs) AS (run, text)")
+        .repartition("file_id", "run")
         .selectExpr(*FILE, "if(run > 0, header || text, text) AS content")
     )
-    return pieces.repartition(max(cores, files.rdd.getNumPartitions()))
 
 
 def read_csv_archive(spark: SparkSession, folder: str) -> DataFrame:

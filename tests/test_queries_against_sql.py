@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortloom.plans import (
@@ -66,8 +68,24 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The comparisons of the selected tests, running side by side."""
+
+    def compare(query, statement, folder):
+        assert_matches_sql(query(spark.newSession(), folder), connect(folder), statement)
+
+    selected = [t.callspec.params for t in request.session.items if t.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["query"], case["data"]): pool.submit(
+                compare, case["query"], case["statement"], request.getfixturevalue(case["data"])
+            )
+            for case in selected
+        }
+
+
 @pytest.mark.parametrize("data", ["sample_folder", "messy_folder", "empty_folder"])
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=[q.__name__ for q, _ in STATED])
-def test_query_matches_its_statement(spark, request, data, query, statement):
-    folder = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, folder), connect(folder), statement)
+def test_query_matches_its_statement(comparisons, data, query, statement):
+    comparisons[query, data].result()
