@@ -104,7 +104,7 @@ def _spanning_trees(index: BlockIndex) -> DataFrame:
         trees = [tiles.tree_edges(block, block) for block in blocks]
         inner = [trees[a] for a, b in pairs if a == b]
         crossing = [
-            tiles.crossing_edges(blocks[a], blocks[b], Edges.concatenate(trees[a], trees[b]))
+            tiles.crossing_edges(blocks[a], blocks[b], trees[a], trees[b])
             for a, b in pairs
             if a != b
         ]

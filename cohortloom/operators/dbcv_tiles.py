@@ -79,16 +79,24 @@ def reachability(a: Block, b: Block) -> np.ndarray:
     return np.maximum(np.maximum(reach, a.value[:, None], out=reach), b.value, out=reach)
 
 
+def _linked_below(nodes: np.ndarray, edges: Edges, weight: float) -> np.ndarray:
+    """A label for each of the sorted ``nodes``, shared by those that lighter edges connect."""
+    _, src, dst = edges.only(edges.weight < weight)
+    return merge_labels(np.arange(len(nodes)), nodes.searchsorted(src), nodes.searchsorted(dst))
+
+
 def tree_edges(a: Block, b: Block, inside: Edges = Edges()) -> Edges:
-    """The edges from ``a`` to ``b`` that the spanning tree of both needs beside those ``inside``.
+    """The edges from ``a`` to ``b`` that a spanning tree needs beside those ``inside``.
 
     Until one component is left, each takes the lightest edge that leaves it.
     """
-    nodes, reach = np.union1d(a.nodes, b.nodes), reachability(a, b)
+    if not (len(a.nodes) and len(b.nodes)):
+        return Edges()
+    nodes = np.unique(np.concatenate([a.nodes, b.nodes, inside.src, inside.dst]))
     rows, columns = nodes.searchsorted(a.nodes), nodes.searchsorted(b.nodes)
+    reach = reachability(a, b)
+    labels = _linked_below(nodes, inside, reach.min())
     inside = Edges(inside.weight, nodes.searchsorted(inside.src), nodes.searchsorted(inside.dst))
-    certain = inside.only(inside.weight < reach.min())
-    labels = merge_labels(np.arange(len(nodes)), certain.src, certain.dst)
 
     def lightest(matrix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Edges:
         best = matrix.argmin(axis=1)
@@ -106,19 +114,38 @@ def tree_edges(a: Block, b: Block, inside: Edges = Edges()) -> Edges:
     return Edges(needed.weight, nodes[needed.src], nodes[needed.dst])
 
 
-def crossing_edges(a: Block, b: Block, inside: Edges) -> Edges:
-    """As ``tree_edges``, but blocks further apart than any edge inside need only a closest pair.
-
-    That pair lies among the few points that face each other along the line between the blocks.
-    """
-    direction = b.points.mean(axis=0) - a.points.mean(axis=0)
-    direction /= np.linalg.norm(direction) or 1
+def _closest_pairs(a: Block, b: Block, direction: np.ndarray) -> Edges:
+    """They lie among the few points that face each other along ``direction``."""
     along_a, along_b = a.points @ direction, b.points @ direction
-    heaviest = np.concatenate([inside.weight, a.value, b.value]).max()
-    if along_b.min() - along_a.max() <= heaviest + ROUNDING_SLACK:
-        return tree_edges(a, b, inside)
     bound = np.linalg.norm(a.points[along_a.argmax()] - b.points[along_b.argmin()]) + ROUNDING_SLACK
     a, b = a.only(along_b.min() - along_a <= bound), b.only(along_b - along_a.max() <= bound)
     dist = distances(a.points, b.points)
     rows, columns = np.nonzero(dist == dist.min())
     return Edges.between(dist[rows, columns], a.nodes[rows], b.nodes[columns])
+
+
+def crossing_edges(a: Block, b: Block, tree_a: Edges, tree_b: Edges) -> Edges:
+    """All edges between two blocks that a spanning tree may need beside their own trees.
+
+    The *bulk* of a block is its largest part that hangs together by edges lighter than the gap
+    between the blocks. Two bulks need only their closest pair; just the rest is compared in full.
+    """
+    direction = b.points.mean(axis=0) - a.points.mean(axis=0)
+    direction /= np.linalg.norm(direction) or 1
+    gap = (b.points @ direction).min() - (a.points @ direction).max() - ROUNDING_SLACK
+    inside = Edges.concatenate(tree_a, tree_b)
+
+    def bulk(block: Block, tree: Edges) -> np.ndarray:
+        if (tree.weight < gap).all():
+            return block.value < gap
+        labels = _linked_below(block.nodes, tree, gap)
+        return (labels == np.bincount(labels).argmax()) & (block.value < gap)
+
+    in_a, in_b = bulk(a, tree_a), bulk(b, tree_b)
+    if not (in_a.any() and in_b.any()):
+        return tree_edges(a, b, inside)
+    closest = _closest_pairs(a.only(in_a), b.only(in_b), direction)
+    known = Edges.concatenate(inside, closest)
+    return Edges.concatenate(
+        closest, tree_edges(a.only(~in_a), b, known), tree_edges(b.only(~in_b), a.only(in_a), known)
+    )

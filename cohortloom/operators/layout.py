@@ -30,7 +30,7 @@ from cohortloom.operators.fuzzy import fuzzy_graph, memberships
 from cohortloom.operators.joins import salted_join
 from cohortloom.operators.neighbors import closest, nearest, others
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane, seeded_sample
-from cohortloom.runtime import materialize, materialize_alone, task_count
+from cohortloom.runtime import concurrently, materialize, materialize_alone, task_count
 
 Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
 
@@ -136,6 +136,8 @@ def _sketch(landmarks: np.ndarray, settings: LayoutSettings) -> np.ndarray:
     affinity = graph + faint * (0.05 * graph.sum() / faint.sum())
     norm = affinity.sum(axis=1, keepdims=True) ** -0.5
     modes = (np.linalg.eigh(affinity * norm * norm.T)[1] * norm)[:, -2::-1][:, : len(AXES)]
+    # Fixing the sign here and rounding below keep the solver's own whims out of the layout.
+    modes *= np.where(modes.max(axis=0) >= -modes.min(axis=0), 1, -1)
     rng = np.random.default_rng(settings.seed)
     start = rng.normal(scale=1e-3, size=(count, len(AXES)))
     start[:, : modes.shape[1]] += np.round(10 * modes / np.ptp(modes, axis=0), 3)
@@ -144,10 +146,10 @@ def _sketch(landmarks: np.ndarray, settings: LayoutSettings) -> np.ndarray:
     return _descend(scene, np.linspace(1, 0, 100, endpoint=False), settings.forces, rng)
 
 
-def _with_start(nodes: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
+def _with_start(
+    nodes: DataFrame, axes: Sequence[str], landmarks: np.ndarray, sketch: np.ndarray
+) -> DataFrame:
     """Start every node among the landmarks it resembles, which fixes the layout's broad shape."""
-    landmarks = seeded_sample(nodes, axes, NB_LANDMARKS, settings.seed)
-    sketch = _sketch(landmarks, settings)
 
     def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,13 +256,20 @@ def _sweep(
 
 def _lay_out(sites: DataFrame, settings: LayoutSettings) -> DataFrame:
     """Distinct points with their positions."""
-    axes = sites.columns
-    index = BlockIndex.build(materialize(sites), axes, least=settings.n_neighbors)
+    axes, stored = sites.columns, materialize(sites)
+    index = BlockIndex.build(stored, axes, least=settings.n_neighbors)
     if index.nb_points < 2:
         return at_origin(sites)
     nb_parts = min(index.nb_blocks, 8 * math.ceil(index.nb_points / (8 * NODES_PER_PART)))
-    graph = materialize(_linked_nodes(index, nb_parts, settings))
-    placed = _with_start(graph.drop("links"), axes, settings)
+    landmarks = seeded_sample(stored, axes, NB_LANDMARKS, settings.seed)
+    graph, sketch = concurrently(
+        sites.sparkSession,
+        [
+            lambda: materialize(_linked_nodes(index, nb_parts, settings)),
+            lambda: _sketch(landmarks, settings),
+        ],
+    )
+    placed = _with_start(graph.drop("links"), axes, landmarks, sketch)
     for number in range(NB_SWEEPS):
         placed = _sweep(graph, placed, number, index.nb_points, nb_parts, settings)
     return placed.select(*axes, *AXES)

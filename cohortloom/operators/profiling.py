@@ -1,7 +1,8 @@
 """Column profiles over all rows: the tables behind exploratory charts.
 
 Each operator takes named tables and profiles every column it is given, so the caller chooses the
-columns with ``select``. Results are keyed by ``table_name`` and ``column_name``.
+columns with ``select``. Results are keyed by ``table_name`` and ``column_name``. Whatever is
+broadcast here has one row per column.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from cohortloom.sources.schemas import NOISE
 LABELING = "_labeling"
 
 # Up to this many clusters, every point looks at all their centres; beyond it they are indexed.
-LISTED_CENTRES = 512
+LISTED_CENTRES = 32
 
 
 def with_labeling(labelled: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,8 +22,8 @@ from cohortloom.sources.tables import read_shop, table_path
 from tests import brute_force, shops
 from tests.clouds import matrix
 from tests.compare import assert_matches_sql, assert_rows, connect
-from tests.test_csv import accepted_rows, write_loose_files
-from tests.test_streaming import crash_after_writing
+from tests.crashes import crash_after_writing
+from tests.deliveries import accepted_rows, write_loose_files
 
 
 def run(command, **options):

@@ -1,10 +1,6 @@
 """Every stream ends where the batch computation does, also after a crash and a restart."""
 
-from contextlib import contextmanager
-
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 
 from cohortloom.jobs import ingest as ingest_job
 from cohortloom.models.segmentation import Segmentation, Settings
@@ -18,7 +14,8 @@ from cohortloom.streaming import customers, ingest, orders
 from cohortloom.streaming.feeds import csv_feed, table_feed
 from tests import brute_force, shops
 from tests.compare import assert_matches_sql, assert_rows, connect
-from tests.test_csv import FILES, accepted_rows, write_loose_files
+from tests.crashes import crash_after_writing
+from tests.deliveries import FILES, accepted_rows, write_loose_files
 
 MESSY = shops.messy()
 
@@ -33,23 +30,6 @@ def feed(spark, tmp_path, name, nb_files=2):
     return table_feed(spark, str(inbox), name, files_per_batch=1)
 
 
-@contextmanager
-def crash_after_writing(module, path_end):
-    """Let the write to a path that ends so succeed, and then fail before the batch is committed."""
-    write_table = module.write_table
-
-    def write_and_crash(rows, path):
-        stored = write_table(rows, path)
-        if path.endswith(path_end):
-            raise OSError("power cut")
-        return stored
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "write_table", write_and_crash)
-        with pytest.raises((StreamingQueryException, OSError), match="power cut"):
-            yield
-
-
 def run_with_crash(start, module=keyed_table, path_end="1-changes"):
     with crash_after_writing(module, path_end):
         start().awaitTermination()
