@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.runtime import is_small, materialize_counted
+
 MOST_HOT_KEYS = 64
 LEAST_ROWS_PER_SALT = 1000
 
@@ -55,3 +57,17 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity or "*"), nb_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), nb_salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    identity: str | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join a narrow ``lookup`` of any length: by broadcast if it counts few rows, else salted."""
+    lookup, nb_rows = materialize_counted(lookup)
+    if is_small(nb_rows):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, identity, how)

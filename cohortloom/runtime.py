@@ -103,9 +103,14 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["nb_rows"]
 
 
+def is_small(nb_rows: int) -> bool:
+    """Whether a narrow table of this length may be broadcast."""
+    return nb_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, nb_rows: int) -> DataFrame:
     """Hint a broadcast for a narrow table of known length; a long one joins by shuffle."""
-    return F.broadcast(frame) if nb_rows <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if is_small(nb_rows) else frame
 
 
 def task_count(spark: SparkSession, nb_groups: int, groups_per_task: int = 64) -> int:
