@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.runtime import broadcast_if_small
+from cohortloom.runtime import broadcast_if_small, materialize_measured
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 LAST_ID = 2**63 - 1
@@ -56,3 +56,21 @@ def join_facts(
     name = spare_name(docs)
     lookup = broadcast_if_small(facts.select(F.struct("*").alias(name)), nb_facts)
     return docs.join(lookup, row_key() == F.col(name)["row"], how), name
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Filter by ``verdicts`` (``row, kept``), one per row, that keep at most one of equal rows."""
+    losers, measured = materialize_measured(
+        verdicts.groupBy("row")
+        .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
+        .where("NOT all_stay"),
+        nb_losers=F.count("*"),
+        nb_repeated=F.count_if("one_stays"),
+    )
+    unchallenged, _ = join_facts(docs, losers, measured["nb_losers"], "left_anti")
+    if not measured["nb_repeated"]:
+        return unchallenged
+    repeated, name = join_facts(docs, losers.where("one_stays"), measured["nb_repeated"], "inner")
+    whole = F.struct("*")
+    first = repeated.groupBy(name).agg(F.min_by(whole, F.to_json(whole)).alias("first"))
+    return unchallenged.union(first.select("first.*").drop(name))

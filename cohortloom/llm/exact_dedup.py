@@ -14,9 +14,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.documents import id_rank, join_facts, row_key, text_of
+from cohortloom.llm.documents import id_rank, keep_rows, row_key, text_of
 from cohortloom.operators.joins import salted_join
-from cohortloom.runtime import materialize, materialize_counted
+from cohortloom.runtime import materialize
 from cohortloom.sources.storage import file_system, read_document, write_document
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -106,6 +106,4 @@ class DigestIndex:
 
     def new_documents(self, docs: DataFrame) -> DataFrame:
         """Enter a delivery as ``add`` does, and return the kept rows with all their columns."""
-        kept, nb_kept = materialize_counted(self._decide(docs).where("kept").select("row"))
-        joined, name = join_facts(docs, kept, nb_kept, "inner")
-        return joined.dropDuplicates([name]).drop(name)
+        return keep_rows(docs, self._decide(docs))

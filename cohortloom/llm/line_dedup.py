@@ -133,18 +133,21 @@ def _cut_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Cut each ``text`` down to its kept lines. Adds ``n_lines``, as it was, and ``n_dropped``."""
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
+    """Cut each ``text`` to its kept lines. The counts are ``n_lines`` before, and ``n_dropped``."""
     nb_rows, nb_bytes = bitmaps.agg(F.count("*"), F.zeroifnull(F.sum(F.length("keep")))).first()
     joined, name = join_facts(docs, bitmaps, max(nb_rows, nb_bytes // NARROW_ROW_BYTES), "left")
-    cut = F.arrow_udf(_cut_lines, "text string, n_lines long, n_dropped long")
-    return with_fields(joined, cut(F.make_valid_utf8("text"), F.col(name)["keep"])).drop(name)
+    cut_lines = F.arrow_udf(_cut_lines, "text string, n_lines long, n_dropped long")
+    cut = cut_lines(F.make_valid_utf8("text"), F.col(name)["keep"])
+    return with_fields(joined, cut if with_counts else F.struct(cut["text"].alias("text"))).drop(name)
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, least_chars: int = LEAST_CHARS, with_counts: bool = True
+) -> DataFrame:
     """``apply_bitmaps`` with the ``keep_bitmaps`` of the same documents.
 
     Every row stays, with its other columns, even if it loses all its lines. A null or empty text
     is one empty line and is left as it is. An empty table stays empty.
     """
-    return apply_bitmaps(docs, keep_bitmaps(docs, least_chars))
+    return apply_bitmaps(docs, keep_bitmaps(docs, least_chars), with_counts)

@@ -9,9 +9,14 @@ from cohortloom.llm.context_tree import score_texts
 from cohortloom.llm.decontamination import find_benchmark_items
 from cohortloom.llm.documents import text_of
 from cohortloom.llm.exact_dedup import DigestIndex
+from cohortloom.llm.html_text import extract_text
+from cohortloom.llm.jaccard_join import similarity_classes
 from cohortloom.llm.language_id import learn_languages
 from cohortloom.llm.line_dedup import drop_repeated_lines
+from cohortloom.llm.packing import pack_pieces
 from cohortloom.llm.sharding import assign_shards
+from cohortloom.llm.tokens import cut_pieces
+from cohortloom.llm.toxicity import learn_toxicity
 from cohortloom.runtime import new_folder
 from cohortloom.sources.tables import table_path
 
@@ -50,6 +55,24 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.predict(docs).select("doc_id", held_out, "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned with four fifths of the labels."""
+    docs, held_out = read_corpus_table(spark, folder), in_fold(0, 5)
+    model = learn_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out, "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of similar texts, and the number of documents it is linked to."""
+    return similarity_classes(read_corpus_table(spark, folder))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document, with a checksum of its ids and its place in a sequence."""
+    pieces = cut_pieces(read_corpus_table(spark, folder))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 EXACT_COPIES_SQL = r"""
 WITH digests AS (
     SELECT doc_id, length(coalesce(text, '')) AS length,
@@ -72,6 +95,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's title and visible text."""
+    pages = extract_text(read_corpus_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "title", "text")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the closest match."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
