@@ -86,7 +86,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, error_rate: float, least_words: int) -> None:
         self.item_ids = items["item_id"].to_pylist()
-        self.words, _, self.bounds = plain_words(items["text"].combine_chunks())
+        self.words, self.bounds, *_ = plain_words(items["text"].combine_chunks())
         lengths = np.diff(self.bounds)
         self.budgets = np.floor(lengths * error_rate + 1e-9).astype(np.int64)
         nb_pieces = np.where(lengths >= max(least_words, 1), self.budgets + 1, 0)

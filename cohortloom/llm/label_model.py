@@ -16,6 +16,7 @@ SMOOTHING = 0.1
 MOST_ITERATIONS = 200
 CONVERGED = 1e-6
 UNLABELLED = -1
+UNLABELLED_WEIGHT = 0.1
 
 
 def _joint_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -82,9 +83,14 @@ def fit_label_model(
     """Fit to patterns of ``votes`` that occur ``counts`` times, starting from a majority vote.
 
     A voter's polarity is 1 if it speaks for class 1 and -1 if against. Patterns whose label is
-    known keep it; all may be ``UNLABELLED``.
+    known keep it; all may be ``UNLABELLED``. If both classes have labels, the unlabelled rows
+    together weigh at most ``UNLABELLED_WEIGHT`` of the labelled ones. At full weight they would
+    pull the classes towards whatever splits the votes best, such as language (Nigam et al., 2000).
     """
     is_known = labels != UNLABELLED
+    if {0, 1, UNLABELLED} <= set(labels.tolist()):
+        weight = UNLABELLED_WEIGHT * counts[is_known].sum() / counts[~is_known].sum()
+        counts = np.where(is_known, counts, counts * min(weight, 1))
     beliefs = np.where(is_known, labels, votes @ polarities > 0).astype(float)
     for _ in range(MOST_ITERATIONS):
         joint = _joint_counts(votes, counts * np.stack([1 - beliefs, beliefs])) + SMOOTHING

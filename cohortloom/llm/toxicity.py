@@ -2,7 +2,7 @@
 
 Lexicons and patterns vote on every document. A generative label model learns from the counted
 patterns of votes how accurate and how correlated the voters are, and turns votes into posterior
-labels. A logistic regression over words and stems is trained on those, and alone gives the scores.
+labels. A logistic regression over the terms of a text is trained on those and gives the scores.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ FEATURE_PRECISION = 0.5
 FURTHER_FEATURES = 1000
 LASSO = 0.1
 RIDGE = 0.02
-NB_SWEEPS = 60
+NB_SWEEPS = 40
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,9 @@ def _fit_to_votes(docs: DataFrame, labels: DataFrame, panel: Panel) -> tuple[Lab
     return fit_label_model(panel.unpack(packed), counts, known, polarities), counted
 
 
-def _fit_classifier(sample: DataFrame, panel: Panel, size: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit_classifier(
+    sample: DataFrame, panel: Panel, size: int
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights for the voters' terms and for further ones that go with a high ``posterior``."""
     is_toxic = F.col("posterior") >= THRESHOLD
     further = telling_terms(sample, is_toxic, FEATURE_PRECISION, FURTHER_FEATURES)

@@ -1,7 +1,8 @@
 """The lexicons and patterns that vote on toxicity. None is trusted until its accuracy is fitted.
 
-A lexicon is a set of *terms*: hashes of whole words or of their stems. Besides a few English
-lists, lexicons are mined from labelled documents, in whatever languages those have.
+A lexicon is a set of *terms*, which are hashes of three kinds: of a word; of a stem, which is a
+word's first bytes; and of a burst, which is a word or stem that a text has several times and
+densely. Besides a few English lists, lexicons are mined from labelled documents in any language.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from cohortloom.llm.tallies import count_keys
 from cohortloom.llm.words import BYTE_MASKS, KeySet, mix, plain_words
 from cohortloom.runtime import materialize_measured
 
-STEM_BYTES = 6
-TERM_BITS = 50
+STEM_BYTES = range(4, 9)
+BURST_SHARE = 0.005
+KINDS = ("words", "stems", "bursts")
 LEAST_DOCUMENTS = 3
-LEXICON_PRECISION = 0.8
+LEXICON_PRECISION = 0.7
 MOST_CANDIDATES = 100_000
 NOMINATIONS_PER_DOCUMENT = 3
 MINED_TERMS = 2000
@@ -46,21 +48,27 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!|!!!",
 }
 
-_IS_STEM = np.uint64(1 << TERM_BITS - 1)
+# A term is its kind followed by a hash. A chunk's text numbers fit in the bits above that.
+_HASH_BITS = 48
+_TERM_BITS = 50
 
 
 class Voter(NamedTuple):
-    """Fires on any of its ``terms`` or its ``pattern``: for toxicity, or with -1 against it."""
+    """Votes for toxicity, or with polarity -1 against it, and otherwise abstains.
+
+    It fires where its ``pattern`` occurs, or at least ``least_hits`` of its ``terms``.
+    """
 
     name: str
     terms: np.ndarray = np.zeros(0, np.uint64)
     pattern: str = ""
     polarity: int = 1
+    least_hits: int = 1
 
 
 def word_list_voter(name: str, words: str, polarity: int = 1) -> Voter:
     """A voter that fires on these whole words."""
-    return Voter(name, _as_terms(plain_words(pa.array([words])).hashes), polarity=polarity)
+    return Voter(name, _as_terms(plain_words(pa.array([words])).hashes, "words"), polarity=polarity)
 
 
 def default_voters() -> list[Voter]:
@@ -69,27 +77,32 @@ def default_voters() -> list[Voter]:
     return lists + [Voter(name, pattern=pattern) for name, pattern in PATTERNS.items()]
 
 
-def _as_terms(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> 65 - TERM_BITS
+def _as_terms(hashes: np.ndarray, kind: str) -> np.ndarray:
+    return hashes >> (64 - _HASH_BITS) | KINDS.index(kind) << _HASH_BITS
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text's number and a term that it has, each pair once."""
     words = plain_words(texts)
-    stems = _as_terms(mix(words.first_bytes & BYTE_MASKS[STEM_BYTES])) | _IS_STEM
-    return np.tile(words.owners(), 2), np.concatenate([_as_terms(words.hashes), stems])
-
-
-def _once_per_text(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    both = np.sort(owners << TERM_BITS | values.view(np.int64))
-    both = both[run_starts(both)]
-    return both >> TERM_BITS, both & (1 << TERM_BITS) - 1
+    owner_bits = words.owners().view(np.uint64) << _TERM_BITS
+    pairs = [owner_bits | _as_terms(words.hashes, "words")]
+    for length in STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > length)
+        stems = mix(words.first_bytes[longer] & BYTE_MASKS[length])
+        pairs.append(owner_bits[longer] | _as_terms(stems, "stems"))
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    owners, terms = (pairs >> _TERM_BITS).view(np.int64), pairs & (2**_TERM_BITS - 1)
+    bursts = np.flatnonzero(counts >= np.maximum(BURST_SHARE * np.diff(words.bounds), 2)[owners])
+    burst_terms = _as_terms(mix(terms[bursts]), "bursts")
+    return np.append(owners, owners[bursts]), np.append(terms, burst_terms)
 
 
 def terms_among(known: KeySet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted pairs of a text's number and the number of a ``known`` term that it has."""
-    owners, terms = _terms(texts)
+    owners, terms = text_terms(texts)
     places, numbers = known.find(terms)
-    return _once_per_text(owners[places], numbers)
+    order = np.lexsort((numbers, owners[places]))
+    return owners[places[order]], numbers[order]
 
 
 def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most: int) -> np.ndarray:
@@ -97,10 +110,9 @@ def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most:
 
     Their log-likelihood ratio must exceed what the luckiest of so many harmless terms would reach.
     """
+    counts = count_keys(docs, lambda texts: [text_terms(texts)], toxic)
     counts, measured = materialize_measured(
-        count_keys(docs, lambda texts: [_once_per_text(*_terms(texts))], toxic).where(
-            F.col("total") >= LEAST_DOCUMENTS
-        ),
+        counts.where(F.col("total") >= LEAST_DOCUMENTS),
         nb_terms=F.count("*"),
         base_rate=(F.zeroifnull(F.sum("marked")) + 1) / (F.zeroifnull(F.sum("total")) + 2),
     )
@@ -119,29 +131,31 @@ def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most:
 
 
 def mine_voters(labelled: DataFrame) -> list[Voter]:
-    """Lexicons of words and of stems that mark the rows whose ``label`` is 1.
+    """Lexicons of the terms that mark the rows whose ``label`` is 1.
 
     A much-copied toxic document makes each of its rare words look telling. So every toxic document
-    nominates only its few surest words and stems. The nominated terms are cut into tiers with
-    equal shares of the nominations, which lets the label model trust the rare ones less.
+    nominates only its few surest terms of each kind. These are cut into tiers with equal shares of
+    the nominations, which lets the label model trust the rare ones less. One more voter asks for
+    two words of any tier.
     """
     is_toxic = F.col("label") == 1
     ranked = telling_terms(labelled, is_toxic, LEXICON_PRECISION, MOST_CANDIDATES)
-    ranked = ranked[np.argsort(ranked >= _IS_STEM, kind="stable")]
     candidates, rank_of = KeySet(ranked), np.argsort(ranked)
 
     def nominate(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         owners, numbers = terms_among(candidates, texts)
-        owners, ranks = _once_per_text(owners, rank_of[numbers])
-        starts = run_starts(owners, ranked[ranks] >= _IS_STEM)
-        surest = counting_up(np.diff(starts, append=len(ranks))) < NOMINATIONS_PER_DOCUMENT
-        yield owners[surest], ranked[ranks[surest]]
+        kinds = candidates.keys[numbers] >> _HASH_BITS
+        places = counting_up(np.diff(run_starts(owners, kinds), append=len(owners)))
+        surest = np.lexsort((rank_of[numbers], kinds, owners))[places < NOMINATIONS_PER_DOCUMENT]
+        yield owners[surest], candidates.keys[numbers[surest]]
 
     nominated = count_keys(labelled.where(is_toxic), nominate, is_toxic)
     table = nominated.orderBy(F.desc("total"), "key").limit(MINED_TERMS).toArrow()
     terms, counts = table["key"].to_numpy().view(np.uint64), table["total"].to_numpy()
-    voters = []
-    for kind, own in (("words", terms < _IS_STEM), ("stems", terms >= _IS_STEM)):
+    kinds = terms >> _HASH_BITS
+    voters = [Voter("two mined words", terms[kinds == KINDS.index("words")], least_hits=2)]
+    for number, kind in enumerate(KINDS):
+        own = kinds == number
         tiers = TIERS * (np.cumsum(counts[own]) - counts[own]) // max(counts[own].sum(), 1)
         voters += [Voter(f"mined {kind} {n + 1}", terms[own][tiers == n]) for n in np.unique(tiers)]
     return voters
@@ -163,10 +177,12 @@ class Panel:
         """The packed votes on each text."""
         packed = np.zeros(len(texts), np.int64)
         owners, numbers = terms_among(self.terms, texts)
-        np.bitwise_or.at(packed, owners, self._bits_of_term[numbers])
         for bit, voter in enumerate(self.voters):
+            hits = np.bincount(owners, self._bits_of_term[numbers] >> bit & 1, len(texts))
+            fires = hits >= voter.least_hits
             if voter.pattern:
-                packed[np.asarray(pc.match_substring_regex(texts, voter.pattern))] |= 1 << bit
+                fires |= np.asarray(pc.match_substring_regex(texts, voter.pattern))
+            packed[fires] |= 1 << bit
         return pa.array(packed)
 
     def unpack(self, packed: np.ndarray) -> np.ndarray:

@@ -27,8 +27,9 @@ class Words(NamedTuple):
     """The words of several texts. Those of text ``i`` lie at ``bounds[i]:bounds[i + 1]``."""
 
     hashes: np.ndarray
-    first_bytes: np.ndarray
     bounds: np.ndarray
+    first_bytes: np.ndarray
+    lengths: np.ndarray
 
     def owners(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
@@ -59,7 +60,7 @@ def _split(texts: list[bytes], is_word_byte: bytes) -> Words:
     np.add.at(hashes, word, mix(blocks - offset.view(np.uint64) * GOLDEN))
 
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return Words(hashes, first_bytes, np.searchsorted(starts, text_starts))
+    return Words(hashes, np.searchsorted(starts, text_starts), first_bytes, lengths)
 
 
 def spaced_words(texts: pa.Array) -> Words:
