@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import spare_name
 from cohortloom.operators.ordering import with_rank
-from cohortloom.runtime import broadcast_if_small, materialize
+from cohortloom.runtime import materialize
 
 FEISTEL_STEPS = 8
 
@@ -56,7 +56,7 @@ def _numbered(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
     nb_rows, nb_keys = keys.agg(F.count("*"), F.count_distinct("key")).first()
     if nb_keys == nb_rows:
         ranks = with_rank(keys, ["key.missing", "key.value"]).select(F.struct("*").alias(name))
-        ranked = rows.join(broadcast_if_small(ranks, nb_rows), joinable == F.col(name)["key"])
+        ranked = rows.join(ranks, joinable == F.col(name)["key"])
         return ranked.withColumn(name, F.col(name)["rank_no"]), nb_rows
     # No key leads back to a single row, so whole rows are sorted. The serial spreads equal ones.
     packed = rows.select(F.struct("*").alias("row"), joinable.alias("key")).withColumns(
