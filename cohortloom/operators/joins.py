@@ -59,15 +59,26 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def join_lookup(
+def join_counted(
     rows: DataFrame,
     lookup: DataFrame,
+    nb_rows: int,
     on: Sequence[str],
     identity: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a narrow ``lookup`` of any length: by broadcast if it counts few rows, else salted."""
-    lookup, nb_rows = materialize_counted(lookup)
+    """Join a narrow ``lookup`` of at most ``nb_rows``: by broadcast if that is few, else salted."""
     if is_small(nb_rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, identity, how)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    identity: str | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """``join_counted`` with a ``lookup`` that has yet to be stored and counted."""
+    return join_counted(rows, *materialize_counted(lookup), on, identity, how)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextvars
 import math
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -30,14 +29,14 @@ _scratch_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session may lack that setting. It then uses a folder in its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="cohortloom-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_cohortloom"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,6 +64,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that is freed with the enclosing scope, or else with the application."""
+    scope = _scratch_folder.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    files, path = file_system(spark, folder)
+    files.mkdirs(path)
+    if not scope:
+        files.deleteOnExit(path)
+    return folder
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a table in the shared folder, and return that table.
 
@@ -73,13 +83,9 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     ``partition_by`` column moves to the end.
     """
     spark = frame.sparkSession
-    scope = _scratch_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    folder = scratch_folder(spark)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder, partitionBy=partition_by)
-    if not scope:
-        files, path = file_system(spark, folder)
-        files.deleteOnExit(path)
+    writer.parquet(folder, "append", partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
