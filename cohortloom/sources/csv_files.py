@@ -1,17 +1,23 @@
 """Delivered CSV files as rows of ``file_id``, ``file_name``, ``layout`` and ``content``.
 
 Files come loose in a folder or packed in an archive table. A large file becomes several rows,
-each a run of whole records under a copy of the header, so that many tasks can parse it.
+each a run of whole records under a copy of the header, so that many tasks can parse it. It is cut
+by the parser's own rule, so its records are the same as if it were read whole.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.operators.joins import join_lookup, salted_join
 from cohortloom.operators.ordering import with_running_totals
 from cohortloom.runtime import materialize
-from cohortloom.sources.csv_records import FILE, RECORD
+from cohortloom.sources.csv_records import BEGINS_QUOTED, ENDS_QUOTED, FILE, RECORD
 from cohortloom.sources.schemas import (
     CSV_ARCHIVE,
     CSV_FILES,
@@ -26,8 +32,7 @@ from cohortloom.sources.storage import exists
 from cohortloom.sources.tables import table_path
 
 WHOLE_FILE_BYTES = 4 << 20
-# A prime, so that records with a fixed number of lines cannot all straddle the cuts.
-LINES_PER_PIECE = 4093
+LINES_PER_PIECE = 4096
 
 LOOSE_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
@@ -40,6 +45,7 @@ LAYOUT_WORDS = {
     "orders": ORDERS,
 }
 
+_PIECE = ["path", "split", "piece"]
 _NEXT_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+{RECORD}"
 
 
@@ -47,7 +53,7 @@ def _header(content: str) -> Column:
     return F.concat(F.regexp_extract(content, _NEXT_RECORD, 0), F.lit("\r\n"))
 
 
-def describe_files(texts: DataFrame, path: str, content: str) -> DataFrame:
+def _describe(texts: DataFrame, path: str, content: str) -> DataFrame:
     """Give loose files their four columns. The id is a hash of the path."""
     name = F.lower(F.substring_index(path, "/", -1))
     layouts = [F.when(name.contains(word), layout) for word, layout in LAYOUT_WORDS.items()]
@@ -59,48 +65,107 @@ def describe_files(texts: DataFrame, path: str, content: str) -> DataFrame:
     )
 
 
+def _scan_lines(lines: DataFrame) -> DataFrame:
+    """Bundle lines into pieces, and tell what each does to a parser, wherever that stands.
+
+    A parser that is outside a quoted field before the line is inside one after it if the line
+    ``enters``. One that is inside is so afterwards if the line ``stays``, though in another field
+    if the line also ``closes``.
+    """
+    line, continued = F.col("value"), F.concat(F.lit('"\n'), "value")
+    has_quote = line.contains('"')
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (has_quote & line.rlike(ENDS_QUOTED)).alias("enters"),
+        (~has_quote | continued.rlike(ENDS_QUOTED)).alias("stays"),
+        (has_quote & continued.rlike(BEGINS_QUOTED)).alias("closes"),
+        line,
+    ).withColumn("piece", F.expr(f"line div {LINES_PER_PIECE}"))
+
+
+def _chain_pieces(lines: DataFrame) -> DataFrame:
+    """Per piece: whether it ``continues`` a record, and the ``last_line`` of that record if so.
+
+    A piece either *settles* where the parser ends, wherever it began, or passes on or flips that
+    state. So a piece begins as the last settling one ended, apart from the flips since then.
+    """
+    turns = "sort_array(collect_list(if(enters OR NOT stays, struct(line, enters, stays), NULL)))"
+    ends = "aggregate(turns, {}, (inside, turn) -> if(inside, turn.stays, turn.enters))"
+    pieces = (
+        lines.groupBy(*_PIECE)
+        .agg(
+            F.expr(f"{turns} AS turns"),
+            F.expr("bool_or(closes) AS closes"),
+            F.expr("min(if(stays, NULL, line)) AS last_line"),
+        )
+        .withColumns({"enters": F.expr(ends.format(False)), "stays": F.expr(ends.format(True))})
+        .drop("turns")
+        .withColumns({"settles": F.expr("enters = stays"), "flips": F.expr("enters > stays")})
+    )
+    counted = {name: F.col(name).cast("int") for name in ("settles", "flips", "closes")}
+    pieces = materialize(with_running_totals(pieces, _PIECE[1:], counted, ["path"]))
+    settled = pieces.where("settles").selectExpr(
+        "path", "settles_upto AS nb_settled", "int(enters) + flips_upto AS parity"
+    )
+    chained = pieces.withColumn("nb_settled", F.expr("settles_upto - int(settles)"))
+    begins_inside = "(zeroifnull(parity) + flips_upto - int(flips)) % 2 = 1"
+    # A quote that nothing closes is plain text to the parser.
+    is_closed_later = "closes_upto - int(closes) < closes_total"
+    return join_lookup(chained, settled, ["path", "nb_settled"], "piece", "left").selectExpr(
+        *_PIECE, f"{begins_inside} AND {is_closed_later} AS continues", "last_line"
+    )
+
+
 def _regroup_lines(lines: DataFrame) -> DataFrame:
     """Turn the lines of large files, read in parallel splits, into runs of whole records.
 
-    Lines are bundled into pieces. A piece starts a record if an even number of quotes precedes it
-    in its file; otherwise it starts inside a quoted field and joins the piece before it.
+    A run begins with the first record that begins in a piece. So it is never longer than a piece
+    and one record.
     """
-    piece = ["split", "piece"]
-    lines = materialize(
-        lines.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-            "value",
-        ).withColumn("piece", F.expr(f"line div {LINES_PER_PIECE}"))
-    )
-    pieces = lines.groupBy("path", *piece).agg(F.sum("quotes").alias("quotes"))
-    pieces = with_running_totals(pieces, piece, {"quotes": F.col("quotes")}, ["path"])
-    starts = F.expr("1 - (quotes_upto - quotes) % 2")
-    pieces = materialize(with_running_totals(pieces, piece, {"run": starts}, ["path"]))
+    lines = materialize(_scan_lines(lines))
+    begins_run = F.expr("int(NOT continues OR last_line IS NOT NULL)")
+    pieces = with_running_totals(_chain_pieces(lines), _PIECE[1:], {"run": begins_run}, ["path"])
+    run = F.expr("run_upto - if(continues AND line <= last_line, 1, 0) AS run")
     text = "array_join(sort_array(collect_list(struct(split, line, value))).value, '\\n') || '\\n'"
-    runs = (
-        lines.join(pieces.select("path", *piece, "run_upto"), ["path", *piece])
-        .groupBy("path", "run_upto")
-        .agg(F.expr(f"{text} AS text"))
+    runs = materialize(
+        lines.join(materialize(pieces), _PIECE).groupBy("path", run).agg(F.expr(f"{text} AS text"))
+    )
+    headers = (
+        runs.select("path", F.struct("run", _header("text").alias("header")).alias("first"))
+        .where(F.col("first.header") != "\r\n")
+        .groupBy("path")
+        .agg(F.min("first").alias("first"))
     )
-    headers = runs.where("run_upto = 1").select("path", _header("text").alias("header"))
-    return runs.join(materialize(headers), "path").selectExpr(
-        "path", "if(run_upto = 1, text, header || text) AS text"
+    return salted_join(runs, materialize(headers), ["path"], "run", "left").selectExpr(
+        "path", "if(run > first.run, first.header || text, text) AS text"
     )
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.csv`` file below ``folder``."""
+def _read_loose(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     size = F.col("_metadata.file_size")
-    whole = spark.read.options(**LOOSE_FILES).text(folder, wholetext=True)
-    files = describe_files(whole.where(size <= WHOLE_FILE_BYTES), "_metadata.file_path", "value")
-    lines = spark.read.options(**LOOSE_FILES).text(folder, lineSep="\n")
+    whole = spark.read.options(**LOOSE_FILES).text(list(paths), wholetext=True)
+    files = _describe(whole.where(size <= WHOLE_FILE_BYTES), "_metadata.file_path", "value")
+    # No scan gives a row for a file without a byte, so every listed file gets one without records.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(whole.inputFiles(), pa.string())}))
+    listed = listed.selectExpr("replace(uri, ':///', ':/') AS path", "'' AS text")
+    files = files.unionByName(_describe(listed, "path", "text"))
+    lines = spark.read.options(**LOOSE_FILES).text(list(paths), lineSep="\n")
     lines = lines.where(size > WHOLE_FILE_BYTES)
     if lines.isEmpty():
         return files
-    return files.unionByName(describe_files(_regroup_lines(lines), "path", "text"))
+    return files.unionByName(_describe(_regroup_lines(lines), "path", "text"))
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.csv`` file below ``folder``."""
+    return _read_loose(spark, [folder])
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at exactly these paths, even if their names look like patterns."""
+    return _read_loose(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
 
 
 def split_large_files(files: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ FILE = ("file_id", "file_name", "layout")
 # RFC 4180. A quote opens a quoted field only at the start of a field, and is text elsewhere. The
 # quantifiers are possessive, so matching takes no stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-RECORD = rf'(?:[^"\r\n]++|(?<![^,\n\uFEFF]){_QUOTED}|"|\r(?!\n))++'
+_IN_FIELD = r"[^,\n\uFEFF]"
+RECORD = rf'(?:[^"\r\n]++|(?<!{_IN_FIELD}){_QUOTED}|"|\r(?!\n))++'
+# By the same rule: text that ends within a quoted field, and text that begins with a whole one.
+ENDS_QUOTED = rf'\A(?:[^"]++|(?<!{_IN_FIELD}){_QUOTED}|(?<={_IN_FIELD})")*+"'
+BEGINS_QUOTED = rf"\A{_QUOTED}"
 
 # How a value of each type must be written.
 FORMATS = {

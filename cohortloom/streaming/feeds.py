@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.runtime import scratch_scope
-from cohortloom.sources.csv_files import LOOSE_FILES, describe_files
+from cohortloom.sources.csv_files import LOOSE_FILES
 from cohortloom.sources.schemas import CSV_ARCHIVE, CSV_FILES, SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -24,9 +24,10 @@ def table_feed(
 
 
 def csv_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """One row per CSV file, as they arrive below ``inbox``."""
+    """The ``path`` of each CSV file, as they arrive below ``inbox``. Nothing is read yet."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **LOOSE_FILES)
-    return describe_files(reader.text(inbox, wholetext=True), "_metadata.file_path", "value")
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.load(inbox, "binaryFile", schema).select("path")
 
 
 def start(

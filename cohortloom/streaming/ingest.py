@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.jobs.ingest import FILE_REPORT, QUARANTINE, ingest_files
-from cohortloom.sources.csv_files import split_large_files
+from cohortloom.sources.csv_files import read_csv_files, split_large_files
 from cohortloom.sources.tables import read_shop, table_path
 from cohortloom.streaming.feeds import start
 
@@ -17,10 +17,18 @@ from cohortloom.streaming.feeds import start
 def start_ingest(
     files: DataFrame, output_folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each batch of files to the outputs of the ingest job, as a partition of its own."""
+    """Append each batch of files to the outputs of the ingest job, as a partition of its own.
+
+    ``files`` is a ``csv_feed``, whose batches name a bounded number of loose files, or a feed of
+    the archive table.
+    """
 
     def write(number: int, arrived: DataFrame) -> None:
-        ingest_files(split_large_files(arrived), output_folder, f"batch={number}")
+        if "content" in arrived.columns:
+            parts = split_large_files(arrived)
+        else:
+            parts = read_csv_files(arrived.sparkSession, [row.path for row in arrived.collect()])
+        ingest_files(parts, output_folder, f"batch={number}")
 
     return start(files, write, output_folder, interval)
 

@@ -1,5 +1,6 @@
 """CSV deliveries against Python's own reader."""
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,11 +9,12 @@ import pytest
 from cohortloom.jobs.ingest import QUARANTINE, run_ingest
 from cohortloom.plans import ingest
 from cohortloom.sources import csv_files
+from cohortloom.sources.csv_records import parse_records
 from cohortloom.sources.schemas import CSV_ARCHIVE, ORDERS, REVIEWS
 from cohortloom.sources.tables import read_shop, table_path
 from tests import brute_force
 from tests.compare import assert_rows
-from tests.deliveries import FILES, accepted_rows, write_archive, write_loose_files
+from tests.deliveries import FILES, HEADER, accepted_rows, write_archive, write_loose_files
 
 
 @pytest.mark.parametrize("in_pieces", [False, True], ids=["whole", "in pieces"])
@@ -48,6 +50,45 @@ def test_ingest(spark, tmp_path, monkeypatch, deliver, in_pieces):
     }
 
 
+def test_broken_quoting_reads_the_same_whole_and_in_pieces(spark, tmp_path, monkeypatch):
+    # Made-up damage: stray quotes, a quote that is never closed, and random soups of both.
+    two_lines, rng = 'r1,o1,5,,"first\nsecond",,\n' * 40, random.Random(4)
+    bodies = {
+        "stray": f'r0,o0,5,my 5" screen,,,\n{two_lines}',
+        "unclosed": f'{two_lines}r2,o2,1,"oops,,,\n' + 'r3,o3,2,"",,,\n' * 40,
+        **{
+            f"soup {n}": "".join(rng.choices(['"', '""', ',"', ",", "a", "\n", "\r\n"], k=400))
+            for n in range(8)
+        },
+    }
+    header = "\n" * 7 + HEADER[REVIEWS]
+    files = {f"{name}/reviews.csv": (REVIEWS, f"{header}\n{body}") for name, body in bodies.items()}
+    folder = write_loose_files(tmp_path, files)
+
+    def records(parts):
+        return parse_records(parts).where("cells IS NOT NULL OR reason IS NOT NULL")
+
+    whole = records(csv_files.read_csv_folder(spark, folder)).collect()
+    assert sum("stray" in row.file_name and row.reason is None for row in whole) == 41
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 2)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    parts = csv_files.read_csv_folder(spark, folder)
+    assert_rows(records(parts), whole)
+    sizes = parts.where("file_name NOT LIKE '%soup%'").selectExpr("max(length(content))")
+    assert sizes.first()[0] < len(header) + 80
+
+
+def test_files_without_a_byte_or_with_odd_names_are_accounted_for(spark, tmp_path):
+    files = {"orders.csv": (ORDERS, ""), "a b%20[1]/payments{é}.csv": FILES["b/payments.csv"]}
+    folder = write_loose_files(tmp_path / "in", files)
+    report = run_ingest(spark, folder, str(tmp_path / "out"))
+    assert_rows(report.select("nb_accepted", "nb_rejected"), [(0, 0), (0, 1)])
+    named = csv_files.read_csv_files(spark, [f"{folder}/{name}" for name in files])
+    assert_rows(named.select("file_id").distinct(), report.select("file_id").collect())
+
+
 def test_rerun_replaces_the_outputs(spark, tmp_path):
     output = str(tmp_path / "out")
     run_ingest(spark, write_loose_files(tmp_path / "first"), output)
