@@ -2,43 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortloom.sources.storage import is_complete, list_names, write_table
+from cohortloom.sources.storage import list_names, read_document, write_document, write_table
 
 VERSION = "version"
+MANIFEST = "_manifest.json"
+
+
+class _Manifest(NamedTuple):
+    """The table as of one version. ``live`` lists, per bucket, the versions that must be read."""
+
+    version: int
+    schema: dict[str, Any]
+    live: list[list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per ``key``, stored as numbered versions in ``folder``.
 
-    A version holds only the rows that changed, so an upsert costs what it changes. Writing a
-    version again replaces it, which makes a replayed batch harmless, and an unfinished one is
-    not read. Once ``compact_after`` versions have piled up, the next holds the whole table, and
-    the earlier ones are never read again.
+    A version holds only the rows that changed, partitioned into buckets by the hash of the first
+    key column. So an upsert writes, and a look-up reads, only the buckets of its own keys. A bucket
+    that has piled up ``compact_after`` versions is written whole into the next one.
+
+    A version counts once its manifest is written. Writing it again replaces it, which makes a
+    replayed batch harmless. The first version fixes ``nb_buckets``, by default one per core.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     compact_after: int = 16
+    nb_buckets: int | None = None
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:012d}-changes"
 
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        """The finished versions, newest first, back to the last that holds the whole table."""
-        paths = []
+    def _manifest(self, before: int | None = None) -> _Manifest | None:
         for name in reversed(list_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            wanted = number.isdigit() and (before is None or int(number) < before)
-            if wanted and is_complete(self.spark, f"{self.folder}/{name}"):
-                paths.append(f"{self.folder}/{name}")
-                if kind == "whole":
-                    break
-        return paths
+            number = name.partition("-")[0]
+            if number.isdigit() and (before is None or int(number) < before):
+                if document := read_document(self.spark, f"{self.folder}/{name}/{MANIFEST}"):
+                    return _Manifest(**document)
+        return None
+
+    def _bucket(self, nb_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(nb_buckets)).cast("int")
+
+    def _rows(self, manifest: _Manifest, buckets: Iterable[int]) -> DataFrame:
+        """All versions of the rows in these buckets."""
+        paths = [f"{self._path(v)}/bucket={b}" for b in buckets for v in manifest.live[b]]
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
@@ -46,8 +67,8 @@ class KeyedTable:
 
     def last_version(self, before: int | None = None) -> int | None:
         """The highest finished version, if there is any."""
-        paths = self._live_paths(before)
-        return int(paths[0].rpartition("/")[2].partition("-")[0]) if paths else None
+        manifest = self._manifest(before)
+        return manifest and manifest.version
 
     def has_version(self, version: int) -> bool:
         """Whether this very version was finished."""
@@ -55,31 +76,41 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``version`` that last wrote it."""
-        paths = self._live_paths()
-        if not paths:
+        manifest = self._manifest()
+        if not manifest:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
-        return self._newest(self.spark.read.parquet(*paths))
+        return self._newest(self._rows(manifest, range(len(manifest.live))))
 
     def look_up(self, wanted: DataFrame, before: int, like: DataFrame) -> DataFrame:
         """The rows, as they were ``before`` a version, that match a row of ``wanted``.
 
-        ``wanted`` has some or all of the key columns; ``like`` has the columns of the table.
+        ``wanted`` has the first key column and maybe others; ``like`` has the table's columns.
         """
-        paths = self._live_paths(before)
-        if not paths:
+        manifest = self._manifest(before)
+        if not manifest:
             return like.limit(0)
-        stored = self.spark.read.schema(_stamped(like, before).schema).parquet(*paths)
+        [buckets] = wanted.agg(F.collect_set(self._bucket(len(manifest.live)))).first()
+        stored = self._rows(manifest, buckets)
         same = [stored[name].eqNullSafe(wanted[name]) for name in wanted.columns]
         return self._newest(stored.join(wanted, same, "left_semi")).drop(VERSION)
 
     def upsert(self, version: int, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, one per key, as ``version``, and return them as stored."""
-        rows, kind, earlier = _stamped(rows, version), "changes", self._live_paths(version)
-        if len(earlier) >= self.compact_after:
-            rows, kind = self._newest(rows.unionByName(self.spark.read.parquet(*earlier))), "whole"
-        stored = write_table(rows, f"{self.folder}/{version:012d}-{kind}")
-        return stored.where(F.col(VERSION) == version).drop(VERSION)
-
-
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(VERSION, F.lit(version).cast("long"))
+        rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
+        earlier = self._manifest(version)
+        nb_buckets = self.nb_buckets or self.spark.sparkContext.defaultParallelism
+        live = earlier.live if earlier else [[] for _ in range(nb_buckets)]
+        due = [bucket for bucket, piled in enumerate(live) if len(piled) >= self.compact_after]
+        if due:
+            rows = self._newest(rows.unionByName(self._rows(earlier, due)))
+        # Rebalancing gives a bucket few files, but splits one that a hot key has made large.
+        bucketed = rows.withColumn("bucket", self._bucket(len(live))).hint("rebalance", "bucket")
+        stored = write_table(bucketed, self._path(version), ["bucket"])
+        for bucket in due:
+            live[bucket].clear()
+        for name in list_names(self.spark, self._path(version)):
+            if name.startswith("bucket="):
+                live[int(name.removeprefix("bucket="))].append(version)
+        manifest = _Manifest(version, rows.schema.jsonValue(), live)
+        write_document(self.spark, f"{self._path(version)}/{MANIFEST}", manifest._asdict())
+        return stored.where(F.col(VERSION) == version).drop(VERSION, "bucket")

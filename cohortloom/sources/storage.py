@@ -8,8 +8,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-SUCCESS_MARKER = "_SUCCESS"
+from pyspark.sql import functions as F
 
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the table at ``path`` was written to its end."""
-    return exists(spark, f"{path}/{SUCCESS_MARKER}")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in ``folder``; none if it does not exist."""
     files, location = file_system(spark, folder)
@@ -89,10 +83,9 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """The size, file count and modification time of ``path``, to notice that an input changed."""
-    files, location = file_system(spark, path)
-    if not files.exists(location):
+    """The bytes and files below ``path``, and a hash of every file's path, length and time."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    content = files.getContentSummary(location)
-    modified = files.getFileStatus(location).getModificationTime()
-    return [content.getLength(), content.getFileCount(), modified]
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return [figure or 0 for figure in files.agg(F.sum("length"), F.count("*"), digest).first()]

@@ -7,17 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 
 @contextmanager
-def crash_after_writing(module, path_end):
+def crash_after_writing(module, path_end, writer="write_table"):
     """Let the write to a path that ends so succeed, and then fail before the batch is committed."""
-    write_table = module.write_table
+    write_table = getattr(module, writer)
 
-    def write_and_crash(rows, path):
-        stored = write_table(rows, path)
+    def write_and_crash(rows, path, *options):
+        stored = write_table(rows, path, *options)
         if path.endswith(path_end):
             raise OSError("power cut")
         return stored
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "write_table", write_and_crash)
+        patch.setattr(module, writer, write_and_crash)
         with pytest.raises((StreamingQueryException, OSError), match="power cut"):
             yield

@@ -14,6 +14,7 @@ from cohortloom.runtime import (
     shared_folder,
 )
 from cohortloom.sources.keyed_table import KeyedTable
+from cohortloom.sources.storage import fingerprint
 from tests.compare import assert_rows
 
 
@@ -46,7 +47,7 @@ def test_cluster_without_a_shared_folder_is_refused():
 
 
 def test_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["name"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), ["name"], compact_after=2, nb_buckets=1)
 
     def rows(values):
         return spark.sql(f"VALUES {values} AS rows(name, amount)")
@@ -57,11 +58,36 @@ def test_keyed_table(spark, tmp_path):
     table.upsert(1, rows("('a', 2), (NULL, 2)"))
     assert_rows(table.upsert(2, rows("('c', 3)")), [("c", 3)])
     table.upsert(5, rows("('a', 4)"))
-    rows("('half-written', 0)").write.parquet(f"{tmp_path}/000000000006-changes")
-    (tmp_path / "000000000006-changes" / "_SUCCESS").unlink()
+    rows("('half-written', 0)").write.parquet(f"{tmp_path}/000000000006-changes/bucket=0")
 
     assert table.last_version() == 5
     assert_rows(table.read(), [("a", 4, 5), ("b", 1, 0), ("c", 3, 2), (None, 2, 1)])
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
     wanted = rows("('a', 0), (NULL, 0), ('unknown', 0)")
     assert_rows(table.look_up(wanted.select("name"), 5, like=wanted), [("a", 2), (None, 2)])
+
+
+def test_small_batches_read_and_compact_only_their_own_bucket(spark, tmp_path):
+    def folders(frame):
+        return {Path(name).parts[-3:-1] for name in frame.inputFiles()}
+
+    everyone = spark.range(200).selectExpr("id", "0 AS amount")
+    KeyedTable(spark, str(tmp_path), ["id"], nb_buckets=5).upsert(0, everyone)
+    table, wanted = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2), spark.range(7, 8)
+    table.upsert(1, wanted.selectExpr("id", "1 AS amount"))
+    assert len({bucket for _, bucket in folders(table.look_up(wanted, 2, everyone))}) == 1
+    table.upsert(2, wanted.selectExpr("id", "2 AS amount"))
+    versions = sorted(int(version[:12]) for version, _ in folders(table.read()))
+    assert versions == [0, 0, 0, 0, 2]
+    assert_rows(table.read(), [(n, 2 * (n == 7), 2 * (n == 7)) for n in range(200)])
+
+
+def test_fingerprint_sees_an_edit_of_equal_length_in_a_subfolder(spark, tmp_path):
+    file = tmp_path / "drop" / "payments.csv"
+    file.parent.mkdir()
+    file.write_text("10.00")
+    os.utime(file, (0, 1000))
+    before = fingerprint(spark, str(tmp_path))
+    assert fingerprint(spark, str(tmp_path)) == before
+    file.write_text("99.00")
+    assert fingerprint(spark, str(tmp_path)) != before
