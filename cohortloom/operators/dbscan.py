@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import ROUNDING_SLACK, distance, double, length, numbered
 from cohortloom.operators.graph import connected_components
+from cohortloom.operators.joins import join_counted, salted_join
 from cohortloom.operators.neighbors import nearest
 from cohortloom.operators.ordering import with_rank
 from cohortloom.operators.spatial import BlockIndex
@@ -72,10 +73,11 @@ def _build_grid(
         .where(f"weight >= {min_samples}")
         .selectExpr("*", "2 * monotonically_increasing_id() AS _unit")
     )
-    lookup = broadcast_if_small(dense.select(*by, *cell, "_unit"), nb_dense)
+    cells = dense.select(*by, *cell, "_unit")
+    located = join_counted(gridded, cells, nb_dense, [*by, *cell], key, "left")
     own_unit = F.expr("coalesce(_unit, 2 * monotonically_increasing_id() + 1) AS _unit")
     members, counted = materialize_measured(
-        gridded.join(lookup, [*by, *cell], "left").select(*points.columns, own_unit),
+        located.select(*points.columns, own_unit),
         nb_lone=F.expr("count_if(_unit % 2 = 1)"),
     )
     lone = members.where("_unit % 2 = 1").selectExpr(
@@ -126,16 +128,22 @@ def _nearby_units(grid: _Grid) -> DataFrame:
     )
 
 
+def _comparisons(grid: _Grid, pairs: DataFrame) -> DataFrame:
+    """One row for each two distinct points of paired units. Identical points only add weight."""
+    sites = grid.members.groupBy("_unit", *grid.axes).count()
+    here = sites.toDF("src", *numbered("here", grid.axes), "copies_here")
+    there = sites.toDF("dst", *numbered("there", grid.axes), "copies_there")
+    units = grid.members.select(F.col("_unit").alias("dst"))
+    return salted_join(there, pairs.join(here, "src"), ["dst"], keys_from=units)
+
+
 def _compare_points(grid: _Grid, pairs: DataFrame) -> DataFrame:
     """The pairs of units that have close points, and ``nb_pairs``, how many."""
-    here, there = numbered("here", grid.axes), numbered("there", grid.axes)
-    members = grid.members.select("_unit", *grid.axes)
     return (
-        pairs.join(members.toDF("src", *here), "src")
-        .join(members.toDF("dst", *there), "dst")
-        .where(f"{distance(here, there)} <= _eps")
+        _comparisons(grid, pairs)
+        .where(f"{distance(numbered('here', grid.axes), numbered('there', grid.axes))} <= _eps")
         .groupBy("src", "dst", "dense")
-        .agg(F.count("*").alias("nb_pairs"))
+        .agg(F.expr("sum(double(copies_here) * copies_there) AS nb_pairs"))
     )
 
 
@@ -218,14 +226,15 @@ def dbscan(
             grid.units.selectExpr("_unit AS dst", "first_key", *by), "dst"
         )
     )
+    clusters = number_clusters(cores, "first_key", "component", by)
     labels, nb_labels = materialize_counted(
         contacts.where("src = dst OR NOT is_core")
-        .join(cores.join(number_clusters(cores, "first_key", "component", by), "component"), "dst")
+        .join(join_counted(cores, clusters, grid.nb_units, ["component"], "dst"), "dst")
         .groupBy(F.col("src").alias("_unit"), "is_core")
         .agg(F.min("cluster").alias("cluster"))
     )
     return (
-        grid.members.join(broadcast_if_small(labels, nb_labels), "_unit", "left")
+        join_counted(grid.members, labels, nb_labels, ["_unit"], key, "left")
         .select(*points.columns, "cluster", "is_core")
         .fillna({"cluster": NOISE, "is_core": False})
     )

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortloom.operators import dbscan as grid_dbscan
 from cohortloom.operators.dbscan import (
     assign,
     dbscan,
@@ -40,6 +41,25 @@ def test_dense_cells_link_only_through_close_points(spark, any_limits):
     assert labels == brute_force.dbscan(points, 0.6)[0].tolist() == [0] * 82 + [1] * 41 + [2] * 41
 
 
+def test_copies_add_weight_but_no_comparisons(spark, tiny_limits, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    counts, comparisons = [], grid_dbscan._comparisons
+
+    def counted(grid, pairs):
+        counts[-1] += (rows := comparisons(grid, pairs)).count()
+        return rows
+
+    monkeypatch.setattr(grid_dbscan, "_comparisons", counted)
+    cloud = np.random.default_rng(2).normal(0, 0.4, (150, 4))
+    for nb_copies in (75, 750):
+        counts.append(0)
+        points = np.vstack([cloud, np.full((1, 4), 0.1), np.zeros((nb_copies, 4))])
+        labels = labels_of(dbscan(clouds.frame(spark, points), "id", AXES, 0.6))
+        assert labels == brute_force.dbscan(points, 0.6)[0].tolist()
+    assert counts[0] == counts[1] > 0
+
+
 def test_shared_border_point_takes_the_lower_cluster(spark):
     line = np.array([[0, 0.1, 0.2, 0.3, 0.4, 0.95, 1.5, 1.6, 1.7, 1.8, 1.9, 10, 20]]).T
     result = dbscan(clouds.frame(spark, line), "id", AXES[:1], 0.6)
