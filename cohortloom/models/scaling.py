@@ -11,17 +11,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import double
 from cohortloom.functions.power import log_slope, power_map, signed_log, steeper
 from cohortloom.operators import quantiles
-from cohortloom.runtime import materialize_measured
+from cohortloom.operators.ordering import with_running_totals
+from cohortloom.runtime import concurrently, materialize_measured
 from cohortloom.sources.schemas import require_columns
 
 SKEWED = ("frequency", "monetary")
@@ -164,21 +165,31 @@ class YeoJohnson(Estimator):
         self.columns = tuple(columns)
 
     def _fit(self, dataset: DataFrame) -> YeoJohnsonModel:
-        values = quantiles.feature_values(dataset, self.columns).dropna()
-        measures = {}
-        for name in self.columns:
-            value, nb = (F.expr(f"if(feature = '{name}', {c}, NULL)") for c in ("value", "nb"))
-            measures[name] = F.struct(F.count(value), F.sum(nb), F.min(value), F.max(value))
-        counts = values.groupBy("feature", "value").agg(F.count("*").alias("nb"))
-        # Few bytes, but each row will be evaluated at many exponents.
-        counts = counts.repartition(dataset.sparkSession.sparkContext.defaultParallelism, "value")
-        counts, measured = materialize_measured(counts, **measures)
-        nb_distinct = {name: figures[0] for name, figures in measured.items()}
-        maps = {name: PowerMap(*measured[name][1:]) for name in self.columns if nb_distinct[name]}
-        varying = {name: power for name, power in maps.items() if nb_distinct[name] > 1}
-        if varying:
-            maps |= _fit_moments(counts, _fit_exponents(counts, varying, nb_distinct))
-        return YeoJohnsonModel(self.columns, maps)
+        return _fit_power(*_count_values(dataset, self.columns), self.columns)
+
+
+def _count_values(dataset: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Row]]:
+    """The stored ``nb`` of each ``feature`` and ``value``; and their number, sum and range."""
+    values = quantiles.feature_values(dataset, columns).dropna()
+    measures = {}
+    for name in columns:
+        value, nb = (F.expr(f"if(feature = '{name}', {c}, NULL)") for c in ("value", "nb"))
+        measures[name] = F.struct(F.count(value), F.sum(nb), F.min(value), F.max(value))
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("nb"))
+    # Few bytes, but each row will be evaluated at many exponents.
+    counts = counts.repartition(dataset.sparkSession.sparkContext.defaultParallelism, "value")
+    return materialize_measured(counts, **measures)
+
+
+def _fit_power(
+    counts: DataFrame, measured: Mapping[str, Row], columns: Sequence[str]
+) -> YeoJohnsonModel:
+    nb_distinct = {name: measured[name][0] for name in columns}
+    maps = {name: PowerMap(*measured[name][1:]) for name in columns if nb_distinct[name]}
+    varying = {name: power for name, power in maps.items() if nb_distinct[name] > 1}
+    if varying:
+        maps |= _fit_moments(counts, _fit_exponents(counts, varying, nb_distinct))
+    return YeoJohnsonModel(columns, maps)
 
 
 class RobustScalerModel(Model):
@@ -204,17 +215,17 @@ class RobustScaler(Estimator):
         self.columns = tuple(columns)
 
     def _fit(self, dataset: DataFrame) -> RobustScalerModel:
-        quartiles = (
-            quantiles.distribution(quantiles.feature_values(dataset, self.columns), ["feature"])
-            .dropna()
-            .groupBy("feature")
-            .agg(*map(quantiles.percentile, (25, 50, 75)))
-        )
-        scales = {
-            name: {"median": median, "spread": (upper - lower) or 1.0}
-            for name, lower, median, upper in quartiles.collect()
-        }
-        return RobustScalerModel(self.columns, scales)
+        values = quantiles.feature_values(dataset, self.columns)
+        return _fit_robust(quantiles.distribution(values, ["feature"]).dropna(), self.columns)
+
+
+def _fit_robust(distribution: DataFrame, columns: Sequence[str]) -> RobustScalerModel:
+    quartiles = distribution.groupBy("feature").agg(*map(quantiles.percentile, (25, 50, 75)))
+    scales = {
+        name: {"median": median, "spread": (upper - lower) or 1.0}
+        for name, lower, median, upper in quartiles.collect()
+    }
+    return RobustScalerModel(columns, scales)
 
 
 class FeatureScalerModel(Model):
@@ -255,5 +266,16 @@ class FeatureScaler(Estimator):
 
     def _fit(self, dataset: DataFrame) -> FeatureScalerModel:
         require_columns(dataset, self.columns, "The table to scale")
-        stages = Pipeline(stages=[YeoJohnson(self.skewed), RobustScaler(self.columns)])
-        return FeatureScalerModel(*stages.fit(dataset).stages)
+        counts, measured = _count_values(dataset, self.columns)
+        power, ranked = concurrently(
+            dataset.sparkSession,
+            [
+                partial(_fit_power, counts, measured, self.skewed),
+                partial(with_running_totals, counts, ["value"], {"nb": F.col("nb")}, ["feature"]),
+            ],
+        )
+        # The power map keeps the order of the values, so the ranks of the raw ones still hold.
+        value = F.col("value")
+        mapped = {name: fitted.standardized(value) for name, fitted in power.maps.items()}
+        ranked = ranked.withColumn("value", _by_feature(dict.fromkeys(self.columns, value) | mapped))
+        return FeatureScalerModel(power, _fit_robust(ranked, self.columns))
