@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import rectangle
@@ -39,14 +39,18 @@ def _weigh(dist: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(dist) + 1) * weights.shape[1], weights.ravel())
 
 
+def neighbor_weights() -> Column:
+    """The ``memberships`` of equally long lists of ``neighbors``."""
+    return F.arrow_udf(_weigh, "array<double>")("neighbors.dist")
+
+
 def fuzzy_graph(lists: DataFrame) -> DataFrame:
     """One ``weight`` per linked pair ``src < dst``: the chance that either way links them.
 
     ``lists`` has ``src`` and equally long ``neighbors``, each with ``dist`` and ``dst``.
     """
-    weights = F.arrow_udf(_weigh, "array<double>")("neighbors.dist")
     return (
-        lists.select("src", F.col("neighbors.dst").alias("dst"), weights.alias("weight"))
+        lists.select("src", F.col("neighbors.dst").alias("dst"), neighbor_weights().alias("weight"))
         .select("src", F.inline(F.arrays_zip("dst", "weight")))
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(

@@ -6,7 +6,8 @@ runs many epochs of gradient descent on its own nodes while all others stand sti
 are exchanged by a shuffle. A node sends its position to the parts that hold its neighbours, and to
 one part at random, which gives each part a fair sample of the whole layout to be repelled by.
 Sweeps get shorter as the learning rate falls, so the seams between parts close. The starting
-positions come from a spectral layout of a fixed number of landmarks.
+positions are the principal components of all points. Identical points share a node, but each of
+them counts in a neighbourhood.
 
 Nothing depends on row order, partitioning or cluster size: one input and seed give one layout.
 """
@@ -14,40 +15,43 @@ Nothing depends on row order, partitioning or cluster size: one input and seed g
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.forces import NEGATIVE_SAMPLES, Forces
-from cohortloom.functions.geometry import coordinates, distances
-from cohortloom.operators.fuzzy import fuzzy_graph, memberships
+from cohortloom.functions.geometry import coordinates
+from cohortloom.operators.fuzzy import neighbor_weights
 from cohortloom.operators.joins import salted_join
-from cohortloom.operators.neighbors import closest, nearest, others
-from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane, seeded_sample
-from cohortloom.runtime import concurrently, materialize, materialize_alone, task_count
+from cohortloom.operators.neighbors import nearest
+from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
+from cohortloom.runtime import materialize, materialize_alone, materialize_counted, task_count
 
 Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
 
 AXES = ("x", "y", "z")
 
 NODES_PER_PART = 8192
-NB_SWEEPS = 6
-NB_LANDMARKS = 1024
 
 _DRAWS_PER_NODE = 128
+_START_SPREAD = 3.0
 # A node's id is its part, followed by this many bits of its number within the part.
 _NODE_BITS = 32
 
 
 @dataclass(frozen=True)
 class LayoutSettings:
-    """UMAP's parameters. A neighbourhood of ``n_neighbors`` counts the point itself."""
+    """UMAP's parameters. A neighbourhood of ``n_neighbors`` counts the point itself.
+
+    The ``n_epochs`` of a fit are spread over ``n_sweeps`` exchanges of positions between tasks.
+    Later points are placed in ``transform_epochs``.
+    """
 
     n_neighbors: int = 50
     min_dist: float = 0.1
@@ -56,10 +60,12 @@ class LayoutSettings:
     learning_rate: float = 1.0
     seed: int = 12
     transform_seed: int = 42
+    n_sweeps: int = 6
+    transform_epochs: int = 30
 
     def __post_init__(self) -> None:
-        if self.n_neighbors < 2 or self.n_epochs < 1:
-            raise ValueError("A layout needs at least 2 neighbours and 1 epoch")
+        if self.n_neighbors < 2 or min(self.n_epochs, self.n_sweeps, self.transform_epochs) < 1:
+            raise ValueError("A layout needs at least 2 neighbours, 1 epoch and 1 sweep")
         if not (0 <= self.min_dist <= self.spread and self.spread > 0):
             raise ValueError("min_dist must lie between 0 and a positive spread")
 
@@ -121,46 +127,28 @@ def _descend(
     return moving.T.astype(float)
 
 
-def _sketch(landmarks: np.ndarray, settings: LayoutSettings) -> np.ndarray:
-    """A coarse layout of the landmarks, from the spectrum of their own neighbour graph."""
-    count, k = len(landmarks), min(10, len(landmarks) - 1)
-    _, rows, dist = closest(landmarks, landmarks, k + 1)
-    graph = np.zeros((count, count))
-    np.put_along_axis(
-        graph, rows.reshape(count, -1)[:, 1:], memberships(dist.reshape(count, -1)[:, 1:]), axis=1
-    )
-    graph = graph + graph.T - graph * graph.T
-    # A faint pull between all points places disconnected groups in relation to each other.
-    squared = distances(landmarks, landmarks) ** 2
-    faint = np.exp(-squared / (squared.mean() or 1))
-    affinity = graph + faint * (0.05 * graph.sum() / faint.sum())
-    norm = affinity.sum(axis=1, keepdims=True) ** -0.5
-    modes = (np.linalg.eigh(affinity * norm * norm.T)[1] * norm)[:, -2::-1][:, : len(AXES)]
-    # Fixing the sign here and rounding below keep the solver's own whims out of the layout.
-    modes *= np.where(modes.max(axis=0) >= -modes.min(axis=0), 1, -1)
-    rng = np.random.default_rng(settings.seed)
-    start = rng.normal(scale=1e-3, size=(count, len(AXES)))
-    start[:, : modes.shape[1]] += np.round(10 * modes / np.ptp(modes, axis=0), 3)
-    heads, tails = np.nonzero(graph)
-    scene = _Scene(start, np.full(count, 1 / count), np.bincount(heads), tails, graph[heads, tails])
-    return _descend(scene, np.linspace(1, 0, 100, endpoint=False), settings.forces, rng)
-
-
-def _with_start(
-    nodes: DataFrame, axes: Sequence[str], landmarks: np.ndarray, sketch: np.ndarray
-) -> DataFrame:
-    """Start every node among the landmarks it resembles, which fixes the layout's broad shape."""
+def _with_start(nodes: DataFrame, sites: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Start every node at its projection on the principal axes of all ``sites``."""
+    moments = [F.covar_pop(a, b) for a in axes for b in axes]
+    covariance = np.reshape(sites.agg(*moments).first(), (len(axes), len(axes)))
+    # Rounding here and below keeps the order of summation and the solver's whims out of the layout.
+    unit = float(f"{covariance.max():.2g}")
+    directions = np.linalg.eigh((covariance / unit).round(4))[1][:, ::-1]
+    directions *= np.where(directions.max(axis=0) >= -directions.min(axis=0), 1, -1)
+    weights = np.pad(directions.round(4).T, ((0, len(AXES)), (0, 0))) * _START_SPREAD / unit**0.5
+    starts = {}
+    for name, direction, prime in zip(AXES, weights.tolist(), (2, 3, 5)):
+        # Nodes that started on the very same spot would feel no force to part them.
+        nudge = 0.01 * F.sin(F.col("node") * math.sqrt(prime))
+        starts[name] = sum((F.col(axis) * weight for axis, weight in zip(axes, direction)), nudge)
+    # Fresh column identities, as the first sweep groups these rows together with ``nodes``.
+    return nodes.withColumns(starts).toDF(*nodes.columns, *AXES)
 
-    def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, rows, dist = closest(coordinates(batch, axes), landmarks, 5)
-            weights = memberships(dist.reshape(len(batch), -1))[:, :, None]
-            start = (sketch[rows.reshape(len(batch), -1)] * weights).sum(1) / weights.sum(1)
-            # Nodes that started on the very same spot would feel no force to part them.
-            nudge = 0.01 * np.sin(batch["node"].to_numpy()[:, None] * np.sqrt([2, 3, 5]))
-            yield with_coordinates(batch, start + nudge)
 
-    return nodes.mapInArrow(interpolate, at_origin(nodes).schema.toNullable())
+def index_persons(sites: DataFrame, axes: Sequence[str], k: int) -> BlockIndex:
+    """Index each site once per person, numbered in ``copy``. Over ``k`` are never needed."""
+    persons = sites.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
+    return BlockIndex.build(persons, axes, least=k)
 
 
 def at_origin(points: DataFrame) -> DataFrame:
@@ -168,25 +156,62 @@ def at_origin(points: DataFrame) -> DataFrame:
     return points.withColumns(dict.fromkeys(AXES, F.lit(0.0)))
 
 
+def _without_self(k: int) -> Column:
+    """A site's nearest persons without the first, who stands for the one whose list it is."""
+    return F.slice("neighbors", 2, k).alias("neighbors")
+
+
+def _site_links(lists: DataFrame, settings: LayoutSettings) -> DataFrame:
+    """How strongly all persons of the site ``tail`` together pull on one person of ``node``.
+
+    Two persons are linked if either has the other among its neighbours. Without copies, this is
+    the fuzzy graph in both directions. A crowd pulls no harder than a whole neighbourhood does.
+    """
+    most = math.log2(settings.n_neighbors)
+    return (
+        lists.select("src", "copies", "neighbors", neighbor_weights().alias("weight"))
+        .selectExpr("src", "copies", "inline(arrays_zip(neighbors, weight))")
+        .selectExpr("src", "copies", "neighbors.dst", "neighbors.copies AS dst_copies", "weight")
+        .where("src != dst")
+        .selectExpr("*", "src < dst AS is_forth", "weight / dst_copies AS chance")
+        .groupBy(
+            F.expr("least(src, dst) AS a"),
+            F.expr("greatest(src, dst) AS b"),
+            F.expr("if(is_forth, copies, dst_copies) AS nb_a"),
+            F.expr("if(is_forth, dst_copies, copies) AS nb_b"),
+        )
+        .agg(
+            F.expr("zeroifnull(max(if(is_forth, chance, NULL))) * count_if(is_forth) AS forth"),
+            F.expr("zeroifnull(max(if(is_forth, NULL, chance))) * count_if(NOT is_forth) AS back"),
+        )
+        .withColumn("chance", F.expr("forth + back - forth * back"))
+        # A lighter edge would not be sampled once in all the epochs.
+        .where(F.col("chance") * F.greatest("nb_a", "nb_b") >= 1 / settings.n_epochs)
+        .selectExpr("stack(2, a, b, nb_b, b, a, nb_a) AS (node, tail, nb)", "chance")
+        .selectExpr("node", "tail", f"float(least(chance * nb, {most})) AS weight")
+    )
+
+
 def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) -> DataFrame:
     """Per node: its part, its ``links``, and the ``audience`` of parts that hold its neighbours.
 
     In few dimensions a distinct point is a near neighbour of only a bounded number of others.
     """
     k, axes = settings.n_neighbors, index.axes
-    number = F.row_number().over(Window.partitionBy("part").orderBy(*axes))
-    nodes = materialize(
+    number = F.dense_rank().over(Window.partitionBy("part").orderBy(*axes))
+    persons = materialize(
         index.points.withColumn("part", lane(nb_parts)).withColumn(
             "dst", F.shiftleft(F.col("part").cast("long"), _NODE_BITS) + number
         )
     )
-    sources = nodes.select(F.col("dst").alias("src"), *axes)
-    lists = nearest(replace(index, points=nodes), sources, k, ["dst"]).select("src", others(k - 1))
+    nodes = persons.where("copy = 1").withColumnRenamed("dst", "node")
+    sources = nodes.select(F.col("node").alias("src"), "copies", *axes)
+    lists = nearest(replace(index, points=persons), sources, k, ["dst", "copies"])
+    # A crowd may have no neighbour but itself, and every node needs a link.
+    loops = nodes.where("copies > 1").selectExpr("node", "node", f"float({1 / settings.n_epochs})")
     links = (
-        fuzzy_graph(lists)
-        # A lighter edge would not be sampled once in all the epochs.
-        .where(F.col("weight") >= 1 / settings.n_epochs)
-        .selectExpr("stack(2, src, dst, dst, src) AS (node, tail)", "float(weight) AS weight")
+        _site_links(lists.select("src", "copies", _without_self(k)), settings)
+        .union(loops)
         # Lists do not shrink by partial aggregation, so gather them only after the shuffle.
         .repartition("node")
         .groupBy("node")
@@ -195,7 +220,7 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
             F.expr(f"collect_set(int(shiftright(tail, {_NODE_BITS}))) AS audience"),
         )
     )
-    return nodes.select("part", F.col("dst").alias("node"), *axes).join(links, "node")
+    return nodes.select("part", "node", *axes).join(links, "node")
 
 
 def _scene_of_part(own: pa.Table, heard: pa.Table, nb_nodes: int) -> _Scene:
@@ -230,7 +255,8 @@ def _sweep(
 ) -> DataFrame:
     """Exchange the positions in ``placed`` and run the epochs of sweep ``number``."""
     first, last = (
-        round(settings.n_epochs * (1 - (1 - n / NB_SWEEPS) ** 2)) for n in (number, number + 1)
+        round(settings.n_epochs * (1 - (1 - n / settings.n_sweeps) ** 2))
+        for n in (number, number + 1)
     )
     rates = settings.learning_rate * (1 - np.arange(first, last) / settings.n_epochs)
     forces, seed = settings.forces, settings.seed
@@ -254,29 +280,21 @@ def _sweep(
     return owners.cogroup(listeners).applyInArrow(relax, placed.schema)
 
 
-def _lay_out(sites: DataFrame, settings: LayoutSettings) -> DataFrame:
-    """Distinct points with their positions."""
-    axes, stored = sites.columns, materialize(sites)
-    index = BlockIndex.build(stored, axes, least=settings.n_neighbors)
-    if index.nb_points < 2:
-        return at_origin(sites)
-    nb_parts = min(index.nb_blocks, 8 * math.ceil(index.nb_points / (8 * NODES_PER_PART)))
-    landmarks = seeded_sample(stored, axes, NB_LANDMARKS, settings.seed)
-    graph, sketch = concurrently(
-        sites.sparkSession,
-        [
-            lambda: materialize(_linked_nodes(index, nb_parts, settings)),
-            lambda: _sketch(landmarks, settings),
-        ],
-    )
-    placed = _with_start(graph.drop("links"), axes, landmarks, sketch)
-    for number in range(NB_SWEEPS):
-        placed = _sweep(graph, placed, number, index.nb_points, nb_parts, settings)
+def _lay_out(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
+    """The distinct points with their positions."""
+    sites, nb_sites = materialize_counted(points.groupBy(*axes).agg(F.count("*").alias("copies")))
+    if nb_sites < 2:
+        return at_origin(sites.drop("copies"))
+    index = index_persons(sites, axes, settings.n_neighbors)
+    nb_parts = min(index.nb_blocks, 8 * math.ceil(nb_sites / (8 * NODES_PER_PART)))
+    graph = materialize(_linked_nodes(index, nb_parts, settings))
+    placed = _with_start(graph.drop("links"), sites, axes)
+    for number in range(settings.n_sweeps):
+        placed = _sweep(graph, placed, number, nb_sites, nb_parts, settings)
     return placed.select(*axes, *AXES)
 
 
 def embed(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` to stored ``points``. Identical points share one position."""
-    sites = points.select(*axes).distinct()
-    positions = materialize_alone(points.sparkSession, lambda: _lay_out(sites, settings))
+    positions = materialize_alone(points.sparkSession, lambda: _lay_out(points, axes, settings))
     return salted_join(points, positions, axes).select(*points.columns, *AXES)

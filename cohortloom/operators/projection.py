@@ -8,26 +8,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cohortloom.functions.forces import NEGATIVE_SAMPLES
 from cohortloom.functions.geometry import rectangle
 from cohortloom.operators.fuzzy import memberships
 from cohortloom.operators.joins import salted_join
-from cohortloom.operators.layout import AXES, LayoutSettings, at_origin, with_coordinates
+from cohortloom.operators.layout import (
+    AXES,
+    LayoutSettings,
+    at_origin,
+    index_persons,
+    with_coordinates,
+)
 from cohortloom.operators.neighbors import nearest
-from cohortloom.operators.spatial import BlockIndex, seeded_sample
-from cohortloom.runtime import materialize, materialize_alone
+from cohortloom.operators.spatial import BlockIndex
+from cohortloom.runtime import materialize, materialize_alone, materialize_counted
 
-NB_EPOCHS = 30
-NB_REPELLERS = 1024
+_SITES_PER_RING = 1024
 
 
 def _settle(
-    dist: np.ndarray, anchors: np.ndarray, repellers: np.ndarray, settings: LayoutSettings
+    dist: np.ndarray, anchors: np.ndarray, strangers: np.ndarray, settings: LayoutSettings
 ) -> np.ndarray:
     """Start each point at the weighted mean of its neighbours' positions, then descend.
 
+    A point is repelled by the strangers that its neighbours carry. Every site of the layout is one
+    site's stranger, so these are a fair draw from all of it, and differ from place to place.
     All points share one seeded sequence of draws, so where a point lands does not depend on
     which others are placed with it.
     """
@@ -36,50 +44,56 @@ def _settle(
     running = np.cumsum(weights, axis=1)
     positions = (anchors * weights).sum(axis=2) / running[:, -1]
     running /= running[:, -1:]
-    everyone = np.arange(len(dist))
-    nb_steps = NB_EPOCHS * math.ceil(math.log2(dist.shape[1] + 1))
+    everyone, strangers = np.arange(len(dist)), np.ascontiguousarray(strangers.swapaxes(1, 2))
+    nb_steps = settings.transform_epochs * math.ceil(math.log2(dist.shape[1] + 1))
     for rate in np.linspace(settings.learning_rate / 4, 0, nb_steps, endpoint=False):
         drawn = np.argmax(running > rng.random(), axis=1)
         positions += rate * forces.attraction(positions - anchors[:, everyone, drawn])
-        for other in rng.choice(repellers, NEGATIVE_SAMPLES):
-            positions += rate * forces.repulsion(positions - other[:, None])
+        repellers = strangers[:, rng.integers(dist.shape[1], size=NEGATIVE_SAMPLES)]
+        positions += rate * forces.repulsion(positions[:, None] - repellers).sum(axis=1)
     return positions.T
 
 
+def _with_strangers(sites: DataFrame, nb_sites: int, seed: int) -> DataFrame:
+    """Give each site the position of a ``stranger``: the next site on a ring of random ones."""
+    draw = F.xxhash64(F.lit(seed), *sites.columns)
+    ring = Window.partitionBy(draw % (nb_sites // _SITES_PER_RING + 1)).orderBy(draw)
+    position = F.struct(*AXES)
+    stranger = F.coalesce(F.lead(position).over(ring), F.first(position).over(ring))
+    return sites.withColumn("stranger", stranger)
+
+
 @dataclass(frozen=True)
 class FrozenLayout:
     """A result of ``embed``, indexed by its features so that new points can find their place."""
 
     index: BlockIndex
-    repellers: np.ndarray
     settings: LayoutSettings
 
     @classmethod
     def of(cls, embedded: DataFrame, axes: Sequence[str], settings: LayoutSettings) -> FrozenLayout:
-        """Index the distinct points of ``embedded``."""
-        sites = materialize(embedded.select(*axes, *AXES).distinct())
-        return cls(
-            BlockIndex.build(sites, axes, least=settings.n_neighbors),
-            seeded_sample(sites, AXES, NB_REPELLERS, settings.transform_seed),
-            settings,
-        )
+        """Index ``embedded``. Identical points each count as a neighbour."""
+        sites = embedded.groupBy(*axes, *AXES).agg(F.count("*").alias("copies"))
+        sites = materialize(_with_strangers(*materialize_counted(sites), settings.transform_seed))
+        return cls(index_persons(sites, axes, settings.n_neighbors), settings)
 
     def project(self, points: DataFrame) -> DataFrame:
         """Add ``x``, ``y`` and ``z`` to stored ``points``. An empty layout places nobody."""
-        axes, repellers, settings = list(self.index.axes), self.repellers, self.settings
+        axes, settings = list(self.index.axes), self.settings
         if not self.index.nb_points:
             return at_origin(points).where("false")
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                fields = batch["neighbors"].flatten().flatten()
+                *fields, stranger = batch["neighbors"].flatten().flatten()
                 dist, *anchors = (rectangle(field, len(batch)) for field in fields)
-                positions = _settle(dist, np.array(anchors), repellers, settings)
+                strangers = [rectangle(field, len(batch)) for field in stranger.flatten()]
+                positions = _settle(dist, np.array(anchors), np.array(strangers), settings)
                 yield with_coordinates(batch.select(axes), positions)
 
         def place_sites() -> DataFrame:
             sites = materialize(points.select(*axes).distinct())
-            lists = nearest(self.index, sites, settings.n_neighbors, AXES)
+            lists = nearest(self.index, sites, settings.n_neighbors, [*AXES, "stranger"])
             return lists.mapInArrow(place, at_origin(sites).schema.toNullable())
 
         positions = materialize_alone(points.sparkSession, place_sites)

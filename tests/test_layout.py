@@ -37,6 +37,26 @@ def test_layout_in_many_parts(spark, tiny_limits):
     assert (alone == placed[:1]).all()
 
 
+def test_a_rare_group_and_a_crowd_survive_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(layout, "NODES_PER_PART", 1000)
+    rng = np.random.default_rng(1)
+    rare, common = rng.normal([0, 0, 0, 9], 0.1, (8, 4)), rng.normal(0, [1, 1, 0.3, 0.2], (16_000, 4))
+    points = np.vstack([rare, common, np.repeat(common[:1], 8000, axis=0)])
+    embedded = embed(clouds.frame(spark, points), AXES, LayoutSettings(n_neighbors=8))
+    positions = clouds.matrix(embedded, layout.AXES)
+    assert len(positions) == len(points) and np.isfinite(positions).all()
+    dist = brute_force.distances(positions[:8], positions)
+    assert dist[:, :8].max() < 0.6 < dist[:, 8:].min()
+
+
+def test_copies_count_as_neighbours(spark):
+    # With four neighbours, three copies at 1 hide the point at 2.5 from the point at 0.
+    rows = clouds.frame(spark, np.outer([0, 1, 1, 1, 2.5], [1, 0, 0, 0]))
+    index = layout.index_persons(rows.groupBy(*AXES).count().toDF(*AXES, "copies"), AXES, 4)
+    nodes = layout._linked_nodes(index, 1, LayoutSettings(n_neighbors=4)).orderBy("a").collect()
+    assert [[link.tail for link in node.links] for node in nodes] == [[2], [1, 2, 3], [2]]
+
+
 @pytest.mark.parametrize("nb_distinct", [1, 2, 3])
 def test_few_distinct_points_share_finite_positions(spark, nb_distinct):
     rows = clouds.frame(spark, np.repeat(np.eye(4)[:nb_distinct], 4, axis=0))
@@ -48,7 +68,9 @@ def test_few_distinct_points_share_finite_positions(spark, nb_distinct):
     assert np.isfinite(np.vstack([positions, clouds.matrix(placed, layout.AXES)])).all()
 
 
-@pytest.mark.parametrize("bad", [{"n_neighbors": 1}, {"min_dist": 2}, {"spread": 0}])
+@pytest.mark.parametrize(
+    "bad", [{"n_neighbors": 1}, {"min_dist": 2}, {"spread": 0}, {"n_sweeps": 0}]
+)
 def test_impossible_settings_are_refused(bad):
     with pytest.raises(ValueError):
         LayoutSettings(**bad)
