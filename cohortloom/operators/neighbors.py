@@ -1,9 +1,10 @@
-"""Exact nearest-neighbour joins over a block index."""
+"""Nearest-neighbour joins over a block index: exact, and approximate in a single pass."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cohortloom.functions.geometry import coordinates, distances, double, row_chunks
-from cohortloom.operators.joins import salted_join
+from cohortloom.operators.joins import join_counted, salted_join
 from cohortloom.operators.ordering import first_rows
-from cohortloom.operators.spatial import BlockIndex
-from cohortloom.runtime import materialize
+from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
+from cohortloom.runtime import materialize, task_count
+
+# A halo is chosen in shares, since Spark cuts a ranking short before the shuffle only up to 1,000.
+HALO_SHARES = 4
+POINTS_PER_SHARE = 1000
 
 
 def closest(
@@ -39,21 +44,31 @@ def closest(
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+def _entry_type(index: BlockIndex, payload: Sequence[str]) -> StructType:
+    return index.points.select(F.lit(0.0).alias("dist"), *payload).schema.toNullable()
+
+
+def _lists(
+    guests: pa.Table, hosts: pa.Table, axes: Sequence[str], k: int, fields: Sequence[str]
+) -> pa.ListArray:
+    """Each guest's nearest hosts within its ``_radius``, as structs of a distance and a payload."""
+    hosts = hosts.sort_by([(name, "ascending") for name in fields[1:]])
+    counts, rows, dist = closest(
+        coordinates(guests, axes), coordinates(hosts, axes), k, guests["_radius"].to_numpy()
+    )
+    columns = [pa.array(dist), *(hosts[name].take(rows).combine_chunks() for name in fields[1:])]
+    entries = pa.StructArray.from_arrays(columns, fields)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), entries)
+
+
 def _search(
     index: BlockIndex, visitors: DataFrame, keep: Sequence[str], k: int, entry: StructType
 ) -> DataFrame:
     """The ``keep`` columns of each visitor and its ``neighbors`` in the block it visits."""
-    axes, payload = index.axes, entry.names[1:]
+    axes, fields = index.axes, entry.names
 
     def search(guests: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in payload])
-        counts, rows, dist = closest(
-            coordinates(guests, axes), coordinates(block, axes), k, guests["_radius"].to_numpy()
-        )
-        fields = [pa.array(dist), *(block[name].take(rows).combine_chunks() for name in payload)]
-        lists = pa.ListArray.from_arrays(
-            np.append(0, np.cumsum(counts)), pa.StructArray.from_arrays(fields, entry.names)
-        )
+        lists = _lists(guests, block, axes, k, fields)
         return guests.select(keep).append_column("neighbors", lists)
 
     schema = StructType([visitors.schema[name] for name in keep]).add("neighbors", ArrayType(entry))
@@ -66,18 +81,14 @@ def nearest(
     k: int,
     payload: Sequence[str],
     within: float = math.inf,
-    reach: float = 1.0,
 ) -> DataFrame:
     """Add ``neighbors``: the ``k`` indexed points nearest each distinct query, up to ``within``.
 
     Each is a struct of ``dist`` and the point's ``payload`` columns, and they are sorted by those
     fields, so the payload breaks ties. A query searches its own block first. The k-th distance
     there bounds its search, and it then visits only the blocks that lie within that bound.
-
-    A ``reach`` below 1 skips the blocks beyond that fraction of the bound. The lists stay full
-    and the distances true, but a neighbour may be ``1 / reach`` times as far as the right one.
     """
-    entry = index.points.select(F.lit(0.0).alias("dist"), *payload).schema.toNullable()
+    entry = _entry_type(index, payload)
     if not index.nb_points:
         return queries.withColumn("neighbors", F.array().cast(ArrayType(entry)))
     located = index.locate(queries).withColumn("_radius", F.lit(within))
@@ -90,7 +101,7 @@ def nearest(
         at_home.withColumns({"_radius": bound, "_query": F.monotonically_increasing_id()})
     )
     balls = at_home.selectExpr("_query", "_radius", "block AS _home", *index.by, *index.axes)
-    visits = index.within(balls, f"_radius * {double(reach)}").where("block != _home")
+    visits = index.within(balls, "_radius").where("block != _home")
     found = _search(index, visits, ["_query"], k, entry).select("_query", F.inline("neighbors"))
     abroad = (
         first_rows(found, entry.names, k, ["_query"])
@@ -108,19 +119,67 @@ def others(k: int) -> Column:
     return F.expr(f"slice(filter(neighbors, n -> n.dst != src), 1, {k}) AS neighbors")
 
 
+def _typical_radius(nb_axes: int, k: int) -> str:
+    """SQL for the radius that would hold ``k`` of a block's points if they filled its box evenly.
+
+    Axes along which the box is thinner than that do not count, so the largest answer is right.
+    """
+    sides = ", ".join(f"_max{n} - _min{n}" for n in range(nb_axes))
+    radii = []
+    for count in range(1, nb_axes + 1):
+        volume = " * ".join(f"sort_array(array({sides}), false)[{n}]" for n in range(count))
+        unit_ball = math.pi ** (count / 2) / math.gamma(count / 2 + 1)
+        radii.append(f"pow({volume} * {double(k / unit_ball)} / _size, {double(1 / count)})")
+    return f"greatest(0D, {', '.join(radii)})"
+
+
+def _halos(index: BlockIndex, k: int) -> DataFrame:
+    """For each block, the nearest of the foreign points within a typical radius of its box."""
+    radius = F.expr(_typical_radius(len(index.axes), k))
+    wide = replace(index, levels=tuple(level.withColumn("_reach", radius) for level in index.levels))
+    near = wide.within(index.points.withColumnRenamed("block", "_home"), "_reach")
+    near = join_counted(near.where("block != _home"), index.blocks, index.nb_blocks, ["block"])
+    columns, share = index.points.columns, f"pmod(xxhash64(dst), {HALO_SHARES}) AS _share"
+    near = near.selectExpr(*columns, share, f"{index.gap()} AS _gap")
+    return first_rows(near, ["_gap", "dst"], POINTS_PER_SHARE, ["block", "_share"]).select(columns)
+
+
+def _search_with_halos(index: BlockIndex, k: int) -> DataFrame:
+    """The ``neighbors`` of each ``_first`` point of a site, among its block and that one's halo."""
+    axes, entry = list(index.axes), _entry_type(index, ["dst"])
+    fields = entry.names
+
+    def search(hosts: pa.Table) -> pa.Table:
+        guests = hosts.filter(hosts["_first"])
+        lists = _lists(guests, hosts, axes, k, fields)
+        return guests.select(axes).append_column("neighbors", lists)
+
+    hosts = index.points.union(_halos(index, k).withColumn("_first", F.lit(False)))
+    nb_lanes = task_count(hosts.sparkSession, index.nb_blocks)
+    unbounded = hosts.withColumn("_radius", F.lit(math.inf))
+    schema = StructType([hosts.schema[axis] for axis in axes]).add("neighbors", ArrayType(entry))
+    return group_in_lanes(unbounded, nb_lanes, lane(nb_lanes), "block").applyInArrow(search, schema)
+
+
 def neighbor_lists(
-    points: DataFrame, key: str, axes: Sequence[str], k: int, reach: float = 1.0
+    points: DataFrame, key: str, axes: Sequence[str], k: int, exact: bool = True
 ) -> DataFrame:
     """Per point ``src``: ``neighbors``, the ``dist`` and ``dst`` of its ``k`` nearest others.
 
     Ties go to the lowest key. Identical points search once between them, and only their first
     ``k + 1`` keys can be anyone's neighbour, so a mass of copies costs no more than a few.
+
+    Unless ``exact``, each block is searched once, together with a halo of the points around it.
+    The lists are still full and the distances true, but a few neighbours are not the nearest.
     """
     points = points.select(F.col(key).alias("dst"), *axes)
-    eligible = materialize(first_rows(points, ["dst"], k + 1, axes))
-    index = BlockIndex.build(eligible.drop("rank_no"), axes, least=k + 1)
-    sites = eligible.where("rank_no = 1").select(*axes)
-    lists = nearest(index, sites, k + 1, ["dst"], reach=reach)
+    ranked = first_rows(points, ["dst"], k + 1, axes)
+    eligible = materialize(ranked.selectExpr(*points.columns, "rank_no = 1 AS _first"))
+    index = BlockIndex.build(eligible, axes, least=k + 1)
+    if exact:
+        lists = nearest(index, eligible.where("_first").select(*axes), k + 1, ["dst"])
+    else:
+        lists = _search_with_halos(index, k + 1)
     return salted_join(points.withColumnRenamed("dst", "src"), lists, axes).select("src", others(k))
 
 

@@ -17,9 +17,9 @@ from cohortloom.plans.scaling import read_scaled_baseline
 from cohortloom.sources.schemas import PERSON
 
 
-def _neighbors(spark: SparkSession, folder: str, reach: float = 1.0) -> DataFrame:
+def _neighbors(spark: SparkSession, folder: str, exact: bool = True) -> DataFrame:
     others = LayoutSettings.n_neighbors - 1
-    return neighbor_lists(read_scaled_baseline(spark, folder), PERSON, SCALED, others, reach)
+    return neighbor_lists(read_scaled_baseline(spark, folder), PERSON, SCALED, others, exact)
 
 
 def lay_out_cohorts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -36,9 +36,9 @@ def knn_graph(spark: SparkSession, folder: str) -> DataFrame:
     return ranked_edges(_neighbors(spark, folder))
 
 
-def approx_knn_graph(spark: SparkSession, folder: str, reach: float = 0.5) -> DataFrame:
-    """As ``knn_graph``, without searching the blocks that a neighbourhood only grazes."""
-    return ranked_edges(_neighbors(spark, folder, reach))
+def approx_knn_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``knn_graph``, but in one pass over overlapping blocks, which misses a few neighbours."""
+    return ranked_edges(_neighbors(spark, folder, exact=False))
 
 
 def fuzzy_graph(spark: SparkSession, folder: str) -> DataFrame:

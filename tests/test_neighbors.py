@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortloom.operators import spatial
+from cohortloom.operators import neighbors, spatial
 from cohortloom.operators.fuzzy import fuzzy_graph
 from cohortloom.operators.neighbors import nearest, neighbor_lists, ranked_edges
 from cohortloom.operators.spatial import BlockIndex
@@ -54,14 +54,18 @@ def test_queries_far_outside_the_index_find_their_neighbours(spark, tiny_limits)
     assert [[n.id for n in row.neighbors] for row in found] == [list(map(key, r)) for r in expected]
 
 
-def test_shorter_reach_keeps_lists_full_and_within_its_factor(spark, tiny_limits):
-    points = clouds.awkward()
-    edges = ranked_edges(neighbor_lists(clouds.frame(spark, points), "id", AXES, 9, reach=0.5))
-    true = brute_force.distances(points, points)
-    for found, right in zip(sorted(edges.collect()), exact_edges(points, 9), strict=True):
-        assert found.dist == true[int(found.src[1:]), int(found.dst[1:])]
-        assert found.src != found.dst
-        assert right[3] <= found.dist <= 2 * right[3]
+def test_one_pass_over_many_blocks_finds_nearly_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "BLOCK_SIZE", 100)
+    monkeypatch.setattr(spatial, "FANOUT", 8)
+    monkeypatch.setattr(neighbors, "POINTS_PER_SHARE", 100)
+    points = np.vstack([clouds.awkward(), np.random.default_rng(0).standard_t(3, (2000, 4))])
+    edges = ranked_edges(neighbor_lists(clouds.frame(spark, points), "id", AXES, 9, exact=False))
+    found, true = sorted(edges.collect()), brute_force.distances(points, points)
+    assert len({(edge.src, edge.dst) for edge in found if edge.src != edge.dst}) == 9 * len(points)
+    assert all(edge.dist == true[int(edge.src[1:]), int(edge.dst[1:])] for edge in found)
+    dist = np.reshape([edge.dist for edge in found], (-1, 9))
+    assert (np.diff(dist) >= 0).all()
+    assert 0.9 <= (dist <= brute_force.neighbors(points, 9)[1][:, -1:]).mean() < 1
 
 
 def test_fuzzy_weights_match_bisection(spark):
