@@ -5,15 +5,15 @@ are measured in mutual reachability, on the inner nodes of the cluster's minimum
 
 By definition a point's core distance depends on every other point of its cluster, so the exact
 score takes quadratic arithmetic. It takes neither quadratic memory nor a row per pair: identical
-points are merged, clusters are cut into blocks, a task folds a bounded set of blocks into one sum
-per point, and distant blocks offer the spanning tree a single edge. ``estimate_dbcv`` scores a
-sample instead, in linear time.
+points are merged, clusters are cut into blocks, and a task folds a bounded set of blocks into one
+sum per point. Only these sums bring all blocks together; trees and separations are found by
+searching nearby blocks. ``estimate_dbcv`` scores a sample instead, in linear time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
@@ -24,46 +24,54 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import coordinates
 from cohortloom.operators import dbcv_tiles as tiles
-from cohortloom.operators.dbcv_tiles import Block, Edges
-from cohortloom.operators.graph import minimum_spanning_forest
+from cohortloom.operators.dbcv_tiles import Block
+from cohortloom.operators.joins import join_counted, join_lookup
+from cohortloom.operators.reach_trees import as_block, spanning_trees
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
 from cohortloom.operators.validity import LABELING, with_labeling, with_overall
-from cohortloom.runtime import materialize, materialize_measured, task_count
+from cohortloom.runtime import materialize, materialize_counted, materialize_measured, task_count
 from cohortloom.sources.schemas import NOISE
 
 log = logging.getLogger(__name__)
 
-BLOCKS_PER_BAND = 32
+BLOCKS_PER_BAND = 128
 COSTLY_POINTS = 5_000_000
 CELL_SIDES = [0.0, *(2 ** (step / 2) for step in range(-18, 11))]
 
 _CLUSTER = [LABELING, "cluster"]
 
-Pairs = list[tuple[int, int]]
 
+def _densities(index: BlockIndex) -> DataFrame:
+    """Per ``node``: the sum of ``copies * distance ** -d`` over its cluster.
 
-def _over_tiles(
-    index: BlockIndex, value: str, function: Callable[[list[Block], Pairs], pa.Table], schema: str
-) -> DataFrame:
-    """Have ``function`` work on every tile of every cluster exactly once.
-
-    A cluster's blocks are dealt into bands, and every two bands meet in one group. ``function``
-    gets the blocks of a meeting and the pairs of them that are this meeting's to work on.
+    A cluster's blocks, each packed into one row, are dealt into bands. Every two bands meet in one
+    group, which works on the tiles between them.
     """
     axes = index.axes
 
-    def meet(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("block", "ascending"), ("node", "ascending")])
-        starts = np.unique(rows["block"].to_numpy(), return_index=True)[1]
-        columns = rows["node"].to_numpy(), coordinates(rows, axes), rows[value].to_numpy()
-        blocks = [Block(*parts) for parts in zip(*(np.split(c, starts[1:]) for c in columns))]
-        band, one_band = rows["band"].to_numpy()[starts], rows["lower"][0] == rows["upper"][0]
-        pairs = combinations_with_replacement(range(len(blocks)), 2)
-        return function(blocks, [(a, b) for a, b in pairs if one_band or band[a] != band[b]])
+    def meet(packed: pa.Table) -> pa.Table:
+        packed = packed.sort_by("block")
+        tables = (pa.Table.from_struct_array(points.values) for points in packed["points"])
+        blocks = [
+            Block(rows["node"].to_numpy(), coordinates(rows, axes), rows["copies"].to_numpy())
+            for rows in tables
+        ]
+        band, one_band = packed["band"].to_pylist(), packed["lower"][0] == packed["upper"][0]
+        sums = [np.zeros(len(block.nodes)) for block in blocks]
+        for a, b in combinations_with_replacement(range(len(blocks)), 2):
+            if one_band or band[a] != band[b]:
+                for_a, for_b = tiles.inverse_power_sums(blocks[a], blocks[b])
+                sums[a] += for_a
+                sums[b] += for_b if a != b else 0
+        nodes = np.concatenate([block.nodes for block in blocks])
+        return pa.table({"node": nodes, "density": np.concatenate(sums)})
 
+    points = F.sort_array(F.collect_list(F.struct("node", "copies", *axes))).alias("points")
     nb_bands = f"greatest(least(count(*), 8), ceil(count(*) / {BLOCKS_PER_BAND})) AS nb_bands"
+    bands = index.blocks.groupBy(*_CLUSTER).agg(F.expr(nb_bands))
+    blocks = index.points.groupBy(*_CLUSTER, "block").agg(points)
     meetings = (
-        index.points.join(index.blocks.groupBy(*_CLUSTER).agg(F.expr(nb_bands)), _CLUSTER)
+        join_counted(blocks, bands, index.nb_blocks, _CLUSTER, "block")
         .withColumn("band", lane(F.col("nb_bands")))
         .selectExpr("*", "explode(sequence(0L, nb_bands - 1)) AS partner")
         .selectExpr("*", "least(band, partner) AS lower", "greatest(band, partner) AS upper")
@@ -72,49 +80,22 @@ def _over_tiles(
     nb_tiles = max(index.nb_blocks, (index.nb_points // max(index.largest, 1)) ** 2)
     nb_lanes = task_count(meetings.sparkSession, nb_tiles, groups_per_task=BLOCKS_PER_BAND**2 // 4)
     grouped = group_in_lanes(meetings, nb_lanes, number, *_CLUSTER, "lower", "upper")
-    return grouped.applyInArrow(meet, schema)
+    parts = grouped.applyInArrow(meet, "node long, density double")
+    return parts.groupBy("node").agg(F.sum("density").alias("density"))
 
 
 def _with_core_distances(index: BlockIndex, sizes: DataFrame) -> BlockIndex:
     """``core`` is the inverse d-th root of the mean of ``distance ** -d`` over the cluster."""
-
-    def add_up(blocks: list[Block], pairs: Pairs) -> pa.Table:
-        sums = [np.zeros(len(block.nodes)) for block in blocks]
-        for a, b in pairs:
-            for_a, for_b = tiles.inverse_power_sums(blocks[a], blocks[b])
-            sums[a] += for_a
-            sums[b] += for_b if a != b else 0
-        nodes = np.concatenate([block.nodes for block in blocks])
-        return pa.table({"node": nodes, "density": np.concatenate(sums)})
-
-    parts = _over_tiles(index, "copies", add_up, "node long, density double")
     core = f"if(density > 0, pow(density / (size - 1), -1D / {len(index.axes)}), 0)"
     nodes = (
-        index.points.join(parts.groupBy("node").agg(F.sum("density").alias("density")), "node")
-        .join(sizes, _CLUSTER)
+        join_counted(index.points, sizes, index.nb_blocks, _CLUSTER, "node")
+        .join(_densities(index), "node")
         .selectExpr(*_CLUSTER, "block", "node", *index.axes, f"rint({core} * 1e9) / 1e9 AS core")
     )
     return replace(index, points=materialize(nodes))
 
 
-def _spanning_trees(index: BlockIndex) -> DataFrame:
-    """An edge that the tree of two blocks can do without is not in the tree of the cluster."""
-
-    def candidates(blocks: list[Block], pairs: Pairs) -> pa.Table:
-        trees = [tiles.tree_edges(block, block) for block in blocks]
-        inner = [trees[a] for a, b in pairs if a == b]
-        crossing = [
-            tiles.crossing_edges(blocks[a], blocks[b], trees[a], trees[b])
-            for a, b in pairs
-            if a != b
-        ]
-        return pa.table(Edges.concatenate(*inner, *crossing)._asdict())
-
-    edges = _over_tiles(index, "core", candidates, "weight double, src long, dst long")
-    return materialize(minimum_spanning_forest(edges))
-
-
-def _inner_nodes(nodes: DataFrame, trees: DataFrame) -> DataFrame:
+def _inner_nodes(index: BlockIndex, trees: DataFrame) -> DataFrame:
     """The nodes that count, each with the ``heaviest`` tree edge that joins it to another.
 
     These are the nodes of degree above 1, or all nodes of a tree in which no edge joins two such.
@@ -129,10 +110,10 @@ def _inner_nodes(nodes: DataFrame, trees: DataFrame) -> DataFrame:
             F.expr("max(weight) AS any_edge"),
         )
     )
-    nodes = materialize(nodes.drop("block").join(incident, "node", "left"))
+    nodes = materialize(index.points.drop("block").join(incident, "node", "left"))
     spines = nodes.groupBy(*_CLUSTER).agg(F.expr("count(inner_edge) > 0 AS has_spine"))
     return materialize(
-        nodes.join(spines, _CLUSTER)
+        join_counted(nodes, spines, index.nb_blocks, _CLUSTER, "node")
         .where("inner_edge IS NOT NULL OR NOT has_spine")
         .withColumn("heaviest", F.expr("coalesce(inner_edge, any_edge, 0)"))
     )
@@ -152,10 +133,7 @@ def _separations(inner: DataFrame, axes: Sequence[str], nb_bits: int) -> DataFra
     schema = inner.selectExpr(*_CLUSTER, "core AS separation").schema
 
     def least_reach(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        a, b = (
-            Block(rows["node"].to_numpy(), coordinates(rows, axes), rows["core"].to_numpy())
-            for rows in (visitors, block)
-        )
+        a, b = as_block(visitors, axes), as_block(block, axes)
         reach = tiles.reachability(a, b).min(axis=1, initial=np.inf)
         found = pa.array(reach, mask=np.isinf(reach))
         return visitors.select(_CLUSTER).append_column("separation", found)
@@ -166,8 +144,9 @@ def _separations(inner: DataFrame, axes: Sequence[str], nb_bits: int) -> DataFra
     bounds = least(index.visit(index.locate(guests), least_reach, schema))
     if not index.levels:
         return bounds
-    bounds = materialize(bounds)
-    hopeful = index.within(guests.join(bounds, _CLUSTER).where("core < separation"), "separation")
+    bounds, nb_clusters = materialize_counted(bounds)
+    bounded = join_counted(guests, bounds, nb_clusters, _CLUSTER, "node")
+    hopeful = index.within(bounded.where("core < separation"), "separation")
     return least(index.visit(hopeful, least_reach, schema).unionByName(bounds))
 
 
@@ -194,7 +173,7 @@ def _score(sites: DataFrame, everyone: DataFrame, axes: Sequence[str]) -> DataFr
         F.sum("copies").alias("size"), F.expr("count_if(copies > 0) AS nb_sampled")
     )
     index = _with_core_distances(index, sizes)
-    inner = _inner_nodes(index.points, _spanning_trees(index))
+    inner = _inner_nodes(index, spanning_trees(index))
     margin = "(separation - sparseness) / greatest(separation, sparseness)"
     clusters = (
         everyone.groupBy(*_CLUSTER)
@@ -236,7 +215,7 @@ def estimate_dbcv(
     clustered = everyone.where(F.col("cluster") != NOISE)
     cell = F.xxhash64(*(F.expr(f"if(_side = 0, `{a}`, rint(`{a}` / _side))") for a in axes))
     finest = F.min(F.when(F.col("nb_cells") <= sample_size, F.col("_side")))
-    grids = materialize(
+    grids = (
         clustered.withColumn("_side", F.explode(F.lit(CELL_SIDES)))
         .groupBy(*_CLUSTER, "_side")
         .agg(F.approx_count_distinct(cell).alias("nb_cells"))
@@ -244,5 +223,6 @@ def estimate_dbcv(
         .agg(F.coalesce(finest, F.max("_side")).alias("_side"))
     )
     drawn = F.min(F.struct(F.xxhash64(key, F.lit(seed)).alias("_draw"), *axes)).alias("drawn")
-    sites = clustered.join(grids, _CLUSTER).groupBy(*_CLUSTER, cell).agg(drawn, *_members(key))
+    gridded = join_lookup(clustered, grids, _CLUSTER, key)
+    sites = gridded.groupBy(*_CLUSTER, cell).agg(drawn, *_members(key))
     return _score(sites.select("*", "drawn.*"), everyone, axes)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortloom.functions.geometry import ROUNDING_SLACK, distances, row_chunks
+from cohortloom.functions.geometry import distances, row_chunks
 from cohortloom.operators.graph import lightest_exits, merge_labels
 
 
@@ -18,7 +18,7 @@ class Block(NamedTuple):
     points: np.ndarray
     value: np.ndarray
 
-    def only(self, selection: np.ndarray) -> Block:
+    def only(self, selection: np.ndarray | slice) -> Block:
         """The selected points."""
         return Block(*(column[selection] for column in self))
 
@@ -79,73 +79,30 @@ def reachability(a: Block, b: Block) -> np.ndarray:
     return np.maximum(np.maximum(reach, a.value[:, None], out=reach), b.value, out=reach)
 
 
-def _linked_below(nodes: np.ndarray, edges: Edges, weight: float) -> np.ndarray:
-    """A label for each of the sorted ``nodes``, shared by those that lighter edges connect."""
-    _, src, dst = edges.only(edges.weight < weight)
-    return merge_labels(np.arange(len(nodes)), nodes.searchsorted(src), nodes.searchsorted(dst))
+def lightest_edges(
+    a: Block, b: Block, parts_a: np.ndarray, parts_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, Edges]:
+    """Each point of ``a`` that has a point of another part in ``b``, the best such, and their edge.
 
-
-def tree_edges(a: Block, b: Block, inside: Edges = Edges()) -> Edges:
-    """The edges from ``a`` to ``b`` that a spanning tree needs beside those ``inside``.
-
-    Until one component is left, each takes the lightest edge that leaves it.
+    Among equally heavy edges of one point, that to the lowest node ranks first.
     """
-    if not (len(a.nodes) and len(b.nodes)):
-        return Edges()
-    nodes = np.unique(np.concatenate([a.nodes, b.nodes, inside.src, inside.dst]))
-    rows, columns = nodes.searchsorted(a.nodes), nodes.searchsorted(b.nodes)
-    reach = reachability(a, b)
-    labels = _linked_below(nodes, inside, reach.min())
-    inside = Edges(inside.weight, nodes.searchsorted(inside.src), nodes.searchsorted(inside.dst))
-
-    def lightest(matrix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Edges:
-        best = matrix.argmin(axis=1)
-        return Edges.between(matrix[np.arange(len(best)), best], starts, ends[best])
-
-    needed = Edges()
+    weight, best = np.full(len(a.nodes), np.inf), np.zeros(len(a.nodes), int)
+    for rows in row_chunks(len(a.nodes) if len(b.nodes) else 0):
+        reach = reachability(a.only(rows), b)
+        np.putmask(reach, parts_a[rows, None] == parts_b, np.inf)
+        weight[rows], best[rows] = reach.min(axis=1), reach.argmin(axis=1)
+    found = np.flatnonzero(weight < np.inf)
+    return found, best[found], Edges.between(weight[found], a.nodes[found], b.nodes[best[found]])
+
+
+def spanning_tree(block: Block) -> Edges:
+    """The tree of one block. Until one part is left, each takes its lightest edge to another."""
+    reach, rows = reachability(block, block), np.arange(len(block.nodes))
+    labels, tree = rows, Edges()
     while labels.any():
-        np.putmask(reach, labels[rows, None] == labels[columns], np.inf)
-        back = Edges() if a is b else lightest(reach.T, columns, rows)
-        offers = Edges.concatenate(inside, lightest(reach, rows, columns), back)
-        order = np.lexsort((offers.dst, offers.src, offers.weight))
-        picked = order[lightest_exits(labels, offers.src[order], offers.dst[order])]
-        labels = merge_labels(labels, offers.src[picked], offers.dst[picked])
-        needed = Edges.concatenate(needed, offers.only(picked[picked >= len(inside.weight)]))
-    return Edges(needed.weight, nodes[needed.src], nodes[needed.dst])
-
-
-def _closest_pairs(a: Block, b: Block, direction: np.ndarray) -> Edges:
-    """They lie among the few points that face each other along ``direction``."""
-    along_a, along_b = a.points @ direction, b.points @ direction
-    bound = np.linalg.norm(a.points[along_a.argmax()] - b.points[along_b.argmin()]) + ROUNDING_SLACK
-    a, b = a.only(along_b.min() - along_a <= bound), b.only(along_b - along_a.max() <= bound)
-    dist = distances(a.points, b.points)
-    rows, columns = np.nonzero(dist == dist.min())
-    return Edges.between(dist[rows, columns], a.nodes[rows], b.nodes[columns])
-
-
-def crossing_edges(a: Block, b: Block, tree_a: Edges, tree_b: Edges) -> Edges:
-    """All edges between two blocks that a spanning tree may need beside their own trees.
-
-    The *bulk* of a block is its largest part that hangs together by edges lighter than the gap
-    between the blocks. Two bulks need only their closest pair; just the rest is compared in full.
-    """
-    direction = b.points.mean(axis=0) - a.points.mean(axis=0)
-    direction /= np.linalg.norm(direction) or 1
-    gap = (b.points @ direction).min() - (a.points @ direction).max() - ROUNDING_SLACK
-    inside = Edges.concatenate(tree_a, tree_b)
-
-    def bulk(block: Block, tree: Edges) -> np.ndarray:
-        if (tree.weight < gap).all():
-            return block.value < gap
-        labels = _linked_below(block.nodes, tree, gap)
-        return (labels == np.bincount(labels).argmax()) & (block.value < gap)
-
-    in_a, in_b = bulk(a, tree_a), bulk(b, tree_b)
-    if not (in_a.any() and in_b.any()):
-        return tree_edges(a, b, inside)
-    closest = _closest_pairs(a.only(in_a), b.only(in_b), direction)
-    known = Edges.concatenate(inside, closest)
-    return Edges.concatenate(
-        closest, tree_edges(a.only(~in_a), b, known), tree_edges(b.only(~in_b), a.only(in_a), known)
-    )
+        np.putmask(reach, labels[:, None] == labels, np.inf)
+        offers = Edges.between(reach.min(axis=1), rows, reach.argmin(axis=1))
+        offers = offers.only(np.lexsort(offers[::-1]))
+        picked = offers.only(lightest_exits(labels, offers.src, offers.dst))
+        labels, tree = merge_labels(labels, picked.src, picked.dst), Edges.concatenate(tree, picked)
+    return Edges(tree.weight, block.nodes[tree.src], block.nodes[tree.dst])

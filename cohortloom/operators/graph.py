@@ -1,13 +1,11 @@
-"""Connected components and minimum spanning forests of graphs with ``long`` nodes.
+"""Connected components of graphs with ``long`` nodes.
 
-Both merge nodes by joins, each pass shrinking the graph by a constant factor, until a count shows
+Nodes merge by joins, each pass shrinking the graph by a constant factor, until a count shows
 that what is left fits one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,8 +15,6 @@ from cohortloom.runtime import materialize, materialize_counted
 
 EDGES_PER_TASK = 200_000
 
-_EDGE = ("weight", "src", "dst")
-
 
 def merge_labels(labels: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
     """Give the nodes that these edges connect the lowest of their labels."""
@@ -41,28 +37,14 @@ def lightest_exits(labels: np.ndarray, heads: np.ndarray, tails: np.ndarray) ->
     return np.unique(first[first < len(heads)])
 
 
-def _numbered_ends(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _finish_components(edges: pa.Table) -> pa.Table:
     ends = np.concatenate([edges["head"].to_numpy(), edges["tail"].to_numpy()])
     nodes, numbers = np.unique(ends, return_inverse=True)
-    return nodes, *np.split(numbers, 2)
-
-
-def _finish_components(edges: pa.Table) -> pa.Table:
-    nodes, heads, tails = _numbered_ends(edges)
+    heads, tails = np.split(numbers, 2)
     labels = merge_labels(np.arange(len(nodes)), heads, tails)
     return pa.table({"node": nodes, "component": nodes[labels]})
 
 
-def _finish_forest(edges: pa.Table) -> pa.Table:
-    edges = edges.sort_by([(name, "ascending") for name in _EDGE])
-    nodes, heads, tails = _numbered_ends(edges)
-    labels, chosen = np.arange(len(nodes)), np.zeros(len(edges), bool)
-    while len(picked := lightest_exits(labels, heads, tails)):
-        chosen[picked] = True
-        labels = merge_labels(labels, heads[picked], tails[picked])
-    return edges.filter(chosen).select(_EDGE)
-
-
 def _shrink(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Move both ends of each edge to their component, and drop the edges that become loops."""
     for end in ("head", "tail"):
@@ -90,22 +72,3 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     return leaders.join(materialize(merged).toDF("leader", "component"), "leader", "left").select(
         "node", F.coalesce("component", "leader").alias("component")
     )
-
-
-def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
-    """The forest of least weight, by Borůvka's method. Edges rank by ``weight, src, dst``."""
-    remaining = edges.selectExpr(*_EDGE, "src AS head", "dst AS tail")
-    lightest = F.min(F.struct(*remaining.columns)).alias("edge")
-    forest = []
-    while True:
-        remaining, nb_edges = materialize_counted(remaining)
-        if nb_edges <= EDGES_PER_TASK:
-            schema = "weight double, src long, dst long"
-            forest.append(remaining.groupBy().applyInArrow(_finish_forest, schema))
-            return reduce(DataFrame.unionByName, forest)
-        by_end = remaining.withColumn("node", F.explode(F.array("head", "tail"))).groupBy("node")
-        picked = materialize(by_end.agg(lightest).select("edge.*").distinct())
-        forest.append(picked.select(*_EDGE))
-        components = materialize(connected_components(picked.select("head", "tail")))
-        shrunk = _shrink(remaining, components).groupBy("head", "tail")
-        remaining = shrunk.agg(lightest).select("edge.*")

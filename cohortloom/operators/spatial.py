@@ -6,7 +6,7 @@ import heapq
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, length, numbered
 from cohortloom.runtime import (
-    BROADCAST_ROWS,
     broadcast_if_small,
     materialize,
     materialize_counted,
@@ -77,12 +76,6 @@ def _at_root(frame: DataFrame, axes: Sequence[str]) -> DataFrame:
     return frame.withColumn("block", F.isnan(axes[0]).cast("long"))
 
 
-def seeded_sample(frame: DataFrame, columns: Sequence[str], size: int, seed: int) -> np.ndarray:
-    """At most ``size`` rows as a matrix, chosen by their content and not by their position."""
-    drawn = frame.select(*columns).orderBy(F.xxhash64(F.lit(seed), *columns), *columns)
-    return coordinates(drawn.limit(size).toArrow(), columns)
-
-
 def lane(nb_lanes: int | Column, by: Sequence[str] = (), turn: Column | int = 0) -> Column:
     """Deal blocks out over ``nb_lanes`` lanes. Siblings go to different lanes, fullest first."""
     family = F.hash(F.expr(f"block div {FANOUT}"), *by)
@@ -181,9 +174,7 @@ class BlockIndex:
             .unionByName(intact)
         )
         regions = broadcast_if_small(regions, nb_regions)
-        points = self._descend(self.points, [regions], self._inside())
-        if nb_regions > BROADCAST_ROWS:
-            points = materialize(points)
+        points = materialize(self._descend(self.points, [regions], self._inside()))
         return self._measure(points, axes, by, self.levels, regions)
 
     def _inside(self) -> str:
@@ -201,14 +192,30 @@ class BlockIndex:
         """Add the one ``block`` whose region holds each row."""
         return self._descend(_at_root(frame, self.axes), self.levels, self._inside())
 
-    def within(self, frame: DataFrame, radius: str) -> DataFrame:
-        """Repeat each row for every ``block`` that may hold a point within the SQL ``radius``."""
-        gap = length(
+    def gap(self) -> str:
+        """SQL for the distance of a row from the box of a block."""
+        return length(
             f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes)
         )
-        reaches = f"{gap} <= {radius} + {ROUNDING_SLACK}"
+
+    def within(self, frame: DataFrame, radius: str, condition: str = "true") -> DataFrame:
+        """Repeat each row for every ``block`` that may hold a point within the SQL ``radius``.
+
+        On each level, only blocks that also meet the SQL ``condition`` are entered.
+        """
+        reaches = f"({condition}) AND {self.gap()} <= {radius} + {ROUNDING_SLACK}"
         return self._descend(_at_root(frame, self.axes), self.levels, reaches)
 
+    def with_least(self, **expressions: str) -> BlockIndex:
+        """Let the blocks of all levels know the least value of each SQL expression in them."""
+        least, levels = self.points.withColumns({n: F.expr(e) for n, e in expressions.items()}), []
+        for level in reversed(self.levels):
+            least = least.groupBy(*self.by, "block").agg(*(F.min(n).alias(n) for n in expressions))
+            annotated, nb_blocks = materialize_counted(least.join(level, [*self.by, "block"]))
+            levels.insert(0, broadcast_if_small(annotated, nb_blocks))
+            least = annotated.withColumn("block", F.col("_parent"))
+        return replace(self, levels=tuple(levels))
+
     def visit(
         self,
         visitors: DataFrame,

@@ -5,16 +5,20 @@ import os
 import pytest
 
 from cohortloom import runtime
-from cohortloom.operators import dbcv, dbscan, graph, joins, spatial, validity
+from cohortloom.operators import dbcv, dbscan, graph, joins, reach_trees, spatial, validity
 from cohortloom.session import build_session
 from tests import shops
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -59,6 +63,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_TASK", 150)
     monkeypatch.setattr(dbscan, "DIRECT_COMPARISONS", 0)
     monkeypatch.setattr(dbcv, "BLOCKS_PER_BAND", 2)
+    monkeypatch.setattr(reach_trees, "NB_SCOUTS", 6)
     monkeypatch.setattr(validity, "LISTED_CENTRES", 2)
     monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 1)
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 8)

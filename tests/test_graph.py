@@ -1,9 +1,14 @@
-"""Components and spanning forests, against Kruskal's algorithm."""
+"""Components and spanning trees, against Kruskal's algorithm."""
 
 import random
+from itertools import combinations
 
-from cohortloom.operators.graph import connected_components, minimum_spanning_forest
-from tests import brute_force
+import numpy as np
+
+from cohortloom.operators.graph import connected_components
+from cohortloom.operators.reach_trees import spanning_trees
+from cohortloom.operators.spatial import BlockIndex
+from tests import brute_force, clouds
 from tests.compare import assert_rows
 
 
@@ -28,7 +33,12 @@ def test_components(spark, any_limits):
     assert partition(dict(found)) == partition(brute_force.kruskal(edges)[1])
 
 
-def test_spanning_forest(spark, any_limits):
-    edges = tangled_edges()
-    frame = spark.createDataFrame(edges + edges[:20], "weight double, src long, dst long")
-    assert_rows(minimum_spanning_forest(frame), brute_force.kruskal(edges)[0])
+def test_spanning_trees_with_ties_and_distant_groups(spark, any_limits):
+    points = np.random.default_rng(0).permutation(np.unique(clouds.awkward(), axis=0))
+    nodes = np.arange(len(points))
+    cores, spaces = nodes % 4 * 0.2, np.minimum(nodes // 10, 1)
+    reach = np.maximum(brute_force.distances(points, points), np.maximum.outer(cores, cores))
+    edges = [(reach[a, b], a, b) for a, b in combinations(nodes, 2) if spaces[a] == spaces[b]]
+    rows = clouds.frame(spark, points, node=nodes, core=cores, space=spaces)
+    trees = spanning_trees(BlockIndex.build(rows, clouds.AXES, ["space"]))
+    assert_rows(trees, brute_force.kruskal(edges)[0])
