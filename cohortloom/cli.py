@@ -7,21 +7,23 @@ import importlib
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom import plans
 from cohortloom.functions.dates import DEFAULT_SPLIT_DATE, check_month
-from cohortloom.jobs import features, segmentation, selection
+from cohortloom.jobs import features, refresh, scoring, segmentation, selection
 from cohortloom.jobs.audit import run_audit
 from cohortloom.jobs.incremental import RfmsStore
 from cohortloom.jobs.ingest import run_ingest
-from cohortloom.jobs.marketing import write_audiences
+from cohortloom.jobs.marketing import write_action_plan, write_audiences
 from cohortloom.jobs.monitoring import run_drift_monitor
 from cohortloom.models.segmentation import SegmentationModel, Settings
 from cohortloom.operators.drift import DEFAULT_THRESHOLD
+from cohortloom.operators.outcomes import HORIZON_MONTHS
+from cohortloom.operators.personas import ACTIONS
 from cohortloom.operators.rfms import split_cohorts
 from cohortloom.session import build_session
 from cohortloom.sources.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, SCHEMAS
@@ -63,11 +65,11 @@ OPTIONS = {
     "--radii": {"type": float, "nargs": "+", "default": selection.RADII},
     "--number": {"type": int, "required": True, "help": "number of the delivery"},
     "--interval": {"help": "keep polling this often, e.g. '1 minute'; else catch up and stop"},
-    "--recency-from": {
-        "type": datetime.fromisoformat,
-        "required": True,
-        "help": "moment that the model's recencies count back from",
-    },
+    "--month": {"type": _month, "required": True, "help": "month of the refreshed table, YYYY-MM"},
+    "--horizon": {"type": int, "default": HORIZON_MONTHS, "help": "months to follow the segments"},
+    "--summaries": {"required": True, "help": "folder of the baseline summaries"},
+    "--seeds": {"type": int, "nargs": "+", "default": selection.SEEDS},
+    "--actions": {"help": "JSON file with an action for each persona"},
     "--name": {"type": _ready_made, "required": True, "help": "a query of cohortloom.plans"},
     "--save": {"help": "new Parquet table for the whole result; else its first rows are shown"},
 }
@@ -83,11 +85,19 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
-    document = read_document(spark, args.settings) if args.settings else {}
+def _document(spark: SparkSession, path: str) -> dict[str, Any]:
+    document = read_document(spark, path)
     if document is None:
-        raise SystemExit(f"{args.settings} is missing or is not JSON")
-    return Settings.from_document(document)
+        raise SystemExit(f"{path} is missing or is not JSON")
+    return document
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    return Settings.from_document(_document(spark, args.settings) if args.settings else {})
+
+
+def _model(args: argparse.Namespace) -> str:
+    return args.model or segmentation.model_path(args.output, args.split_date)
 
 
 def _live_shop(spark: SparkSession, folder: str) -> Shop:
@@ -162,6 +172,43 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     run_drift_monitor(spark, args.rfms, args.output, args.split_date, args.threshold).show()
 
 
+@_command("score", "--rfms", "--output", "--month", "--model", "--split-date")
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the reviewers of a refreshed RFMS table the segments of a kept model."""
+    rfms = read_finished_table(spark, args.rfms)
+    labels = scoring.score_month(_model(args), rfms, args.output, args.month)
+    labels.groupBy("status").count().show()
+
+
+@_command("backtest", "--tables", "--output", "--model", "--split-date", "--horizon")
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how each segment of a kept model bought after its cutoff."""
+    scoring.run_backtest(spark, _model(args), args.tables, args.output, args.horizon).show()
+
+
+@_command("summarize", "--rfms", "--summaries", "--split-date")
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a compact summary of a cutoff's baseline, for advise."""
+    refresh.store_summary(read_finished_table(spark, args.rfms), args.summaries, args.split_date)
+
+
+@_command("advise", "--rfms", "--summaries", "--output", "--split-date", "--threshold")
+def _advise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell month by month whether to keep or refit the model of a cutoff."""
+    rfms = read_finished_table(spark, args.rfms)
+    refresh.run_refresh_advice(
+        rfms, args.summaries, args.output, args.split_date, args.threshold
+    ).orderBy("purchase_month").show()
+
+
+@_command("stability", "--rfms", "--output", "--split-date", "--seeds", "--settings")
+def _stability(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit under several seeds and rate how well each segment comes back."""
+    baseline, _ = split_cohorts(read_finished_table(spark, args.rfms), args.split_date)
+    _, report = selection.run_stability(baseline, args.output, args.seeds, _settings(spark, args))
+    report.orderBy("seed", "cluster").show()
+
+
 @_command("compare", "--rfms", "--output", "--split-date", "--dbcv-sample")
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank five families of clustering model."""
@@ -186,6 +233,13 @@ def _audiences(spark: SparkSession, args: argparse.Namespace) -> None:
     write_audiences(rfms, args.output, args.split_date, model).groupBy("persona").count().show()
 
 
+@_command("plan", "--rfms", "--output", "--actions")
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recommend an action for each list that audiences wrote to the output folder."""
+    actions = _document(spark, args.actions) if args.actions else ACTIONS
+    write_action_plan(read_finished_table(spark, args.rfms), args.output, actions).show()
+
+
 @_command("stream-ingest", "--csv", "--output", "--interval")
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files as they arrive."""
@@ -213,22 +267,11 @@ def _stream_rfms(spark: SparkSession, args: argparse.Namespace) -> None:
     customers.start_rfms(shop, args.output, args.interval).awaitTermination()
 
 
-@_command(
-    "stream-assign",
-    "--tables",
-    "--output",
-    "--model",
-    "--split-date",
-    "--recency-from",
-    "--interval",
-)
+@_command("stream-assign", "--tables", "--output", "--model", "--split-date", "--interval")
 def _stream_assign(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep later persons' segments current as files are added to the orders."""
     shop = _live_shop(spark, args.tables)
-    model = args.model or segmentation.model_path(args.output, args.split_date)
-    customers.start_assignment(
-        shop, model, args.split_date, args.recency_from, args.output, args.interval
-    ).awaitTermination()
+    customers.start_assignment(shop, _model(args), args.output, args.interval).awaitTermination()
 
 
 @_command("query", "--name", "--tables", "--save")

@@ -36,5 +36,6 @@ def month_of(moment: str) -> Column:
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``: from 23:00 to 01:00 is 0."""
-    return F.extract(F.lit("DAY"), end - start).cast("long")
+    """24-hour periods from ``start`` to ``end``, rounded down: 23:00 to 01:00 is 0, and back -1."""
+    days = F.extract(F.lit("DAY"), end - start)
+    return days - (end - start < F.make_dt_interval(days)).cast("long")

@@ -1,16 +1,18 @@
-"""The audience job: one customer list per persona."""
+"""The marketing jobs: one customer list per persona, and what to do for each."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.dates import DEFAULT_SPLIT_DATE
 from cohortloom.models.segmentation import WITHOUT_LAYOUT, Segmentation, SegmentationModel
-from cohortloom.operators.personas import audiences, name_personas
+from cohortloom.operators.personas import ACTIONS, action_plan, audiences, name_personas
 from cohortloom.operators.rfms import split_cohorts
-from cohortloom.runtime import concurrently, materialize
+from cohortloom.runtime import concurrently, materialize, scratch_scope
 from cohortloom.sources.schemas import FEATURES, PERSON
-from cohortloom.sources.storage import write_table
+from cohortloom.sources.storage import write_records, write_table
 
 
 def write_audiences(
@@ -21,18 +23,30 @@ def write_audiences(
 ) -> DataFrame:
     """Replace ``audiences``, a partition per persona, with every known person of a stored table.
 
-    Baseline persons keep their cluster and later ones are assigned to one. Without a ``model``,
-    density clusters are fitted on the baseline's scaled features.
+    Baseline persons keep their fitted cluster. Later ones are assigned to one, and so are those
+    whom a late review brought into the baseline after the fit. Without a ``model``, density
+    clusters are fitted on the baseline's scaled features.
     """
-    baseline, current = split_cohorts(rfms, split_date)
+    baseline, current = split_cohorts(model.with_own_recency(rfms) if model else rfms, split_date)
     model = model or Segmentation(WITHOUT_LAYOUT).fit(baseline)
+    unknown = current.unionByName(baseline.join(model.baseline, PERSON, "left_anti"))
     personas, assigned = concurrently(
         rfms.sparkSession,
         [
             lambda: materialize(name_personas(model.label(baseline))),
-            lambda: model.assign(model.place(current.select(PERSON, *FEATURES))),
+            lambda: model.assign(model.place(unknown.select(PERSON, *FEATURES))),
         ],
     )
     labels = model.label(baseline.select(PERSON)).union(assigned.select(PERSON, "cluster"))
     lists = audiences(rfms, split_date, labels, personas)
     return write_table(lists, f"{output_folder}/audiences", ["persona"])
+
+
+def write_action_plan(
+    rfms: DataFrame, output_folder: str, actions: Mapping[str, str] = ACTIONS
+) -> DataFrame:
+    """Replace and return ``action_plan``, for the audiences stored in the same folder."""
+    lists = rfms.sparkSession.read.schema(f"{PERSON} string, cluster long, persona string")
+    with scratch_scope(rfms.sparkSession):
+        plan = action_plan(lists.parquet(f"{output_folder}/audiences"), rfms, actions)
+        return write_records(plan, f"{output_folder}/action_plan")

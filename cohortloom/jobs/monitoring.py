@@ -46,10 +46,12 @@ def run_drift_monitor(
     """Write and return ``drift_reports/<cutoff>``, one line per feature, axis and labeling.
 
     ``output_folder`` is that of the clustering job, whose model is read and left as it is.
+    Recency is counted from the model's own moment, also if the table has been refreshed since.
     """
     model = SegmentationModel.load(spark, model_path(output_folder, split_date))
     with scratch_scope(spark):
-        baseline, current = split_cohorts(read_finished_table(spark, rfms_path), split_date)
+        rfms = model.with_own_recency(read_finished_table(spark, rfms_path))
+        baseline, current = split_cohorts(rfms, split_date)
         placed = model.place(current.select(PERSON, *FEATURES))
         in_layout = model.baseline, placed, model.settings.axes
         data, layout, labels = concurrently(

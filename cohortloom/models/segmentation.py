@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
-from typing import Any
+from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.dates import elapsed_days, month_start
 from cohortloom.models.scaling import SCALED, FeatureScaler, FeatureScalerModel
 from cohortloom.operators.dbcv import dbcv, estimate_dbcv
 from cohortloom.operators.dbscan import assign, dbscan, index_core_points
 from cohortloom.operators.layout import AXES, LayoutSettings, embed
 from cohortloom.operators.projection import FrozenLayout
+from cohortloom.operators.rfms import split_cohorts
 from cohortloom.operators.spatial import BlockIndex
 from cohortloom.operators.validity import summarize_clusters
-from cohortloom.runtime import materialize, materialize_measured
-from cohortloom.sources.schemas import PERSON, require_columns
+from cohortloom.runtime import concurrently, materialize, materialize_measured
+from cohortloom.sources.schemas import FEATURES, PERSON, PURCHASED_AT, require_columns
 from cohortloom.sources.storage import read_document, write_document, write_table
 
 
@@ -31,10 +33,15 @@ class Settings:
     eps: float = 0.6
     min_samples: int = 5
 
+    @property
+    def layout_axes(self) -> Sequence[str]:
+        """The columns of the layout, if there is one."""
+        return AXES if self.layout else ()
+
     @property
     def axes(self) -> Sequence[str]:
         """The columns in which clusters are found."""
-        return AXES if self.layout else SCALED
+        return self.layout_axes or SCALED
 
     def to_document(self) -> dict[str, Any]:
         """The settings in a form that JSON keeps."""
@@ -50,6 +57,32 @@ class Settings:
 WITHOUT_LAYOUT = Settings(layout=None)
 
 
+class Origin(NamedTuple):
+    """A model's cutoff, and the wall-clock moment that its recencies count back from."""
+
+    split_date: str
+    recency_from: str
+
+    @classmethod
+    def at_latest(cls, frame: DataFrame, moment: Column, split_date: str) -> Origin:
+        """Count back from the latest ``moment`` in ``frame``, or from the cutoff if it is empty."""
+        latest = F.coalesce(F.max(moment), month_start(split_date))
+        return cls(split_date, frame.agg(latest.cast("string")).first()[0])
+
+    @classmethod
+    def of(cls, rfms: DataFrame, split_date: str) -> Origin:
+        """Count back from the earliest moment that gives all recencies of an RFMS table.
+
+        That is the shop's latest purchase, if the person who made it is in the table.
+        """
+        elapsed = F.make_dt_interval(F.col("recency").cast("int"))
+        return cls.at_latest(rfms, F.col(PURCHASED_AT) + elapsed, split_date)
+
+    def moment(self) -> Column:
+        """``recency_from`` as a timestamp."""
+        return F.lit(self.recency_from).cast("timestamp_ntz")
+
+
 def scale(scaler: FeatureScalerModel, people: DataFrame) -> DataFrame:
     """Store ``people`` with their features scaled. A missing or infinite feature is refused."""
     finite = " AND ".join(f"abs({name}) < double('inf')" for name in SCALED)
@@ -73,12 +106,33 @@ class SegmentationModel(Model):
     """A fitted segmentation. Applying it to later persons never changes it.
 
     ``baseline`` has a row per person: scaled features, layout coordinates if there is a layout,
-    ``cluster`` and ``is_core``. It stays distributed; the rest of the model is a few numbers.
+    ``cluster`` and ``is_core``. ``features`` has the same persons' unscaled features. Both stay
+    distributed; the rest of the model is a few numbers.
     """
 
-    def __init__(self, settings: Settings, scaler: FeatureScalerModel, baseline: DataFrame) -> None:
+    def __init__(
+        self,
+        settings: Settings,
+        scaler: FeatureScalerModel,
+        baseline: DataFrame,
+        features: DataFrame,
+        origin: Origin | None = None,
+    ) -> None:
         super().__init__()
-        self.settings, self.scaler, self.baseline = settings, scaler, baseline
+        self.settings, self.scaler, self.origin = settings, scaler, origin
+        self.baseline, self.features = baseline, features
+
+    def require_origin(self) -> Origin:
+        """The model's origin. Without one it cannot be applied to a table built at another time."""
+        if self.origin is None:
+            raise ValueError("The model lacks its cutoff or the moment that recency counts from")
+        return self.origin
+
+    def with_own_recency(self, people: DataFrame) -> DataFrame:
+        """Count ``recency`` as the baseline's was, whenever the table of ``people`` was built."""
+        require_columns(people, [PURCHASED_AT], "The RFMS table")
+        moment = self.require_origin().moment()
+        return people.withColumn("recency", elapsed_days(F.col(PURCHASED_AT), moment))
 
     @cached_property
     def _frozen_layout(self) -> FrozenLayout | None:
@@ -133,9 +187,10 @@ class SegmentationModel(Model):
         """Store the model and return it as read back. It cannot be loaded while half-written."""
         spark, manifest = self.baseline.sparkSession, f"{folder}/model.json"
         write_document(spark, manifest, {})
-        write_table(self.baseline, f"{folder}/baseline")
+        tables = {"baseline": self.baseline, "features": self.features}
+        concurrently(spark, [partial(write_table, t, f"{folder}/{n}") for n, t in tables.items()])
         document = {"settings": self.settings.to_document(), "scaler": self.scaler.to_document()}
-        write_document(spark, manifest, document)
+        write_document(spark, manifest, document | (self.origin._asdict() if self.origin else {}))
         return self.load(spark, folder)
 
     @classmethod
@@ -144,19 +199,25 @@ class SegmentationModel(Model):
         document = read_document(spark, f"{folder}/model.json")
         if not document:
             raise FileNotFoundError(f"No finished model in {folder}")
+        origin = Origin(*map(document.get, Origin._fields))
         return cls(
             Settings.from_document(document["settings"]),
             FeatureScalerModel.from_document(document["scaler"]),
             spark.read.parquet(f"{folder}/baseline"),
+            spark.read.parquet(f"{folder}/features"),
+            origin if all(origin) else None,
         )
 
 
 class Segmentation(Estimator):
-    """Fits on one row per person with the four features. Other columns are ignored."""
+    """Fits on one row per person with the four features. Other columns are ignored.
 
-    def __init__(self, settings: Settings = Settings()) -> None:
+    A model that is to be kept for later tables needs the ``origin`` of its baseline.
+    """
+
+    def __init__(self, settings: Settings = Settings(), origin: Origin | None = None) -> None:
         super().__init__()
-        self.settings = settings
+        self.settings, self.origin = settings, origin
 
     def _fit(self, dataset: DataFrame) -> SegmentationModel:
         settings = self.settings
@@ -164,4 +225,13 @@ class Segmentation(Estimator):
         if settings.layout:
             points = materialize(embed(points, SCALED, settings.layout))
         labelled = dbscan(points, PERSON, settings.axes, settings.eps, settings.min_samples)
-        return SegmentationModel(settings, scaler, labelled)
+        features = dataset.select(PERSON, *FEATURES)
+        return SegmentationModel(settings, scaler, labelled, features, self.origin)
+
+
+def fit_at_cutoff(
+    rfms: DataFrame, split_date: str, settings: Settings = Settings()
+) -> SegmentationModel:
+    """Fit on the baseline of a stored RFMS table. The model knows its origin."""
+    baseline, _ = split_cohorts(rfms, split_date)
+    return Segmentation(settings, Origin.of(rfms, split_date)).fit(baseline)

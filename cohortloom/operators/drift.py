@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.dates import month_of
+from cohortloom.functions.dates import month_of, month_start
 from cohortloom.operators import quantiles
 from cohortloom.operators.dbscan import dbscan
 from cohortloom.operators.joins import listed
@@ -167,6 +167,30 @@ def approximate_monthly_distances(
     )
 
 
+def advise_refresh(
+    summary: DataFrame, current: DataFrame, split_date: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per later month: its greatest distance from the summarized baseline, and the ``advice``.
+
+    That is 'refit' from the first month beyond the threshold on, and 'keep' before it. The model
+    is one month old in the month of its cutoff.
+    """
+    first_day = F.concat("purchase_month", F.lit("-01")).cast("date")
+    age = F.months_between(first_day, month_start(split_date).cast("date")).cast("long") + 1
+    months = materialize(
+        approximate_monthly_distances(summary, current, MONTHLY_FEATURES)
+        .groupBy("purchase_month", age.alias("model_age"), "nb_baseline", "nb_current")
+        .agg(F.max("approx_ks").alias("max_ks"))
+    )
+    lifetime = months.where(F.round("max_ks", 9) > threshold).agg(F.min("model_age")).scalar()
+    return months.select(
+        F.lit(split_date).alias("split_date"),
+        "*",
+        F.when(F.col("model_age") >= lifetime, "refit").otherwise("keep").alias("advice"),
+        lifetime.alias("refit_after_months"),
+    )
+
+
 def cluster_drift(
     assigned: DataFrame, axes: Sequence[str], eps: float, min_samples: int
 ) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Segments as marketing sees them: profiles, persona names and audiences."""
+"""Segments as marketing sees them: profiles, persona names, audiences and actions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators import quantiles
+from cohortloom.operators.joins import join_lookup, listed
 from cohortloom.operators.rfms import cohort, identified
+from cohortloom.runtime import materialize
 from cohortloom.sources.schemas import FEATURES, NOISE, PERSON
 
 UNASSIGNED = "Unassigned"
@@ -29,6 +33,16 @@ PERSONAS = {
 }
 PERCENTILES = (25, 50, 75, 90)
 
+# What marketing is advised to do for each persona, unless it brings its own list.
+ACTIONS = {
+    "Premium Loyalists": "Keep them close with early access, priority service and referral rewards.",
+    "High-Value Buyers": "Earn a second order with a personal follow-up and matching accessories.",
+    "At-Risk Customers": "Win them back with a reminder of what is new and an offer that expires.",
+    "Bargain Hunters": "Grow their baskets with bundles and a threshold for free shipping.",
+    "Early-Churners": "Ask how the first order went, and send a voucher for the next one.",
+    UNASSIGNED: "Keep them on the general newsletter, and invite a review to learn more.",
+}
+
 
 def profile_groups(people: DataFrame, group: str) -> DataFrame:
     """Per group: its size, its share of everyone, and each feature's mean and exact median."""
@@ -79,7 +93,8 @@ def audiences(
     rfms: DataFrame, split_date: str, labels: DataFrame, personas: DataFrame
 ) -> DataFrame:
     """Every known person with cohort, cluster, persona and usual place, labelled or not."""
-    named = labels.select(PERSON, "cluster").join(personas, "cluster", "left")
+    names = personas.select("cluster", "persona")
+    named = join_lookup(labels.select(PERSON, "cluster"), names, ["cluster"], PERSON, "left")
     return (
         identified(rfms)
         .join(named, PERSON, "left")
@@ -92,3 +107,37 @@ def audiences(
             "customer_state",
         )
     )
+
+
+def action_plan(lists: DataFrame, rfms: DataFrame, actions: Mapping[str, str]) -> DataFrame:
+    """Per persona, even an empty one: the segments, persons and spend that its ``action`` reaches."""
+    names = [*PERSONAS, UNASSIGNED]
+    if missing := [name for name in names if not (actions.get(name) or "").strip()]:
+        raise ValueError(f"There is no action for {', '.join(missing)}")
+    reach = (
+        lists.join(rfms.select(PERSON, "monetary"), PERSON)
+        .groupBy("persona", "cluster")
+        .agg(F.expr("count(*) AS nb"), F.expr("sum(monetary::DECIMAL(28, 2)) AS monetary"))
+        .groupBy("persona")
+        .agg(
+            F.count_if(F.col("cluster") != NOISE).alias("nb_segments"),
+            F.sum("nb").alias("nb_customers"),
+            F.sum("monetary").alias("monetary"),
+        )
+    )
+    everyone = listed(lists.sparkSession, "persona", names)
+    plan = materialize(everyone.join(reach, "persona", "left").fillna(0))
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.col(name).cast("double"), plan.agg(F.sum(name)).scalar())
+
+    advice = F.map_from_arrays(F.lit(names), F.lit([actions[name] for name in names]))
+    return plan.select(
+        "persona",
+        "nb_segments",
+        "nb_customers",
+        share("nb_customers").alias("customers_share"),
+        F.col("monetary").cast("double"),
+        share("monetary").alias("monetary_share"),
+        advice[F.col("persona")].alias("action"),
+    )

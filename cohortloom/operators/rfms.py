@@ -150,6 +150,11 @@ def identified(frame: DataFrame) -> DataFrame:
     return frame.where(F.col(PERSON).isNotNull())
 
 
+def modellable(rfms: DataFrame) -> DataFrame:
+    """The known persons who have all four features."""
+    return rfms.where(f"{PERSON} IS NOT NULL AND monetary IS NOT NULL AND review_score IS NOT NULL")
+
+
 def review_group() -> Column:
     """'active' for a person who has scored an order, else 'silent'."""
     return F.when(F.col("review_score").isNull(), "silent").otherwise("active")
@@ -189,7 +194,7 @@ def split_cohorts(rfms: DataFrame, split_date: str) -> tuple[DataFrame, DataFram
 
 
 def build_snapshots(shop: Shop, split_dates: Sequence[str]) -> DataFrame:
-    """The four features as they stood at the first instant of each month in ``split_dates``.
+    """The four features and the last purchase as of the first instant of each of these months.
 
     An order counts from its purchase and a review from its answer, so no later knowledge leaks
     in. The tables are joined once. An order then yields a row only for the cutoffs at which it
@@ -239,5 +244,6 @@ def build_snapshots(shop: Shop, split_dates: Sequence[str]) -> DataFrame:
             F.lit(split_dates)[F.col("cutoff")].alias("split_date"),
             PERSON,
             *_features(F.get(latest, "cutoff")),
+            PURCHASED_AT,
         )
     )

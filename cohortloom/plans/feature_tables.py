@@ -14,6 +14,7 @@ from cohortloom.jobs.incremental import RfmsStore, deliveries_by_date
 from cohortloom.plans.customers import CUSTOMER_RFMS_SQL
 from cohortloom.runtime import new_folder
 from cohortloom.sources.keyed_table import VERSION
+from cohortloom.sources.schemas import PURCHASED_AT
 from cohortloom.sources.tables import read_shop
 
 SNAPSHOT_MONTHS = tuple(month_range("2017-12", "2018-09"))
@@ -43,7 +44,8 @@ def rfms_monthly_snapshots(
     spark: SparkSession, folder: str, split_dates: Sequence[str] = SNAPSHOT_MONTHS
 ) -> DataFrame:
     """The four features as they stood at the start of each month, for backtests."""
-    return features.run_snapshots(spark, folder, new_folder(spark, "snapshots"), split_dates)
+    output = new_folder(spark, "snapshots")
+    return features.run_snapshots(spark, folder, output, split_dates).drop(PURCHASED_AT)
 
 
 RFMS_MONTHLY_SNAPSHOTS_SQL = """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.jobs.marketing import write_audiences
+from cohortloom.jobs.marketing import write_action_plan, write_audiences
 from cohortloom.models.segmentation import WITHOUT_LAYOUT, Segmentation, Settings
-from cohortloom.operators.personas import name_personas, profile_groups
+from cohortloom.operators.personas import ACTIONS, name_personas, profile_groups
 from cohortloom.plans.customers import customer_rfms, read_cohorts
 from cohortloom.runtime import materialize, new_folder
 
@@ -36,3 +38,12 @@ def persona_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """One stored list per persona; together they cover every known person exactly once."""
     rfms = materialize(customer_rfms(spark, folder))
     return write_audiences(rfms, new_folder(spark, "marketing"))
+
+
+def persona_action_plan(
+    spark: SparkSession, folder: str, actions: Mapping[str, str] = ACTIONS
+) -> DataFrame:
+    """The stored plan: each persona's action, with the persons and the spend that it reaches."""
+    rfms, output = materialize(customer_rfms(spark, folder)), new_folder(spark, "marketing")
+    write_audiences(rfms, output)
+    return write_action_plan(rfms, output, actions)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.dates import DEFAULT_SPLIT_DATE
 from cohortloom.jobs.monitoring import report_layout_drift, run_drift_monitor
+from cohortloom.jobs.refresh import run_refresh_advice, store_summary
 from cohortloom.jobs.segmentation import model_path
 from cohortloom.models.scaling import SCALED
-from cohortloom.models.segmentation import WITHOUT_LAYOUT, Segmentation
+from cohortloom.models.segmentation import WITHOUT_LAYOUT, Segmentation, fit_at_cutoff
 from cohortloom.operators import drift
 from cohortloom.operators.drift import DEFAULT_THRESHOLD
 from cohortloom.operators.layout import AXES
-from cohortloom.operators.rfms import BASELINE, cohort, split_cohorts
+from cohortloom.operators.rfms import BASELINE, cohort
 from cohortloom.plans.customers import BASELINE_CUTOFF_SQL, read_cohorts
 from cohortloom.plans.embedding import lay_out_cohorts
 from cohortloom.plans.segmentation import store_active_reviewers
@@ -23,9 +25,11 @@ from cohortloom.sources.schemas import FEATURES
 from cohortloom.sources.storage import write_table
 
 
-def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, folder: str, split_date: str = DEFAULT_SPLIT_DATE
+) -> DataFrame:
     """Each feature's Kolmogorov-Smirnov distance and stability index between the two cohorts."""
-    figures = drift.compare_distributions(*read_cohorts(spark, folder), FEATURES)
+    figures = drift.compare_distributions(*read_cohorts(spark, folder, split_date), FEATURES)
     return figures.drop("baseline_mean", "current_mean")
 
 
@@ -61,10 +65,13 @@ FEATURE_DRIFT_SQL = f"WITH people AS ({BASELINE_CUTOFF_SQL})" + " UNION ALL ".jo
 
 
 def refresh_recommendation(
-    spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    folder: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    split_date: str = DEFAULT_SPLIT_DATE,
 ) -> DataFrame:
     """Each later month against the baseline, and the first month that calls for a refit."""
-    return drift.recommend_refresh(*read_cohorts(spark, folder), threshold)
+    return drift.recommend_refresh(*read_cohorts(spark, folder, split_date), threshold)
 
 
 MONTHLY_DISTANCES_SQL = f"""
@@ -103,9 +110,11 @@ FROM (
 """
 
 
-def approx_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def approx_feature_drift(
+    spark: SparkSession, folder: str, split_date: str = DEFAULT_SPLIT_DATE
+) -> DataFrame:
     """Each later month's distance from a compact stored summary of the baseline."""
-    baseline, current = read_cohorts(spark, folder)
+    baseline, current = read_cohorts(spark, folder, split_date)
     path = f"{new_folder(spark, 'monitoring')}/baseline_summary"
     summary = write_table(drift.summarize_distributions(baseline, FEATURES), path)
     return drift.approximate_monthly_distances(summary, current, FEATURES)
@@ -117,9 +126,11 @@ def embedding_drift(spark: SparkSession, folder: str) -> DataFrame:
     return report_layout_drift(old, new, AXES, new_folder(spark, "monitoring"), DEFAULT_SPLIT_DATE)
 
 
-def cluster_drift(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_drift(
+    spark: SparkSession, folder: str, split_date: str = DEFAULT_SPLIT_DATE
+) -> DataFrame:
     """Overall and by month: do the frozen segments match a fresh clustering of later persons?"""
-    baseline, current = read_cohorts(spark, folder)
+    baseline, current = read_cohorts(spark, folder, split_date)
     model = Segmentation(WITHOUT_LAYOUT).fit(baseline)
     assigned = materialize(model.assign(model.place(current.drop("cohort"))))
     return drift.cluster_drift(assigned, SCALED, model.settings.eps, model.settings.min_samples)
@@ -146,6 +157,23 @@ def drift_monitor_job(
     """Keep a model of the baseline, run the monitoring job on it and return the stored report."""
     output = new_folder(spark, "monitoring")
     rfms_path = store_active_reviewers(spark, folder, output)
-    baseline, _ = split_cohorts(spark.read.parquet(rfms_path), split_date)
-    Segmentation().fit(baseline).save(model_path(output, split_date))
+    fit_at_cutoff(spark.read.parquet(rfms_path), split_date).save(model_path(output, split_date))
     return run_drift_monitor(spark, rfms_path, output, split_date, threshold)
+
+
+def refresh_advice_job(
+    spark: SparkSession,
+    folder: str,
+    split_dates: Sequence[str] = ("2017-09", "2017-12", "2018-03"),
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Store each cutoff's baseline summary, and return the monthly advice stored from it."""
+    output = new_folder(spark, "refresh")
+    rfms = spark.read.parquet(store_active_reviewers(spark, folder, output))
+
+    def advise(split_date: str) -> DataFrame:
+        store_summary(rfms, f"{output}/summaries", split_date)
+        return run_refresh_advice(rfms, f"{output}/summaries", output, split_date, threshold)
+
+    advice = concurrently(spark, [partial(advise, month) for month in sorted(set(split_dates))])
+    return reduce(DataFrame.unionByName, advice)

@@ -7,7 +7,6 @@ orders arrive does not matter, and none is ever too late.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from cohortloom.jobs.incremental import RfmsStore
 from cohortloom.models.segmentation import SegmentationModel
 from cohortloom.operators import rfms
 from cohortloom.operators.orders import order_values
-from cohortloom.runtime import BROADCAST_ROWS, materialize, materialize_counted
+from cohortloom.runtime import is_small, materialize, materialize_counted
 from cohortloom.sources.keyed_table import VERSION, KeyedTable
 from cohortloom.sources.schemas import FEATURES, PERSON, PURCHASED_AT
 from cohortloom.sources.tables import Shop
@@ -36,7 +35,7 @@ def _rfms_updater(shop: Shop, output_folder: str) -> Callable[[int, DataFrame],
 
         def needed(table: DataFrame, key: str) -> DataFrame:
             """A small batch filters a table at rest during the scan, sparing it the shuffle."""
-            if nb_orders > BROADCAST_ROWS:
+            if not is_small(nb_orders):
                 return table
             return table.join(F.broadcast(orders.select(key)), key, "left_semi")
 
@@ -63,23 +62,19 @@ def _labels(spark: SparkSession, output_folder: str) -> KeyedTable:
 
 
 def start_assignment(
-    shop: Shop,
-    model_folder: str,
-    split_date: str,
-    recency_from: datetime,
-    output_folder: str,
-    interval: str | None = None,
+    shop: Shop, model_folder: str, output_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """As ``start_rfms``, and give each revised current person a segment of the stored model.
 
-    ``recency_from`` is the moment that the model's own recencies counted back from. Keeping it
-    fixed means that a label changes only when its person buys again.
+    The cutoff and the moment that recency counts back from are the model's own. So a label changes
+    only when its person buys again.
     """
     spark = shop.customers.sparkSession
-    model = SegmentationModel.load(spark, model_folder).prepare()
+    model = SegmentationModel.load(spark, model_folder)
+    origin = model.require_origin()
+    model.prepare()
     update, labels = _rfms_updater(shop, output_folder), _labels(spark, output_folder)
-    moment = F.lit(recency_from.isoformat()).cast("timestamp_ntz")
-    is_current = rfms.cohort(split_date) == rfms.CURRENT
+    moment, is_current = origin.moment(), rfms.cohort(origin.split_date) == rfms.CURRENT
 
     def write(number: int, batch: DataFrame) -> None:
         people = rfms.with_recency(update(number, batch), moment).where(is_current)

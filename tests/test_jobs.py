@@ -167,6 +167,23 @@ def test_backfill_redoes_only_what_is_unfinished_or_changed(spark, output, tmp_p
     assert (metrics.dbcv_score, metrics.dbcv_estimate) == (None, pytest.approx(exact))
 
 
+def test_stop_while_scoring_keeps_the_labels_and_the_fit(spark, output, tmp_path):
+    def segment(settings):
+        rfms_path = table_path(output, ACTIVE)
+        segmentation.run_backfill(spark, rfms_path, str(tmp_path), ["2017-09"], settings)
+
+    segment(Settings(layout=None))
+    with crash_after_writing(segmentation, "2017-09", "write_records"):
+        segment(Settings(layout=None, eps=0.9))
+    assert segmentation.read_labels(spark, str(tmp_path), "2017-09").count() > 0
+    with pytest.raises(FileNotFoundError):
+        segmentation.read_metrics(spark, str(tmp_path), "2017-09")
+    fitted = listing(tmp_path / "models") | listing(tmp_path / "labels")
+    segment(Settings(layout=None, eps=0.9))
+    assert fitted.items() <= listing(tmp_path).items()
+    assert segmentation.read_metrics(spark, str(tmp_path), "2017-09").count() == 1
+
+
 def test_malformed_cutoff_stops_the_command(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("segment", rfms=tmp_path, output=tmp_path, split_date="12/2017")

@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, on the generated tables, against brute force."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -8,20 +9,25 @@ import pytest
 
 from cohortloom.models.scaling import SKEWED
 from cohortloom.operators.layout import AXES
+from cohortloom.operators.personas import ACTIONS
 from cohortloom.plans import (
     clustering,
     customers,
     embedding,
+    feature_tables,
     marketing,
     monitoring,
+    orders,
     profiling,
     scaling,
+    scoring,
     segmentation,
 )
-from cohortloom.sources.schemas import FEATURES, PERSON
+from cohortloom.sources.schemas import FEATURES, PERSON, PURCHASED_AT
 from tests import brute_force
 from tests.clouds import matrix
 from tests.compare import assert_rows, connect
+from tests.test_centroids import PROBABILITIES, log_density
 
 
 class Expected:
@@ -287,6 +293,180 @@ def everyone_is_in_the_list_of_their_cluster(result, expected, results):
     assert_rows(result, rows)
 
 
+@check(marketing.personas)
+def clusters_are_named(result, expected, results):
+    named = brute_force.personas(expected.baseline, expected.labels)
+    assert_rows(result, [(*row[:2], row[-1]) for row in named])
+
+
+@check(marketing.persona_action_plan)
+def plan_adds_up_the_audiences(result, expected, results):
+    rfms = expected.database.sql(customers.CUSTOMER_RFMS_SQL).df()
+    people = results(marketing.persona_audiences).toPandas().merge(rfms, on=PERSON)
+    rows = []
+    for persona, action in ACTIONS.items():
+        own = people[people.persona == persona]
+        size, spend = len(own), own.monetary.sum()
+        shares = size / len(people), spend, spend / people.monetary.sum()
+        rows.append((persona, own.cluster[own.cluster >= 0].nunique(), size, *shares, action))
+    assert len(set(ACTIONS.values())) == 6
+    assert_rows(result, rows, tolerance=1e-6)
+
+
+@check(clustering.kmeans_segments)
+def cost_is_near_the_best_of_many_starts(result, expected, results):
+    points, rng, costs = expected.points, np.random.default_rng(0), []
+    for _ in range(10):
+        centres = rng.choice(points, 5, replace=False)
+        for _ in range(30):
+            dist = brute_force.distances(points, centres)
+            nearest = dist.argmin(axis=1)
+            centres = np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
+        costs.append(np.square(dist.min(axis=1)).sum())
+    labels, dist = ordered(result, ["cluster", "dist"]).T
+    means = np.array([points[labels == n].mean(axis=0) for n in range(5)])
+    assert dist == pytest.approx(np.linalg.norm(points - means[labels.astype(int)], axis=1))
+    assert np.square(dist).sum() <= 1.5 * min(costs)
+
+
+@check(clustering.gmm_segments)
+def mixture_reproduces_itself(result, expected, results):
+    anew = np.array([log_density(expected.points, w) for w in ordered(result, PROBABILITIES).T])
+    assert (anew.argmax(axis=0) == ordered(result, ["cluster"]).ravel()).mean() >= 0.97
+    single = log_density(expected.points, np.ones(len(expected.ids)))
+    assert np.logaddexp.reduce(anew).sum() > single.sum()
+
+
+@check(clustering.hdbscan_segments)
+def stable_clusters_are_exact(result, expected, results):
+    assert_rows(result, expected.rows(brute_force.hdbscan(expected.points)))
+
+
+@check(clustering.dbcv_by_cluster)
+def validity_is_exact(result, expected, results):
+    assert_rows(result, brute_force.dbcv(expected.points, expected.labels))
+
+
+@check(clustering.dbcv_estimate)
+def small_clusters_are_scored_whole(result, expected, results):
+    assert_rows(result.drop("nb_sampled"), brute_force.dbcv(expected.points, expected.labels))
+
+
+@check(clustering.silhouette_by_cluster)
+def silhouettes_are_exact(result, expected, results):
+    assert_rows(result, brute_force.silhouette(expected.points, expected.labels))
+
+
+@check(segmentation.segment_until_metrics)
+def metrics_are_those_of_the_fit(result, expected, results):
+    positions = ordered(results(embedding.umap_embed), AXES)
+    labels, _ = brute_force.dbscan(positions, 0.6)
+    noise, score = labels == -1, brute_force.dbcv(positions, labels)[0][-1]
+    counts = len(labels), labels.max() + 1, noise.sum()
+    assert_rows(result, [("2017-12", *counts, noise.mean(), 1 - noise.mean(), score)])
+
+
+@check(segmentation.segment_backfill)
+def each_cutoff_is_segmented_as_if_alone(result, expected, results):
+    alone = results(segmentation.segment_until).collect()
+    assert_rows(result.where("split_date = '2017-12'"), alone)
+    months, bought = ("2017-09", "2017-12", "2018-03"), expected.people[PURCHASED_AT]
+    assert_rows(result.groupBy("split_date").count(), [(m, (bought <= m).sum()) for m in months])
+
+
+@check(segmentation.segmentation_param_search)
+def trials_are_scored_and_ranked(result, expected, results):
+    trials = result.orderBy("rank_no").collect()
+    scores = {(trial.n_neighbors, trial.eps): trial.dbcv_score for trial in trials}
+    assert len(scores) == 9 and list(scores.values()) == sorted(scores.values(), reverse=True)
+    positions = ordered(results(embedding.umap_embed), AXES)
+    for eps in (0.4, 0.6, 0.8):
+        labels, _ = brute_force.dbscan(positions, eps)
+        assert scores[50, eps] == pytest.approx(brute_force.dbcv(positions, labels)[0][-1])
+
+
+@check(segmentation.segmentation_stability)
+def stability_follows_from_the_labels(result, expected, results):
+    layouts = {seed: ordered(result.where(f"seed = {seed}"), AXES) for seed in (12, 13, 14)}
+    assert (layouts[12] == ordered(results(embedding.umap_embed), AXES)).all()
+    assert (layouts[13] != layouts[14]).any()
+    labelings = {seed: brute_force.dbscan(layout, 0.6)[0] for seed, layout in layouts.items()}
+
+    def best_overlap(members, labels):
+        rivals = (labels == cluster for cluster in range(labels.max() + 1))
+        return max(((members & r).sum() / (members | r).sum() for r in rivals), default=0)
+
+    rows = []
+    for seed, labels in labelings.items():
+        others = [labelings[other] for other in labelings if other != seed]
+        rated = {c: np.mean([best_overlap(labels == c, o) for o in others]) for c in set(labels)}
+        stability = [None if cluster == -1 else rated[cluster] for cluster in labels]
+        rows += [(seed, *row) for row in expected.rows(*layouts[seed].T, labels, stability)]
+    assert_rows(result, rows)
+
+
+@check(monitoring.refresh_advice_job)
+def advice_turns_at_the_first_drifting_month(result, expected, results):
+    rows, people = [], expected.people
+    returned = {(row.split_date, row.purchase_month): row.max_ks for row in result.collect()}
+    for cutoff in ("2017-09", "2017-12", "2018-03"):
+        is_old = people[PURCHASED_AT] <= cutoff
+        old, months = people[is_old], people[PURCHASED_AT][~is_old].dt.strftime("%Y-%m")
+        ages = {m: int((np.datetime64(m) - np.datetime64(cutoff)).astype(int)) + 1 for m in months}
+        lifetime = min((ages[m] for m in ages if returned[cutoff, m] > 0.1), default=None)
+        for month, new in people[~is_old].groupby(months):
+            ks = max(brute_force.kolmogorov_smirnov(old[f].values, new[f].values) for f in FEATURES[1:])
+            advice = "refit" if lifetime and ages[month] >= lifetime else "keep"
+            rows.append((cutoff, month, ages[month], len(old), len(new), ks, advice, lifetime))
+    assert {row[6] for row in rows} == {"keep", "refit"}
+    assert_rows(result, rows, tolerance=0.003)
+
+
+@check(scoring.apply_kept_model_job)
+def later_month_is_scored_by_the_kept_model(result, expected, results):
+    rows = result.toPandas().sort_values(PERSON).set_index(PERSON)
+    fitted, later = (rows[rows.split_date == month] for month in ("2017-12", "2018-01"))
+    known = f"SELECT max({PURCHASED_AT}) FROM shop_orders WHERE {PURCHASED_AT} <= '2017-12-01'"
+    snapshots = f"""
+        SELECT split_date, {PERSON}, floor(epoch(({known}) - max({PURCHASED_AT})) / 86400)::BIGINT,
+               s.frequency, s.monetary, s.review_score
+        FROM ({feature_tables.RFMS_MONTHLY_SNAPSHOTS_SQL}) s
+        JOIN ({orders.ORDER_FACTS_SQL}) USING ({PERSON})
+        WHERE split_date <= '2018-01' AND {PURCHASED_AT} <= (split_date || '-01')::TIMESTAMP
+          AND s.monetary + s.review_score IS NOT NULL
+        GROUP BY split_date, {PERSON}, s.frequency, s.monetary, s.review_score"""
+    features = result.select("split_date", PERSON, *FEATURES)
+    assert_rows(features, expected.database.sql(snapshots).fetchall())
+
+    old = fitted[list(AXES)].to_numpy()
+    labels, core = brute_force.dbscan(old, 0.6)
+    assert (fitted.cluster == labels).all() and set(fitted.status) == {"fitted"}
+    before = fitted.reindex(later.index)
+    is_same = (before[list(FEATURES)] == later[list(FEATURES)]).all(axis=1)
+    status = np.select([before.status.isna(), is_same], ["new", "unchanged"], "changed")
+    assert (later.status == status).all() and len(set(status)) == 3
+    assert (later[is_same][[*AXES, "cluster"]] == before[is_same][[*AXES, "cluster"]]).all(axis=None)
+    moved = later[~is_same]
+    matches = brute_force.assign(moved[list(AXES)].to_numpy(), old[core], labels[core], 0.6)
+    assert moved.cluster.tolist() == [label for label, _ in matches]
+
+
+@check(scoring.segment_outcome_backtest)
+def outcomes_follow_from_the_fitted_labels(result, expected, results):
+    fitted = results(scoring.apply_kept_model_job).where("status = 'fitted'")
+    labels = fitted.select(PERSON, "cluster").toPandas()
+    window = f"{PURCHASED_AT} > '2017-12-01' AND {PURCHASED_AT} <= '2018-06-01'"
+    later = expected.database.sql(orders.ORDER_FACTS_SQL).filter(window).df().merge(labels)
+    overall, rows = later[PERSON].nunique() / len(labels), []
+    for cluster, size in Counter(labels.cluster).items():
+        own = later[later.cluster == cluster]
+        returning, scores = own[PERSON].nunique(), own.review_score.dropna()
+        rates = returning / size, returning / size / overall
+        score = scores.mean() if len(scores) else None
+        rows.append((cluster, size, returning, len(own), *rates, own.monetary.sum(), score))
+    assert_rows(result, rows, tolerance=1e-6)
+
+
 @pytest.fixture(scope="module")
 def expected(sample_folder):
     return Expected(sample_folder)

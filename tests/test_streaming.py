@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from cohortloom.jobs import ingest as ingest_job
-from cohortloom.models.segmentation import Segmentation, Settings
+from cohortloom.models.segmentation import Origin, Segmentation, Settings
 from cohortloom.operators import audit
 from cohortloom.plans.customers import CUSTOMER_RFMS_SQL, read_cohorts
 from cohortloom.plans.orders import ORDER_REVIEW_SCORE_SQL
@@ -56,7 +56,7 @@ def test_reconciliation(spark, messy_folder, tmp_path):
     assert_rows(stored, expected)
 
 
-def test_rfms(spark, messy_folder, tmp_path):
+def test_rfms_with_batches_too_large_to_broadcast(spark, messy_folder, tmp_path, tiny_limits):
     shop = read_shop(spark, messy_folder)._replace(orders=feed(spark, tmp_path, ORDERS, 3))
     output = str(tmp_path / "out")
     run_with_crash(lambda: customers.start_rfms(shop, output))
@@ -66,11 +66,11 @@ def test_rfms(spark, messy_folder, tmp_path):
 def test_assignment(spark, messy_folder, tmp_path):
     baseline, current = read_cohorts(spark, messy_folder)
     kept, output = str(tmp_path / "model"), str(tmp_path / "out")
-    model = Segmentation(Settings(layout=None, eps=0.5)).fit(baseline).save(kept)
+    origin = Origin("2017-12", str(max(order[3] for order in MESSY[ORDERS])))
+    model = Segmentation(Settings(layout=None, eps=0.5), origin).fit(baseline).save(kept)
     shop = read_shop(spark, messy_folder)._replace(orders=feed(spark, tmp_path, ORDERS))
-    latest = max(order[3] for order in MESSY[ORDERS])
     run_with_crash(
-        lambda: customers.start_assignment(shop, kept, "2017-12", latest, output),
+        lambda: customers.start_assignment(shop, kept, output),
         path_end="persons/000000000001-changes",
     )
     labels = model.assign(model.place(current)).select(PERSON, "cluster")
