@@ -17,7 +17,7 @@ from cohortloom.llm.packing import pack_pieces
 from cohortloom.llm.sharding import assign_shards
 from cohortloom.llm.tokens import cut_pieces
 from cohortloom.llm.toxicity import learn_toxicity
-from cohortloom.runtime import new_folder
+from cohortloom.runtime import scratch_folder
 from cohortloom.sources.tables import table_path
 
 NB_SHARDS = 40
@@ -90,7 +90,7 @@ WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY length DESC, doc_id)
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fate when all of them are entered into a new digest index."""
-    index = DigestIndex(spark, new_folder(spark, "digest-index"))
+    index = DigestIndex(spark, scratch_folder(spark))
     decided = index.add(read_corpus_table(spark, folder))
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
