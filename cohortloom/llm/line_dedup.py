@@ -23,8 +23,8 @@ from cohortloom.llm.batches import as_bytes, chunks, counting_up, run_starts, st
 from cohortloom.llm.documents import (
     ROW_KEY_TYPE,
     id_rank,
-    join_facts,
     row_key,
+    spare_name,
     text_of,
     with_fields,
 )
@@ -32,7 +32,6 @@ from cohortloom.operators.joins import salted_join
 from cohortloom.runtime import materialize, materialize_alone
 
 LEAST_CHARS = 10
-NARROW_ROW_BYTES = 64
 
 _LINE_TYPE = f"high long, low long, row {ROW_KEY_TYPE}, position int"
 _HASH = ["high", "low"]
@@ -135,11 +134,13 @@ def _cut_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = True) -> DataFrame:
     """Cut each ``text`` to its kept lines. The counts are ``n_lines`` before, and ``n_dropped``."""
-    nb_rows, nb_bytes = bitmaps.agg(F.count("*"), F.zeroifnull(F.sum(F.length("keep")))).first()
-    joined, name = join_facts(docs, bitmaps, max(nb_rows, nb_bytes // NARROW_ROW_BYTES), "left")
+    name = spare_name(docs)
+    bitmaps = bitmaps.select(F.struct("row", "keep").alias(name))
+    joined = docs.join(bitmaps, row_key() == F.col(name)["row"], "left")
     cut_lines = F.arrow_udf(_cut_lines, "text string, n_lines long, n_dropped long")
     cut = cut_lines(F.make_valid_utf8("text"), F.col(name)["keep"])
-    return with_fields(joined, cut if with_counts else F.struct(cut["text"].alias("text"))).drop(name)
+    fields = cut if with_counts else F.struct(cut["text"].alias("text"))
+    return with_fields(joined, fields).drop(name)
 
 
 def drop_repeated_lines(
