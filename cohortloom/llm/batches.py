@@ -8,17 +8,28 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import text_of
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 19
 ROW_BYTES = 128
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches at ``BATCH_BYTES``, unless it has a bound of its own.
+
+    A batch of texts is held several times over outside the heap, by the JVM and by Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``most`` or less, or that hold a single item."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.llm.batches import use_small_batches
 from cohortloom.llm.context_tree import score_texts
 from cohortloom.llm.decontamination import find_benchmark_items
 from cohortloom.llm.documents import text_of
@@ -25,7 +26,8 @@ RECORD_OVERHEAD_BYTES = 16
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, in a session fit for text."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
