@@ -3,6 +3,7 @@
 An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces. The edits cannot touch
 them all, so every true match contains one piece exactly. Documents are scanned for the pieces, and
 only the words around a hit are compared with the item, by Myers' bit-parallel edit distance.
+Overlapping passages of each item are sought in the same way, to catch an item quoted in part.
 """
 
 from __future__ import annotations
@@ -10,26 +11,58 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import ROW_BYTES, counting_up, text_column
-from cohortloom.llm.documents import text_of
+from cohortloom.llm.documents import row_key, spare_name, text_of
 from cohortloom.llm.words import KeySet, plain_words, run_hashes
 from cohortloom.operators.ordering import with_running_totals
+from cohortloom.runtime import materialize
 
-ERROR_RATE = 0.2
-LEAST_WORDS = 4
 LONGEST_KEY = 8
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
-_MATCH_FIELDS = ("distance", "item_id", "start_word", "end_word")
-_MATCHES_TYPE = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
+_FIGURES = ("distance", "item_id", "start_word", "end_word")
+_MATCH = pa.struct({"in_part": pa.bool_(), **dict.fromkeys(_FIGURES, pa.int64())})
+_MATCHES_TYPE = f"array<struct<in_part: boolean, {', '.join(f'{n}: long' for n in _FIGURES)}>>"
+
+
+@dataclass(frozen=True)
+class Matching:
+    """What counts as a leak. Case, punctuation and spacing are ignored.
+
+    An item matches where at most ``error_rate`` of its number of words must be inserted, deleted
+    or replaced. It matches *in part* where that holds for one of its passages of ``passage_words``,
+    which begin every ``passage_step`` words. The defaults catch any 13 consecutive words of an
+    item; without ``passage_words``, only whole items are sought. Items under ``least_words`` long
+    would be found by chance, and match nothing.
+    """
+
+    error_rate: float = 0.2
+    least_words: int = 4
+    passage_words: int | None = 14
+    passage_step: int = 4
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.error_rate <= 0.5 or min(self.least_words, self.passage_step) < 1:
+            raise ValueError("error_rate must lie from 0 to 0.5, and word counts be positive")
+
+    def patterns(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, first word and length of all that is sought: whole items, then passages."""
+        whole, size = np.flatnonzero(lengths >= self.least_words), self.passage_words or 0
+        longer = whole[lengths[whole] > size] if size else whole[:0]
+        counts = -((size - lengths[longer]) // self.passage_step) + 1
+        quoted = np.repeat(longer, counts)
+        starts = np.minimum(counting_up(counts) * self.passage_step, lengths[quoted] - size)
+        sizes = np.append(lengths[whole], np.full(len(quoted), size))
+        return np.append(whole, quoted), np.append(np.zeros_like(whole), starts), sizes
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -56,7 +89,7 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 
 def _stretches(origins: set[int], length: int, budget: int) -> list[list[int]]:
-    """The merged ranges that hold all matches of an item which begins near these ``origins``."""
+    """The merged ranges that hold all matches of a pattern that begins near these ``origins``."""
     merged: list[list[int]] = []
     for origin in sorted(origins):
         start, stop = max(origin - budget, 0), origin + length + budget
@@ -70,47 +103,60 @@ def _stretches(origins: set[int], length: int, budget: int) -> list[list[int]]:
 class _PieceTable:
     """The pieces that are looked up by the same number of words."""
 
-    def __init__(self, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(self, keys: np.ndarray, patterns: np.ndarray, offsets: np.ndarray) -> None:
         order = np.argsort(keys, kind="stable")
         self.key_set = KeySet(keys)
         self.bounds = np.append(np.searchsorted(keys[order], self.key_set.keys), len(keys))
-        self.pieces = np.column_stack([items, offsets])[order]
+        self.pieces = np.column_stack([patterns, offsets])[order]
 
     def pieces_of(self, key_number: int) -> list[list[int]]:
-        """The ``item, offset`` of each piece with this key."""
+        """The ``pattern, offset`` of each piece with this key."""
         return self.pieces[self.bounds[key_number] : self.bounds[key_number + 1]].tolist()
 
 
 class ItemIndex:
     """The pieces of a block of items. A long piece is looked up by its first words."""
 
-    def __init__(self, items: pa.Table, error_rate: float, least_words: int) -> None:
+    def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.item_ids = items["item_id"].to_pylist()
-        self.words, self.bounds, *_ = plain_words(items["text"].combine_chunks())
-        lengths = np.diff(self.bounds)
-        self.budgets = np.floor(lengths * error_rate + 1e-9).astype(np.int64)
-        nb_pieces = np.where(lengths >= max(least_words, 1), self.budgets + 1, 0)
-        item, piece = np.repeat(np.arange(len(lengths)), nb_pieces), counting_up(nb_pieces)
-        offset, end = (lengths[item] * n // nb_pieces[item] for n in (piece, piece + 1))
+        self.words, bounds, *_ = plain_words(items["text"].combine_chunks())
+        self.items, starts, self.lengths = matching.patterns(np.diff(bounds))
+        self.starts = bounds[self.items] + starts
+        self.in_part = self.lengths < np.diff(bounds)[self.items]
+        self.budgets = np.floor(self.lengths * matching.error_rate + 1e-9).astype(np.int64)
+        nb_pieces = self.budgets + 1
+        pattern, piece = np.repeat(np.arange(len(nb_pieces)), nb_pieces), counting_up(nb_pieces)
+        offset, end = (self.lengths[pattern] * n // nb_pieces[pattern] for n in (piece, piece + 1))
         key_lengths = np.minimum(end - offset, LONGEST_KEY)
         self.tables = {}
         for length in np.unique(key_lengths).tolist():
             own = key_lengths == length
-            keys = run_hashes(self.words, length)[self.bounds[item[own]] + offset[own]]
-            self.tables[length] = _PieceTable(keys, item[own], offset[own])
+            keys = run_hashes(self.words, length)[self.starts[pattern[own]] + offset[own]]
+            self.tables[length] = _PieceTable(keys, pattern[own], offset[own])
 
-    def _verify(self, item: int, origins: set[int], text: np.ndarray) -> Iterator[tuple]:
-        """The item's closest match in the text, if it is within the budget."""
-        pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-        budget, closest = int(self.budgets[item]), []
+    def _verify(self, number: int, origins: set[int], text: np.ndarray) -> tuple | None:
+        """A pattern's closest match in the text, if that is within its budget."""
+        pattern = self.words[self.starts[number] :][: self.lengths[number]].tolist()
+        budget, closest = int(self.budgets[number]), []
         for start, stop in _stretches(origins, len(pattern), budget):
             distance, end = closest_end(pattern, text[start:stop].tolist())
             closest.append((distance, start + end))
         distance, end = min(closest)
-        if distance <= budget:
-            before = text[max(end - len(pattern) - distance, 0) : end]
-            _, length = closest_end(pattern[::-1], before[::-1].tolist())
-            yield distance, self.item_ids[item], end - length, end
+        if distance > budget:
+            return None
+        before = text[max(end - len(pattern) - distance, 0) : end]
+        _, length = closest_end(pattern[::-1], before[::-1].tolist())
+        item_id = self.item_ids[self.items[number]]
+        return bool(self.in_part[number]), distance, item_id, end - length, end
+
+    def _first_matches(self, origins: dict[int, set[int]], text: np.ndarray) -> list[tuple]:
+        """For each item, the match of the first of its patterns that has one."""
+        found = {}
+        for number in sorted(origins):
+            item = self.items[number]
+            if item not in found and (match := self._verify(number, origins[number], text)):
+                found[item] = match
+        return list(found.values())
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, a list of its matches."""
@@ -124,11 +170,10 @@ class ItemIndex:
         for owner, (first, stop) in enumerate(pairwise(words.bounds.tolist())):
             origins = defaultdict(set)
             for table, place, key in hits.get(owner, ()):
-                for item, offset in table.pieces_of(key):
-                    origins[item].add(place - first - offset)
-            text = words.hashes[first:stop]
-            found.append([m for item, at in origins.items() for m in self._verify(item, at, text)])
-        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in _MATCH_FIELDS])))
+                for pattern, offset in table.pieces_of(key):
+                    origins[pattern].add(place - first - offset)
+            found.append(self._first_matches(origins, words.hashes[first:stop]))
+        return pa.array(found, pa.list_(_MATCH))
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -145,39 +190,41 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield own.select(*items.columns).toArrow()
 
 
-def _matches(benchmark: DataFrame, error_rate: float, least_words: int) -> Column:
-    if not 0 <= error_rate <= 0.5:
-        raise ValueError("error_rate must be between 0 and 0.5")
-    indexes = (ItemIndex(items, error_rate, least_words) for items in _item_blocks(benchmark))
-    found = (text_column(index.matches, _MATCHES_TYPE) for index in indexes)
-    return F.sort_array(F.array_distinct(reduce(F.concat, found)))
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, name: str
+) -> DataFrame:
+    """No task holds more than one block of items. Each further block costs a scan of its own."""
+    indexes = (ItemIndex(items, matching) for items in _item_blocks(benchmark))
+    searches = (text_column(index.matches, _MATCHES_TYPE) for index in indexes)
+    found, more = next(searches), spare_name(docs.withColumn(name, F.lit(0)))
+    further = [materialize(docs.select(row_key(), F.explode(search))) for search in searches]
+    if further:
+        lists = reduce(DataFrame.union, further).groupBy("row").agg(F.collect_set("col"))
+        lists = lists.toDF("row", "matches").select(F.struct("*").alias(more))
+        docs = docs.join(lists, row_key() == F.col(more)["row"], "left")
+        found = F.concat(found, F.coalesce(F.col(more)["matches"], F.array()))
+    return docs.withColumn(name, F.sort_array(F.array_distinct(found))).drop(more)
 
 
 def find_benchmark_items(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = ERROR_RATE,
-    least_words: int = LEAST_WORDS,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Add ``matches``: the items of ``benchmark`` (``item_id, text``) in each row's whole text.
 
-    Case, punctuation and spacing are ignored. An item matches where at most ``error_rate`` of its
-    number of words must be inserted, deleted or replaced. A match has that ``distance``, the
-    ``item_id``, and the ``start_word`` and ``end_word`` of the closest stretch, the first in a tie.
-    The closest match comes first.
+    A match tells whether it is only ``in_part``, its edit ``distance``, the ``item_id``, and the
+    ``start_word`` and ``end_word`` of the closest stretch of the text, the first in a tie. A match
+    in part is that of the item's first matching passage. Whole and close matches come first.
 
-    Items that are null or under ``least_words`` long would be found by chance, and match nothing.
-    Repeated items count once. Null and empty texts have no matches, nor has any text if there are
-    no items. Each row is judged alone, without a shuffle. An empty table stays empty.
+    Null items match nothing, and repeated ones count once. Null and empty texts have no matches,
+    nor has any text if there are no items. Each row is judged alone, and without a shuffle if the
+    items fit one block. An empty table stays empty.
     """
-    return docs.withColumn("matches", _matches(benchmark, error_rate, least_words))
+    return _with_matches(docs, benchmark, matching, "matches")
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = ERROR_RATE,
-    least_words: int = LEAST_WORDS,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_benchmark_items`` finds nothing."""
-    return docs.where(F.size(_matches(benchmark, error_rate, least_words)) == 0)
+    name = spare_name(docs)
+    return _with_matches(docs, benchmark, matching, name).where(F.size(name) == 0).drop(name)

@@ -104,15 +104,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the closest match."""
+    """Per document: whether it holds benchmark items, whole or in part, and its first match."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     searched = find_benchmark_items(read_corpus_table(spark, folder), benchmark)
     nb_items, closest = F.size("matches"), F.get("matches", 0)
+    described = ("item_id", "distance", "start_word", "end_word")
     return searched.select(
         "doc_id",
         (nb_items > 0).alias("contaminated"),
         nb_items.alias("n_items"),
-        *(closest[name].alias(name) for name in ("item_id", "distance", "start_word", "end_word")),
+        *(closest[name].alias(name) for name in described),
     )
 
 
@@ -124,7 +125,8 @@ keyed AS (
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
     FROM lines),
 judged AS (
-    SELECT *, length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
+    SELECT *,
+           length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))

@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortloom.llm import decontamination
-from cohortloom.llm.decontamination import closest_end, drop_contaminated, find_benchmark_items
+from cohortloom.llm.decontamination import (
+    Matching,
+    closest_end,
+    drop_contaminated,
+    find_benchmark_items,
+)
 from cohortloom.llm.queries import benchmark_leaks
 from tests.compare import assert_rows
 from tests.llm import corpora
@@ -58,8 +63,22 @@ def test_edited_items_are_found_up_to_the_budget(spark, monkeypatch, error_rate,
     ]
     assert 10 < len({row[0] for row in expected}) < 110
     docs, listed = corpora.frame(spark, enumerate(texts)), benchmark(spark, enumerate(items))
-    found = find_benchmark_items(docs, listed, error_rate).select("doc_id", F.inline("matches"))
-    assert_rows(found.drop("start_word", "end_word"), expected)
+    found = find_benchmark_items(docs, listed, Matching(error_rate))
+    whole = found.select("doc_id", F.inline("matches")).where("NOT in_part")
+    assert_rows(whole.select("doc_id", "distance", "item_id"), expected)
+
+
+def test_any_thirteen_words_of_an_item_match_in_part_but_no_eleven(spark):
+    item = [f"w{number}" for number in range(41)]
+    rows = [
+        (size, " ".join(["before", *item[start : start + size], "after"]))
+        for size in (11, 13)
+        for start in range(len(item) - size + 1)
+    ]
+    docs, listed = corpora.frame(spark, rows), benchmark(spark, [(0, " ".join(item))])
+    found = find_benchmark_items(docs, listed).select("doc_id", "matches.in_part")
+    assert_rows(found, [(size, [True] * (size == 13)) for size, _ in rows])
+    assert drop_contaminated(docs, listed, Matching(passage_words=None)).count() == len(rows)
 
 
 def test_spans_ignore_case_and_punctuation(spark):
@@ -68,7 +87,7 @@ def test_spans_ignore_case_and_punctuation(spark):
     docs = corpora.cluttered(corpora.frame(spark, rows), "matches")
     found = find_benchmark_items(docs, benchmark(spark, items))
     expected = [(1, 0, 1, 1, 7), (2, 1, 1, 0, 5), (3, 0, None, 0, 6)]
-    assert_rows(found.select("doc_id", F.inline("matches")), expected)
+    assert_rows(found.select("doc_id", F.inline("matches")).drop("in_part"), expected)
 
 
 def test_only_contaminated_rows_go(spark):
