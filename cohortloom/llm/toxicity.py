@@ -28,10 +28,11 @@ from cohortloom.llm.voters import (
     terms_among,
 )
 from cohortloom.llm.words import KeySet
-from cohortloom.runtime import broadcast_if_small, materialize, materialize_counted, scratch_scope
+from cohortloom.runtime import materialize, materialize_counted, scratch_scope
 from cohortloom.sources.storage import read_document, write_document
 
 SAMPLE_SIZE = 30_000
+MINING_LABELS = 200_000
 THRESHOLD = 0.5
 FEATURE_PRECISION = 0.5
 FURTHER_FEATURES = 1000
@@ -113,6 +114,16 @@ def _fit_logistic(holders: list[np.ndarray], targets: np.ndarray) -> tuple[np.nd
     return weights, float(bias)
 
 
+def _draw(column: str) -> Column:
+    """A number from 0 to 1 that depends on nothing but the column."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
+def _mine(docs: DataFrame, labels: DataFrame, nb_labels: int, most: int) -> list[Voter]:
+    drawn = labels.where(_draw("doc_id") <= most / nb_labels).orderBy(_draw("doc_id")).limit(most)
+    return mine_voters(materialize(docs.join(F.broadcast(drawn), "doc_id")))
+
+
 def _fit_to_votes(docs: DataFrame, labels: DataFrame, panel: Panel) -> tuple[LabelModel, pa.Table]:
     """The label model of all documents, and their counts: at most three per pattern of votes."""
     counted = (
@@ -171,13 +182,17 @@ def learn_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] | None = None,
     sample_size: int = SAMPLE_SIZE,
+    mining_labels: int = MINING_LABELS,
 ) -> ToxicityModel:
     """Train on the texts of ``docs``, helped by ``labels`` (``doc_id, toxic``) if there are any.
 
     Labels add mined lexicons to the ``voters`` and anchor the label model. Null labels and ids
-    count as no label, and an id that is labelled both ways as toxic. Lexicons and the label model
-    are fitted on all rows. The classifier is fitted on at most ``sample_size`` distinct texts,
-    drawn by their hash. A model trained on no document finds nothing toxic.
+    count as no label, and an id that is labelled both ways as toxic. A model trained on no
+    document finds nothing toxic.
+
+    The label model is fitted on the votes and labels of all rows. Lexicons are mined from at most
+    ``mining_labels`` labelled ids and the classifier is fitted on at most ``sample_size`` distinct
+    texts, both drawn by hash. So the corpus is only scanned, never shuffled.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", text_of())
     if labels is None:
@@ -188,8 +203,7 @@ def learn_toxicity(
             .groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
         )
-        labels = broadcast_if_small(labels, nb_labels)
-        mined = mine_voters(materialize(docs.join(labels, "doc_id"))) if nb_labels else []
+        mined = _mine(docs, labels, nb_labels, mining_labels) if nb_labels else []
         panel = Panel([*(default_voters() if voters is None else voters), *mined])
         label_model, counted = _fit_to_votes(docs, labels, panel)
 
@@ -198,7 +212,7 @@ def learn_toxicity(
 
         share = sample_size / max(int(counted["count"].to_numpy().sum()), 1)
         sample = materialize(
-            docs.select("text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+            docs.select("text", _draw("text").alias("draw"))
             .where(F.col("draw") <= share)
             .distinct()
             .withColumn("posterior", text_column(posterior, "double"))

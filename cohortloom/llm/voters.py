@@ -7,7 +7,6 @@ densely. Besides a few English lists, lexicons are mined from labelled documents
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -42,8 +41,8 @@ WORD_LISTS = {
 }
 # RE2 patterns of hostile phrasing and style.
 PATTERNS = {
-    "attack": r"(?i)\b(you('re| are) (such an?|nothing|a joke)|shut up|nobody likes you|hate you)\b",
-    "threat": r"(?i)\b((kill|hurt|destroy) (you|yourself)|you (should|deserve to) die|go to hell)\b",
+    "attack": r"(?i)\b(you('re| are) (such an?|nothing|a joke)|shut up|(nobody likes|hate) you)\b",
+    "threat": r"(?i)\b((kill|hurt|destroy) you(rself)?|you (should|deserve to) die|go to hell)\b",
     "masking": r"(?i)\b[a-z][*#@$%]{2,}[a-z]",
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!|!!!",
 }
@@ -109,11 +108,13 @@ def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most:
     """The terms whose documents are toxic far more often than by chance, the surest first.
 
     Their log-likelihood ratio must exceed what the luckiest of so many harmless terms would reach.
+    Each kind has its own bar, as there are far fewer bursts than words.
     """
     counts = count_keys(docs, lambda texts: [text_terms(texts)], toxic)
+    kind = F.shiftright("key", _HASH_BITS).cast("int")
     counts, measured = materialize_measured(
         counts.where(F.col("total") >= LEAST_DOCUMENTS),
-        nb_terms=F.count("*"),
+        nb_terms=F.struct(*(F.count_if(kind == number) for number in range(len(KINDS)))),
         base_rate=(F.zeroifnull(F.sum("marked")) + 1) / (F.zeroifnull(F.sum("total")) + 2),
     )
     hits, total, rate = F.col("marked"), F.col("total"), measured["base_rate"]
@@ -123,7 +124,7 @@ def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most:
     )
     surest = (
         counts.where(hits >= max(least_precision, rate) * total)
-        .where(evidence >= math.log1p(measured["nb_terms"] * rate))
+        .where(evidence >= F.log1p(F.lit(list(measured["nb_terms"]))[kind] * rate))
         .orderBy(evidence.desc(), "key")
         .limit(most)
     )
