@@ -212,7 +212,7 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> Data
 
     A null or empty text is only an end. Repeated rows are each learned and each scored. With
     nothing to learn from, a byte takes eight bits. Other columns are ignored, and an empty table
-    gives an empty result. A subtree has at most ``256 ** (depth - 1)`` n-grams, and must fit a task.
+    gives an empty result. A subtree has at most ``256 ** (depth - 1)`` n-grams and must fit a task.
     """
     if not SUBTREE_DEPTH <= depth <= 6:
         raise ValueError(f"depth must be between {SUBTREE_DEPTH} and 6")

@@ -36,6 +36,7 @@ _TABLE_SCOPE = names("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | names("caption marquee object")
 _INLINE_SCOPE = _SCOPE | BLOCKS
 _FOREIGN = names("math svg")
+_VISIBILITIES = {"visible": True, "hidden": False, "collapse": False}
 
 # For a start tag: the open elements that it ends, and those that it does not reach out of.
 _IMPLIED_ENDS = {
@@ -114,8 +115,7 @@ def _element(tag: str, source: str, parent: Element) -> Element:
         and style.get("display", "none" if hidden else "") != "none"
         and (tag == "summary" or not parent.is_folded())
     )
-    visibility = style.get("visibility")
-    visible = visibility == "visible" or (parent.visible and visibility not in ("collapse", "hidden"))
+    visible = _VISIBILITIES.get(style.get("visibility"), parent.visible)
     return Element(tag, attributes, style, [], displayed, visible)
 
 

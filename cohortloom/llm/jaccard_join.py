@@ -3,11 +3,12 @@
 1. Documents with the same shingle set collapse into one *node* with a MinHash signature.
 2. Nodes that share a band of their signatures meet. Pairs are pruned on signatures alone, and
    those that survive connect their nodes into *families*.
-3. Only the texts of family members are shuffled. Within a family, pairs are pruned again and the
-   rest verified exactly. The verified links connect nodes into *classes*.
+3. Each family member's text is fetched once, however many bands it shares. Within a family, pairs
+   are pruned again and the rest verified exactly. The verified links connect nodes into *classes*.
 
 A large bucket or family is cut into blocks of bounded size, and each two blocks form a *tile*.
 Candidate pairs exist only inside the task of their tile; what leaves it is one row per node.
+Counting every link takes work that is quadratic in a family's distinct texts, but in even tasks.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     )
     if not is_plain:
         return None
-    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     others = sorted(set(range(256)) - set(_PRINTABLE))
     byte_of = {chr(b): b for b in _PRINTABLE} | {chr(256 + n): b for n, b in enumerate(others)}
     ids = [model["vocab"].get(token) for token in [*byte_of, *merged]]

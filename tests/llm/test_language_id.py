@@ -1,7 +1,6 @@
 """Profiles equal their definition, and name the language of texts that they have not seen."""
 
 import numpy as np
-import pytest
 
 from cohortloom.llm import language_id
 from cohortloom.llm.language_id import LanguageProfiles, ProfileSpace, learn_languages
