@@ -7,6 +7,7 @@ and further columns are treated as the operator of each stage describes.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from cohortloom.llm.decontamination import drop_contaminated
 from cohortloom.llm.jaccard_join import drop_near_duplicates
 from cohortloom.llm.line_dedup import drop_repeated_lines
-from cohortloom.llm.packing import pack_pieces
-from cohortloom.llm.queries import read_corpus_table
+from cohortloom.llm.packing import assemble_sequences, pack_pieces
+from cohortloom.llm.queries import NB_SHARDS, read_corpus_table
+from cohortloom.llm.sharding import assign_shards, write_shards
 from cohortloom.llm.tokens import cut_pieces
 from cohortloom.llm.toxicity import learn_toxicity
-from cohortloom.runtime import materialize_alone
+from cohortloom.runtime import materialize, materialize_alone
+from cohortloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its training sequences in shuffled shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--shards", type=int, default=NB_SHARDS)
+    parser.add_argument("--seed", type=int, default=0)
+    args = parser.parse_args()
+    sequences = materialize(assemble_sequences(run(build_session(), args.tables)))
+    write_shards(assign_shards(sequences, args.shards, args.seed, "sequence_id"), args.output)
+
+
+if __name__ == "__main__":
+    main()
