@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cohortloom.functions.geometry import coordinates, distances, double, row_chunks
-from cohortloom.operators.joins import join_counted, salted_join
+from cohortloom.operators.joins import salted_join
 from cohortloom.operators.ordering import first_rows
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
 from cohortloom.runtime import materialize, task_count
@@ -134,14 +133,13 @@ def _typical_radius(nb_axes: int, k: int) -> str:
 
 
 def _halos(index: BlockIndex, k: int) -> DataFrame:
-    """For each block, the nearest of the foreign points within a typical radius of its box."""
-    radius = F.expr(_typical_radius(len(index.axes), k))
-    wide = replace(index, levels=tuple(level.withColumn("_reach", radius) for level in index.levels))
-    near = wide.within(index.points.withColumnRenamed("block", "_home"), "_reach")
-    near = join_counted(near.where("block != _home"), index.blocks, index.nb_blocks, ["block"])
-    columns, share = index.points.columns, f"pmod(xxhash64(dst), {HALO_SHARES}) AS _share"
-    near = near.selectExpr(*columns, share, f"{index.gap()} AS _gap")
-    return first_rows(near, ["_gap", "dst"], POINTS_PER_SHARE, ["block", "_share"]).select(columns)
+    """For each block, the nearest of the foreign points whose typical radius reaches its box."""
+    points = index.with_block_figure("_reach", _typical_radius(len(index.axes), k))
+    near = index.within(points.withColumnRenamed("block", "_home"), "_reach")
+    share = F.pmod(F.xxhash64("dst"), F.lit(HALO_SHARES))
+    near = near.where("block != _home").withColumn("_share", share)
+    halos = first_rows(near, ["_gap", "dst"], POINTS_PER_SHARE, ["block", "_share"])
+    return halos.select(index.points.columns)
 
 
 def _search_with_halos(index: BlockIndex, k: int) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import heapq
-import itertools
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,29 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, length, numbered
-from cohortloom.runtime import (
-    broadcast_if_small,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    task_count,
-)
+from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, length
+from cohortloom.operators.joins import join_counted
+from cohortloom.runtime import materialize, materialize_measured, task_count
 
 BLOCK_SIZE = 1024
 FANOUT = 128
 SAMPLE_SIZE = 64 * FANOUT
 VISITORS_PER_GROUP = 4096
 
-Region = tuple[np.ndarray, np.ndarray]
+
+class _Cut(NamedTuple):
+    """A node of a k-d tree. Points below ``at`` go to node ``next``, the others to ``next + 1``.
+
+    A leaf has the axis -1, and ``next`` is the number of its block among its siblings.
+    """
+
+    axis: int
+    at: float
+    next: int
+
+
+_TREE_TYPE = "_cuts array<struct<axis: int, at: double, next: int>>, _depth long"
+_CUTS_TYPE = pa.list_(pa.struct({"axis": pa.int32(), "at": pa.float64(), "next": pa.int32()}))
 
 
 def _best_cut(sample: np.ndarray, least: int) -> tuple[int, float] | None:
@@ -44,36 +52,23 @@ def _best_cut(sample: np.ndarray, least: int) -> tuple[int, float] | None:
     return None
 
 
-def _regions(sample: np.ndarray, most: float, least: int) -> list[Region]:
-    """Tile the space by halving the fullest region until none holds over ``most`` points."""
-    everywhere = np.full(sample.shape[1], np.inf)
-    serial = itertools.count()
-    waiting = [(-len(sample), next(serial), sample, -everywhere, everywhere)]
-    settled = []
+def _grow_tree(sample: np.ndarray, most: float, least: int) -> tuple[list[_Cut], int]:
+    """Halve the fullest region until none holds over ``most`` points. Also gives the depth."""
+    waiting, cuts, nb_leaves, deepest = [(-len(sample), 0, 0, sample)], [None], 0, 0
     while waiting:
-        _, _, points, start, end = heapq.heappop(waiting)
-        has_room = len(waiting) + len(settled) + 2 <= FANOUT
+        _, node, depth, points = heapq.heappop(waiting)
+        has_room = len(waiting) + nb_leaves + 2 <= FANOUT
         cut = _best_cut(points, least) if has_room and len(points) > most else None
         if cut is None:
-            settled.append((start, end))
+            cuts[node] = _Cut(-1, 0.0, nb_leaves)
+            nb_leaves, deepest = nb_leaves + 1, max(deepest, depth)
             continue
-        axis, at = cut
-        on_axis, below = np.arange(len(start)) == axis, points[:, axis] < at
-        for half, region in (
-            (points[below], (start, np.where(on_axis, at, end))),
-            (points[~below], (np.where(on_axis, at, start), end)),
-        ):
-            heapq.heappush(waiting, (-len(half), next(serial), half, *region))
-    return settled
-
-
-def _at_root(frame: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Put every point in block 0.
-
-    The optimizer would fold a literal 0 out of the join to the root's children, and plan that
-    level as a nested loop instead of the hash join that all the others are.
-    """
-    return frame.withColumn("block", F.isnan(axes[0]).cast("long"))
+        cuts[node] = _Cut(*cut, len(cuts))
+        below = points[:, cuts[node].axis] < cuts[node].at
+        for half in (points[below], points[~below]):
+            heapq.heappush(waiting, (-len(half), len(cuts), depth + 1, half))
+            cuts.append(None)
+    return cuts, deepest
 
 
 def lane(nb_lanes: int | Column, by: Sequence[str] = (), turn: Column | int = 0) -> Column:
@@ -88,21 +83,35 @@ def group_in_lanes(frame: DataFrame, nb_lanes: int, number: Column, *key: str) -
     return placed.repartitionById(nb_lanes, "_lane").groupBy("_lane", *key)
 
 
+def _at_root(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("block", F.lit(0).cast("long"))
+
+
+class _Level(NamedTuple):
+    """A tree of cuts for each overfull block of the level above, and the blocks that result."""
+
+    trees: DataFrame
+    nb_trees: int
+    depth: int
+    blocks: DataFrame | None = None
+    nb_blocks: int = 0
+
+
 @dataclass(frozen=True)
 class BlockIndex:
     """A k-d partition of points, kept as tables.
 
-    ``points`` are the input rows with their ``block``. Each of the ``levels`` lists, for every
-    block of the level above, up to ``FANOUT`` children with the region they cover and the tight
-    box of their points. Rows find their blocks by one join per level, so no task ever holds the
-    whole tree. Rows that differ in ``by``, which must not be null, lie in separate spaces.
+    ``points`` are the input rows with their ``block``, and ``blocks`` has each one's size and tight
+    box. Each of the ``levels`` cuts the blocks above it into up to ``FANOUT``. A row finds its
+    block by about seven comparisons per level, and no task ever holds the whole tree. Rows that
+    differ in ``by``, which must not be null, lie in separate spaces.
     """
 
     points: DataFrame
     axes: tuple[str, ...]
     by: tuple[str, ...]
     blocks: DataFrame
-    levels: tuple[DataFrame, ...]
+    levels: tuple[_Level, ...]
     nb_points: int
     nb_blocks: int
     largest: int
@@ -116,7 +125,7 @@ class BlockIndex:
         No cut can part identical points, so collapse them first. Blocks almost surely hold
         ``least`` points or more. The result does not depend on the order of the rows.
         """
-        index = cls._measure(_at_root(points, axes), tuple(axes), tuple(by))
+        index = cls._measure(_at_root(points), tuple(axes), tuple(by))
         while index.largest > 2 * BLOCK_SIZE:
             finer = index._refine(least)
             if finer.nb_blocks == index.nb_blocks:
@@ -125,95 +134,113 @@ class BlockIndex:
         return index
 
     @classmethod
-    def _measure(
-        cls,
-        points: DataFrame,
-        axes: tuple[str, ...],
-        by: tuple[str, ...],
-        above: tuple[DataFrame, ...] = (),
-        regions: DataFrame | None = None,
-    ) -> BlockIndex:
+    def _measure(cls, points: DataFrame, axes: tuple[str, ...], by: tuple[str, ...]) -> BlockIndex:
         box = [f"{end}(`{a}`) AS _{end}{n}" for n, a in enumerate(axes) for end in ("min", "max")]
-        blocks = points.groupBy(*by, "block").agg(*map(F.expr, ["count(*) AS _size", *box]))
         blocks, sizes = materialize_measured(
-            blocks if regions is None else blocks.join(regions, [*by, "block"]),
+            points.groupBy(*by, "block").agg(*map(F.expr, ["count(*) AS _size", *box])),
             nb_points=F.expr("coalesce(sum(_size), 0)"),
             nb_blocks=F.count("*"),
             largest=F.expr("coalesce(max(_size), 0)"),
         )
-        levels = () if regions is None else (*above, broadcast_if_small(blocks, sizes["nb_blocks"]))
-        return cls(points, axes, by, blocks, levels, **sizes)
+        return cls(points, axes, by, blocks, (), **sizes)
 
     def _refine(self, least: int) -> BlockIndex:
         """Add a level. Each overfull block is cut by a task that sees a bounded sample of it."""
-        axes, by, block_size = self.axes, self.by, BLOCK_SIZE
-        bounds = [*numbered("_start", axes), *numbered("_end", axes)]
-        intact = self.blocks.where(f"_size <= {2 * block_size}").selectExpr(
-            *by,
-            "block AS _parent",
-            f"block * {FANOUT} AS block",
-            *(f"double('{'-' if 'start' in name else ''}inf') AS {name}" for name in bounds),
-        )
+        axes, key, block_size = self.axes, [*self.by, "block"], BLOCK_SIZE
 
         def split(sample: pa.Table) -> pa.Table:
-            parent, rate = sample["block"][0].as_py(), len(sample) / sample["_size"][0].as_py()
+            rate = len(sample) / sample["_size"][0].as_py()
             enough = min(least, 4 + math.ceil(8 * least * rate))
-            regions = _regions(coordinates(sample, axes), block_size * rate, enough)
-            children = np.arange(len(regions))
-            columns = {name: sample[name].take(children * 0) for name in by}
-            columns |= {"_parent": children * 0 + parent, "block": children + parent * FANOUT}
-            return pa.table(columns | dict(zip(bounds, np.reshape(regions, (len(regions), -1)).T)))
-
-        salt, overfull = len(self.levels), self.blocks.where(f"_size > {2 * block_size}")
-        regions, nb_regions = materialize_counted(
-            self.points.join(broadcast_if_small(overfull, self.nb_blocks), [*by, "block"])
-            .where(F.pmod(F.xxhash64(F.lit(salt), *axes), "_size") < SAMPLE_SIZE)
-            .select(*by, "block", "_size", *axes)
-            .groupBy(*by, "block")
-            .applyInArrow(split, intact.schema.toNullable())
-            .unionByName(intact)
+            cuts, depth = _grow_tree(coordinates(sample, axes), block_size * rate, enough)
+            tree = sample[:1].select(key).append_column("_cuts", pa.array([cuts], _CUTS_TYPE))
+            return tree.append_column("_depth", pa.array([depth]))
+
+        number = len(self.levels)
+        overfull = self.blocks.where(f"_size > {2 * block_size}").select(*key, "_size")
+        schema = StructType([*overfull.drop("_size").schema, *StructType.fromDDL(_TREE_TYPE)])
+        trees, measured = materialize_measured(
+            self._look_up(self.points, overfull, self.nb_blocks, number)
+            .where(F.pmod(F.xxhash64(F.lit(number), *axes), "_size") < SAMPLE_SIZE)
+            .select(*key, "_size", *axes)
+            .groupBy(*key)
+            .applyInArrow(split, schema.toNullable()),
+            nb_trees=F.count("*"),
+            depth=F.expr("coalesce(max(_depth), 0)"),
         )
-        regions = broadcast_if_small(regions, nb_regions)
-        points = materialize(self._descend(self.points, [regions], self._inside()))
-        return self._measure(points, axes, by, self.levels, regions)
-
-    def _inside(self) -> str:
-        between = (f"_start{n} <= `{a}` AND `{a}` < _end{n}" for n, a in enumerate(self.axes))
-        return " AND ".join(between)
-
-    def _descend(self, frame: DataFrame, levels: Sequence[DataFrame], condition: str) -> DataFrame:
-        for level in levels:
-            parents = frame.withColumnRenamed("block", "_parent")
-            children = parents.join(level, [*self.by, "_parent"])
-            frame = children.where(condition).select(*frame.columns)
-        return frame
+        level = _Level(trees, **measured)
+        finer = self._measure(materialize(self._descend(self.points, level, number)), axes, self.by)
+        level = level._replace(blocks=finer.blocks, nb_blocks=finer.nb_blocks)
+        return replace(finer, levels=(*self.levels, level))
 
-    def locate(self, frame: DataFrame) -> DataFrame:
-        """Add the one ``block`` whose region holds each row."""
-        return self._descend(_at_root(frame, self.axes), self.levels, self._inside())
+    def _look_up(
+        self, frame: DataFrame, facts: DataFrame, nb_facts: int, level_no: int, how: str = "inner"
+    ) -> DataFrame:
+        """Add the last column of ``facts`` about each row's block. A lone root needs no join."""
+        if self.by or level_no:
+            return join_counted(frame, facts, nb_facts, [*self.by, "block"], how=how)
+        return frame.withColumn(facts.columns[-1], facts.select(facts.columns[-1]).scalar())
 
-    def gap(self) -> str:
-        """SQL for the distance of a row from the box of a block."""
-        return length(
-            f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes)
+    def _descend(
+        self, frame: DataFrame, level: _Level, number: int, radius: str | None = None
+    ) -> DataFrame:
+        """Move each row to the child of its block that holds it, or to all within ``radius``."""
+        axis, at, below = (f"_cuts[_node].{field}" for field in _Cut._fields)
+        value = " ".join(f"WHEN {n} THEN `{name}`" for n, name in enumerate(self.axes))
+        offset = f"(CASE {axis} {value} END - {at})"
+        step = f"if({axis} < 0, _node, if({offset} < 0, {below}, {below} + 1))"
+        steps = f"array_repeat(0, {level.depth})"
+        leaf = f"aggregate({steps}, 0, (_node, _) -> {step})"
+        if radius:
+            fork = f"if(abs{offset} <= {radius}, array({below}, {below} + 1), array({step}))"
+            forks = f"flatten(transform(_nodes, _node -> {fork}))"
+            leaf = f"explode(aggregate({steps}, array(0), (_nodes, _) -> {forks}))"
+        return (
+            self._look_up(frame, level.trees.drop("_depth"), level.nb_trees, number, "left")
+            .selectExpr("*", f"{leaf} AS _leaf")
+            .withColumn("block", F.expr(f"block * {FANOUT} + coalesce(_cuts[_leaf].next, 0)"))
+            .select(*frame.columns)
         )
 
+    def locate(self, frame: DataFrame) -> DataFrame:
+        """Add the one ``block`` whose region holds each row."""
+        frame = _at_root(frame)
+        for number, level in enumerate(self.levels):
+            frame = self._descend(frame, level, number)
+        return frame
+
     def within(self, frame: DataFrame, radius: str, condition: str = "true") -> DataFrame:
-        """Repeat each row for every ``block`` that may hold a point within the SQL ``radius``.
+        """Repeat each row for every ``block`` whose box lies within the SQL ``radius``.
 
-        On each level, only blocks that also meet the SQL ``condition`` are entered.
+        That distance is added as ``_gap``. On each level, only blocks that also meet the SQL
+        ``condition`` are entered.
         """
-        reaches = f"({condition}) AND {self.gap()} <= {radius} + {ROUNDING_SLACK}"
-        return self._descend(_at_root(frame, self.axes), self.levels, reaches)
+        sides = (f"greatest(_min{n} - `{a}`, `{a}` - _max{n}, 0D)" for n, a in enumerate(self.axes))
+        gap, radius = F.expr(length(sides)), f"{radius} + {ROUNDING_SLACK}"
+        frame = _at_root(frame).withColumn("_gap", F.lit(0.0))
+        for number, level in enumerate(self.levels):
+            near = self._descend(frame, level, number, radius)
+            frame = (
+                join_counted(near, level.blocks, level.nb_blocks, [*self.by, "block"])
+                .withColumn("_gap", gap)
+                .where(f"({condition}) AND _gap <= {radius}")
+                .select(*frame.columns)
+            )
+        return frame
+
+    def with_block_figure(self, name: str, expression: str) -> DataFrame:
+        """The points with a SQL expression over the ``_size`` and the box of their block."""
+        figures = self.blocks.selectExpr(*self.by, "block", f"{expression} AS {name}")
+        return self._look_up(self.points, figures, self.nb_blocks, len(self.levels))
 
     def with_least(self, **expressions: str) -> BlockIndex:
         """Let the blocks of all levels know the least value of each SQL expression in them."""
-        least, levels = self.points.withColumns({n: F.expr(e) for n, e in expressions.items()}), []
+        key, levels = [*self.by, "block"], []
+        least = self.points.withColumns({name: F.expr(e) for name, e in expressions.items()})
         for level in reversed(self.levels):
-            least = least.groupBy(*self.by, "block").agg(*(F.min(n).alias(n) for n in expressions))
-            annotated, nb_blocks = materialize_counted(least.join(level, [*self.by, "block"]))
-            levels.insert(0, broadcast_if_small(annotated, nb_blocks))
-            least = annotated.withColumn("block", F.col("_parent"))
+            least = least.groupBy(*key).agg(*(F.min(name).alias(name) for name in expressions))
+            blocks = materialize(least.join(level.blocks, key))
+            levels.insert(0, level._replace(blocks=blocks))
+            least = blocks.withColumn("block", F.expr(f"block div {FANOUT}"))
         return replace(self, levels=tuple(levels))
 
     def visit(
@@ -228,16 +255,18 @@ class BlockIndex:
         is usual: later customers are all more recent than the baseline, and crowd at its edge.
         """
         key = [*self.by, "block"]
+        if self.levels:
+            visitors = materialize(visitors)
         loads, load = materialize_measured(
             visitors.groupBy(*key).agg(F.expr(f"ceil(count(*) / {VISITORS_PER_GROUP}) AS _copies")),
             nb_blocks=F.count("*"),
             nb_groups=F.expr("coalesce(sum(_copies), 0)"),
         )
-        loads = broadcast_if_small(loads, load["nb_blocks"])
         nb_lanes = task_count(visitors.sparkSession, load["nb_groups"])
 
         def grouped(frame: DataFrame, copy: Column) -> GroupedData:
-            copied = frame.join(loads, key).withColumn("_copy", copy)
+            loaded = self._look_up(frame, loads, load["nb_blocks"], len(self.levels))
+            copied = loaded.withColumn("_copy", copy)
             # Fresh column identities, as both sides may stem from the same table.
             copied = copied.toDF(*copied.columns)
             number = lane(nb_lanes, self.by, F.col("_copy"))
