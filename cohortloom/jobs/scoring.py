@@ -56,8 +56,9 @@ def score_month(model_folder: str, rfms: DataFrame, output_folder: str, month: s
     with scratch_scope(rfms.sparkSession):
         people = materialize(_with_status(model, rfms))
         unchanged = people.where("status = 'unchanged'").join(model.baseline, PERSON)
-        moved = model.assign(model.place(people.where("status != 'unchanged'").select("*", "raw.*")))
-        labelled = unchanged.unionByName(moved, allowMissingColumns=True)
+        others = people.where("status != 'unchanged'").select("*", "raw.*")
+        assigned = model.assign(model.place(others))
+        labelled = unchanged.unionByName(assigned, allowMissingColumns=True)
         return _write_month(model, labelled, output_folder, month)
 
 

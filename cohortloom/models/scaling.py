@@ -276,6 +276,7 @@ class FeatureScaler(Estimator):
         )
         # The power map keeps the order of the values, so the ranks of the raw ones still hold.
         value = F.col("value")
-        mapped = {name: fitted.standardized(value) for name, fitted in power.maps.items()}
-        ranked = ranked.withColumn("value", _by_feature(dict.fromkeys(self.columns, value) | mapped))
+        mapped = dict.fromkeys(self.columns, value)
+        mapped |= {name: fitted.standardized(value) for name, fitted in power.maps.items()}
+        ranked = ranked.withColumn("value", _by_feature(mapped))
         return FeatureScalerModel(power, _fit_robust(ranked, self.columns))

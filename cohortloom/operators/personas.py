@@ -35,7 +35,7 @@ PERCENTILES = (25, 50, 75, 90)
 
 # What marketing is advised to do for each persona, unless it brings its own list.
 ACTIONS = {
-    "Premium Loyalists": "Keep them close with early access, priority service and referral rewards.",
+    "Premium Loyalists": "Keep them with early access, priority service and referral rewards.",
     "High-Value Buyers": "Earn a second order with a personal follow-up and matching accessories.",
     "At-Risk Customers": "Win them back with a reminder of what is new and an offer that expires.",
     "Bargain Hunters": "Grow their baskets with bundles and a threshold for free shipping.",
@@ -110,7 +110,7 @@ def audiences(
 
 
 def action_plan(lists: DataFrame, rfms: DataFrame, actions: Mapping[str, str]) -> DataFrame:
-    """Per persona, even an empty one: the segments, persons and spend that its ``action`` reaches."""
+    """Per persona, even an empty one: its ``action``, and the segments, persons and spend in it."""
     names = [*PERSONAS, UNASSIGNED]
     if missing := [name for name in names if not (actions.get(name) or "").strip()]:
         raise ValueError(f"There is no action for {', '.join(missing)}")

@@ -77,7 +77,7 @@ def _improved(index: BlockIndex, bounds: DataFrame, nb_bounds: int) -> DataFrame
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         return _exits(guests, hosts, axes)
 
-    # At best, an edge weighs a point's own core distance and leads to the first id after the scouts.
+    # At best, an edge weighs a point's core distance and leads to the first id after the scouts.
     low, high = "least(node, last_scout + 1)", "greatest(node, last_scout + 1)"
     hopeful = join_counted(index.points, bounds, nb_bounds, ["part"], "node").where(
         f"core < weight OR core = weight AND ({low} < src OR {low} = src AND {high} < dst)"

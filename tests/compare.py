@@ -1,6 +1,7 @@
 """Comparison of results with expected rows and with SQL run in DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -15,6 +16,15 @@ SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+_LISTED = Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:]
+RESULT_COLUMNS = dict(line.split(": ") for line in _LISTED)
+
+
+def assert_promised_columns(query, frame):
+    """The result has the names and types that are listed for its query, if any are."""
+    actual = ", ".join(" ".join(column) for column in frame.dtypes)
+    assert actual == RESULT_COLUMNS.get(query.__name__, actual), actual
+
 
 def _sort_key(row):
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]

@@ -40,7 +40,8 @@ def test_layout_in_many_parts(spark, tiny_limits):
 def test_a_rare_group_and_a_crowd_survive_many_parts(spark, monkeypatch):
     monkeypatch.setattr(layout, "NODES_PER_PART", 1000)
     rng = np.random.default_rng(1)
-    rare, common = rng.normal([0, 0, 0, 9], 0.1, (8, 4)), rng.normal(0, [1, 1, 0.3, 0.2], (16_000, 4))
+    rare = rng.normal([0, 0, 0, 9], 0.1, (8, 4))
+    common = rng.normal(0, [1, 1, 0.3, 0.2], (16_000, 4))
     points = np.vstack([rare, common, np.repeat(common[:1], 8000, axis=0)])
     embedded = embed(clouds.frame(spark, points), AXES, LayoutSettings(n_neighbors=8))
     positions = clouds.matrix(embedded, layout.AXES)

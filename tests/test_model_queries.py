@@ -4,7 +4,9 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.models.scaling import SKEWED
@@ -23,10 +25,12 @@ from cohortloom.plans import (
     scoring,
     segmentation,
 )
-from cohortloom.sources.schemas import FEATURES, PERSON, PURCHASED_AT
-from tests import brute_force
+from cohortloom.sources.schemas import CSV_ARCHIVE, FEATURES, PERSON, PURCHASED_AT, SCHEMAS
+from cohortloom.sources.tables import table_path
+from tests import brute_force, shops
 from tests.clouds import matrix
-from tests.compare import assert_rows, connect
+from tests.compare import assert_promised_columns, assert_rows, connect
+from tests.deliveries import accepted_rows
 from tests.test_centroids import PROBABILITIES, log_density
 
 
@@ -34,7 +38,7 @@ class Expected:
     """What the tables imply, from DuckDB and NumPy alone. Persons are in the order of their ids."""
 
     def __init__(self, folder):
-        self.database = connect(folder)
+        self.folder, self.database = folder, connect(folder)
         self.people = self.database.sql(f"{customers.BASELINE_CUTOFF_SQL} ORDER BY 1").df()
         self.baseline = self.people[self.people.cohort == "baseline"]
         self.current = self.people[self.people.cohort == "current"]
@@ -51,6 +55,14 @@ class Expected:
     def assigned(self):
         return brute_force.assign(self.later, self.points[self.core], self.labels[self.core], 0.6)
 
+    def of_deliveries(self, statement):
+        """A statement's result on the records that Python's own reader finds in the CSV files."""
+        archive = pq.read_table(table_path(self.folder, CSV_ARCHIVE)).to_pylist()
+        files, database = [(file["layout"], file["content"]) for file in archive], duckdb.connect()
+        for name in SCHEMAS:
+            database.register(name, shops.arrow_table(name, accepted_rows(files, name)))
+        return database.sql(statement).fetchall()
+
     def rows(self, *columns, people=None):
         ids = self.ids if people is None else people[PERSON]
         return zip(ids, *(np.asarray(column).tolist() for column in columns), strict=True)
@@ -374,6 +386,23 @@ def each_cutoff_is_segmented_as_if_alone(result, expected, results):
     assert_rows(result.groupBy("split_date").count(), [(m, (bought <= m).sum()) for m in months])
 
 
+@check(feature_tables.rfms_job)
+def each_person_is_in_two_of_the_tables(result, expected, results):
+    people = expected.of_deliveries(customers.CUSTOMER_RFMS_SQL)
+    parts = ["rfms_silent_customers" if p[4] is None else "rfms_active_reviewers" for p in people]
+    rows = [(name, *person) for person, part in zip(people, parts) for name in ("rfms_data", part)]
+    assert_rows(result, rows)
+
+
+@check(segmentation.csv_to_segments)
+def delivered_baseline_is_segmented(result, expected, results):
+    baseline = f"FROM ({customers.BASELINE_CUTOFF_SQL}) WHERE cohort = 'baseline'"
+    people = expected.of_deliveries(f"SELECT '2017-12', {PERSON}, {', '.join(FEATURES)} {baseline}")
+    assert_rows(result.drop(*AXES, "cluster"), people)
+    labels, _ = brute_force.dbscan(ordered(result, AXES), 0.6)
+    assert (ordered(result, ["cluster"]).ravel() == labels).all()
+
+
 @check(segmentation.segmentation_param_search)
 def trials_are_scored_and_ranked(result, expected, results):
     trials = result.orderBy("rank_no").collect()
@@ -415,7 +444,8 @@ def advice_turns_at_the_first_drifting_month(result, expected, results):
         ages = {m: int((np.datetime64(m) - np.datetime64(cutoff)).astype(int)) + 1 for m in months}
         lifetime = min((ages[m] for m in ages if returned[cutoff, m] > 0.1), default=None)
         for month, new in people[~is_old].groupby(months):
-            ks = max(brute_force.kolmogorov_smirnov(old[f].values, new[f].values) for f in FEATURES[1:])
+            samples = [(old[name].to_numpy(), new[name].to_numpy()) for name in FEATURES[1:]]
+            ks = max(brute_force.kolmogorov_smirnov(*pair) for pair in samples)
             advice = "refit" if lifetime and ages[month] >= lifetime else "keep"
             rows.append((cutoff, month, ages[month], len(old), len(new), ks, advice, lifetime))
     assert {row[6] for row in rows} == {"keep", "refit"}
@@ -445,7 +475,7 @@ def later_month_is_scored_by_the_kept_model(result, expected, results):
     is_same = (before[list(FEATURES)] == later[list(FEATURES)]).all(axis=1)
     status = np.select([before.status.isna(), is_same], ["new", "unchanged"], "changed")
     assert (later.status == status).all() and len(set(status)) == 3
-    assert (later[is_same][[*AXES, "cluster"]] == before[is_same][[*AXES, "cluster"]]).all(axis=None)
+    assert (later == before)[is_same][[*AXES, "cluster"]].all(axis=None)
     moved = later[~is_same]
     matches = brute_force.assign(moved[list(AXES)].to_numpy(), old[core], labels[core], 0.6)
     assert moved.cluster.tolist() == [label for label, _ in matches]
@@ -491,4 +521,5 @@ def results(spark, sample_folder, request):
 
 @pytest.mark.parametrize("query", CHECKS, ids=lambda query: query.__name__)
 def test_query(query, expected, results):
+    assert_promised_columns(query, results(query))
     CHECKS[query](results(query), expected, results)

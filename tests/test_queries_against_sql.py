@@ -13,7 +13,7 @@ from cohortloom.plans import (
     profiling,
     scaling,
 )
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_matches_sql, assert_promised_columns, connect
 
 STATED = [
     (orders.order_review_score, orders.ORDER_REVIEW_SCORE_SQL),
@@ -73,7 +73,9 @@ def comparisons(spark, request):
     """The comparisons of the selected tests, running side by side."""
 
     def compare(query, statement, folder):
-        assert_matches_sql(query(spark.newSession(), folder), connect(folder), statement)
+        result = query(spark.newSession(), folder)
+        assert_promised_columns(query, result)
+        assert_matches_sql(result, connect(folder), statement)
 
     selected = [t.callspec.params for t in request.session.items if t.module is request.module]
     with ThreadPoolExecutor(4) as pool:
