@@ -6,6 +6,7 @@ and stay in Spark.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from cohortloom.runtime import materialize
 KEYS_PER_TASK = 1_000_000
 FREQUENT_KEYS = 1 << 18
 SLOTS_PER_KEY = 8
+LEVELS_PER_DOUBLING = 16
 
 # Gives, in one or more instalments, the number of a text and a key for every occurrence.
 KeyFinder = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -119,19 +121,34 @@ class _FrequentValues:
         return [nb_keys, pa.ListArray.from_arrays(offsets, keys[order]), *sums]
 
 
+def _most_frequent(table: DataFrame) -> pa.Table:
+    """Up to ``FREQUENT_KEYS`` rows, the most frequent first.
+
+    A histogram finds where to cut. A top-k would send that many rows from every partition to one.
+    """
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2("total"))
+    least, room = math.inf, FREQUENT_KEYS
+    for own, count in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if count > room and least < math.inf:
+            break
+        least, room = own, room - count
+    chosen = table.where(level >= least)
+    rows = (chosen if room >= 0 else chosen.limit(FREQUENT_KEYS)).toArrow()
+    return rows.sort_by([("total", "descending"), ("key", "ascending")])
+
+
 def sum_values(
     docs: DataFrame, keys_of: KeyFinder, table: DataFrame, **values: Column
 ) -> DataFrame:
     """Per row of ``docs``: its ``row`` key, ``nb_keys``, and each value summed over its keys.
 
     ``table`` has every ``key`` of the documents with its ``total``; the ``values`` are computed
-    from its columns. The ``FREQUENT_KEYS`` most frequent keys are broadcast and looked up during
-    the scan. Only occurrences of the others are shuffled, so no hot key enters the join.
+    from its columns. Up to ``FREQUENT_KEYS`` of the most frequent are broadcast and looked up in
+    the scan. Only occurrences of the others are shuffled, which spares the join the hot keys.
     """
     names = list(values)
     table = table.select("key", "total", *(v.cast("double").alias(n) for n, v in values.items()))
-    most_frequent = table.orderBy(F.desc("total"), "key").limit(FREQUENT_KEYS).toArrow()
-    frequent = _FrequentValues(most_frequent, names)
+    frequent = _FrequentValues(_most_frequent(table), names)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
