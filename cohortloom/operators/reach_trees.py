@@ -93,20 +93,19 @@ def _improved(index: BlockIndex, bounds: DataFrame, nb_bounds: int) -> DataFrame
 
 def _grow(index: BlockIndex, blocks: DataFrame) -> list[DataFrame]:
     """The edges that each pass adds. The points know their ``part`` and the ``last_scout``."""
-    passes = []
+    passes, by = [], list(index.by)
     while True:
         bounds, nb_bounds = materialize_counted(_bounds(index, blocks))
-        if not nb_bounds:
-            return passes
         exits = materialize(_improved(index, bounds, nb_bounds))
         passes.append(exits.select(*_EDGE))
-        merged = materialize(connected_components(exits.select("part", "other_part")))
-        points = join_counted(
-            index.points, merged.toDF("part", "merged"), 2 * nb_bounds, ["part"], "node"
-        )
-        # The inner join also lets go of the clusters that were already whole.
-        points = points.drop("part").withColumnRenamed("merged", "part")
-        index = replace(index, points=materialize(points))
+        merged = connected_components(exits.select("part", "other_part")).toDF("part", "merged")
+        points = join_counted(index.points, merged, 2 * nb_bounds, ["part"], "node", "left")
+        points = materialize(points.withColumn("part", F.coalesce("merged", "part")).drop("merged"))
+        is_split = (F.min("part") < F.max("part")).alias("is_split")
+        split, nb_split = materialize_counted(points.groupBy(by).agg(is_split).where("is_split"))
+        if not nb_split:
+            return passes
+        index = replace(index, points=join_counted(points, split.select(by), nb_split, by, "node"))
 
 
 def spanning_trees(index: BlockIndex) -> DataFrame:

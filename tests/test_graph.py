@@ -42,3 +42,10 @@ def test_spanning_trees_with_ties_and_distant_groups(spark, any_limits):
     rows = clouds.frame(spark, points, node=nodes, core=cores, space=spaces)
     trees = spanning_trees(BlockIndex.build(rows, clouds.AXES, ["space"]))
     assert_rows(trees, brute_force.kruskal(edges)[0])
+
+
+def test_group_that_has_all_scouts_waits_until_the_others_reach_it(spark, tiny_limits):
+    points = np.outer(np.arange(72) / 100 + np.repeat([0, 50, 52], [36, 18, 18]), [1, 0, 0, 0])
+    rows = clouds.frame(spark, points, node=np.arange(72), core=np.zeros(72), space=np.zeros(72))
+    trees = spanning_trees(BlockIndex.build(rows, clouds.AXES, ["space"]))
+    assert_rows(trees.select("src", "dst"), [(node, node + 1) for node in range(71)])
