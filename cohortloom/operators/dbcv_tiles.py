@@ -8,7 +8,6 @@ from typing import NamedTuple
 import numpy as np
 
 from cohortloom.functions.geometry import distances, row_chunks
-from cohortloom.operators.graph import lightest_exits, merge_labels
 
 
 class Block(NamedTuple):
@@ -18,7 +17,7 @@ class Block(NamedTuple):
     points: np.ndarray
     value: np.ndarray
 
-    def only(self, selection: np.ndarray | slice) -> Block:
+    def only(self, selection: slice) -> Block:
         """The selected points."""
         return Block(*(column[selection] for column in self))
 
@@ -26,24 +25,15 @@ class Block(NamedTuple):
 class Edges(NamedTuple):
     """Edges with ``src < dst``. They rank by these three fields, in this order."""
 
-    weight: np.ndarray = np.zeros(0)
-    src: np.ndarray = np.zeros(0, int)
-    dst: np.ndarray = np.zeros(0, int)
+    weight: np.ndarray
+    src: np.ndarray
+    dst: np.ndarray
 
     @classmethod
     def between(cls, weight: np.ndarray, one: np.ndarray, other: np.ndarray) -> Edges:
         """Edges whose ends are given in any order."""
         return cls(weight, np.minimum(one, other), np.maximum(one, other))
 
-    @classmethod
-    def concatenate(cls, *parts: Edges) -> Edges:
-        """All of ``parts``, one after the other."""
-        return cls(*map(np.concatenate, zip(cls(), *parts)))
-
-    def only(self, selection: np.ndarray) -> Edges:
-        """The selected edges."""
-        return Edges(*(column[selection] for column in self))
-
 
 def _billionths_apart(left: np.ndarray, right: np.ndarray) -> Callable[[slice], np.ndarray]:
     """A function from rows of ``left`` to their distances from ``right``, in whole billionths.
@@ -96,13 +86,21 @@ def lightest_edges(
 
 
 def spanning_tree(block: Block) -> Edges:
-    """The tree of one block. Until one part is left, each takes its lightest edge to another."""
-    reach, rows = reachability(block, block), np.arange(len(block.nodes))
-    labels, tree = rows, Edges()
-    while labels.any():
-        np.putmask(reach, labels[:, None] == labels, np.inf)
-        offers = Edges.between(reach.min(axis=1), rows, reach.argmin(axis=1))
-        offers = offers.only(np.lexsort(offers[::-1]))
-        picked = offers.only(lightest_exits(labels, offers.src, offers.dst))
-        labels, tree = merge_labels(labels, picked.src, picked.dst), Edges.concatenate(tree, picked)
-    return Edges(tree.weight, block.nodes[tree.src], block.nodes[tree.dst])
+    """The tree of one block in linear memory, by Prim's method.
+
+    Points that have joined the tree move to the end, each with its ``partner`` and their weight.
+    """
+    nodes, cores, columns = block.nodes.copy(), block.value.copy(), block.points.T.copy()
+    weights, partners = np.full(len(nodes), np.inf), nodes.copy()
+    for last in range(len(nodes) - 1, 0, -1):
+        dist = distances(columns[None, :, last], columns[:, :last].T)[0]
+        reach = np.maximum(np.maximum(dist, cores[:last]), cores[last])
+        tempted = np.flatnonzero(reach <= weights[:last])
+        won = tempted[(reach[tempted] < weights[tempted]) | (nodes[last] < partners[tempted])]
+        weights[won], partners[won] = reach[won], nodes[last]
+        lightest = np.flatnonzero(weights[:last] == weights[:last].min())
+        ranking = Edges.between(weights[lightest], nodes[lightest], partners[lightest])
+        joining = lightest[np.lexsort(ranking[::-1])[0]]
+        for values in (nodes, cores, weights, partners, *columns):
+            values[joining], values[last - 1] = values[last - 1], values[joining]
+    return Edges.between(weights[:-1], nodes[:-1], partners[:-1])

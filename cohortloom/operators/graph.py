@@ -28,15 +28,6 @@ def merge_labels(labels: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np
     return labels
 
 
-def lightest_exits(labels: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
-    """Among edges sorted lightest first, the position of the first that leaves each component."""
-    leaving = np.flatnonzero(labels[heads] != labels[tails])
-    first = np.full(len(labels), len(heads))
-    for ends in (heads, tails):
-        np.minimum.at(first, labels[ends[leaving]], leaving)
-    return np.unique(first[first < len(heads)])
-
-
 def _finish_components(edges: pa.Table) -> pa.Table:
     ends = np.concatenate([edges["head"].to_numpy(), edges["tail"].to_numpy()])
     nodes, numbers = np.unique(ends, return_inverse=True)

@@ -5,6 +5,8 @@ lightest edge that leaves it, and is joined to the part at the other end. A poin
 own block and at the cluster's *scouts*, the points with the lowest ids, which win all ties. That
 bounds its part's exit. It then visits only the blocks within this bound that hold another part.
 Every pass about halves the parts or better, and blocks far apart never meet.
+
+A cluster that fits one task needs no passes. It gets the very same tree there.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
 from cohortloom.runtime import materialize, materialize_counted, materialize_measured, task_count
 
 NB_SCOUTS = 512
+NODES_PER_TASK = 16_384
 
 _EDGE = ["weight", "src", "dst"]
 _EXIT = ["part", *_EDGE, "other_part"]
@@ -114,12 +117,12 @@ def spanning_trees(index: BlockIndex) -> DataFrame:
     The indexed points are stored, and have a ``node`` id and a ``core`` distance.
     """
     axes, by = index.axes, list(index.by)
-    sizes = index.blocks.groupBy(*by).agg(F.count("*").alias("nb_blocks"))
+    sizes = index.blocks.groupBy(*by).agg((F.sum("_size") > NODES_PER_TASK).alias("is_large"))
     scouts = first_rows(index.points.select(*by, "node"), ["node"], NB_SCOUTS, by)
     clusters, measured = materialize_measured(
         scouts.groupBy(*by).agg(F.max("node").alias("last_scout")).join(sizes, by),
         nb_clusters=F.count("*"),
-        nb_split=F.count_if(F.col("nb_blocks") > 1),
+        nb_large=F.count_if("is_large"),
     )
     join_clusters = partial(join_counted, lookup=clusters, nb_rows=measured["nb_clusters"], on=by)
     points = join_clusters(index.points)
@@ -127,9 +130,10 @@ def spanning_trees(index: BlockIndex) -> DataFrame:
     def whole_tree(rows: pa.Table) -> pa.Table:
         return pa.table(list(spanning_tree(as_block(rows.sort_by("node"), axes))), _EDGE)
 
-    in_one_block = points.where("nb_blocks = 1").groupBy(*by)
-    trees = [in_one_block.applyInArrow(whole_tree, "weight double, src long, dst long")]
-    if measured["nb_split"]:
-        split = points.where("nb_blocks > 1").withColumn("part", F.col("node"))
-        trees += _grow(replace(index, points=split), index.blocks.select(*by, "block"))
+    nb_tasks = task_count(points.sparkSession, index.nb_blocks)
+    small = points.where("NOT is_large").repartition(nb_tasks, *by).groupBy(*by)
+    trees = [small.applyInArrow(whole_tree, "weight double, src long, dst long")]
+    if measured["nb_large"]:
+        large = points.where("is_large").withColumn("part", F.col("node"))
+        trees += _grow(replace(index, points=large), index.blocks.select(*by, "block"))
     return materialize(reduce(DataFrame.union, trees).distinct())

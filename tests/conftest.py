@@ -64,6 +64,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(dbscan, "DIRECT_COMPARISONS", 0)
     monkeypatch.setattr(dbcv, "BLOCKS_PER_BAND", 2)
     monkeypatch.setattr(reach_trees, "NB_SCOUTS", 6)
+    monkeypatch.setattr(reach_trees, "NODES_PER_TASK", 48)
     monkeypatch.setattr(validity, "LISTED_CENTRES", 2)
     monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 1)
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 8)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from cohortloom.operators import reach_trees, spatial
 from cohortloom.operators.graph import connected_components
 from cohortloom.operators.reach_trees import spanning_trees
 from cohortloom.operators.spatial import BlockIndex
@@ -44,7 +45,10 @@ def test_spanning_trees_with_ties_and_distant_groups(spark, any_limits):
     assert_rows(trees, brute_force.kruskal(edges)[0])
 
 
-def test_group_that_has_all_scouts_waits_until_the_others_reach_it(spark, tiny_limits):
+def test_group_that_has_all_scouts_waits_until_the_others_reach_it(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "BLOCK_SIZE", 24)
+    monkeypatch.setattr(reach_trees, "NB_SCOUTS", 6)
+    monkeypatch.setattr(reach_trees, "NODES_PER_TASK", 48)
     points = np.outer(np.arange(72) / 100 + np.repeat([0, 50, 52], [36, 18, 18]), [1, 0, 0, 0])
     rows = clouds.frame(spark, points, node=np.arange(72), core=np.zeros(72), space=np.zeros(72))
     trees = spanning_trees(BlockIndex.build(rows, clouds.AXES, ["space"]))
