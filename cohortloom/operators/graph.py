@@ -1,7 +1,7 @@
 """Connected components of graphs with ``long`` nodes.
 
 Nodes merge by joins, each pass shrinking the graph by a constant factor, until a count shows
-that what is left fits one task.
+that what is left fits one task. The joins are salted, as one hub may touch a third of all edges.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.operators.joins import salted_join
 from cohortloom.runtime import materialize, materialize_counted
 
 EDGES_PER_TASK = 200_000
@@ -38,10 +39,12 @@ def _finish_components(edges: pa.Table) -> pa.Table:
 
 def _shrink(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Move both ends of each edge to their component, and drop the edges that become loops."""
-    for end in ("head", "tail"):
-        edges = edges.join(components.toDF(end, f"new_{end}"), end)
+    moved = edges
+    for end, other in (("head", "tail"), ("tail", "head")):
+        renamed = components.toDF(end, f"new_{end}")
+        moved = salted_join(moved, renamed, [end], other, keys_from=edges)
     ends = {"head": F.least("new_head", "new_tail"), "tail": F.greatest("new_head", "new_tail")}
-    return edges.withColumns(ends).where("head != tail").drop("new_head", "new_tail")
+    return moved.withColumns(ends).where("head != tail").drop("new_head", "new_tail")
 
 
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
@@ -60,6 +63,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         .agg(F.min("lowest")["node"].alias("leader"))
     )
     merged = connected_components(_shrink(edges, leaders).distinct(), depth + 1)
-    return leaders.join(materialize(merged).toDF("leader", "component"), "leader", "left").select(
+    merged = materialize(merged).toDF("leader", "component")
+    return salted_join(leaders, merged, ["leader"], "node", "left").select(
         "node", F.coalesce("component", "leader").alias("component")
     )
