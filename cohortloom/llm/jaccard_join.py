@@ -6,9 +6,11 @@
 3. Each family member's text is fetched once, however many bands it shares. Within a family, pairs
    are pruned again and the rest verified exactly. The verified links connect nodes into *classes*.
 
-A large bucket or family is cut into blocks of bounded size, and each two blocks form a *tile*.
-Candidate pairs exist only inside the task of their tile; what leaves it is one row per node.
-Counting every link takes work that is quadratic in a family's distinct texts, but in even tasks.
+Candidate pairs exist only inside the task of their tile; what leaves it is one row per node. In a
+family of several blocks, each text is first measured against the family's centre. Jaccard distance
+is a metric, so those within half the allowed distance, the *core*, are all linked to each other.
+Their links are counted without being visited, and a crowd of near copies takes linear work. Only
+the texts outside the core are compared with the whole family.
 """
 
 from __future__ import annotations
@@ -19,64 +21,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import counting_up, portions, run_starts, text_column, whole_groups
+from cohortloom.llm.batches import text_column
 from cohortloom.llm.documents import id_rank, join_facts, keep_rows, row_key, text_of
-from cohortloom.llm.minhash import VALUE_BYTES, Pruner, Similarity, Verifier
+from cohortloom.llm.families import find_families
+from cohortloom.llm.minhash import Pruner, Similarity, Verifier
+from cohortloom.llm.tiles import all_loose, blocks_for, open_tiles, pairs_in, whole_tiles
 from cohortloom.operators.graph import connected_components, merge_labels
 from cohortloom.operators.joins import join_lookup, salted_join
-from cohortloom.runtime import materialize, materialize_alone, materialize_counted
+from cohortloom.operators.ordering import first_rows
+from cohortloom.runtime import materialize, materialize_alone, materialize_measured
 
-BLOCK_NODES = 512
-BLOCK_BYTES = 2 << 20
-PAIRS_AT_ONCE = 1 << 15
-
-_TILE = ["group", "tile"]
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Send each ``node`` to all tiles of its block, one of its ``group``'s ``nb_blocks``.
-
-    Its ``side`` is 0 where the block meets itself, and else -1 for one block and 1 for the other.
-    """
-    return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), "nb_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("nb_blocks") - 1)))
-        .withColumn("tile", F.expr("least(block, other) * nb_blocks + greatest(block, other)"))
-        .withColumn("side", F.expr("tinyint(sign(block - other))"))
-        .drop("block", "other", "nb_blocks")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "side")
-    )
-
-
-def _candidates(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that meet in these tiles, a bounded portion at a time."""
-    side, rows = tiles["side"].to_numpy(), np.arange(len(tiles))
-    starts = run_starts(*(tiles[name].to_numpy() for name in _TILE))
-    sizes = np.diff(starts, append=len(tiles))
-    ends = np.repeat(starts + sizes, sizes)
-    nb_opposite = np.repeat(np.add.reduceat(side > 0, starts), sizes)
-    counts = np.select([side == 0, side < 0], [ends - rows - 1, nb_opposite])
-    for some in portions(counts, PAIRS_AT_ONCE):
-        left = np.repeat(rows[some], counts[some])
-        yield left, ends[left] - 1 - counting_up(counts[some])
-
-
-def _connect_candidates(
-    batches: Iterator[pa.RecordBatch], pruner: Pruner
-) -> Iterator[pa.RecordBatch]:
-    """Edges that connect what the surviving pairs connect. Pairs already connected are skipped."""
-    for tiles in whole_groups(batches, _TILE, BLOCK_BYTES, "signature"):
-        nodes, number = np.unique(tiles["node"].to_numpy(), return_inverse=True)
-        labels, signatures = np.arange(len(nodes)), pruner.unpack(tiles["signature"])
-        for left, right in _candidates(tiles):
-            apart = labels[number[left]] != labels[number[right]]
-            left, right = pruner.survivors(signatures, left[apart], right[apart])
-            labels = merge_labels(labels, number[left], number[right])
-        yield pa.record_batch([nodes, nodes[labels]], ["node", "leader"])
+# So many members vote on a family's centre. It decides how much work is saved, never the result.
+CENTRE_VOTERS = 9
 
 
 def _verified_pairs(
@@ -84,7 +43,7 @@ def _verified_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     signatures = pruner.unpack(tiles["signature"])
     verifier = Verifier(similarity.shingle_sets(tiles["text"].combine_chunks()))
-    for candidates in _candidates(tiles):
+    for candidates in pairs_in(tiles):
         left, right = pruner.survivors(signatures, *candidates)
         jaccard = verifier.jaccard(left, right)
         linked = jaccard >= similarity.threshold
@@ -94,7 +53,7 @@ def _verified_pairs(
 def _count_links(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, pruner: Pruner
 ) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(batches, _TILE, BLOCK_BYTES, "text"):
+    for tiles in whole_tiles(batches, "text"):
         nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
         labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         for left, right, _ in _verified_pairs(tiles, similarity, pruner):
@@ -108,41 +67,21 @@ def _count_links(
 def _list_links(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, pruner: Pruner
 ) -> Iterator[pa.RecordBatch]:
-    for tiles in whole_groups(batches, _TILE, BLOCK_BYTES, "text"):
+    for tiles in whole_tiles(batches, "text"):
         ids = tiles["doc_id"].combine_chunks()
         for left, right, jaccard in _verified_pairs(tiles, similarity, pruner):
             yield pa.record_batch([ids.take(left), ids.take(right), jaccard], ["a", "b", "jaccard"])
 
 
-def _families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each ``node`` that is in a surviving pair."""
-    width = similarity.band_size * VALUE_BYTES
-    bands = ", ".join(
-        f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))"
-        for band in range(similarity.nb_bands)
-    )
-    entries = nodes.selectExpr("node", f"explode(array({bands})) AS group")
-    shared = materialize(
-        entries.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", F.ceil(F.col("count") / BLOCK_NODES).alias("nb_blocks"))
-    )
-    members = salted_join(entries, shared, ["group"], "node")
-    edges = _tiles(members.join(nodes.select("node", "signature"), "node")).mapInArrow(
-        partial(_connect_candidates, pruner=Pruner(similarity)), "node long, leader long"
-    )
-    return connected_components(edges.where("node != leader").distinct()).toDF("node", "group")
-
-
 class _Prepared(NamedTuple):
     rows: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
+    texts: DataFrame
+    has_large_family: bool
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> _Prepared:
-    """The sketched rows, their nodes, and the tiles of the families with their texts."""
+    """The sketched rows, their nodes, and the members of the families with their texts."""
     docs = docs.select("doc_id", "text")
     sketch = text_column(similarity.sketch, "fingerprint binary, signature binary")
     rows = materialize(
@@ -157,28 +96,80 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> _Prepared:
         .select("fingerprint", "copies", "first.*")
         .withColumnRenamed("serial", "node")
     )
-    members = materialize(nodes.join(_families(nodes, similarity), "node"))
-    nb_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_BYTES))
+    members = materialize(nodes.join(find_families(nodes, similarity), "node"))
+    nb_blocks = blocks_for(F.count("*"), F.sum("size"))
     blocks = members.groupBy("group").agg(nb_blocks.alias("nb_blocks"))
-    narrow = members.select("row", "node", "group", "copies")
-    narrow, nb_members = materialize_counted(join_lookup(narrow, blocks, ["group"], "node"))
-    joined, facts = join_facts(docs, narrow, nb_members, "inner")
+    narrow, measured = materialize_measured(
+        join_lookup(members.select("row", "node", "group", "copies"), blocks, ["group"], "node"),
+        nb_members=F.count("*"),
+        nb_in_large=F.expr("count_if(nb_blocks > 1)"),
+    )
+    joined, facts = join_facts(docs, narrow, measured["nb_members"], "inner")
     texts = (
         joined.select(f"{facts}.*", text_of())
         .dropDuplicates(["node"])
         .join(members.select("node", "signature"), "node")
         .withColumn("doc_id", F.col("row.doc_id"))
     )
-    return _Prepared(rows, nodes, _tiles(texts.drop("row")))
+    return _Prepared(rows, nodes, texts.drop("row"), measured["nb_in_large"] > 0)
+
+
+def _settle_cores(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node``: whether it is ``settled`` in its family's core, and that family's figures."""
+
+    def find_centre(voters: pa.Table) -> pa.Table:
+        centre = similarity.centre(voters["text"].combine_chunks())
+        return pa.table({"group": voters["group"][:1], "centre": [centre]})
+
+    @F.arrow_udf("boolean")
+    def is_central(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        return similarity.is_central(texts, centres)
+
+    def blocks_where(chosen: Column) -> Column:
+        return blocks_for(F.count_if(chosen), F.sum(F.when(chosen, F.col("size"))))
+
+    members = texts.select("group", "node")
+    drawn = first_rows(members, [F.xxhash64("node")], CENTRE_VOTERS, ["group"])
+    voters = join_lookup(texts, drawn.select("node"), ["node"], "node").select("group", "text")
+    centres = voters.groupBy("group").applyInArrow(find_centre, "group long, centre binary")
+    placed = materialize(
+        salted_join(texts, materialize(centres), ["group"], "node")
+        .withColumns({"settled": is_central("text", "centre"), "size": F.octet_length("text")})
+        .select("group", "node", "copies", "size", "settled")
+    )
+    families = placed.groupBy("group").agg(
+        blocks_where(F.col("settled")).alias("nb_settled"),
+        blocks_where(~F.col("settled")).alias("nb_loose"),
+        F.expr("min(node) FILTER (WHERE settled) AS core_leader"),
+        F.expr("sum(copies) FILTER (WHERE settled) AS core_copies"),
+    )
+    return join_lookup(placed, families, ["group"], "node")
+
+
+def _links(prepared: _Prepared, similarity: Similarity) -> DataFrame:
+    """Rows of a ``node``, a ``leader`` in its class, and a share of its ``links``."""
+
+    def verify(members: DataFrame) -> DataFrame:
+        count_links = partial(_count_links, similarity=similarity, pruner=Pruner(similarity))
+        return open_tiles(members).mapInArrow(count_links, "node long, leader long, links long")
+
+    if not prepared.has_large_family:
+        return verify(all_loose(prepared.texts))
+    texts = materialize(prepared.texts)
+    small, large = texts.where("nb_blocks = 1"), texts.where("nb_blocks > 1").drop("nb_blocks")
+    placed = _settle_cores(large, similarity)
+    in_cores = placed.where("settled").selectExpr("node", "core_leader", "core_copies - copies")
+    undecided = placed.where("nb_loose > 0").select("node", "settled", "nb_settled", "nb_loose")
+    members = all_loose(small).unionByName(join_lookup(large, undecided, ["node"], "node"))
+    return verify(members).union(in_cores)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    rows, nodes, tiles = _prepare(docs, similarity)
-    count_links = partial(_count_links, similarity=similarity, pruner=Pruner(similarity))
-    links = materialize(tiles.mapInArrow(count_links, "node long, leader long, links long"))
+    prepared = _prepare(docs, similarity)
+    links = materialize(_links(prepared, similarity))
     edges = links.where("node != leader").select("node", "leader")
     related = materialize(
-        nodes.drop("signature")
+        prepared.nodes.drop("signature")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .where("copies > 1 OR links > 0")
         .join(connected_components(edges), "node", "left")
@@ -190,7 +181,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     verdicts = join_lookup(related, classes, ["component"], "node").selectExpr(
         "fingerprint", "first", "class_size", "copies - 1 + zeroifnull(links) AS n_links"
     )
-    rows = rows.select("fingerprint", "row", "serial")
+    rows = prepared.rows.select("fingerprint", "row", "serial")
     return join_lookup(rows, verdicts, ["fingerprint"], "serial", "left").selectExpr(
         "row",
         "coalesce(first.row, row).doc_id AS class_id",
@@ -226,7 +217,8 @@ def similar_pairs(
     A link has ``left_id <= right_id`` and their ``jaccard`` similarity. The second table gives each
     ``doc_id`` its ``representative_id``, the smallest id among the texts with the same shingles.
     """
-    rows, nodes, tiles = _prepare(docs, similarity)
+    rows, nodes, texts, _ = _prepare(docs, similarity)
+    tiles = open_tiles(all_loose(texts))
     list_links = partial(_list_links, similarity=similarity, pruner=Pruner(similarity))
     pairs = tiles.mapInArrow(list_links, "a long, b long, jaccard double").selectExpr(
         "least(a, b) AS left_id", "if(least(a, b) <=> a, b, a) AS right_id", "jaccard"

@@ -76,6 +76,20 @@ class Similarity:
             signature=pa.array([signature.tobytes() for signature in signatures], pa.binary()),
         )
 
+    def centre(self, texts: pa.Array) -> bytes:
+        """The packed set of the shingles that most of these texts have."""
+        shingles, counts = np.unique(np.concatenate(self.shingle_sets(texts)), return_counts=True)
+        return shingles[2 * counts > len(texts)].tobytes()
+
+    def is_central(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text is so near its centre that any two such texts must be linked."""
+        jaccards = []
+        for shingles, packed in zip(self.shingle_sets(texts), centres):
+            centre = np.frombuffer(packed.as_py(), np.uint64)
+            shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+            jaccards.append(shared / (len(shingles) + len(centre) - shared))
+        return pa.array(np.array(jaccards) > (1 + self.threshold) / 2)
+
     def least_matches(self, nb_compared: int) -> int:
         """How many of the values compared so far must agree for a pair to stay a candidate.
 

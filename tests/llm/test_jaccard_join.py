@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortloom.llm import jaccard_join
+from cohortloom.llm import families, jaccard_join, tiles
 from cohortloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from cohortloom.llm.minhash import Pruner, Similarity
 from cohortloom.llm.queries import near_duplicate_classes
@@ -55,8 +55,8 @@ def planted():
 
 
 def test_classes_with_many_tiles(spark, monkeypatch, tiny_limits):
-    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 9)
-    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 9)
+    monkeypatch.setattr(tiles, "PAIRS_AT_ONCE", 50)
     spark = spark.newSession()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     rows = planted() + corpora.odd_rows()
@@ -64,6 +64,40 @@ def test_classes_with_many_tiles(spark, monkeypatch, tiny_limits):
     assert_rows(similarity_classes(docs), brute_force(rows))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark, monkeypatch):
+    nb_sent = []
+
+    def counted_tiles(members):
+        rows = tiles.open_tiles(members)
+        nb_sent.append(rows.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return rows
+
+    monkeypatch.setattr(tiles, "BLOCK_NODES", 10)
+    monkeypatch.setattr(families, "open_tiles", counted_tiles)
+    monkeypatch.setattr(jaccard_join, "open_tiles", counted_tiles)
+    rng, base = random.Random(3), corpora.prose(12, 300)
+    crowd = [corpora.edited(rng, base, rng.randint(1, 2)) for _ in range(300)]
+    strays = [corpora.edited(rng, base, nb_edits) for nb_edits in range(4, 12)]
+    rows = list(enumerate(crowd + crowd[:20] + strays))
+    assert_rows(similarity_classes(corpora.frame(spark, rows)), brute_force(rows))
+    assert len(nb_sent) == 2 and max(nb_sent) < 2 * len(crowd)
+
+
+def test_central_texts_are_all_linked_to_each_other():
+    rng, base, similarity = random.Random(4), corpora.prose(13, 200), Similarity()
+    texts = pa.array([corpora.edited(rng, base, rng.randint(0, 5)) for _ in range(200)])
+    is_central = similarity.is_central(texts, pa.repeat(similarity.centre(texts[:9]), len(texts)))
+    core = list(enumerate(texts.filter(is_central).to_pylist()))
+    assert 50 < len(core) < 150
+    assert len(list(all_links(core))) == len(core) * (len(core) - 1) // 2
+
+
+def test_unrelated_texts_have_an_empty_centre_and_no_core():
+    texts = pa.array(["", *(corpora.prose(seed, 30) for seed in range(3))])
+    assert Similarity().centre(texts) == b""
+    assert not any(Similarity().is_central(texts, pa.repeat(b"", 4)).to_pylist())
+
+
 def test_pairs_are_listed_between_representatives(spark):
     rows, first = planted(), {}
     members = [(doc_id, first.setdefault(shingles(text), doc_id)) for doc_id, text in rows]
