@@ -217,7 +217,8 @@ def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Paragraphs, headings, lists and tables are set off by a blank line and other blocks by a line
     break. List items are marked and indented, and table cells padded into columns. What a browser
-    hides by tag, attribute or inline style is left out; style sheets and scripts are not run.
+    hides by tag, attribute, inline style or a plain rule of an embedded style sheet is left out.
+    Linked style sheets are not fetched, and scripts are not run.
 
     Broken markup is repaired, never refused. A null or empty page has an empty text, and a page
     without a title a null one. Each row is rendered alone, without a shuffle, so repeated rows

@@ -6,6 +6,9 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from cohortloom.llm.html_styles import StyleSheet
 
 # Browsers, too, stop nesting at some depth and attach what follows beside the deepest element.
 DEEPEST = 120
@@ -103,12 +106,27 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", _decode(html[position:])
 
 
-def _element(tag: str, source: str, parent: Element) -> Element:
-    found = reversed(_ATTRIBUTE.findall(source))
-    attributes = {name.lower(): "".join(values) for name, *values in found}
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _screen_styles(html: str) -> Iterator[str]:
+    """The embedded style sheets that hold on any screen, wherever in the page they stand."""
+    nb_templates = 0
+    for (kind, tag, source), (_, holder, css) in pairwise(_tokens(html)):
+        if tag == "template":
+            nb_templates = max(nb_templates + (1 if kind == "start" else -1), 0)
+        elif kind == "start" and tag == holder == "style" and not nb_templates:
+            if _attributes(source).get("media", "").strip().lower() in ("", "all", "screen"):
+                yield css
+
+
+def _element(tag: str, source: str, parent: Element, sheet: StyleSheet) -> Element:
+    attributes = _attributes(source)
     rules = (rule.partition(":") for rule in attributes.get("style", "").lower().split(";") if rule)
     style = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
-    hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    is_closed = tag == "dialog" and "open" not in attributes
+    hidden = is_closed or "hidden" in attributes or sheet.hides(tag, attributes)
     displayed = (
         parent.displayed
         and tag not in _UNSEEN
@@ -122,8 +140,8 @@ def _element(tag: str, source: str, parent: Element) -> Element:
 class _OpenElements:
     """The path from the root to the element that takes the next content."""
 
-    def __init__(self) -> None:
-        self.path = [Element("body")]
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.path, self.sheet = [Element("body")], sheet
 
     def find(self, tags: Collection[str], scope: Collection[str]) -> int:
         """The depth of the innermost open element among ``tags``, or 0 if ``scope`` hides it."""
@@ -150,7 +168,7 @@ class _OpenElements:
             self.close(("p",), _SCOPE)
         if tag in _IMPLIED_PARENTS and not self.find(_IMPLIED_PARENTS[tag][0], _TABLE_SCOPE):
             self.start(_IMPLIED_PARENTS[tag][1])
-        element = _element(tag, source, self.path[-1])
+        element = _element(tag, source, self.path[-1], self.sheet)
         is_empty = tag in _VOID or source.endswith("/") and self._may_close_itself(tag)
         if not is_empty:
             del self.path[DEEPEST:]
@@ -184,8 +202,9 @@ class _OpenElements:
 
 def visible_tree(html: str) -> tuple[Element, str | None]:
     """The root of all that a page shows, and its first title. Any string is a page."""
-    elements, title = _OpenElements(), None
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    css = "\n".join(_screen_styles(html)) if "display" in html.lower() else ""
+    elements, title = _OpenElements(StyleSheet(css)), None
     for kind, tag, content in _tokens(html):
         if kind == "start":
             elements.start(tag, content)

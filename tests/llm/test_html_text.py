@@ -24,6 +24,22 @@ PAGES = {
         "</template><noscript>x</noscript><dialog>x</dialog>b",
         "a\n\nb",
     ),
+    "style sheet": (
+        '<p class="tab">x<p class="on tab">a<p id=ad class="on tab">x<p class=Tab>b<style>'
+        "@import 'a'; .tab.on{display:block} /* p{display:none} */ P.tab, #ad{DISPLAY:none}",
+        "a\n\nb",
+    ),
+    "cascade": (
+        "<style>i{display:none}i{display:inline} b{display:none!important}#b{display:inline}"
+        "u{display:none}</style><i>a</i><b id=b>x</b><u style=display:inline>b</u><u>x</u>",
+        "ab",
+    ),
+    "doubtful rules hide nothing": (
+        "<style media=print>p{display:none}</style><template><style>p{display:none}</style>"
+        "</template><style>@media print{a{top:0}p{display:none}} nav p,p:empty,:is(a,p,b),.m"
+        "{display:none} .open .m{display:block}</style><p>a<div class=open><p class=m>b",
+        "a\n\nb",
+    ),
     "visible again": ('<div style="visibility:hidden">x<b style="visibility:visible">a</b>', "a"),
     "details": ("<details><summary>a</summary>x<p>x</details><details open>b</details>", "a\nb"),
     "lists": (
@@ -75,6 +91,13 @@ def test_unfinished_markup_takes_linear_time(unit):
     assert time.process_time() - start < 5
 
 
+@pytest.mark.parametrize("unit", ["{", "}", "/*", "(", "[", "; ", " ", "a,"])
+def test_broken_style_sheets_take_linear_time(unit):
+    start = time.process_time()
+    assert render_page(f"<style>{unit * 100_000}b{{display:none}}</style>w")[1] == "w"
+    assert time.process_time() - start < 5
+
+
 def test_rows_keep_their_columns(spark):
     rows = [(1, None), (2, ""), (None, "<title> A &amp;\nB</title>c"), (3, "d"), (3, "d")]
     pages = corpora.frame(spark, rows).withColumnRenamed("text", "html")
