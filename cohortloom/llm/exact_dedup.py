@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from cohortloom.llm.documents import id_rank, keep_rows, row_key, text_of
 from cohortloom.operators.joins import salted_join
 from cohortloom.runtime import materialize
-from cohortloom.sources.storage import file_system, read_document, write_document
+from cohortloom.sources.storage import exists, file_system, read_document, write_document
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+_ENTRY_TYPE = "digest BINARY, keep_id BIGINT"
+
 
 def text_digest() -> Column:
     """The SHA-256 of the text without its ASCII white space, as 32 bytes."""
@@ -55,7 +57,7 @@ class DigestIndex:
         files, location = file_system(self.spark, f"{self.path}/digests")
         files.mkdirs(location)
         self.spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet"
+            f"CREATE TABLE {name} ({_ENTRY_TYPE}) USING parquet"
             f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.nb_buckets} BUCKETS"
             " LOCATION {location}",
             location=files.makeQualified(location).toString(),
@@ -107,3 +109,18 @@ class DigestIndex:
     def new_documents(self, docs: DataFrame) -> DataFrame:
         """Enter a delivery as ``add`` does, and return the kept rows with all their columns."""
         return keep_rows(docs, self._decide(docs))
+
+    def compacted(self, path: str, nb_buckets: int | None = None) -> DigestIndex:
+        """A copy at the new ``path`` with one sorted file per bucket, complete once this returns.
+
+        Each delivery adds a file to every bucket that it touches, and an index may outgrow its
+        ``nb_buckets``. The copy mends both. This index is left as it is.
+        """
+        if exists(self.spark, path):
+            raise FileExistsError(f"{path} is already in use")
+        copy = DigestIndex(self.spark, path, nb_buckets or self.nb_buckets)
+        if exists(self.spark, f"{self.path}/digests"):
+            entries = self.spark.read.schema(_ENTRY_TYPE).parquet(f"{self.path}/digests")
+            with copy.table() as table:
+                entries.repartition(copy.nb_buckets, "digest").write.insertInto(table)
+        return copy

@@ -53,6 +53,19 @@ def test_later_and_repeated_deliveries(spark, tmp_path):
         DigestIndex(spark, path, nb_buckets=3)
 
 
+def test_compacted_index_has_one_file_per_bucket_and_forgets_nothing(spark, tmp_path):
+    index, path = DigestIndex(spark, str(tmp_path / "old"), nb_buckets=2), tmp_path / "new"
+    for first in (0, 20):
+        index.add(corpora.frame(spark, [(n, f"t{n}") for n in range(first, first + 20)]))
+    compacted = index.compacted(str(path), nb_buckets=3)
+    files = [pq.read_table(file)["digest"].to_pylist() for file in path.rglob("*.parquet")]
+    assert len(files) == 3 and all(digests == sorted(digests) for digests in files)
+    decided = compacted.add(corpora.frame(spark, [(100 + n, f"t{n}") for n in range(41)]))
+    assert_rows(decided.select("keep_id"), [(n,) for n in [*range(40), 140]])
+    with pytest.raises(FileExistsError):
+        index.compacted(str(path))
+
+
 def test_index_is_merged_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), nb_buckets=3)
     candidates = spark.range(9).selectExpr("id AS text").select(text_digest().alias("digest"))
