@@ -4,7 +4,8 @@ Nodes that share a band meet in its bucket. The pairs that survive Bayesian prun
 into *families*, and only the connections matter: a pair within one family need not be looked at.
 So of its large buckets, a node first tries a few, and only its own block in them. That already
 unites a crowd of near copies. Then, in every large bucket, the nodes outside its largest family
-meet all the others, which leaves no connection untried.
+meet all the others, which leaves no connection untried. Where those nodes are very many, the
+bucket's texts are connected by their rarest shingles instead, which loses no link either.
 """
 
 from __future__ import annotations
@@ -17,12 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.documents import join_facts, text_of
 from cohortloom.llm.minhash import VALUE_BYTES, Pruner, Similarity
-from cohortloom.llm.tiles import blocks_for, open_tiles, own_tiles, pairs_in, whole_tiles
+from cohortloom.llm.rare_shingles import rare_shingle_edges
+from cohortloom.llm.tiles import (
+    blocks_for,
+    is_crowded,
+    open_tiles,
+    own_tiles,
+    pairs_in,
+    whole_tiles,
+)
 from cohortloom.operators.graph import connected_components, merge_labels
 from cohortloom.operators.joins import join_counted, join_lookup, salted_join
 from cohortloom.operators.ordering import first_rows
-from cohortloom.runtime import materialize, materialize_measured
+from cohortloom.runtime import materialize, materialize_counted, materialize_measured
 
 BUCKETS_TRIED_FIRST = 2
 
@@ -77,8 +87,14 @@ def _settle_largest(entries: DataFrame, families: DataFrame) -> DataFrame:
     return joined.withColumn("settled", F.expr("family = largest")).drop("family", "largest")
 
 
-def find_families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each stored ``node`` whose ``signature`` is in a surviving pair."""
+def with_texts(docs: DataFrame, members: DataFrame, nb_members: int) -> DataFrame:
+    """Add to each ``node`` the ``text`` of its ``row`` in ``docs``."""
+    joined, facts = join_facts(docs, members, nb_members, "inner")
+    return joined.select(f"{facts}.*", text_of()).dropDuplicates(["node"])
+
+
+def find_families(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``group`` of each stored ``node`` of ``docs`` that may be similar to another."""
     entries, signatures = _bucket_entries(nodes, similarity), nodes.select("node", "signature")
     shared, measured = materialize_measured(
         entries.groupBy("group")
@@ -98,6 +114,11 @@ def find_families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     in_large = materialize(join_counted(entries, large, measured["nb_large"], ["group"], "node"))
     tried = first_rows(in_large, [F.xxhash64("node", "group")], BUCKETS_TRIED_FIRST, ["node"])
     families = materialize(unite_blocks(in_small.unionByName(tried.drop("rank_no"))))
-    rest = _settle_largest(in_large, families).join(signatures, "node")
-    edges = _edges(open_tiles(rest), similarity).union(families)
+    rest = _settle_largest(in_large, families)
+    crowded, tiled = rest.where(is_crowded()), rest.where(~is_crowded())
+    edges = _edges(open_tiles(tiled.join(signatures, "node")), similarity).union(families)
+    if not crowded.isEmpty():
+        members = nodes.select("row", "node").join(crowded, "node", "left_semi")
+        texts = with_texts(docs, *materialize_counted(members))
+        edges = edges.union(rare_shingle_edges(texts, similarity))
     return connected_components(edges).toDF("node", "group")

@@ -10,7 +10,8 @@ Candidate pairs exist only inside the task of their tile; what leaves it is one
 family of several blocks, each text is first measured against the family's centre. Jaccard distance
 is a metric, so those within half the allowed distance, the *core*, are all linked to each other.
 Their links are counted without being visited, and a crowd of near copies takes linear work. Only
-the texts outside the core are compared with the whole family.
+the texts outside the core are compared with the whole family. If they are very many, as when a
+common passage holds the family together, it is first split by its texts' rarest shingles.
 """
 
 from __future__ import annotations
@@ -25,10 +26,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import text_column
-from cohortloom.llm.documents import id_rank, join_facts, keep_rows, row_key, text_of
-from cohortloom.llm.families import find_families
+from cohortloom.llm.documents import id_rank, keep_rows, row_key
+from cohortloom.llm.families import find_families, with_texts
 from cohortloom.llm.minhash import Pruner, Similarity, Verifier
-from cohortloom.llm.tiles import all_loose, blocks_for, open_tiles, pairs_in, whole_tiles
+from cohortloom.llm.rare_shingles import rare_shingle_edges
+from cohortloom.llm.tiles import (
+    all_loose,
+    blocks_for,
+    is_crowded,
+    open_tiles,
+    pairs_in,
+    whole_tiles,
+)
 from cohortloom.operators.graph import connected_components, merge_labels
 from cohortloom.operators.joins import join_lookup, salted_join
 from cohortloom.operators.ordering import first_rows
@@ -96,7 +105,7 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> _Prepared:
         .select("fingerprint", "copies", "first.*")
         .withColumnRenamed("serial", "node")
     )
-    members = materialize(nodes.join(find_families(nodes, similarity), "node"))
+    members = materialize(nodes.join(find_families(docs, nodes, similarity), "node"))
     nb_blocks = blocks_for(F.count("*"), F.sum("size"))
     blocks = members.groupBy("group").agg(nb_blocks.alias("nb_blocks"))
     narrow, measured = materialize_measured(
@@ -104,10 +113,8 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> _Prepared:
         nb_members=F.count("*"),
         nb_in_large=F.expr("count_if(nb_blocks > 1)"),
     )
-    joined, facts = join_facts(docs, narrow, measured["nb_members"], "inner")
     texts = (
-        joined.select(f"{facts}.*", text_of())
-        .dropDuplicates(["node"])
+        with_texts(docs, narrow, measured["nb_members"])
         .join(members.select("node", "signature"), "node")
         .withColumn("doc_id", F.col("row.doc_id"))
     )
@@ -146,22 +153,41 @@ def _settle_cores(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return join_lookup(placed, families, ["group"], "node")
 
 
-def _links(prepared: _Prepared, similarity: Similarity) -> DataFrame:
+def _split_families(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts in new families that no link leaves. Those that can have no link are left out."""
+    parts = connected_components(rare_shingle_edges(texts, similarity)).toDF("node", "group")
+    members = materialize(texts.drop("group", "nb_blocks").join(parts, "node"))
+    nb_blocks = blocks_for(F.count("*"), F.sum(F.octet_length("text")))
+    blocks = members.groupBy("group").agg(nb_blocks.alias("nb_blocks"))
+    return join_lookup(members, blocks, ["group"], "node")
+
+
+def _verified_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of a ``node``, a ``leader`` in its class, and a share of its ``links``."""
+    count_links = partial(_count_links, similarity=similarity, pruner=Pruner(similarity))
+    return open_tiles(members).mapInArrow(count_links, "node long, leader long, links long")
 
-    def verify(members: DataFrame) -> DataFrame:
-        count_links = partial(_count_links, similarity=similarity, pruner=Pruner(similarity))
-        return open_tiles(members).mapInArrow(count_links, "node long, leader long, links long")
 
-    if not prepared.has_large_family:
-        return verify(all_loose(prepared.texts))
-    texts = materialize(prepared.texts)
+def _links_with_cores(texts: DataFrame, similarity: Similarity, may_split: bool) -> DataFrame:
+    """The same rows where families may be large. Crowded ones are split, but only once."""
     small, large = texts.where("nb_blocks = 1"), texts.where("nb_blocks > 1").drop("nb_blocks")
     placed = _settle_cores(large, similarity)
-    in_cores = placed.where("settled").selectExpr("node", "core_leader", "core_copies - copies")
-    undecided = placed.where("nb_loose > 0").select("node", "settled", "nb_settled", "nb_loose")
+    to_split = is_crowded() & F.lit(may_split)
+    crowded, whole = placed.where(to_split), placed.where(~to_split)
+    in_cores = whole.where("settled").selectExpr("node", "core_leader", "core_copies - copies")
+    undecided = whole.where("nb_loose > 0").select("node", "settled", "nb_settled", "nb_loose")
     members = all_loose(small).unionByName(join_lookup(large, undecided, ["node"], "node"))
-    return verify(members).union(in_cores)
+    links = _verified_links(members, similarity).union(in_cores)
+    if crowded.isEmpty():
+        return links
+    parts = _split_families(large.join(crowded, "node", "left_semi"), similarity)
+    return links.union(_links_with_cores(parts, similarity, may_split=False))
+
+
+def _links(prepared: _Prepared, similarity: Similarity) -> DataFrame:
+    if prepared.has_large_family:
+        return _links_with_cores(materialize(prepared.texts), similarity, may_split=True)
+    return _verified_links(all_loose(prepared.texts), similarity)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +243,10 @@ def similar_pairs(
     A link has ``left_id <= right_id`` and their ``jaccard`` similarity. The second table gives each
     ``doc_id`` its ``representative_id``, the smallest id among the texts with the same shingles.
     """
-    rows, nodes, texts, _ = _prepare(docs, similarity)
+    rows, nodes, texts, has_large_family = _prepare(docs, similarity)
+    if has_large_family:
+        texts, crowded = materialize(texts), is_crowded("nb_blocks")
+        texts = texts.where(~crowded).unionByName(_split_families(texts.where(crowded), similarity))
     tiles = open_tiles(all_loose(texts))
     list_links = partial(_list_links, similarity=similarity, pruner=Pruner(similarity))
     pairs = tiles.mapInArrow(list_links, "a long, b long, jaccard double").selectExpr(

@@ -63,6 +63,11 @@ class Similarity:
                     sets.append(ordered[run_starts(ordered)])
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The ``shingle_sets`` as lists of signed integers."""
+        sets = [shingles.view(np.int64) for shingles in self.shingle_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text: a ``fingerprint`` of its whole set, and the low bytes of its MinHash values."""
         sets = self.shingle_sets(texts)

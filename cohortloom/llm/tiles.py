@@ -20,6 +20,7 @@ from cohortloom.llm.batches import counting_up, portions, run_starts, whole_grou
 BLOCK_NODES = 512
 BLOCK_BYTES = 2 << 20
 PAIRS_AT_ONCE = 1 << 15
+MOST_LOOSE_BLOCKS = 8
 
 _TILE = ["group", "tile"]
 
@@ -29,6 +30,11 @@ def blocks_for(nb_nodes: Column, nb_bytes: Column | int = 0) -> Column:
     return F.ceil(F.greatest(nb_nodes / BLOCK_NODES, F.lit(nb_bytes) / BLOCK_BYTES))
 
 
+def is_crowded(nb_loose: str = "nb_loose") -> Column:
+    """Whether a group has so many loose blocks that it pays to split it before they meet."""
+    return F.col(nb_loose) > MOST_LOOSE_BLOCKS
+
+
 def _dealt(nb_blocks: str) -> Column:
     """A node's block. Nodes that share several groups have other neighbours in each."""
     return F.pmod(F.xxhash64("group", "node"), nb_blocks)

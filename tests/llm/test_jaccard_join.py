@@ -12,6 +12,7 @@ from cohortloom.llm import families, jaccard_join, tiles
 from cohortloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from cohortloom.llm.minhash import Pruner, Similarity
 from cohortloom.llm.queries import near_duplicate_classes
+from cohortloom.llm.rare_shingles import rare_shingle_edges
 from tests.compare import assert_rows
 from tests.llm import corpora
 
@@ -64,17 +65,23 @@ def test_classes_with_many_tiles(spark, monkeypatch, tiny_limits):
     assert_rows(similarity_classes(docs), brute_force(rows))
 
 
-def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark, monkeypatch):
-    nb_sent = []
+@pytest.fixture
+def nb_sent(monkeypatch):
+    """With blocks of ten: the most rows that one group sends, each time that tiles are opened."""
+    counts = []
 
     def counted_tiles(members):
         rows = tiles.open_tiles(members)
-        nb_sent.append(rows.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        counts.append(rows.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
         return rows
 
     monkeypatch.setattr(tiles, "BLOCK_NODES", 10)
     monkeypatch.setattr(families, "open_tiles", counted_tiles)
     monkeypatch.setattr(jaccard_join, "open_tiles", counted_tiles)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark, nb_sent):
     rng, base = random.Random(3), corpora.prose(12, 300)
     crowd = [corpora.edited(rng, base, rng.randint(1, 2)) for _ in range(300)]
     strays = [corpora.edited(rng, base, nb_edits) for nb_edits in range(4, 12)]
@@ -83,6 +90,31 @@ def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark, monkeypa
     assert len(nb_sent) == 2 and max(nb_sent) < 2 * len(crowd)
 
 
+def templated(nb_own_words):
+    """Unrelated texts with a passage in common, near copies of some, and copies of the passage."""
+    rng, passage = random.Random(5), corpora.prose(14, 120)
+    texts = [f"{passage} {corpora.prose(100 + n, nb_own_words)}" for n in range(400)]
+    texts += [corpora.edited(rng, text, rng.randint(0, 6)) for text in texts[:60]]
+    texts += [corpora.edited(rng, passage, rng.randint(0, 2)) for _ in range(25)]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("nb_own_words", [40, 90], ids=["one family", "crowded buckets"])
+def test_texts_with_a_common_passage_do_not_all_meet(spark, monkeypatch, nb_sent, nb_own_words):
+    monkeypatch.setattr(tiles, "MOST_LOOSE_BLOCKS", 2)
+    rows = templated(nb_own_words)
+    assert_rows(similarity_classes(corpora.frame(spark, rows)), brute_force(rows))
+    assert max(nb_sent) < 2 * len(rows)
+
+
+def test_rarest_shingles_connect_a_pair_at_the_very_threshold_and_no_strangers(spark):
+    numbered, passage = [f"w{n}" for n in range(54)], corpora.prose(15, 60)
+    texts = [" ".join(numbered[:44]), " ".join(numbered), None]
+    texts += [f"{passage} own{n} {corpora.prose(n, 20)}" for n in range(30)]
+    nodes = corpora.frame(spark, enumerate(texts), id_name="node")
+    assert_rows(rare_shingle_edges(nodes, Similarity()), [(1, 0)])
+
+
 def test_central_texts_are_all_linked_to_each_other():
     rng, base, similarity = random.Random(4), corpora.prose(13, 200), Similarity()
     texts = pa.array([corpora.edited(rng, base, rng.randint(0, 5)) for _ in range(200)])
@@ -98,7 +130,11 @@ def test_unrelated_texts_have_an_empty_centre_and_no_core():
     assert not any(Similarity().is_central(texts, pa.repeat(b"", 4)).to_pylist())
 
 
-def test_pairs_are_listed_between_representatives(spark):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_pairs_are_listed_between_representatives(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(tiles, "BLOCK_NODES", 2)
+        monkeypatch.setattr(tiles, "MOST_LOOSE_BLOCKS", 0)
     rows, first = planted(), {}
     members = [(doc_id, first.setdefault(shingles(text), doc_id)) for doc_id, text in rows]
     links = [link for link in all_links(rows) if set(link[:2]) <= set(first.values())]
