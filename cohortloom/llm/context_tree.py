@@ -6,20 +6,23 @@ mean of that estimate and the product of its children's, so all depths are mixed
 it codes the training texts. Texts are scored against the finished trees, which they do not alter.
 
 The trees are never in one place. Spark groups the counted byte n-grams by their last two context
-bytes, which gives whole subtrees. Only the two top levels, 257 contexts, are broadcast.
+bytes, and by further ones where a context is crowded, which gives whole subtrees of bounded size.
+Only the nodes above them are broadcast: the two top levels, 257 contexts, and the crowded ones.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import CHUNK_BYTES, as_bytes, whole_groups, windows
@@ -27,13 +30,13 @@ from cohortloom.llm.tallies import count_keys, sum_values
 from cohortloom.llm.words import spaced_words
 from cohortloom.runtime import materialize, materialize_alone, materialize_measured
 
-DEPTH = 3
+DEPTH = 6
 SUBTREE_DEPTH = 2
+SUBTREE_GRAMS = 1 << 16
 GRAM_BYTES_AT_ONCE = 1 << 23
 
 # No UTF-8 text has this byte. It fills the context before a text and marks its end.
 _BOUNDARY = b"\xff"
-_TOP_NODES = 256 * 256
 
 
 def _byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -74,10 +77,10 @@ class _Nodes(NamedTuple):
         own_share = np.exp(-np.logaddexp(0, self.log_children - log_own))
         return _Weighted(log_both - math.log(2), own_share, chance_of_one)
 
-    def parents(self, weighted: _Weighted, parent: np.ndarray, nb_parents: int = 0) -> _Nodes:
+    def parents(self, weighted: _Weighted, parent: np.ndarray) -> _Nodes:
         """The nodes one level up, given each node's ``parent``."""
         amounts = self.zeros, self.ones, weighted.log_probability
-        return _Nodes(*(np.bincount(parent, amount, nb_parents) for amount in amounts))
+        return _Nodes(*(np.bincount(parent, amount) for amount in amounts))
 
 
 class _Weighted(NamedTuple):
@@ -90,74 +93,101 @@ class _Weighted(NamedTuple):
         return deeper + self.own_share[node] * (self.chance_of_one[node] - deeper)
 
 
+def _ancestors(names: np.ndarray, level: int) -> np.ndarray:
+    return names & (256 ** (level + 1) - 1)
+
+
 def _climb_subtrees(
-    grams: np.ndarray, counts: np.ndarray, depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Nodes]]:
+    table: pa.Table, depth: int, top_level: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, _Nodes]]:
     """Weigh whole subtrees from the leaves up, for each of the eight bits in turn.
 
-    Gives each n-gram's bit, its node at depth one and the chance of a one that the subtree
-    predicts; and what the subtrees add to the nodes at depth one. A node is named by its context
-    and, in the lowest byte, a one followed by the bits decided so far.
+    Gives each n-gram's bit, the number of its node at ``top_level`` and the chance of a one that
+    the subtree predicts; and the names of those nodes, with what the subtrees add to them. A node
+    is named by its context and, in the lowest byte, a one followed by the bits decided so far.
     """
+    grams, counts = table["key"].to_numpy(), table["marked"].to_numpy()
     for decided in range(8):
         bit = (grams >> (7 - decided)) & 1
         leaves = (grams & ~0xFF) | (((grams & 0xFF) | 0x100) >> (8 - decided))
         names, node = np.unique(leaves, return_inverse=True)
         nodes = _Nodes(np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit), None)
-        weighted = nodes.weigh()
-        chance = weighted.blend(node, 0.5)
-        for level in range(depth - 1, SUBTREE_DEPTH - 1, -1):
-            names, parent = np.unique(names & (256 ** (level + 1) - 1), return_inverse=True)
-            nodes, node = nodes.parents(weighted, parent), parent[node]
+        chance = 0.5
+        for level in range(depth - 1, top_level - 1, -1):
             weighted = nodes.weigh()
             chance = weighted.blend(node, chance)
-        top = nodes.parents(weighted, names % _TOP_NODES, _TOP_NODES)
-        yield bit, leaves % _TOP_NODES, chance, top
+            names, parent = np.unique(_ancestors(names, level), return_inverse=True)
+            nodes, node = nodes.parents(weighted, parent), parent[node]
+        yield bit, node, chance, names, nodes
+
+
+def _context(length: int) -> Column:
+    """The last ``length`` context bytes of an n-gram, after a one that tells their number."""
+    return F.shiftright("key", 8).bitwiseAND(256**length - 1) + 256**length
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    return whole_groups(batches, ["subtree"], GRAM_BYTES_AT_ONCE)
+def with_subtrees(grams: DataFrame, depth: int) -> DataFrame:
+    """Add ``subtree``: the shortest context that at most ``SUBTREE_GRAMS`` n-grams share."""
+    lengths = [n for n in range(SUBTREE_DEPTH, depth) if 256 ** (depth - n + 1) > SUBTREE_GRAMS]
+    contexts = [_context(length) for length in lengths]
+    sizes = grams.select(F.explode(F.array(*contexts).cast("array<long>"))).groupBy("col").count()
+    crowded = [context for context, _ in sizes.where(F.col("count") > SUBTREE_GRAMS).collect()]
+    fitting = [F.when(~context.isin(crowded), context) for context in contexts]
+    return grams.withColumn("subtree", F.coalesce(*fitting, _context(SUBTREE_DEPTH + len(lengths))))
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[int, pa.Table]]:
+    """Tables of whole subtrees, each with the level of the nodes that they all hang from."""
+    for table in whole_groups(batches, ["subtree"], GRAM_BYTES_AT_ONCE):
+        bounds = np.searchsorted(table["subtree"].to_numpy(), 256 ** np.arange(1, depth + 2))
+        for top_level, (start, stop) in enumerate(pairwise(bounds)):
+            if start < stop:
+                yield top_level, table[start:stop]
 
 
 def _sum_top_nodes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((len(_Nodes._fields), _TOP_NODES))
-    for table in _subtrees(batches):
-        for *_, top in _climb_subtrees(table["key"].to_numpy(), table["marked"].to_numpy(), depth):
-            sums += top
-    used = np.flatnonzero(sums[0] + sums[1])
-    yield pa.record_batch([used, *sums[:, used]], ["node", *_Nodes._fields])
+    for top_level, table in _subtrees(batches, depth):
+        for *_, names, nodes in _climb_subtrees(table, depth, top_level):
+            columns = [np.full(len(names), top_level), names, *nodes]
+            yield pa.record_batch(columns, ["level", "node", *_Nodes._fields])
 
 
-def _top_levels(subtrees: DataFrame, depth: int) -> tuple[_Weighted, _Weighted]:
-    """The weighted nodes at depth one and at the root."""
-    schema = "node long, zeros double, ones double, log_children double"
+def _top_levels(subtrees: DataFrame, depth: int) -> dict[int, tuple[np.ndarray, _Weighted]]:
+    """Per level: the sorted names of the nodes above the subtrees, and those nodes weighted."""
+    schema = "level long, node long, zeros double, ones double, log_children double"
     summed = (
         subtrees.mapInArrow(partial(_sum_top_nodes, depth=depth), schema)
-        .groupBy("node")
+        .groupBy("level", "node")
         .agg(*(F.sum(name).alias(name) for name in _Nodes._fields))
         .toArrow()
     )
-    node = summed["node"].to_numpy()
-    nodes = _Nodes(*(np.bincount(node, summed[n].to_numpy(), _TOP_NODES) for n in _Nodes._fields))
-    weighted = nodes.weigh()
-    return weighted, nodes.parents(weighted, np.arange(_TOP_NODES) % 256).weigh()
+    levels, children = {}, []
+    for level in range(depth - 1, -1, -1):
+        own = summed.filter(pc.field("level") == level)
+        hanging = [own[name].to_numpy() for name in ("node", *_Nodes._fields)]
+        names, *amounts = map(np.concatenate, zip(hanging, *children))
+        names, node = np.unique(_ancestors(names, level), return_inverse=True)
+        nodes = _Nodes(*(np.bincount(node, amount) for amount in amounts))
+        weighted = nodes.weigh()
+        levels[level] = names, weighted
+        children = [(names, nodes.zeros, nodes.ones, weighted.log_probability)]
+    return levels
 
 
 def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """Add to counted n-grams the ``bits`` that the last byte takes after the others."""
-    subtrees = (
-        grams.withColumn("subtree", F.shiftright("key", 8).bitwiseAND(256**SUBTREE_DEPTH - 1))
-        .repartition("subtree")
-        .sortWithinPartitions("subtree")
-    )
-    first_level, root = _top_levels(subtrees, depth)
+    subtrees = with_subtrees(grams, depth).repartition("subtree").sortWithinPartitions("subtree")
+    levels = _top_levels(subtrees, depth)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _subtrees(batches):
-            keys, total, marked = (table[name].to_numpy() for name in ("key", "total", "marked"))
+        for top_level, table in _subtrees(batches, depth):
+            keys, total = table["key"].to_numpy(), table["total"].to_numpy()
             bits = np.zeros(len(keys))
-            for bit, node, chance, _ in _climb_subtrees(keys, marked, depth):
-                chance = root.blend(node % 256, first_level.blend(node, chance))
+            for bit, node, chance, names, _ in _climb_subtrees(table, depth, top_level):
+                for level in range(top_level, -1, -1):
+                    known, weighted = levels[level]
+                    places = np.searchsorted(known, _ancestors(names, level))
+                    chance = weighted.blend(places[node], chance)
                 bits -= np.log2(np.where(bit, chance, 1 - chance))
             yield pa.record_batch([keys, total, bits], ["key", "total", "bits"])
 
@@ -200,6 +230,18 @@ def _word_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files when it ends. Later steps read what it stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def score_texts(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> DataFrame:
     """Learn from the rows for which ``learn_from`` is true, and score every row's whole text.
 
@@ -212,12 +254,13 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> Data
 
     A null or empty text is only an end. Repeated rows are each learned and each scored. With
     nothing to learn from, a byte takes eight bits. Other columns are ignored, and an empty table
-    gives an empty result. A subtree has at most ``256 ** (depth - 1)`` n-grams and must fit a task.
+    gives an empty result. At any depth, a subtree has at most ``SUBTREE_GRAMS`` n-grams.
     """
     if not SUBTREE_DEPTH <= depth <= 6:
         raise ValueError(f"depth must be between {SUBTREE_DEPTH} and 6")
     spark = docs.sparkSession
-    by_words = materialize_alone(spark, partial(_word_scores, docs, learn_from))
-    by_bytes = materialize_alone(spark, partial(_tree_scores, docs, learn_from, depth))
+    with _short_lived_shuffles(spark):
+        by_words = materialize_alone(spark, partial(_word_scores, docs, learn_from))
+        by_bytes = materialize_alone(spark, partial(_tree_scores, docs, learn_from, depth))
     once = by_bytes.groupBy("row").agg(*(F.min(n).alias(n) for n in ("score", "bits_per_byte")))
     return by_words.join(once, "row").select("row.doc_id", "*").drop("row")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from cohortloom.llm.words import GOLDEN
 from cohortloom.runtime import materialize
 
 KEYS_PER_TASK = 1_000_000
-FREQUENT_KEYS = 1 << 18
+FREQUENT_KEYS = 1 << 21
 SLOTS_PER_KEY = 8
 LEVELS_PER_DOUBLING = 16
 
@@ -93,9 +94,13 @@ class _FrequentValues:
         self.bits = (SLOTS_PER_KEY * max(len(frequent), 1) - 1).bit_length()
         self.keys = frequent["key"].to_numpy().view(np.uint64)
         self.values = [frequent[name].to_numpy() for name in names]
-        slots, firsts = np.unique(self._slots(self.keys), return_index=True)
-        self.entries = np.zeros(1 << self.bits, np.int32)
-        self.entries[slots] = firsts
+
+    @cached_property
+    def entries(self) -> np.ndarray:
+        """The number of each slot's key. Tasks build this, as it is larger than the table."""
+        entries = np.full(1 << self.bits, len(self.keys) - 1, np.int32)
+        np.minimum.at(entries, self._slots(self.keys), np.arange(len(self.keys), dtype=np.int32))
+        return entries
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> (64 - self.bits)).view(np.int64)

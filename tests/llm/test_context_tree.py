@@ -1,6 +1,7 @@
 """Scores equal those of context trees that are built bit by bit from their definition."""
 
 import math
+import os
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -79,13 +80,14 @@ def expected_rows(rows, training, depth):
         yield doc_id, *figures, score, -score / math.log10(2) / (len((text or "").encode()) + 1)
 
 
-@pytest.mark.parametrize(("depth", "cramped"), [(3, False), (4, True)])
+@pytest.mark.parametrize(("depth", "cramped"), [(2, False), (3, False), (4, True), (6, True)])
 def test_scores_match_the_definition(spark, monkeypatch, depth, cramped):
     if cramped:
         monkeypatch.setattr(tallies, "FREQUENT_KEYS", 20)
         monkeypatch.setattr(tallies, "KEYS_PER_TASK", 200)
         monkeypatch.setattr(context_tree, "CHUNK_BYTES", 100)
         monkeypatch.setattr(context_tree, "GRAM_BYTES_AT_ONCE", 50_000)
+        monkeypatch.setattr(context_tree, "SUBTREE_GRAMS", 3)
     rows = [(n, corpora.prose(n % 8, 25).title()) for n in range(12)]
     rows += [(doc_id, text and text[:300]) for doc_id, text in corpora.odd_rows()]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
@@ -94,6 +96,21 @@ def test_scores_match_the_definition(spark, monkeypatch, depth, cramped):
     assert_rows(scores, expected_rows(rows, training, depth), tolerance=1e-6)
 
 
+def test_a_crowded_context_is_split_and_loses_no_gram(spark):
+    endings = 0x616263 + F.col("id") * 256**3
+    grams = spark.range(2 * context_tree.SUBTREE_GRAMS).select(endings.alias("key"))
+    counted = context_tree.with_subtrees(grams, 6).groupBy("subtree").count()
+    sizes = [size for _, size in counted.collect()]
+    assert max(sizes) <= context_tree.SUBTREE_GRAMS and sum(sizes) == grams.count()
+
+
+def test_the_sixth_byte_back_counts_by_default(spark):
+    rows = [(0, "a12345x"), (0, "b12345y")] * 50 + [(1, "a12345x"), (2, "a12345y")]
+    scores = score_texts(corpora.frame(spark, rows), F.col("doc_id") == 0)
+    score = dict(scores.select("doc_id", "score").collect())
+    assert score[1] > score[2] + 1
+
+
 def test_without_training_a_byte_takes_eight_bits(spark):
     rows = corpora.odd_rows()
     scores = score_texts(corpora.frame(spark, rows), F.lit(False)).drop("score")
@@ -112,3 +129,10 @@ def test_query(spark, small_folder):
     expected = [(doc_id, corpora.fold(doc_id, 5) == 1, *own) for doc_id, own in figures]
     assert_rows(result.drop("score", "bits_per_byte"), expected, tolerance=1e-6)
     assert 1 < result.where("held_out").agg(F.median("bits_per_byte")).first()[0] < 3
+
+
+def test_query_beats_word_frequencies_on_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held_out = text_likelihoods(spark, folder).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
