@@ -104,7 +104,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, whole or in part, and its first match."""
+    """Per document: all its ``matches`` of benchmark items, and the closest one spelled out."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     searched = find_benchmark_items(read_corpus_table(spark, folder), benchmark)
     nb_items, closest = F.size("matches"), F.get("matches", 0)
@@ -114,6 +114,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (nb_items > 0).alias("contaminated"),
         nb_items.alias("n_items"),
         *(closest[name].alias(name) for name in described),
+        "matches",
     )
 
 

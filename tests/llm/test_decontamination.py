@@ -104,3 +104,16 @@ def test_query_flags_the_documents_that_quote_an_item(spark, sample_folder):
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert any(flag for _, flag in expected)
     assert_rows(benchmark_leaks(spark, sample_folder).select("doc_id", "contaminated"), expected)
+
+
+def test_query_lists_every_item_that_a_document_quotes(spark, tmp_path):
+    items = [[f"{letter}{number}" for number in range(30)] for letter in "abc"]
+    edited = [*items[0][:10], "changed", *items[0][11:]]
+    rows = [(1, " ".join([*edited, *items[1], *items[2][:14]])), (2, "nothing quoted"), (3, None)]
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    listed.write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpora.frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    matches = [(False, 0, 1, 30, 60), (False, 1, 0, 0, 30), (True, 0, 2, 60, 74)]
+    clean = [(doc_id, False, 0, None, None, None, None, []) for doc_id in (2, 3)]
+    found = benchmark_leaks(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert found == [(1, True, 3, 1, 0, 30, 60, matches), *clean]
