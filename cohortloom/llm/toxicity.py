@@ -35,7 +35,6 @@ SAMPLE_SIZE = 30_000
 MINING_LABELS = 200_000
 THRESHOLD = 0.5
 FEATURE_PRECISION = 0.5
-FURTHER_FEATURES = 1000
 LASSO = 0.1
 RIDGE = 0.02
 NB_SWEEPS = 40
@@ -144,7 +143,7 @@ def _fit_classifier(
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights for the voters' terms and for further ones that go with a high ``posterior``."""
     is_toxic = F.col("posterior") >= THRESHOLD
-    further = telling_terms(sample, is_toxic, FEATURE_PRECISION, FURTHER_FEATURES)
+    further = telling_terms(sample, is_toxic, FEATURE_PRECISION)
     features = KeySet(np.concatenate([panel.terms.keys, further]))
 
     def list_features(texts: pa.Array) -> pa.Array:

@@ -26,9 +26,7 @@ BURST_SHARE = 0.005
 KINDS = ("words", "stems", "bursts")
 LEAST_DOCUMENTS = 3
 LEXICON_PRECISION = 0.7
-MOST_CANDIDATES = 100_000
 NOMINATIONS_PER_DOCUMENT = 3
-MINED_TERMS = 2000
 TIERS = 3
 MOST_VOTERS = 20
 
@@ -104,8 +102,8 @@ def terms_among(known: KeySet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return owners[places[order]], numbers[order]
 
 
-def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most: int) -> np.ndarray:
-    """The terms whose documents are toxic far more often than by chance, the surest first.
+def telling_terms(docs: DataFrame, toxic: Column, least_precision: float) -> np.ndarray:
+    """All terms whose documents are toxic far more often than by chance, the surest first.
 
     Their log-likelihood ratio must exceed what the luckiest of so many harmless terms would reach.
     Each kind has its own bar, as there are far fewer bursts than words.
@@ -126,7 +124,6 @@ def telling_terms(docs: DataFrame, toxic: Column, least_precision: float, most:
         counts.where(hits >= max(least_precision, rate) * total)
         .where(evidence >= F.log1p(F.lit(list(measured["nb_terms"]))[kind] * rate))
         .orderBy(evidence.desc(), "key")
-        .limit(most)
     )
     return surest.toArrow()["key"].to_numpy().view(np.uint64)
 
@@ -140,7 +137,7 @@ def mine_voters(labelled: DataFrame) -> list[Voter]:
     two words of any tier.
     """
     is_toxic = F.col("label") == 1
-    ranked = telling_terms(labelled, is_toxic, LEXICON_PRECISION, MOST_CANDIDATES)
+    ranked = telling_terms(labelled, is_toxic, LEXICON_PRECISION)
     candidates, rank_of = KeySet(ranked), np.argsort(ranked)
 
     def nominate(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -151,7 +148,7 @@ def mine_voters(labelled: DataFrame) -> list[Voter]:
         yield owners[surest], candidates.keys[numbers[surest]]
 
     nominated = count_keys(labelled.where(is_toxic), nominate, is_toxic)
-    table = nominated.orderBy(F.desc("total"), "key").limit(MINED_TERMS).toArrow()
+    table = nominated.orderBy(F.desc("total"), "key").toArrow()
     terms, counts = table["key"].to_numpy().view(np.uint64), table["total"].to_numpy()
     kinds = terms >> _HASH_BITS
     voters = [Voter("two mined words", terms[kinds == KINDS.index("words")], least_hits=2)]

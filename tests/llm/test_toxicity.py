@@ -9,13 +9,14 @@ import pytest
 from cohortloom.llm.label_model import UNLABELLED, fit_label_model
 from cohortloom.llm.queries import toxicity_scores
 from cohortloom.llm.toxicity import ToxicityModel, learn_toxicity
-from cohortloom.llm.voters import Panel, default_voters
+from cohortloom.llm.voters import Panel, default_voters, word_list_voter
 from tests.compare import assert_rows
 from tests.llm import corpora
 
 # All abuse in these tests is made up. The first list is of words that no built-in voter knows.
 INVENTED = ["grokta", "zzarg", "qwomp", "xulfa"]
 ENGLISH = ["idiot", "moron", "scum", "vermin", "crap"]
+MANY_INVENTED = [f"q{number:03x}" for number in range(3200)]
 
 
 def planted(count, abuse, seed=0):
@@ -26,6 +27,11 @@ def planted(count, abuse, seed=0):
         yield doc_id, " ".join(rng.sample(words, len(words)))
 
 
+def harmless(count):
+    rng = random.Random(0)
+    return [" ".join(f"w{number}" for number in rng.sample(range(200), 20)) for _ in range(count)]
+
+
 def assert_finds_the_planted(spark, model, abuse):
     scored = model.score(corpora.frame(spark, planted(100, abuse, seed=1)))
     assert_rows(scored.select("doc_id", "predicted"), [(n, int(n % 5 == 0)) for n in range(100)])
@@ -72,6 +78,24 @@ def test_labels_teach_new_words_but_not_those_of_a_copied_document(spark, tmp_pa
     assert corpora.has_clutter(rows) and all(0 <= row.score <= 1 for row in rows)
 
 
+def test_each_of_thousands_of_labelled_words_is_learned(spark):
+    toxic = [f"{word} w{number % 199}" for number, word in enumerate(MANY_INVENTED * 5)]
+    docs = corpora.frame(spark, enumerate([*toxic, *harmless(12_000)]))
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", f"doc_id < {len(toxic)} AS toxic"))
+    clean = harmless(50)
+    kept = model.drop_toxic(corpora.frame(spark, enumerate([*clean, *MANY_INVENTED])))
+    assert kept.count() == len(clean)
+    assert_rows(kept, list(enumerate(clean)))
+
+
+def test_all_words_that_go_with_known_abuse_become_features(spark):
+    toxic = [f"idiot scum crap {word} w{n % 199}" for n, word in enumerate(MANY_INVENTED * 6)]
+    docs = corpora.frame(spark, enumerate([*toxic, *harmless(20_000)]))
+    model = learn_toxicity(docs, sample_size=docs.count())
+    invented = word_list_voter("invented", " ".join(MANY_INVENTED)).terms
+    assert np.isin(invented, model.terms).sum() == len(MANY_INVENTED)
+
+
 def test_built_in_voters_need_no_labels(spark):
     model = learn_toxicity(corpora.frame(spark, planted(500, ENGLISH)))
     assert_finds_the_planted(spark, model, ENGLISH)
