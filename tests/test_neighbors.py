@@ -73,3 +73,17 @@ def test_fuzzy_weights_match_bisection(spark):
     graph = fuzzy_graph(neighbor_lists(clouds.frame(spark, points), "id", AXES, 15))
     expected = brute_force.fuzzy_weights(points, 15)
     assert_rows(graph, [(key(a), key(b), weight) for (a, b), weight in expected.items()])
+
+
+def test_blocks_in_reach_are_found_without_interpreted_code(spark, tiny_limits):
+    index = BlockIndex.build(clouds.frame(spark, clouds.planted()[0]), AXES)
+    queries = clouds.planted(size=10, seed=8)[0]
+    visits = index.within(clouds.frame(spark, queries), "1.5").select("id", "block")
+    low, high = (
+        clouds.matrix(index.blocks, [f"{end}{n}" for n in range(4)], "block")
+        for end in ("_min", "_max")
+    )
+    blocks = clouds.matrix(index.blocks, ["block"], "block").ravel().tolist()
+    gaps = np.linalg.norm(queries[:, None] - queries[:, None].clip(low, high), axis=2)
+    assert_rows(visits, [(key(row), blocks[n]) for row, n in np.argwhere(gaps <= 1.5)])
+    assert "lambdafunction" not in visits._jdf.queryExecution().optimizedPlan().toString()
