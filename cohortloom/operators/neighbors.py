@@ -3,23 +3,56 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cohortloom.functions.geometry import coordinates, distances, double, row_chunks
-from cohortloom.operators.joins import salted_join
+from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, distances, double, gaps
 from cohortloom.operators.ordering import first_rows
-from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
-from cohortloom.runtime import materialize, task_count
+from cohortloom.operators.spatial import BlockIndex, group_in_lanes
+from cohortloom.runtime import broadcast_if_small, materialize, materialize_measured, task_count
 
 # A halo is chosen in shares, since Spark cuts a ranking short before the shuffle only up to 1,000.
 HALO_SHARES = 4
 POINTS_PER_SHARE = 1000
+# A group of queries gathers points from at most this many blocks. Beyond that, the queries travel.
+BLOCKS_PER_GROUP = 96
+
+_QUERIES_PER_TILE = 64
+
+
+def _tiles(
+    queries: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of queries that lie together, rows of all points that may be theirs, and distances."""
+    waiting = [(np.arange(len(queries)), np.arange(len(points)))] if len(queries) else []
+    while waiting:
+        rows, near = waiting.pop()
+        here = queries[rows]
+        gap = gaps(points[near], here)
+        reach = radii[rows].max()
+        if len(rows) > _QUERIES_PER_TILE:
+            order = np.argsort(here[:, np.ptp(here, axis=0).argmax()])
+            waiting += [(half, near[gap <= reach]) for half in np.array_split(rows[order], 2)]
+            continue
+        nb_tried = 2 * k + len(rows)
+        if np.count_nonzero(gap <= reach) > 3 * nb_tried:
+            tried = distances(here, points[near[np.argpartition(gap, nb_tried)[:nb_tried]]])
+            reach = np.minimum(radii[rows], np.partition(tried, k - 1, axis=1)[:, k - 1]).max()
+        near = near[gap <= reach]
+        yield rows, near, distances(here, points[near])
+
+
+def _kth(dist: np.ndarray, k: int, radii: np.ndarray) -> np.ndarray:
+    """Each row's ``k``-th least distance, or its radius if that is less or there are too few."""
+    if dist.shape[1] < k:
+        return radii
+    return np.minimum(radii, np.partition(dist, k - 1, axis=1)[:, k - 1])
 
 
 def closest(
@@ -30,17 +63,17 @@ def closest(
     Returns how many each query has, then their row numbers and their distances, nearest first.
     """
     radii = np.broadcast_to(radii, len(queries))
-    found = []
-    for rows in row_chunks(len(queries)):
-        dist, limit = distances(queries[rows], points), radii[rows]
-        if len(points) > k and np.count_nonzero(dist <= limit[:, None]) > k * len(dist):
-            limit = np.minimum(limit, np.partition(dist, k - 1, axis=1)[:, k - 1])
-        query, point = np.nonzero(dist <= limit[:, None])
-        point = point[np.lexsort((dist[query, point], query))]
-        counts = np.bincount(query, minlength=len(dist))
-        kept = np.arange(len(query)) - (np.cumsum(counts) - counts)[query] < k
-        found.append((np.minimum(counts, k), point[kept], dist[query[kept], point[kept]]))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+    found, apart = np.zeros((len(queries), k), int), np.full((len(queries), k), math.inf)
+    for rows, near, dist in _tiles(queries, points, k, radii):
+        query, point = np.nonzero(dist <= _kth(dist, k, radii[rows])[:, None])
+        counts = np.bincount(query, minlength=len(rows))
+        is_filled = np.arange(max(k, counts.max())) < counts[:, None]
+        numbers, lengths = np.zeros(is_filled.shape, int), np.full(is_filled.shape, math.inf)
+        numbers[is_filled], lengths[is_filled] = near[point], dist[query, point]
+        first = np.arange(len(rows))[:, None], np.argsort(lengths, axis=1, kind="stable")[:, :k]
+        found[rows], apart[rows] = numbers[first], lengths[first]
+    is_found = apart < math.inf
+    return is_found.sum(axis=1), found[is_found], apart[is_found]
 
 
 def _entry_type(index: BlockIndex, payload: Sequence[str]) -> StructType:
@@ -74,6 +107,82 @@ def _search(
     return index.visit(visitors, search, schema)
 
 
+def _bounded(index: BlockIndex, located: DataFrame, k: int) -> DataFrame:
+    """Shrink each query's ``_radius`` to the ``k``-th distance in its ``_home`` block.
+
+    The queries that share a ``_home`` and a ``_turn`` form a group of bounded size.
+    """
+    axes, kept = index.axes, located.drop("block", "_radius").columns
+    added = StructType.fromDDL("_home long, _turn long, _radius double")
+    schema = StructType([*located.select(kept).schema, *added])
+
+    def bound(guests: pa.Table, block: pa.Table) -> pa.Table:
+        radii = guests["_radius"].to_numpy().copy()
+        for rows, _, dist in _tiles(coordinates(guests, axes), coordinates(block, axes), k, radii):
+            radii[rows] = _kth(dist, k, radii[rows])
+        return pa.table([*guests.select([*kept, "block", "_copy"]).columns, radii], schema.names)
+
+    return index.visit(located, bound, schema)
+
+
+def _requests(index: BlockIndex, bounded: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of queries and ``block`` within their reach: the box that they can reach there."""
+    reach = f"(_radius + {ROUNDING_SLACK})"
+    box = [f"min(`{axis}` - {reach}) AS _from{n}" for n, axis in enumerate(index.axes)]
+    box += [f"max(`{axis}` + {reach}) AS _to{n}" for n, axis in enumerate(index.axes)]
+    return (
+        index.within(bounded.select(*group, "_radius", *index.axes), "_radius")
+        .groupBy(*group, "block")
+        .agg(*map(F.expr, box))
+        .withColumn("_nb_blocks", F.count("*").over(Window.partitionBy(*group)))
+    )
+
+
+def _gather(
+    index: BlockIndex,
+    bounded: DataFrame,
+    requests: DataFrame,
+    nb_groups: int,
+    k: int,
+    entry: StructType,
+) -> DataFrame:
+    """Bring each group of queries the points that it requests, and add its ``neighbors`` there."""
+    axes, fields, group = index.axes, entry.names, [*index.by, "_home", "_turn"]
+    kept = bounded.drop("_home", "_turn", "_radius").schema
+
+    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        lists = _lists(guests, hosts, axes, k, fields)
+        return guests.select(kept.names).append_column("neighbors", lists)
+
+    points = (
+        index.points.join(requests, [*index.by, "block"])
+        .where(" AND ".join(f"`{a}` BETWEEN _from{n} AND _to{n}" for n, a in enumerate(axes)))
+        .select(*dict.fromkeys([*group, *axes, *fields[1:]]))
+    )
+    nb_lanes = task_count(bounded.sparkSession, nb_groups)
+    number = F.hash(*index.by, "_home") + F.col("_turn")
+    guests, hosts = (group_in_lanes(rows, nb_lanes, number, *group) for rows in (bounded, points))
+    return guests.cogroup(hosts).applyInArrow(
+        search, StructType([*kept]).add("neighbors", ArrayType(entry))
+    )
+
+
+def _travel(index: BlockIndex, bounded: DataFrame, k: int, entry: StructType) -> DataFrame:
+    """Send each query to the blocks within its radius, and merge the ``neighbors`` found there."""
+    numbered = materialize(bounded.withColumn("_query", F.monotonically_increasing_id()))
+    visits = index.within(numbered.select("_query", "_radius", *index.by, *index.axes), "_radius")
+    found = _search(index, visits, ["_query"], k, entry).select("_query", F.inline("neighbors"))
+    lists = (
+        first_rows(found, entry.names, k, ["_query"])
+        .groupBy("_query")
+        .agg(F.sort_array(F.collect_list(F.struct(*entry.names))).alias("neighbors"))
+    )
+    return numbered.join(lists, "_query", "left").select(
+        *bounded.drop("_home", "_turn", "_radius").columns,
+        F.coalesce("neighbors", F.array().cast(ArrayType(entry))).alias("neighbors"),
+    )
+
+
 def nearest(
     index: BlockIndex,
     queries: DataFrame,
@@ -84,33 +193,35 @@ def nearest(
     """Add ``neighbors``: the ``k`` indexed points nearest each distinct query, up to ``within``.
 
     Each is a struct of ``dist`` and the point's ``payload`` columns, and they are sorted by those
-    fields, so the payload breaks ties. A query searches its own block first. The k-th distance
-    there bounds its search, and it then visits only the blocks that lie within that bound.
+    fields, so the payload breaks ties. The k-th distance in a query's own block bounds its search.
+    The points within these bounds are brought to the queries, so a list is made once and neither
+    stored nor shuffled. Only where that would gather too many blocks do the queries go to them.
     """
     entry = _entry_type(index, payload)
     if not index.nb_points:
         return queries.withColumn("neighbors", F.array().cast(ArrayType(entry)))
-    located = index.locate(queries).withColumn("_radius", F.lit(within))
-    at_home = _search(index, located, located.columns, k, entry)
+    located = index.locate(queries).withColumn("_radius", F.lit(float(within)))
     if not index.levels:
-        return at_home.select(*queries.columns, "neighbors")
-
-    bound = F.expr(f"coalesce(get(neighbors, {k - 1}).dist, _radius)")
-    at_home = materialize(
-        at_home.withColumns({"_radius": bound, "_query": F.monotonically_increasing_id()})
-    )
-    balls = at_home.selectExpr("_query", "_radius", "block AS _home", *index.by, *index.axes)
-    visits = index.within(balls, "_radius").where("block != _home")
-    found = _search(index, visits, ["_query"], k, entry).select("_query", F.inline("neighbors"))
-    abroad = (
-        first_rows(found, entry.names, k, ["_query"])
-        .groupBy("_query")
-        .agg(F.collect_list(F.struct(*entry.names)).alias("_abroad"))
-    )
-    merged = f"coalesce(slice(sort_array(concat(neighbors, _abroad)), 1, {k}), neighbors)"
-    return at_home.join(abroad, "_query", "left").select(
-        *queries.columns, F.expr(merged).alias("neighbors")
+        return _search(index, located, queries.columns, k, entry)
+
+    group, is_wide = [*index.by, "_home", "_turn"], F.col("_nb_blocks") > BLOCKS_PER_GROUP
+    bounded = materialize(_bounded(index, located, k))
+    requests, counted = materialize_measured(
+        _requests(index, bounded, group),
+        nb_rows=F.count("*"),
+        nb_groups=F.expr("coalesce(ceil(sum(1 / _nb_blocks)), 0)"),
+        nb_wide=F.count_if(is_wide),
     )
+    narrow = broadcast_if_small(requests.where(~is_wide), counted["nb_rows"])
+    nb_groups = max(counted["nb_groups"], index.nb_blocks)
+    if not counted["nb_wide"]:
+        return _gather(index, bounded, narrow, nb_groups, k, entry)
+    wide = requests.where(is_wide).select(*group).distinct()
+    wide = broadcast_if_small(wide, counted["nb_wide"] // BLOCKS_PER_GROUP)
+    staying, leaving = (bounded.join(wide, group, how) for how in ("left_anti", "left_semi"))
+    lists = _gather(index, staying, narrow, nb_groups, k, entry)
+    lists = lists.unionByName(_travel(index, leaving, k, entry))
+    return lists.select(*queries.columns, "neighbors")
 
 
 def others(k: int) -> Column:
@@ -142,21 +253,11 @@ def _halos(index: BlockIndex, k: int) -> DataFrame:
     return halos.select(index.points.columns)
 
 
-def _search_with_halos(index: BlockIndex, k: int) -> DataFrame:
-    """The ``neighbors`` of each ``_first`` point of a site, among its block and that one's halo."""
-    axes, entry = list(index.axes), _entry_type(index, ["dst"])
-    fields = entry.names
-
-    def search(hosts: pa.Table) -> pa.Table:
-        guests = hosts.filter(hosts["_first"])
-        lists = _lists(guests, hosts, axes, k, fields)
-        return guests.select(axes).append_column("neighbors", lists)
-
-    hosts = index.points.union(_halos(index, k).withColumn("_first", F.lit(False)))
-    nb_lanes = task_count(hosts.sparkSession, index.nb_blocks)
-    unbounded = hosts.withColumn("_radius", F.lit(math.inf))
-    schema = StructType([hosts.schema[axis] for axis in axes]).add("neighbors", ArrayType(entry))
-    return group_in_lanes(unbounded, nb_lanes, lane(nb_lanes), "block").applyInArrow(search, schema)
+def _search_with_halos(index: BlockIndex, queries: DataFrame, k: int) -> DataFrame:
+    """The ``neighbors`` of each query ``src``, among its block and that one's halo."""
+    widened = replace(index, points=index.points.union(_halos(index, k)))
+    located = index.locate(queries).withColumn("_radius", F.lit(math.inf))
+    return _search(widened, located, ["src"], k, _entry_type(index, ["dst"]))
 
 
 def neighbor_lists(
@@ -164,21 +265,21 @@ def neighbor_lists(
 ) -> DataFrame:
     """Per point ``src``: ``neighbors``, the ``dist`` and ``dst`` of its ``k`` nearest others.
 
-    Ties go to the lowest key. Identical points search once between them, and only their first
-    ``k + 1`` keys can be anyone's neighbour, so a mass of copies costs no more than a few.
+    Ties go to the lowest key. Of identical points only the first ``k + 1`` keys can be anyone's
+    neighbour, so only those are indexed, and a mass of copies is searched as fast as a few.
 
     Unless ``exact``, each block is searched once, together with a halo of the points around it.
     The lists are still full and the distances true, but a few neighbours are not the nearest.
     """
     points = points.select(F.col(key).alias("dst"), *axes)
     ranked = first_rows(points, ["dst"], k + 1, axes)
-    eligible = materialize(ranked.selectExpr(*points.columns, "rank_no = 1 AS _first"))
-    index = BlockIndex.build(eligible, axes, least=k + 1)
+    index = BlockIndex.build(materialize(ranked.drop("rank_no")), axes, least=k + 1)
+    queries = points.withColumnRenamed("dst", "src")
     if exact:
-        lists = nearest(index, eligible.where("_first").select(*axes), k + 1, ["dst"])
+        lists = nearest(index, queries, k + 1, ["dst"])
     else:
-        lists = _search_with_halos(index, k + 1)
-    return salted_join(points.withColumnRenamed("dst", "src"), lists, axes).select("src", others(k))
+        lists = _search_with_halos(index, queries, k + 1)
+    return lists.select("src", others(k))
 
 
 def ranked_edges(lists: DataFrame) -> DataFrame:

@@ -87,3 +87,11 @@ def test_blocks_in_reach_are_found_without_interpreted_code(spark, tiny_limits):
     gaps = np.linalg.norm(queries[:, None] - queries[:, None].clip(low, high), axis=2)
     assert_rows(visits, [(key(row), blocks[n]) for row, n in np.argwhere(gaps <= 1.5)])
     assert "lambdafunction" not in visits._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("blocks_per_group", [1, 6])
+def test_graph_is_exact_when_queries_travel(spark, tiny_limits, monkeypatch, blocks_per_group):
+    monkeypatch.setattr(neighbors, "BLOCKS_PER_GROUP", blocks_per_group)
+    points = clouds.awkward()
+    edges = ranked_edges(neighbor_lists(clouds.frame(spark, points), "id", AXES, 9))
+    assert_rows(edges, exact_edges(points, 9), tolerance=0)
