@@ -15,19 +15,20 @@ Nothing depends on row order, partitioning or cluster size: one input and seed g
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom.functions.forces import NEGATIVE_SAMPLES, Forces
-from cohortloom.functions.geometry import coordinates
-from cohortloom.operators.fuzzy import neighbor_weights
+from cohortloom.functions.geometry import coordinates, rectangle
+from cohortloom.operators.fuzzy import memberships
 from cohortloom.operators.joins import salted_join
 from cohortloom.operators.neighbors import nearest
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
@@ -40,9 +41,14 @@ AXES = ("x", "y", "z")
 NODES_PER_PART = 8192
 
 _DRAWS_PER_NODE = 128
+_NODES_AT_ONCE = 1024
 _START_SPREAD = 3.0
 # A node's id is its part, followed by this many bits of its number within the part.
 _NODE_BITS = 32
+_CHOICES_TYPE = (
+    "part int, src long, copies long, dst array<long>, dst_copies array<long>, chance array<double>"
+)
+_LINKS_TYPE = "links array<struct<tail: long, weight: float>>, audience array<int>"
 
 
 @dataclass(frozen=True)
@@ -156,40 +162,88 @@ def at_origin(points: DataFrame) -> DataFrame:
     return points.withColumns(dict.fromkeys(AXES, F.lit(0.0)))
 
 
-def _without_self(k: int) -> Column:
-    """A site's nearest persons without the first, who stands for the one whose list it is."""
-    return F.slice("neighbors", 2, k).alias("neighbors")
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first row, and every row that differs from the one before it."""
+    return np.flatnonzero(np.any([np.diff(c, prepend=c[:1] - 1) != 0 for c in columns], axis=0))
 
 
-def _site_links(lists: DataFrame, settings: LayoutSettings) -> DataFrame:
-    """How strongly all persons of the site ``tail`` together pull on one person of ``node``.
+def _choices(lists: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``chance`` that a person of ``src`` has a given person of each ``dst`` as a neighbour.
+
+    A site tells its own ``part`` of all its choices, and other parts of those that concern them.
+    """
+    src, copies = lists["src"].to_numpy(), lists["copies"].to_numpy()
+    # The first of a site's nearest persons stands for the one whose list it is.
+    fields = lists["neighbors"].flatten().flatten()
+    dist, dst, dst_copies = (rectangle(field, len(lists))[:, 1:] for field in fields)
+    row, place = np.nonzero(dst != src[:, None])
+    weight, dst, dst_copies = (table[row, place] for table in (memberships(dist), dst, dst_copies))
+    first = _run_starts(row, dst)
+    chance = weight[first] / dst_copies[first] * np.diff(first, append=len(row))
+    row, dst, dst_copies = row[first], dst[first], dst_copies[first]
+
+    here, there = src[row] >> _NODE_BITS, dst >> _NODE_BITS
+    abroad = np.flatnonzero(here != there)
+    abroad = abroad[np.argsort(there[abroad], kind="stable")]
+    sent, part = np.append(np.arange(len(row)), abroad), np.append(here, there[abroad])
+    first = _run_starts(row[sent], part)
+    offsets, sender = np.append(first, len(sent)), row[sent[first]]
+    chosen = {"dst": dst, "dst_copies": dst_copies, "chance": chance}
+    return pa.record_batch(
+        {"part": part[first].astype(np.int32), "src": src[sender], "copies": copies[sender]}
+        | {name: pa.ListArray.from_arrays(offsets, values[sent]) for name, values in chosen.items()}
+    )
+
+
+def _send_choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _NODES_AT_ONCE):
+            yield _choices(batch.slice(start, _NODES_AT_ONCE))
+
+
+def _with_links(nodes: pa.Table, choices: pa.Table, settings: LayoutSettings) -> pa.Table:
+    """Add to consecutive nodes how strongly all persons of each ``tail`` pull on one of theirs.
 
     Two persons are linked if either has the other among its neighbours. Without copies, this is
     the fuzzy graph in both directions. A crowd pulls no harder than a whole neighbourhood does.
     """
-    most = math.log2(settings.n_neighbors)
-    return (
-        lists.select("src", "copies", "neighbors", neighbor_weights().alias("weight"))
-        .selectExpr("src", "copies", "inline(arrays_zip(neighbors, weight))")
-        .selectExpr("src", "copies", "neighbors.dst", "neighbors.copies AS dst_copies", "weight")
-        .where("src != dst")
-        .selectExpr("*", "src < dst AS is_forth", "weight / dst_copies AS chance")
-        .groupBy(
-            F.expr("least(src, dst) AS a"),
-            F.expr("greatest(src, dst) AS b"),
-            F.expr("if(is_forth, copies, dst_copies) AS nb_a"),
-            F.expr("if(is_forth, dst_copies, copies) AS nb_b"),
-        )
-        .agg(
-            F.expr("zeroifnull(max(if(is_forth, chance, NULL))) * count_if(is_forth) AS forth"),
-            F.expr("zeroifnull(max(if(is_forth, NULL, chance))) * count_if(NOT is_forth) AS back"),
-        )
-        .withColumn("chance", F.expr("forth + back - forth * back"))
-        # A lighter edge would not be sampled once in all the epochs.
-        .where(F.col("chance") * F.greatest("nb_a", "nb_b") >= 1 / settings.n_epochs)
-        .selectExpr("stack(2, a, b, nb_b, b, a, nb_a) AS (node, tail, nb)", "chance")
-        .selectExpr("node", "tail", f"float(least(chance * nb, {most})) AS weight")
-    )
+    ids, lightest = nodes["node"].to_numpy(), 1 / settings.n_epochs
+    # A crowd may have no neighbour but itself, and every node needs a link.
+    crowds = ids[nodes["copies"].to_numpy() > 1]
+    ways = [(crowds, crowds, np.ones(len(crowds), np.int64), np.full(len(crowds), lightest))]
+    for batch in choices.to_batches():
+        row = batch["dst"].value_parent_indices().to_numpy()
+        src, copies = batch["src"].to_numpy(), batch["copies"].to_numpy()
+        chosen = ("dst", "dst_copies", "chance")
+        dst, dst_copies, chance = (batch[name].flatten().to_numpy() for name in chosen)
+        forth = np.flatnonzero(((ids[0] <= src) & (src <= ids[-1]))[row])
+        back = np.flatnonzero((ids[0] <= dst) & (dst <= ids[-1]))
+        ways.append((src[row[forth]], dst[forth], dst_copies[forth], chance[forth]))
+        ways.append((dst[back], src[row[back]], copies[row[back]], chance[back]))
+    node, tail, nb, chance = map(np.concatenate, zip(*ways))
+    order = np.lexsort((tail, (node - ids[0]).astype(np.uint16)))
+    starts = _run_starts(node[order], tail[order])
+    one, other = order[starts], order[np.append(starts[1:], len(order)) - 1]
+    forth, back = chance[one], np.where(one == other, 0, chance[other])
+    chance = forth + back - forth * back
+    # A lighter edge would not be sampled once in all the epochs.
+    own_copies = nodes["copies"].to_numpy()[node[one] - ids[0]]
+    is_kept = chance * np.maximum(own_copies, nb[one]) >= lightest
+    node, tail, nb = (values[one[is_kept]] for values in (node, tail, nb))
+    weight = np.minimum(chance[is_kept] * nb, math.log2(settings.n_neighbors)).astype(np.float32)
+
+    def per_node(owners: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(owners.searchsorted(ids), len(owners)), values)
+
+    links = per_node(node, pa.StructArray.from_arrays([tail, weight], ["tail", "weight"]))
+    parts = (tail >> _NODE_BITS).astype(np.int32)
+    starts = _run_starts(node, parts)
+    linked = nodes.drop_columns(["copies", "_lane"]).append_column("links", links)
+    return linked.append_column("audience", per_node(node[starts], parts[starts]))
+
+
+def _lane_count(nodes: DataFrame, nb_parts: int) -> int:
+    return task_count(nodes.sparkSession, nb_parts, groups_per_task=8)
 
 
 def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) -> DataFrame:
@@ -207,26 +261,26 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
     nodes = persons.where("copy = 1").withColumnRenamed("dst", "node")
     sources = nodes.select(F.col("node").alias("src"), "copies", *axes)
     lists = nearest(replace(index, points=persons), sources, k, ["dst", "copies"])
-    # A crowd may have no neighbour but itself, and every node needs a link.
-    loops = nodes.where("copies > 1").selectExpr("node", "node", f"float({1 / settings.n_epochs})")
-    links = (
-        _site_links(lists.select("src", "copies", _without_self(k)), settings)
-        .union(loops)
-        # Lists do not shrink by partial aggregation, so gather them only after the shuffle.
-        .repartition("node")
-        .groupBy("node")
-        .agg(
-            F.expr("sort_array(collect_list(struct(tail, weight))) AS links"),
-            F.expr(f"collect_set(int(shiftright(tail, {_NODE_BITS}))) AS audience"),
-        )
+    choices = lists.drop(*axes).mapInArrow(_send_choices, _CHOICES_TYPE)
+
+    def link(own: pa.Table, heard: pa.Table) -> pa.Table:
+        own, starts = own.sort_by("node"), range(0, len(own), _NODES_AT_ONCE)
+        pieces = (own.slice(start, _NODES_AT_ONCE) for start in starts)
+        return pa.concat_tables(_with_links(piece, heard, settings) for piece in pieces)
+
+    nodes = nodes.select("part", "node", *axes, "copies")
+    nb_lanes = _lane_count(nodes, nb_parts)
+    owners, listeners = (
+        group_in_lanes(frame, nb_lanes, F.col("part"), "part") for frame in (nodes, choices)
     )
-    return nodes.select("part", "node", *axes).join(links, "node")
+    schema = StructType([*nodes.drop("copies").schema, *StructType.fromDDL(_LINKS_TYPE)])
+    return owners.cogroup(listeners).applyInArrow(link, schema)
 
 
 def _scene_of_part(own: pa.Table, heard: pa.Table, nb_nodes: int) -> _Scene:
     """A part's sorted nodes, their neighbours elsewhere, and a sample that stands for the rest."""
-    links = own["links"].combine_chunks()
-    tails, weights = (field.to_numpy() for field in links.flatten().flatten())
+    links = own["tails"].combine_chunks()
+    tails, weights = links.flatten().to_numpy(), own["weights"].combine_chunks().flatten()
     known, rows = np.unique(heard["node"].to_numpy(), return_index=True)
     tails = np.searchsorted(known, tails)
     remoteness = np.full(len(known), 2)
@@ -241,7 +295,7 @@ def _scene_of_part(own: pa.Table, heard: pa.Table, nb_nodes: int) -> _Scene:
         chances=stands_for / stands_for.sum(),
         sizes=links.value_lengths().to_numpy(),
         tails=np.argsort(order)[tails],
-        weights=weights,
+        weights=weights.to_numpy(),
     )
 
 
@@ -267,13 +321,13 @@ def _sweep(
         if len(own):
             rng = np.random.default_rng([seed, number, own["part"][0].as_py()])
             moved = _descend(_scene_of_part(own, heard, nb_nodes), rates, forces, rng)
-        return with_coordinates(own.drop_columns(["links", "_lane"]), moved)
+        return with_coordinates(own.drop_columns(["tails", "weights", "_lane"]), moved)
 
     drawn = f"int(pmod(xxhash64(node, {seed}, {number}), {nb_parts}))"
     messages = placed.selectExpr(
         f"explode(array_union(audience, array(part, {drawn}))) AS part", "node", *AXES
     )
-    nb_lanes = task_count(graph.sparkSession, nb_parts, groups_per_task=8)
+    nb_lanes = _lane_count(graph, nb_parts)
     owners, listeners = (
         group_in_lanes(frame, nb_lanes, F.col("part"), "part") for frame in (graph, messages)
     )
@@ -287,8 +341,10 @@ def _lay_out(points: DataFrame, axes: Sequence[str], settings: LayoutSettings) -
         return at_origin(sites.drop("copies"))
     index = index_persons(sites, axes, settings.n_neighbors)
     nb_parts = min(index.nb_blocks, 8 * math.ceil(nb_sites / (8 * NODES_PER_PART)))
-    graph = materialize(_linked_nodes(index, nb_parts, settings))
-    placed = _with_start(graph.drop("links"), sites, axes)
+    # Two plain arrays take under half the room of an array of structs in a shuffle.
+    links = {"tails": F.col("links.tail"), "weights": F.col("links.weight")}
+    graph = materialize(_linked_nodes(index, nb_parts, settings).withColumns(links).drop("links"))
+    placed = _with_start(graph.drop(*links), sites, axes)
     for number in range(settings.n_sweeps):
         placed = _sweep(graph, placed, number, nb_sites, nb_parts, settings)
     return placed.select(*axes, *AXES)

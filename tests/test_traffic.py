@@ -36,6 +36,11 @@ def moved(monkeypatch):
     return names
 
 
+def test_layout_moves_no_row_per_link(points, moved):
+    embed(points, AXES, SETTINGS)
+    assert "_lane" in moved and not {"neighbors", "tail"} & moved
+
+
 def test_exact_graph_moves_no_lists(points, moved):
     materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5)))
     assert "_lane" in moved and "neighbors" not in moved
