@@ -41,6 +41,11 @@ def test_layout_moves_no_row_per_link(points, moved):
     assert "_lane" in moved and not {"neighbors", "tail"} & moved
 
 
+def test_fuzzy_graph_moves_no_lists(points, moved):
+    materialize(fuzzy_graph(neighbor_lists(points, "id", AXES, 5)))
+    assert "_lane" in moved and "neighbors" not in moved
+
+
 def test_exact_graph_moves_no_lists(points, moved):
     materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5)))
     assert "_lane" in moved and "neighbors" not in moved
