@@ -46,6 +46,12 @@ def test_fuzzy_graph_moves_no_lists(points, moved):
     assert "_lane" in moved and "neighbors" not in moved
 
 
+def test_projection_moves_no_lists(points, moved):
+    embedded = points.selectExpr("*", "a AS x", "b AS y", "c AS z")
+    FrozenLayout.of(embedded, AXES, SETTINGS).project(points)
+    assert "_lane" in moved and "neighbors" not in moved
+
+
 def test_exact_graph_moves_no_lists(points, moved):
     materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5)))
     assert "_lane" in moved and "neighbors" not in moved
