@@ -52,6 +52,11 @@ def test_projection_moves_no_lists(points, moved):
     assert "_lane" in moved and "neighbors" not in moved
 
 
+def test_approximate_graph_moves_no_lists(points, moved):
+    materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5, exact=False)))
+    assert "_lane" in moved and "neighbors" not in moved
+
+
 def test_exact_graph_moves_no_lists(points, moved):
     materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5)))
     assert "_lane" in moved and "neighbors" not in moved
