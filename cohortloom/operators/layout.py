@@ -106,10 +106,14 @@ def _draw_neighbors(scene: _Scene, rng: np.random.Generator) -> tuple[np.ndarray
     """Each moving node's total weight, and rows of neighbours drawn in proportion to weight."""
     ends, running = np.cumsum(scene.sizes) - 1, np.cumsum(scene.weights, dtype=float)
     degree = np.diff(running[ends], prepend=0)
-    strata = (np.arange(_DRAWS_PER_NODE) + rng.random((len(ends), 1))) / _DRAWS_PER_NODE
-    marks = (running[ends] - degree)[:, None] + degree[:, None] * strata
-    drawn = scene.tails[np.minimum(np.searchsorted(running, marks, side="right"), ends[:, None])]
-    return degree, np.ascontiguousarray(rng.permuted(drawn, axis=1).T)
+    shifts, before = rng.random((len(ends), 1)), running[ends] - degree
+    drawn = np.empty((len(ends), _DRAWS_PER_NODE), np.int32)
+    for start in range(0, len(ends), _NODES_AT_ONCE):
+        rows = slice(start, start + _NODES_AT_ONCE)
+        strata = (np.arange(_DRAWS_PER_NODE) + shifts[rows]) / _DRAWS_PER_NODE
+        links = np.searchsorted(running, before[rows, None] + degree[rows, None] * strata, "right")
+        drawn[rows] = scene.tails[np.minimum(links, ends[rows, None])]
+    return degree, np.ascontiguousarray(rng.permuted(drawn, axis=1, out=drawn).T)
 
 
 def _descend(

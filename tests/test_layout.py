@@ -1,5 +1,7 @@
 """The layout keeps neighbours close, parts distant groups, and repeats exactly."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -75,3 +77,17 @@ def test_few_distinct_points_share_finite_positions(spark, nb_distinct):
 def test_impossible_settings_are_refused(bad):
     with pytest.raises(ValueError):
         LayoutSettings(**bad)
+
+
+def test_drawing_neighbours_takes_little_more_memory_than_the_draws():
+    size, rng = layout.NODES_PER_PART, np.random.default_rng(0)
+    tails = np.arange(10 * size)
+    scene = layout._Scene(None, None, np.full(size, 10), tails, rng.random(len(tails)))
+    tracemalloc.start()
+    try:
+        _, drawn = layout._draw_neighbors(scene, rng)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (drawn // 10 == np.arange(size)).all()
+    assert peak < 16 * drawn.size
