@@ -6,7 +6,12 @@ own block and at the cluster's *scouts*, the points with the lowest ids, which w
 bounds its part's exit. It then visits only the blocks within this bound that hold another part.
 Every pass about halves the parts or better, and blocks far apart never meet.
 
-A cluster that fits one task needs no passes. It gets the very same tree there.
+Any edge will do as a bound, and light ones join points of low core distance. So after the first
+pass only *delegates* look for bounds: the scouts, and each part's densest point in each block.
+
+A cluster that fits one task needs no passes. It gets the very same tree there. Of a larger one, a
+task takes the points whose core distance is below a *ceiling*. No edge below that touches any other
+point, so this gives the tree up to the ceiling, which joins the hubs and spares most passes.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from dataclasses import replace
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +39,7 @@ NODES_PER_TASK = 16_384
 _EDGE = ["weight", "src", "dst"]
 _EXIT = ["part", *_EDGE, "other_part"]
 _EXIT_TYPE = "part long, weight double, src long, dst long, other_part long"
+_LOWER_TREE_TYPE = "weight double, src long, dst long, is_large boolean, ceiling double"
 
 
 def as_block(rows: pa.Table, axes: Sequence[str]) -> Block:
@@ -73,37 +79,54 @@ def _bounds(index: BlockIndex, blocks: DataFrame) -> DataFrame:
     return _lightest(grouped.applyInArrow(search, _EXIT_TYPE))
 
 
-def _improved(index: BlockIndex, bounds: DataFrame, nb_bounds: int) -> DataFrame:
-    """The true exits, given stored ``bounds``."""
-    axes = index.axes
+def _true_exits(index: BlockIndex, blocks: DataFrame, is_first: bool) -> tuple[DataFrame, int]:
+    """The stored exits of the parts that find a bound, and their number."""
+    axes, delegates = index.axes, replace(index, points=index.points.where("is_delegate"))
+    bounds, seen = materialize_measured(
+        _bounds(delegates, blocks), nb=F.count("*"), heaviest=F.max("weight")
+    )
+    light = index.points.where(F.col("core") <= seen["heaviest"])
 
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         return _exits(guests, hosts, axes)
 
-    # At best, an edge weighs a point's core distance and leads to the first id after the scouts.
-    low, high = "least(node, last_scout + 1)", "greatest(node, last_scout + 1)"
-    hopeful = join_counted(index.points, bounds, nb_bounds, ["part"], "node").where(
+    # At best, an edge weighs a point's core distance and leads to the first id it has not tried.
+    untried = "if(is_delegate, last_scout + 1, -1)"
+    low, high = f"least(node, {untried})", f"greatest(node, {untried})"
+    hopeful = join_counted(light, bounds, seen["nb"], ["part"], "node").where(
         f"core < weight OR core = weight AND ({low} < src OR {low} = src AND {high} < dst)"
     )
-    visits = index.with_least(_core="core", _part="part", _minus_part="-part").within(
+    visits = delegates.with_least(_core="core", _part="part", _minus_part="-part").within(
         hopeful.selectExpr(*index.by, *axes, "node", "core", "part", "weight", "block AS home"),
         "weight",
         "_core <= weight AND (_part != part OR -_minus_part != part)",
     )
-    found = index.visit(visits.where("block != home"), search, StructType.fromDDL(_EXIT_TYPE))
-    return _lightest(found.union(bounds))
+    if is_first:
+        visits = visits.where("block != home")
+    hosts = replace(index, points=light.select(*index.by, "block", *axes, "node", "core", "part"))
+    guests = visits.drop("weight", "home", "_gap")
+    found = hosts.visit(guests, search, StructType.fromDDL(_EXIT_TYPE))
+    return materialize(_lightest(found.union(bounds))), seen["nb"]
+
+
+def _with_delegates(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mark the delegates. They show every part of a block, and its least core distance."""
+    place = F.row_number().over(Window.partitionBy(*by, "block", "part").orderBy("core", "node"))
+    return points.withColumn("is_delegate", (place == 1) | F.expr("node <= last_scout"))
 
 
-def _grow(index: BlockIndex, blocks: DataFrame) -> list[DataFrame]:
-    """The edges that each pass adds. The points know their ``part`` and the ``last_scout``."""
+def _grow(index: BlockIndex, blocks: DataFrame, known: DataFrame) -> list[DataFrame]:
+    """The edges that each pass adds to the ``known``. Every point starts as its own ``part``."""
     passes, by = [], list(index.by)
     while True:
-        bounds, nb_bounds = materialize_counted(_bounds(index, blocks))
-        exits = materialize(_improved(index, bounds, nb_bounds))
+        exits, nb_exits = _true_exits(index, blocks, is_first=not passes)
         passes.append(exits.select(*_EDGE))
-        merged = connected_components(exits.select("part", "other_part")).toDF("part", "merged")
-        points = join_counted(index.points, merged, 2 * nb_bounds, ["part"], "node", "left")
-        points = materialize(points.withColumn("part", F.coalesce("merged", "part")).drop("merged"))
+        links = exits.select("part", "other_part")
+        links = links.union(known.select("src", "dst")) if len(passes) == 1 else links
+        merged = connected_components(links).toDF("part", "merged")
+        points = join_counted(index.points, merged, 2 * nb_exits, ["part"], "node", "left")
+        points = points.withColumn("part", F.coalesce("merged", "part")).drop("merged")
+        points = materialize(_with_delegates(points, by) if len(passes) == 1 else points)
         is_split = (F.min("part") < F.max("part")).alias("is_split")
         split, nb_split = materialize_counted(points.groupBy(by).agg(is_split).where("is_split"))
         if not nb_split:
@@ -119,21 +142,30 @@ def spanning_trees(index: BlockIndex) -> DataFrame:
     axes, by = index.axes, list(index.by)
     sizes = index.blocks.groupBy(*by).agg((F.sum("_size") > NODES_PER_TASK).alias("is_large"))
     scouts = first_rows(index.points.select(*by, "node"), ["node"], NB_SCOUTS, by)
+    # About NODES_PER_TASK points lie below the ceiling. The tree is the same wherever it is.
+    drawn = index.points.where(F.pmod(F.xxhash64("node"), F.lit(NODES_PER_TASK)) < NB_SCOUTS)
+    densest = first_rows(drawn.select(*by, "core"), ["core"], NB_SCOUTS, by)
     clusters, measured = materialize_measured(
-        scouts.groupBy(*by).agg(F.max("node").alias("last_scout")).join(sizes, by),
+        sizes.join(scouts.groupBy(*by).agg(F.max("node").alias("last_scout")), by)
+        .join(densest.groupBy(*by).agg(F.max("core").alias("ceiling")), by, "left"),
         nb_clusters=F.count("*"),
         nb_large=F.count_if("is_large"),
     )
     join_clusters = partial(join_counted, lookup=clusters, nb_rows=measured["nb_clusters"], on=by)
     points = join_clusters(index.points)
+    schema = StructType.fromDDL(_LOWER_TREE_TYPE)
 
-    def whole_tree(rows: pa.Table) -> pa.Table:
-        return pa.table(list(spanning_tree(as_block(rows.sort_by("node"), axes))), _EDGE)
+    def lower_tree(rows: pa.Table) -> pa.Table:
+        edges = spanning_tree(as_block(rows.sort_by("node"), axes))
+        return pa.table([*edges, rows["is_large"][1:], rows["ceiling"][1:]], schema.names)
 
     nb_tasks = task_count(points.sparkSession, index.nb_blocks)
-    small = points.where("NOT is_large").repartition(nb_tasks, *by).groupBy(*by)
-    trees = [small.applyInArrow(whole_tree, "weight double, src long, dst long")]
-    if measured["nb_large"]:
-        large = points.where("is_large").withColumn("part", F.col("node"))
-        trees += _grow(replace(index, points=large), index.blocks.select(*by, "block"))
-    return materialize(reduce(DataFrame.union, trees).distinct())
+    low = points.where("NOT is_large OR core < ceiling").repartition(nb_tasks, *by).groupBy(*by)
+    known = low.applyInArrow(lower_tree, schema)
+    known = materialize(known.where("NOT is_large OR weight < ceiling"))
+    if not measured["nb_large"]:
+        return known.select(*_EDGE)
+    large = points.where("is_large").selectExpr("*", "node AS part", "true AS is_delegate")
+    rest = replace(index, points=large.drop("is_large", "ceiling"))
+    passes = _grow(rest, index.blocks.select(*by, "block"), known.where("is_large"))
+    return materialize(reduce(DataFrame.union, passes, known.select(*_EDGE)).distinct())
