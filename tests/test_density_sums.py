@@ -48,3 +48,17 @@ def test_pairs_grow_with_the_points_and_not_with_their_square(monkeypatch):
         counts.append(0)
         sums_of(*strip(size, 4))
     assert counts[1] < 5 * counts[0]
+
+
+@pytest.mark.parametrize("nb_axes", [3, 4])
+def test_filled_boxes_one_width_apart_meet_without_any_pair(nb_axes, monkeypatch):
+    rng, size = np.random.default_rng(3), 2000
+    points, copies = np.zeros((2, size, nb_axes)), rng.integers(4, size=(2, size)).astype(float)
+    points[:, :, :3] = rng.random((2, size, 3))
+    points[1, :, 0] += 2
+    boxes = [density_sums.Box(*box, np.zeros(size), []) for box in zip(points, copies)]
+    monkeypatch.delattr(density_sums, "_add_pairs")
+    density_sums.add_sums(*boxes)
+    for box, other in (boxes, boxes[::-1]):
+        expected = brute_force.distances(box.points[::10], other.points) ** -nb_axes @ other.copies
+        assert box.settle()[::10] == pytest.approx(expected, rel=1e-10)
