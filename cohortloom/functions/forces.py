@@ -14,6 +14,7 @@ class Forces(NamedTuple):
     """Two points at distance ``d`` in the layout have similarity ``1 / (1 + a * d**(2 * b))``.
 
     Offsets point from the other point to the moving one, with the coordinates on the first axis.
+    Steps are written to ``out`` if it is given, which may be the offsets themselves.
     """
 
     a: float
@@ -31,18 +32,37 @@ class Forces(NamedTuple):
             log_a, b = (log_a, b) + np.linalg.lstsq(slopes, wanted - curve)[0] / 2
         return cls(round(float(np.exp(log_a) / spread ** (2 * b)), 6), round(float(b), 6))
 
-    def attraction(self, offsets: np.ndarray) -> np.ndarray:
+    def attraction(self, offsets: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """The step towards a neighbour."""
-        squared = np.square(offsets).sum(axis=0) + 1e-12
-        power = self.a * squared**self.b
-        return _limited(offsets * (-2 * self.b * power / (squared * (1 + power))))
+        squared = _squared_lengths(offsets)
+        squared += 1e-12
+        power = self._power(squared)
+        squared *= 1 + power
+        power *= -2 * self.b
+        return _limited(offsets, np.divide(power, squared, out=power), out)
 
-    def repulsion(self, offsets: np.ndarray) -> np.ndarray:
+    def repulsion(self, offsets: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """The step away from an unrelated point."""
-        squared = np.square(offsets).sum(axis=0)
-        power = self.a * squared**self.b
-        return _limited(offsets * (2 * self.b / ((0.001 + squared) * (1 + power))))
+        squared = _squared_lengths(offsets)
+        power = self._power(squared)
+        power += 1
+        squared += 0.001
+        squared *= power
+        return _limited(offsets, np.divide(2 * self.b, squared, out=squared), out)
 
+    def _power(self, squared: np.ndarray) -> np.ndarray:
+        power = squared**self.b
+        power *= self.a
+        return power
 
-def _limited(steps: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(steps, -GRADIENT_LIMIT, out=steps), GRADIENT_LIMIT, out=steps)
+
+def _squared_lengths(offsets: np.ndarray) -> np.ndarray:
+    total = np.square(offsets[:1])
+    for side in offsets[1:]:
+        total += np.square(side)
+    return total
+
+
+def _limited(offsets: np.ndarray, factors: np.ndarray, out: np.ndarray | None) -> np.ndarray:
+    steps = np.multiply(offsets, factors, out=out)
+    return steps.clip(-GRADIENT_LIMIT, GRADIENT_LIMIT, out=steps)

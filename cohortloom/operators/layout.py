@@ -21,13 +21,13 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.functions.forces import NEGATIVE_SAMPLES, Forces
 from cohortloom.functions.geometry import coordinates, rectangle
+from cohortloom.functions.lottery import Lottery
 from cohortloom.operators.fuzzy import memberships
 from cohortloom.operators.joins import salted_join
 from cohortloom.operators.neighbors import nearest
@@ -121,19 +121,25 @@ def _descend(
 ) -> np.ndarray:
     """The moving nodes' positions after one epoch per rate. All step at once, one edge each."""
     degree, neighbors = _draw_neighbors(scene, rng)
-    positions, chances = np.ascontiguousarray(scene.positions.T, dtype=np.float32), scene.chances
+    positions = np.ascontiguousarray(scene.positions.T, dtype=np.float32)
+    repellers = Lottery(scene.chances)
     nb_moving, nb_steps = len(degree), math.ceil(degree.mean())
     moving = positions[:, :nb_moving]
+    pushes = np.empty((len(moving), NEGATIVE_SAMPLES, nb_moving), np.float32)
     for rate in rates:
         gain = (rate * degree / nb_steps).astype(np.float32)
-        pool = positions.take(rng.choice(len(chances), 2 * nb_moving + 64, p=chances), axis=1)
-        repellers = sliding_window_view(pool, nb_moving, axis=1)
+        pool = positions.take(repellers.draw(2 * nb_moving + 64, rng), axis=1)
         for _ in range(nb_steps):
             # An edge is sampled from both of its ends, and pulls on both each time.
             for row in rng.integers(_DRAWS_PER_NODE, size=2):
-                moving += gain * forces.attraction(moving - positions.take(neighbors[row], axis=1))
-            strangers = repellers[:, rng.integers(repellers.shape[1], size=NEGATIVE_SAMPLES)]
-            moving += gain * forces.repulsion(moving[:, None] - strangers).sum(axis=1)
+                pull = positions.take(neighbors[row], axis=1)
+                forces.attraction(np.subtract(moving, pull, out=pull), out=pull)
+                moving += np.multiply(pull, gain, out=pull)
+            starts = rng.integers(pool.shape[1] - nb_moving + 1, size=NEGATIVE_SAMPLES)
+            for sample, start in enumerate(starts.tolist()):
+                np.subtract(moving, pool[:, start : start + nb_moving], out=pushes[:, sample])
+            push = forces.repulsion(pushes, out=pushes).sum(axis=1)
+            moving += np.multiply(push, gain, out=push)
     return moving.T.astype(float)
 
 

@@ -91,3 +91,18 @@ def test_drawing_neighbours_takes_little_more_memory_than_the_draws():
         tracemalloc.stop()
     assert (drawn // 10 == np.arange(size)).all()
     assert peak < 16 * drawn.size
+
+
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_forces_computed_in_place_are_the_gradients_to_the_bit(dtype):
+    a, b = forces = SETTINGS.forces
+    offsets = np.random.default_rng(0).normal(0, 0.3, (3, 5, 400)).astype(dtype)
+    squared = np.square(offsets).sum(axis=0)
+    push = 2 * b / ((0.001 + squared) * (1 + a * squared**b))
+    squared += 1e-12
+    pull = -2 * b * (a * squared**b) / (squared * (1 + a * squared**b))
+    for force, factors in ((forces.attraction, pull), (forces.repulsion, push)):
+        steps = offsets.copy()
+        assert force(steps, out=steps) is steps
+        assert np.array_equal(steps, np.clip(offsets * factors, -4, 4))
+        assert np.array_equal(steps, force(offsets))
