@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, distances, double, gaps
+from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, distances, double
 from cohortloom.operators.ordering import first_rows
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes
 from cohortloom.runtime import broadcast_if_small, materialize, materialize_measured, task_count
@@ -24,27 +24,53 @@ POINTS_PER_SHARE = 1000
 BLOCKS_PER_GROUP = 96
 
 _QUERIES_PER_TILE = 64
+_FLOAT_SLACK = 1 + 1e-12
+
+
+def _least_excess(points: np.ndarray, feet: np.ndarray, overhangs: np.ndarray) -> np.ndarray:
+    """Per point: the least by which its squared distance to a query exceeds that query's foot's.
+
+    All three have one row per axis.
+    """
+    sides = points - points.clip(feet.min(axis=1)[:, None], feet.max(axis=1)[:, None])
+    np.abs(sides, out=sides)
+    return (sides * (sides + 2 * overhangs.min(axis=1)[:, None])).sum(axis=0)
 
 
 def _tiles(
     queries: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of queries that lie together, rows of all points that may be theirs, and distances."""
-    waiting = [(np.arange(len(queries)), np.arange(len(points)))] if len(queries) else []
+    """Rows of queries that lie together, rows of all points that may be theirs, and distances.
+
+    A query's *foot* is the nearest place in the box around the points. The way there is the same
+    for all points, so only the rest of the radius counts. That keeps the search narrow for queries
+    far outside, whose radii differ by more than the points' spacing.
+    """
+    if not len(queries) or not len(points):
+        return
+    columns = np.ascontiguousarray(points.T)
+    feet = queries.T.clip(columns.min(axis=1)[:, None], columns.max(axis=1)[:, None])
+    overhangs = np.abs(queries.T - feet)
+    spent = np.square(overhangs).sum(axis=0)
+
+    def most_excess(rows: np.ndarray, reach: np.ndarray) -> float:
+        return (np.square(reach * _FLOAT_SLACK + ROUNDING_SLACK) - spent[rows]).max()
+
+    waiting = [(np.arange(len(queries)), np.arange(len(points)))]
     while waiting:
         rows, near = waiting.pop()
-        here = queries[rows]
-        gap = gaps(points[near], here)
-        reach = radii[rows].max()
+        here, allowed = queries[rows], most_excess(rows, radii[rows])
+        excess = _least_excess(columns.take(near, 1), feet.take(rows, 1), overhangs.take(rows, 1))
         if len(rows) > _QUERIES_PER_TILE:
             order = np.argsort(here[:, np.ptp(here, axis=0).argmax()])
-            waiting += [(half, near[gap <= reach]) for half in np.array_split(rows[order], 2)]
+            near = near[~(excess > allowed)]
+            waiting += [(half, near) for half in np.array_split(rows[order], 2)]
             continue
         nb_tried = 2 * k + len(rows)
-        if np.count_nonzero(gap <= reach) > 3 * nb_tried:
-            tried = distances(here, points[near[np.argpartition(gap, nb_tried)[:nb_tried]]])
-            reach = np.minimum(radii[rows], np.partition(tried, k - 1, axis=1)[:, k - 1]).max()
-        near = near[gap <= reach]
+        if np.count_nonzero(excess <= allowed) > 3 * nb_tried:
+            tried = distances(here, points[near[np.argpartition(excess, nb_tried)[:nb_tried]]])
+            allowed = most_excess(rows, _kth(tried, k, radii[rows]))
+        near = near[~(excess > allowed)]
         yield rows, near, distances(here, points[near])
 
 
