@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,19 @@ _QUERIES_PER_TILE = 64
 _FLOAT_SLACK = 1 + 1e-12
 
 
+class Digest(NamedTuple):
+    """A ``function`` from any batch of queries with their ``neighbors`` to rows of ``schema``."""
+
+    function: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: StructType
+
+
+def _digested(lists: DataFrame, digest: Digest | None) -> DataFrame:
+    if digest is None:
+        return lists
+    return lists.mapInArrow(lambda batches: map(digest.function, batches), digest.schema)
+
+
 def _least_excess(points: np.ndarray, feet: np.ndarray, overhangs: np.ndarray) -> np.ndarray:
     """Per point: the least by which its squared distance to a query exceeds that query's foot's.
 
@@ -171,6 +185,7 @@ def _gather(
     nb_groups: int,
     k: int,
     entry: StructType,
+    digest: Digest | None,
 ) -> DataFrame:
     """Bring each group of queries the points that it requests, and add its ``neighbors`` there."""
     axes, fields, group = index.axes, entry.names, [*index.by, "_home", "_turn"]
@@ -178,7 +193,10 @@ def _gather(
 
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         lists = _lists(guests, hosts, axes, k, fields)
-        return guests.select(kept.names).append_column("neighbors", lists)
+        found = guests.select(kept.names).append_column("neighbors", lists)
+        if digest is None:
+            return found
+        return pa.Table.from_batches(map(digest.function, found.combine_chunks().to_batches()))
 
     points = (
         index.points.join(requests, [*index.by, "block"])
@@ -188,9 +206,8 @@ def _gather(
     nb_lanes = task_count(bounded.sparkSession, nb_groups)
     number = F.hash(*index.by, "_home") + F.col("_turn")
     guests, hosts = (group_in_lanes(rows, nb_lanes, number, *group) for rows in (bounded, points))
-    return guests.cogroup(hosts).applyInArrow(
-        search, StructType([*kept]).add("neighbors", ArrayType(entry))
-    )
+    schema = digest.schema if digest else StructType([*kept]).add("neighbors", ArrayType(entry))
+    return guests.cogroup(hosts).applyInArrow(search, schema)
 
 
 def _travel(index: BlockIndex, bounded: DataFrame, k: int, entry: StructType) -> DataFrame:
@@ -215,6 +232,7 @@ def nearest(
     k: int,
     payload: Sequence[str],
     within: float = math.inf,
+    digest: Digest | None = None,
 ) -> DataFrame:
     """Add ``neighbors``: the ``k`` indexed points nearest each distinct query, up to ``within``.
 
@@ -222,13 +240,16 @@ def nearest(
     fields, so the payload breaks ties. The k-th distance in a query's own block bounds its search.
     The points within these bounds are brought to the queries, so a list is made once and neither
     stored nor shuffled. Only where that would gather too many blocks do the queries go to them.
+
+    With a ``digest``, its rows are returned instead. They are made in the task that finds the
+    lists, which spares passing those to Spark and back.
     """
     entry = _entry_type(index, payload)
     if not index.nb_points:
-        return queries.withColumn("neighbors", F.array().cast(ArrayType(entry)))
+        return _digested(queries.withColumn("neighbors", F.array().cast(ArrayType(entry))), digest)
     located = index.locate(queries).withColumn("_radius", F.lit(float(within)))
     if not index.levels:
-        return _search(index, located, queries.columns, k, entry)
+        return _digested(_search(index, located, queries.columns, k, entry), digest)
 
     group, is_wide = [*index.by, "_home", "_turn"], F.col("_nb_blocks") > BLOCKS_PER_GROUP
     bounded = materialize(_bounded(index, located, k))
@@ -241,13 +262,13 @@ def nearest(
     narrow = broadcast_if_small(requests.where(~is_wide), counted["nb_rows"])
     nb_groups = max(counted["nb_groups"], index.nb_blocks)
     if not counted["nb_wide"]:
-        return _gather(index, bounded, narrow, nb_groups, k, entry)
+        return _gather(index, bounded, narrow, nb_groups, k, entry, digest)
     wide = requests.where(is_wide).select(*group).distinct()
     wide = broadcast_if_small(wide, counted["nb_wide"] // BLOCKS_PER_GROUP)
     staying, leaving = (bounded.join(wide, group, how) for how in ("left_anti", "left_semi"))
-    lists = _gather(index, staying, narrow, nb_groups, k, entry)
-    lists = lists.unionByName(_travel(index, leaving, k, entry))
-    return lists.select(*queries.columns, "neighbors")
+    gathered = _gather(index, staying.select(bounded.columns), narrow, nb_groups, k, entry, digest)
+    travelled = _travel(index, leaving.select(bounded.columns), k, entry)
+    return gathered.unionByName(_digested(travelled, digest))
 
 
 def others(k: int) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from cohortloom.operators.layout import (
     index_persons,
     with_coordinates,
 )
-from cohortloom.operators.neighbors import nearest
+from cohortloom.operators.neighbors import Digest, nearest
 from cohortloom.operators.spatial import BlockIndex
 from cohortloom.runtime import materialize, materialize_alone, materialize_counted
 
@@ -83,18 +83,18 @@ class FrozenLayout:
         if not self.index.nb_points:
             return at_origin(points).where("false")
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *fields, stranger = batch["neighbors"].flatten().flatten()
-                dist, *anchors = (rectangle(field, len(batch)) for field in fields)
-                strangers = [rectangle(field, len(batch)) for field in stranger.flatten()]
-                positions = _settle(dist, np.array(anchors), np.array(strangers), settings)
-                yield with_coordinates(batch.select(axes), positions)
+        def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+            *fields, stranger = batch["neighbors"].flatten().flatten()
+            dist, *anchors = (rectangle(field, len(batch)) for field in fields)
+            strangers = [rectangle(field, len(batch)) for field in stranger.flatten()]
+            positions = _settle(dist, np.array(anchors), np.array(strangers), settings)
+            return with_coordinates(batch.select(axes), positions)
 
         def place_sites() -> DataFrame:
             sites = materialize(points.select(*axes).distinct())
-            lists = nearest(self.index, sites, settings.n_neighbors, [*AXES, "stranger"])
-            return lists.mapInArrow(place, at_origin(sites).schema.toNullable())
+            digest = Digest(place, at_origin(sites).schema.toNullable())
+            payload = [*AXES, "stranger"]
+            return nearest(self.index, sites, settings.n_neighbors, payload, digest=digest)
 
         positions = materialize_alone(points.sparkSession, place_sites)
         return salted_join(points, positions, axes).select(*points.columns, *AXES)

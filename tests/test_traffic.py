@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortloom.operators import neighbors
 from cohortloom.operators.fuzzy import fuzzy_graph
 from cohortloom.operators.layout import LayoutSettings, embed
 from cohortloom.operators.neighbors import neighbor_lists, ranked_edges
@@ -60,3 +61,25 @@ def test_approximate_graph_moves_no_lists(points, moved):
 def test_exact_graph_moves_no_lists(points, moved):
     materialize(ranked_edges(neighbor_lists(points, "id", AXES, 5)))
     assert "_lane" in moved and "neighbors" not in moved
+
+
+@pytest.fixture
+def handled(monkeypatch):
+    """The names of all columns that Spark handles on the way to a stored table."""
+    names, write = set(), DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        names.update(re.findall(r"(\w+)#", plan(writer._df)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return names
+
+
+def test_projection_uses_lists_in_the_task_that_finds_them(points, handled, monkeypatch):
+    frozen = FrozenLayout.of(points.selectExpr("*", "a AS x", "b AS y", "c AS z"), AXES, SETTINGS)
+    gathered = sorted(frozen.project(points).collect())
+    assert "_lane" in handled and "neighbors" not in handled
+    monkeypatch.setattr(neighbors, "BLOCKS_PER_GROUP", 1)
+    assert sorted(frozen.project(points).collect()) == gathered
+    assert "neighbors" in handled
