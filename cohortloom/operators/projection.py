@@ -29,6 +29,17 @@ from cohortloom.runtime import materialize, materialize_alone, materialize_count
 _SITES_PER_RING = 1024
 
 
+def _drawn_places(running: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Per draw and row of rising ``running`` shares: the first place whose share exceeds it."""
+    order = np.argsort(draws)
+    cells = np.searchsorted(draws[order], running) * len(running) + np.arange(len(running))[:, None]
+    passed = np.bincount(cells.ravel(), minlength=(len(draws) + 1) * len(running))
+    passed = passed.reshape(-1, len(running))
+    for lower, higher in zip(passed, passed[1:]):
+        higher += lower
+    return passed[np.argsort(order)]
+
+
 def _settle(
     dist: np.ndarray, anchors: np.ndarray, strangers: np.ndarray, settings: LayoutSettings
 ) -> np.ndarray:
@@ -44,13 +55,18 @@ def _settle(
     running = np.cumsum(weights, axis=1)
     positions = (anchors * weights).sum(axis=2) / running[:, -1]
     running /= running[:, -1:]
-    everyone, strangers = np.arange(len(dist)), np.ascontiguousarray(strangers.swapaxes(1, 2))
+    firsts, anchors = np.arange(0, dist.size, dist.shape[1]), anchors.reshape(len(anchors), -1)
+    strangers = np.ascontiguousarray(strangers.swapaxes(1, 2))
     nb_steps = settings.transform_epochs * math.ceil(math.log2(dist.shape[1] + 1))
-    for rate in np.linspace(settings.learning_rate / 4, 0, nb_steps, endpoint=False):
-        drawn = np.argmax(running > rng.random(), axis=1)
-        positions += rate * forces.attraction(positions - anchors[:, everyone, drawn])
-        repellers = strangers[:, rng.integers(dist.shape[1], size=NEGATIVE_SAMPLES)]
-        positions += rate * forces.repulsion(positions[:, None] - repellers).sum(axis=1)
+    rates = np.linspace(settings.learning_rate / 4, 0, nb_steps, endpoint=False)
+    draws, carriers = zip(
+        *((rng.random(), rng.integers(dist.shape[1], size=NEGATIVE_SAMPLES)) for _ in rates)
+    )
+    for rate, drawn, carrying in zip(rates, _drawn_places(running, np.array(draws)), carriers):
+        pull, pushes = anchors.take(firsts + drawn, axis=1), strangers.take(carrying, axis=1)
+        positions += rate * forces.attraction(np.subtract(positions, pull, out=pull), out=pull)
+        np.subtract(positions[:, None], pushes, out=pushes)
+        positions += rate * forces.repulsion(pushes, out=pushes).sum(axis=1)
     return positions.T
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortloom.functions.forces import Forces
-from cohortloom.operators import layout
+from cohortloom.operators import layout, projection
 from cohortloom.operators.layout import LayoutSettings, embed
 from cohortloom.operators.projection import FrozenLayout
 from tests import brute_force, clouds
@@ -106,3 +106,12 @@ def test_forces_computed_in_place_are_the_gradients_to_the_bit(dtype):
         assert force(steps, out=steps) is steps
         assert np.array_equal(steps, np.clip(offsets * factors, -4, 4))
         assert np.array_equal(steps, force(offsets))
+
+
+def test_neighbours_drawn_for_all_steps_at_once_are_those_of_each_step():
+    rng = np.random.default_rng(0)
+    running = np.sort(rng.integers(11, size=(40, 15)) / 10)
+    running[:, -1] = 1
+    draws = np.append(rng.random(30), [0, 0.5, 0.5])
+    expected = [np.argmax(running > draw, axis=1) for draw in draws]
+    assert np.array_equal(projection._drawn_places(running, draws), expected)
