@@ -15,7 +15,7 @@ Nothing depends on row order, partitioning or cluster size: one input and seed g
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
@@ -31,7 +31,7 @@ from cohortloom.functions.lottery import Lottery
 from cohortloom.functions.packed import pack, unpack
 from cohortloom.operators.fuzzy import memberships
 from cohortloom.operators.joins import salted_join
-from cohortloom.operators.neighbors import nearest
+from cohortloom.operators.neighbors import Digest, nearest
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes, lane
 from cohortloom.runtime import materialize, materialize_alone, materialize_counted, task_count
 
@@ -204,12 +204,6 @@ def _choices(lists: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _send_choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _NODES_AT_ONCE):
-            yield _choices(batch.slice(start, _NODES_AT_ONCE))
-
-
 def _listed(choices: pa.Table) -> list[np.ndarray]:
     """Per single choice: ``src``, its copies, ``dst``, its copies, and the chance."""
     dst, sizes = unpack(choices["dst"], np.int64)
@@ -276,8 +270,8 @@ def _linked_nodes(index: BlockIndex, nb_parts: int, settings: LayoutSettings) ->
     )
     nodes = persons.where("copy = 1").withColumnRenamed("dst", "node")
     sources = nodes.select(F.col("node").alias("src"), "copies", *axes)
-    lists = nearest(replace(index, points=persons), sources, k, ["dst", "copies"])
-    choices = lists.drop(*axes).mapInArrow(_send_choices, _CHOICES_TYPE)
+    digest = Digest(_choices, StructType.fromDDL(_CHOICES_TYPE))
+    choices = nearest(replace(index, points=persons), sources, k, ["dst", "copies"], digest=digest)
 
     def link(own: pa.Table, heard: pa.Table) -> pa.Table:
         own, starts = own.sort_by("node"), range(0, len(own), _NODES_AT_ONCE)

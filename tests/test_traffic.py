@@ -83,3 +83,8 @@ def test_projection_uses_lists_in_the_task_that_finds_them(points, handled, monk
     monkeypatch.setattr(neighbors, "BLOCKS_PER_GROUP", 1)
     assert sorted(frozen.project(points).collect()) == gathered
     assert "neighbors" in handled
+
+
+def test_layout_uses_lists_in_the_task_that_finds_them(points, handled):
+    embed(points, AXES, SETTINGS)
+    assert "_lane" in handled and "neighbors" not in handled
