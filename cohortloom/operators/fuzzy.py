@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.geometry import rectangle
+from cohortloom.runtime import materialize
 
 NEGLIGIBLE_WEIGHT = 1e-9
 
@@ -34,26 +38,45 @@ def memberships(dist: np.ndarray) -> np.ndarray:
     return np.where(weights < NEGLIGIBLE_WEIGHT, 0, weights)
 
 
-def _weigh(dist: pa.Array) -> pa.Array:
-    weights = memberships(rectangle(dist.flatten(), len(dist)))
-    return pa.ListArray.from_arrays(np.arange(len(dist) + 1) * weights.shape[1], weights.ravel())
+def _pairs(lists: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs that these lists link. A weight ``is_final`` if both ends have their list here."""
+    src, dst = lists["src"], lists["dst"].flatten()
+    weights = memberships(rectangle(lists["dist"].flatten(), len(lists)))
+    keys = pc.unique(pa.concat_arrays([src, dst])).sort()
+    owner, other = (pc.index_in(ends, keys).to_numpy().astype(np.int64) for ends in (src, dst))
+    has_list = np.isin(np.arange(len(keys)), owner)
+    owner = owner.repeat(weights.shape[1])
+    pair = np.minimum(owner, other) * len(keys) + np.maximum(owner, other)
+    _, first, number = np.unique(pair, return_index=True, return_inverse=True)
+    ways = np.zeros((2, len(first)))
+    ways[(owner < other).astype(int), number] = weights.ravel()
+    # In the order of the lists, the same keys recur within a short stretch and compress well.
+    first.sort()
+    weaker, stronger = ways.min(axis=0)[number[first]], ways.max(axis=0)[number[first]]
+    low, high = np.divmod(pair[first], len(keys))
+    return pa.record_batch(
+        {
+            "src": keys.take(low),
+            "dst": keys.take(high),
+            "weight": stronger + weaker * (1 - stronger),
+            "is_final": has_list[low] & has_list[high],
+        }
+    )
 
 
-def neighbor_weights() -> Column:
-    """The ``memberships`` of equally long lists of ``neighbors``."""
-    return F.arrow_udf(_weigh, "array<double>")("neighbors.dist")
+def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from map(_pairs, batches)
 
 
 def fuzzy_graph(lists: DataFrame) -> DataFrame:
     """One ``weight`` per linked pair ``src < dst``: the chance that either way links them.
 
-    ``lists`` has ``src`` and equally long ``neighbors``, each with ``dist`` and ``dst``.
+    ``lists`` has ``src`` and equally long ``neighbors``, each with ``dist`` and ``dst``. Nearby
+    points get their lists together, so most pairs are settled there and only the rest is shuffled.
     """
-    return (
-        lists.select("src", F.col("neighbors.dst").alias("dst"), neighbor_weights().alias("weight"))
-        .select("src", F.inline(F.arrays_zip("dst", "weight")))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(
-            F.expr("max(weight) + if(count(*) = 1, 0, min(weight) * (1 - max(weight))) AS weight")
-        )
-    )
+    schema = lists.selectExpr("src", "src AS dst", "0D AS weight", "true AS is_final").schema
+    lists = lists.select("src", "neighbors.dst", "neighbors.dist")
+    pairs = materialize(lists.mapInArrow(_pair_up, schema.toNullable()))
+    either = "max(weight) + if(count(*) = 1, 0, min(weight) * (1 - max(weight))) AS weight"
+    rest = pairs.where("NOT is_final").groupBy("src", "dst").agg(F.expr(either))
+    return pairs.where("is_final").drop("is_final").union(rest)
