@@ -16,13 +16,22 @@ from pyspark.sql.types import ArrayType, StructType
 from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, distances, double
 from cohortloom.operators.ordering import first_rows
 from cohortloom.operators.spatial import BlockIndex, group_in_lanes
-from cohortloom.runtime import broadcast_if_small, materialize, materialize_measured, task_count
+from cohortloom.runtime import (
+    GROUPS_PER_TASK,
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    task_count,
+)
 
 # A halo is chosen in shares, since Spark cuts a ranking short before the shuffle only up to 1,000.
 HALO_SHARES = 4
 POINTS_PER_SHARE = 1000
 # A group of queries gathers points from at most this many blocks. Beyond that, the queries travel.
 BLOCKS_PER_GROUP = 96
+# A task that returns lists takes so few groups that the keys in them fit one Parquet dictionary.
+# Beyond that, a stored graph spells each key out again in every list that holds it.
+LISTED_GROUPS_PER_TASK = 12
 
 _QUERIES_PER_TILE = 64
 _FLOAT_SLACK = 1 + 1e-12
@@ -134,7 +143,12 @@ def _lists(
 
 
 def _search(
-    index: BlockIndex, visitors: DataFrame, keep: Sequence[str], k: int, entry: StructType
+    index: BlockIndex,
+    visitors: DataFrame,
+    keep: Sequence[str],
+    k: int,
+    entry: StructType,
+    groups_per_task: int = GROUPS_PER_TASK,
 ) -> DataFrame:
     """The ``keep`` columns of each visitor and its ``neighbors`` in the block it visits."""
     axes, fields = index.axes, entry.names
@@ -144,7 +158,7 @@ def _search(
         return guests.select(keep).append_column("neighbors", lists)
 
     schema = StructType([visitors.schema[name] for name in keep]).add("neighbors", ArrayType(entry))
-    return index.visit(visitors, search, schema)
+    return index.visit(visitors, search, schema, groups_per_task)
 
 
 def _bounded(index: BlockIndex, located: DataFrame, k: int) -> DataFrame:
@@ -203,7 +217,8 @@ def _gather(
         .where(" AND ".join(f"`{a}` BETWEEN _from{n} AND _to{n}" for n, a in enumerate(axes)))
         .select(*dict.fromkeys([*group, *axes, *fields[1:]]))
     )
-    nb_lanes = task_count(bounded.sparkSession, nb_groups)
+    groups_per_task = GROUPS_PER_TASK if digest else LISTED_GROUPS_PER_TASK
+    nb_lanes = task_count(bounded.sparkSession, nb_groups, groups_per_task)
     number = F.hash(*index.by, "_home") + F.col("_turn")
     guests, hosts = (group_in_lanes(rows, nb_lanes, number, *group) for rows in (bounded, points))
     schema = digest.schema if digest else StructType([*kept]).add("neighbors", ArrayType(entry))
@@ -304,7 +319,8 @@ def _search_with_halos(index: BlockIndex, queries: DataFrame, k: int) -> DataFra
     """The ``neighbors`` of each query ``src``, among its block and that one's halo."""
     widened = replace(index, points=index.points.union(_halos(index, k)))
     located = index.locate(queries).withColumn("_radius", F.lit(math.inf))
-    return _search(widened, located, ["src"], k, _entry_type(index, ["dst"]))
+    entry = _entry_type(index, ["dst"])
+    return _search(widened, located, ["src"], k, entry, LISTED_GROUPS_PER_TASK)
 
 
 def neighbor_lists(

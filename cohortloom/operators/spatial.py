@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.functions.geometry import ROUNDING_SLACK, coordinates, length
 from cohortloom.operators.joins import join_counted
-from cohortloom.runtime import materialize, materialize_measured, task_count
+from cohortloom.runtime import GROUPS_PER_TASK, materialize, materialize_measured, task_count
 
 BLOCK_SIZE = 1024
 FANOUT = 128
@@ -253,6 +253,7 @@ class BlockIndex:
         visitors: DataFrame,
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
+        groups_per_task: int = GROUPS_PER_TASK,
     ) -> DataFrame:
         """Call ``function`` with the distinct rows that name a ``block``, and its points.
 
@@ -267,7 +268,7 @@ class BlockIndex:
             nb_blocks=F.count("*"),
             nb_groups=F.expr("coalesce(sum(_copies), 0)"),
         )
-        nb_lanes = task_count(visitors.sparkSession, load["nb_groups"])
+        nb_lanes = task_count(visitors.sparkSession, load["nb_groups"], groups_per_task)
 
         def grouped(frame: DataFrame, copy: Column) -> GroupedData:
             loaded = self._look_up(frame, loads, load["nb_blocks"], len(self.levels))

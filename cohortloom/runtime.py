@@ -20,6 +20,7 @@ T = TypeVar("T")
 
 BROADCAST_ROWS = 200_000
 CONCURRENT_ACTIONS = 8
+GROUPS_PER_TASK = 64
 
 _scratch_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar(
     "scratch_folder", default=None
@@ -119,7 +120,7 @@ def broadcast_if_small(frame: DataFrame, nb_rows: int) -> DataFrame:
     return F.broadcast(frame) if is_small(nb_rows) else frame
 
 
-def task_count(spark: SparkSession, nb_groups: int, groups_per_task: int = 64) -> int:
+def task_count(spark: SparkSession, nb_groups: int, groups_per_task: int = GROUPS_PER_TASK) -> int:
     """How many tasks to give a CPU-heavy stage, which adaptive execution would size by bytes."""
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(nb_groups / (groups_per_task * cores))

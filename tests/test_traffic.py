@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from cohortloom.operators import neighbors
+from cohortloom.operators import neighbors, spatial
 from cohortloom.operators.fuzzy import fuzzy_graph
 from cohortloom.operators.layout import LayoutSettings, embed
 from cohortloom.operators.neighbors import neighbor_lists, ranked_edges
@@ -88,3 +90,15 @@ def test_projection_uses_lists_in_the_task_that_finds_them(points, handled, monk
 def test_layout_uses_lists_in_the_task_that_finds_them(points, handled):
     embed(points, AXES, SETTINGS)
     assert "_lane" in handled and "neighbors" not in handled
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_each_file_of_a_stored_graph_names_few_keys(spark, monkeypatch, exact):
+    monkeypatch.setattr(spatial, "BLOCK_SIZE", 16)
+    size = 32 * spatial.BLOCK_SIZE * spark.sparkContext.defaultParallelism
+    rows = clouds.frame(spark, np.outer(np.arange(size), [1.0, 0, 0, 0]))
+    graph = materialize(ranked_edges(neighbor_lists(rows, "id", AXES, 2, exact)))
+    nb_keys = graph.groupBy(F.col("_metadata.file_name")).agg(F.count_distinct("dst").alias("nb"))
+    assert graph.count() == 2 * size
+    # A dictionary of 1 MB holds the 32-character keys of 28 blocks of the default size.
+    assert max(file.nb for file in nb_keys.collect()) <= 28 * spatial.BLOCK_SIZE
